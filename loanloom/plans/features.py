@@ -70,12 +70,22 @@ class Feature:
             return self.name
         return "f_" + hashlib.blake2b(f"{self.entity}.{self.name}".encode(), digest_size=8).hexdigest()
 
+    @property
+    def is_transform(self) -> bool:
+        """Whether the last step works within the feature's own table."""
+        return self.primitive is not None and not self.path
+
     @property
     def call(self) -> Call:
         """The last step of the recipe, applied to the columns of its inputs."""
         return self.primitive(*(feature.column for feature in self.inputs), part=self.part)
 
 
+def inputs_of(features: Iterable[Feature]) -> list[Feature]:
+    """The features that the given ones are directly made from."""
+    return list(dict.fromkeys(each for feature in features for each in feature.inputs))
+
+
 def define_features(
     entities: EntitySet,
     target: str,

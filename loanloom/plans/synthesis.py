@@ -1,33 +1,22 @@
-"""Compute features: transform each child table, aggregate it onto its parent, and transform the result."""
+"""Feature synthesis from end to end, and the shapes that its matrix can take."""
 
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
 from datetime import date
-from functools import partial
-from typing import Literal, NamedTuple
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from loanloom.functions.numeric import finite
 from loanloom.functions.parsing import INTEGER_TYPES
-from loanloom.functions.sql import assign, literal, quote, quoted, select
-from loanloom.logical_types import NUMERIC
-from loanloom.operators.joins import lookup_join
-from loanloom.plans.entities import EntitySet, Path
-from loanloom.plans.features import MAX_FEATURES, STRUCTURAL, Feature, define_features
-from loanloom.primitives import Aggregation, Call, Layout, Transform, aggregate_rows, transform_rows
-from loanloom.primitives.aggregation_kinds import reads_once
-from loanloom.primitives.base import RUN_PARAMETERS
-from loanloom.workspace import concurrently, materialize
-
-Scope = Literal["table", "entity"]
-
-# Planning time grows much faster than the number of columns, so a wider matrix is computed in slices of this many.
-SLICE_WIDTH = 200
+from loanloom.functions.sql import literal, quote, quoted, select
+from loanloom.plans.entities import EntitySet
+from loanloom.plans.features import MAX_FEATURES, Feature, define_features
+from loanloom.plans.rollup import Rollup, Scope
+from loanloom.plans.wide import SLICE_WIDTH, compute_in_slices
+from loanloom.primitives import Aggregation, Transform
 
 
 class Synthesis(NamedTuple):
@@ -76,14 +65,14 @@ def compute_features(
     if any(feature.entity != target for feature in features):
         raise ValueError(f"All features must belong to {target}.")
 
-    run = _Run(entities, scope, cutoff, calendar)
+    rollup = Rollup(entities, scope, cutoff, calendar)
     owner = next(iter(entities.foreign_keys(target)), entity.key)
     if len(features) > SLICE_WIDTH:
-        rows, values = run.sliced_table(target, features, owner)
+        rows, values = compute_in_slices(rollup, target, features, owner)
     else:
-        rows, values = run.table(target, features, owner), {feature: quote(feature.column) for feature in features}
+        rows, values = rollup.table(target, features, owner), {feature: quote(feature.column) for feature in features}
     if sort:
-        rows = rows.orderBy(*quoted(run.layout(target).order))
+        rows = rows.orderBy(*quoted(rollup.layout(target).order))
     return select(rows, [entity.key], {feature.name: values[feature] for feature in features})
 
 
@@ -118,165 +107,3 @@ def to_long(matrix: DataFrame, keys: Sequence[str]) -> DataFrame:
             cells.append(f"{literal(name)}, double({number}), string({text})")
     stack = f"stack({len(cells)}, {', '.join(cells)}) as (feature_name, number_value, text_value)"
     return matrix.selectExpr(*quoted(keys), stack)
-
-
-@dataclass(frozen=True)
-class _Run:
-    """The settings of one computation, applied to each table on the way down from the target."""
-
-    entities: EntitySet
-    scope: Scope
-    cutoff: date | None
-    calendar: DataFrame | None
-
-    def layout(self, name: str, *group: str) -> Layout:
-        entity = self.entities[name]
-        return Layout(entity.key, entity.time_index or entity.position, group)
-
-    def table(self, name: str, features: Iterable[Feature], owner: str) -> DataFrame:
-        """An entity's structural columns and a column per feature. ``owner`` bounds sequences in entity scope."""
-        features = list(dict.fromkeys(features))
-        transformed = [feature for feature in features if feature.primitive and not feature.path]
-        needed = dict.fromkeys([*features, *_inputs_of(transformed)])
-
-        rows = self._visible(name, [feature for feature in needed if not feature.primitive])
-        batches = _batches([feature for feature in needed if feature.path])
-        for batch in batches:
-            rows = self._roll_up(rows, self.entities[name].key, batch)
-        if batches and any(feature.primitive.multi_pass for feature in transformed):
-            rows = materialize(rows)
-        return self._transform(rows, name, transformed, owner)
-
-    def sliced_table(self, name: str, features: Sequence[Feature], owner: str) -> tuple[DataFrame, dict[Feature, str]]:
-        """Like ``table`` for very many features; the second result is the SQL that reads each one from the first.
-
-        What the features are made from is stored once. Each slice then reads only its own inputs and is stored as one
-        struct column, so that no plan but the caller's last projection has to handle all columns at once.
-        """
-        key = self.entities[name].key
-        transformed = [feature for feature in features if feature.primitive and not feature.path]
-        stored = [feature for feature in features if not feature.primitive]
-
-        def source(path: Path) -> DataFrame:
-            if path:
-                return materialize(self._descendants([feature for feature in features if feature.path == path]))
-            return materialize(self.table(name, [*stored, *_inputs_of(transformed)], owner))
-
-        def compute(pack: str, members: list[Feature]) -> DataFrame:
-            path = members[0].path
-            if path:
-                rows = self._aggregate(sources[path], members).withColumnRenamed("_ancestor", key)
-            else:
-                needed = {key, owner, *self.layout(name).order, *(each.column for each in _inputs_of(members))}
-                rows = self._transform(sources[path].select(*quoted(sorted(needed))), name, members, owner)
-            return materialize(select(rows, [key], {pack: f"struct({', '.join(each.column for each in members)})"}))
-
-        spark = self.entities[name].rows.sparkSession
-        paths = list(dict.fromkeys([(), *(feature.path for feature in features)]))
-        sources = dict(zip(paths, concurrently(spark, [partial(source, path) for path in paths])))
-        packs = {f"_slice{index}": members for index, members in enumerate(_slices(features))}
-
-        rows, values = sources[()], {feature: quote(feature.column) for feature in stored}
-        for computed in concurrently(spark, [partial(compute, *pack) for pack in packs.items()]):
-            rows = rows.join(computed, key, "left")
-        for pack, members in packs.items():
-            values |= {each: _or_empty(each, f"{pack}.{each.column}", f"{pack} is null") for each in members}
-        return rows, values
-
-    def _transform(self, rows: DataFrame, name: str, features: Sequence[Feature], owner: str) -> DataFrame:
-        layout = self.layout(name, owner) if self.scope == "entity" else self.layout(name)
-        return transform_rows(rows, layout, self._calls(features))
-
-    def _visible(self, name: str, stored: Sequence[Feature]) -> DataFrame:
-        """The rows up to the cutoff. Numbers are widened, and NaN and infinities become null."""
-        entity = self.entities[name]
-        rows = entity.rows
-        if self.cutoff is not None and entity.time_index:
-            rows = rows.where(f"{quote(entity.time_index)} <= {literal(self.cutoff)}")
-
-        types, values = dict(rows.dtypes), {}
-        for feature in stored:
-            if feature.logical_type in STRUCTURAL:
-                continue
-            value = quote(feature.name)
-            if types[feature.name] in ("float", "double"):
-                value = finite(f"double({value})")
-            elif feature.logical_type is NUMERIC and types[feature.name] in (*INTEGER_TYPES, "boolean"):
-                value = f"bigint({value})"
-            values[feature.column] = value
-        structure = [column for column, kind in self.entities.logical_types(name).items() if kind in STRUCTURAL]
-        return select(rows, structure, values)
-
-    def _roll_up(self, parents: DataFrame, key: str, features: Sequence[Feature]) -> DataFrame:
-        """Add aggregations that share a path."""
-        rows = self._descendants(features)
-        if any(map(_is_costly, features)) and not reads_once(self._calls(features)):
-            rows = materialize(rows)
-        results = self._aggregate(rows, features).selectExpr("*", f"_ancestor as {quote(key)}")
-        values = {feature.column: _or_empty(feature, feature.column, "_ancestor is null") for feature in features}
-        return assign(parents.join(results, key, "left"), values).drop("_ancestor")
-
-    def _aggregate(self, rows: DataFrame, features: Sequence[Feature]) -> DataFrame:
-        return aggregate_rows(rows, self.layout(features[0].path[-1].child, "_ancestor"), self._calls(features))
-
-    def _descendants(self, features: Sequence[Feature]) -> DataFrame:
-        """The rows that aggregations along one path reduce, with the key at the top of the path as ``_ancestor``."""
-        path = features[0].path
-        rows = self.table(path[-1].child, _inputs_of(features), path[-1].foreign_key)
-        rows = assign(rows, {"_ancestor": quote(path[-1].foreign_key)})
-        for link in reversed(path[:-1]):
-            step = {"_ancestor": quote(self.entities[link.child].key), "_next": quote(link.foreign_key)}
-            parents = select(self._visible(link.child, []), [], step)
-            rows = lookup_join(rows, parents, ["_ancestor"], row_key=self.entities[path[-1].child].key)
-            rows = rows.drop("_ancestor").withColumnRenamed("_next", "_ancestor")
-        return rows
-
-    def _calls(self, features: Sequence[Feature]) -> dict[str, Call]:
-        """The features' last steps, with the run's cutoff and calendar wherever a primitive has none of its own."""
-        calls = {}
-        for feature in features:
-            primitive = feature.primitive
-            unset = [name for name in RUN_PARAMETERS if primitive.parameters.get(name, "absent") is None]
-            if unset:
-                primitive = primitive.using(**{name: getattr(self, name) for name in unset})
-            calls[feature.column] = feature.call._replace(primitive=primitive)
-        return calls
-
-
-def _inputs_of(features: Iterable[Feature]) -> list[Feature]:
-    return [each for feature in features for each in feature.inputs]
-
-
-def _or_empty(feature: Feature, value: str, is_childless: str) -> str:
-    """SQL for ``value``, or for the aggregation's empty value where the parent has no rows."""
-    empty = feature.primitive.empty if feature.path else None
-    return value if empty is None else f"if({is_childless}, {literal(empty)}, {value})"
-
-
-def _shuffles(feature: Feature) -> bool:
-    if not feature.primitive:
-        return False
-    return bool(feature.path) or feature.primitive.multi_pass or any(map(_shuffles, feature.inputs))
-
-
-def _is_costly(aggregated: Feature) -> bool:
-    """Whether it takes a shuffle just to produce the rows that an aggregation reduces."""
-    return len(aggregated.path) > 1 or any(map(_shuffles, aggregated.inputs))
-
-
-def _batches(aggregated: Sequence[Feature]) -> list[list[Feature]]:
-    """Group aggregations by path, keeping the kinds that need only cheap inputs away from the costly ones."""
-    costly = {(feature.path, type(feature.primitive)) for feature in aggregated if _is_costly(feature)}
-    batches = defaultdict(list)
-    for feature in aggregated:
-        batches[feature.path, (feature.path, type(feature.primitive)) in costly].append(feature)
-    return list(batches.values())
-
-
-def _slices(features: Sequence[Feature]) -> list[list[Feature]]:
-    """Divide the computed features into slices of one path and kind, keeping those with the same inputs together."""
-    groups = defaultdict(list)
-    for feature in sorted(features, key=lambda feature: [each.name for each in feature.inputs]):
-        if feature.primitive:
-            groups[feature.path, type(feature.primitive)].append(feature)
-    return [group[start : start + SLICE_WIDTH] for group in groups.values() for start in range(0, len(group), SLICE_WIDTH)]

@@ -119,7 +119,7 @@ def transform_rows(rows: DataFrame, layout: Layout, calls: Calls) -> DataFrame:
         rows, keyed = ensure_key(rows, layout)
 
     # Kinds that shuffle go first, while the rows are narrow. Each reads its input several times, hence the storing.
-    for index, kind in enumerate(sorted(kinds, key=lambda kind: not kind.multi_pass)):
+    for index, kind in enumerate(sorted(kinds, key=lambda kind: (not kind.multi_pass, kind is Transform))):
         rows = kind.compute(materialize(rows) if index and kind.multi_pass else rows, keyed, kinds[kind])
     return missing_as_null(rows if keyed == layout else rows.drop(keyed.key), calls)
 

@@ -42,8 +42,8 @@ def start_loan_upsert(feed: DataFrame, output: str, interval: str | None = None)
         if loans.has(label):
             advance_state(batch)
             return
-        # Rebalancing also drops the batch's sort order, with which Spark 4.1 cannot read it back from the cache.
-        with cached(batch.hint("rebalance")) as changed:
+        # Repartitioning drops the batch's sort order, with which Spark 4.1 cannot read it back from the cache.
+        with cached(batch.repartition("loan_id", "unusable_id")) as changed:
             unusable = changed.where("unusable_id is not null")
             StoredTable(batch.sparkSession, f"{output}/quarantine").commit(
                 unusable.selectExpr("loan_id", *fields, "latest.received_at", "latest.reason"), label

@@ -50,6 +50,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Before heavy work on each row, deal a table of few files out to all cores. A larger table is left alone."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 def concurrently(spark: SparkSession, steps: Sequence[Callable[[], _Result]]) -> list[_Result]:
     """Submit independent steps side by side, so that the cluster works on one while another is being planned."""
     with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:

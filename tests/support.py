@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import io
 import json
 import math
 import os
+import random
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
+from datetime import date, timedelta
 from pathlib import Path
 
 import duckdb
@@ -47,6 +51,28 @@ def document(*entries: Sequence[dict]) -> str:
     return json.dumps({"data": [{"customer_ID": "outer", "loans": list(loans)} for loans in entries]}, indent=1)
 
 
+def uneven_loans(count: int, seed: int = 0) -> list[tuple]:
+    """Rows of the loan table in which one customer, one day and one amount each hold a third, with nulls everywhere."""
+    chance = random.Random(seed)
+
+    def pick(common: object, other: object) -> object:
+        return chance.choices([common, other, None], weights=[35, 58, 7])[0]
+
+    return [
+        (
+            loan_id,
+            pick("pool", str(chance.randrange(count // 6))),
+            pick(date(2021, 3, 14), date(2019, 12, 1) + timedelta(chance.randrange(900))),
+            pick(1000, chance.choice([chance.randrange(-50, 5000), chance.randrange(5000), 3_000_000_001])),
+            pick(0, chance.randrange(-5, 200)),
+            pick(1, chance.choice([0, 0, 0, 1, 9])),
+            pick("long", chance.choice(["short", "short", "Long", "", "lång"])),
+            pick(50_000, chance.randrange(90_000)),
+        )
+        for loan_id in chance.sample(range(3 * count), count)
+    ]
+
+
 def read_json_lines(folder: Path) -> list[dict]:
     """The records of a folder of JSON lines, in file name order."""
     return [json.loads(line) for path in sorted(folder.glob("part-*")) for line in path.read_bytes().splitlines()]
@@ -65,6 +91,13 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in result.toArrow().columns)))
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue()
+
+
 def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     """The result has the columns, types and rows that DuckDB gives for ``sql``."""
     with connect(folder) as connection:
