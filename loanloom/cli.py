@@ -6,6 +6,7 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,8 +17,8 @@ from loanloom.models.default_risk import score_defaults
 from loanloom.operators.joins import Ids
 from loanloom.primitives import UnknownPrimitiveError
 from loanloom.sources.documents import read_document_lines, read_documents
-from loanloom.sources.sinks import require_new, write_parquet
-from loanloom.streaming import feed, files, gaps
+from loanloom.sources.sinks import require_new, write_all, write_parquet
+from loanloom.streaming import feed, files, gaps, runner
 
 log = logging.getLogger(__name__)
 
@@ -151,8 +152,7 @@ def _answer_requests(spark: SparkSession, args: argparse.Namespace) -> None:
     require_new(spark, args.output)
     asked, loans = spark.read.parquet(args.requests), spark.read.parquet(args.loans)
     answers = (*requests.answer_raw_requests(asked, loans), *requests.answer_feature_requests(asked, loans))
-    for name, rows in zip(("records", "invalid_records", "features", "voided_requests"), answers):
-        write_parquet(rows, f"{args.output}/{name}")
+    write_all(dict(zip(("records", "invalid_records", "features", "voided_requests"), answers)), args.output)
 
 
 def _at_cutoffs(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -189,10 +189,10 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep stored tables current while CSV files, JSON documents or feed messages arrive."""
     options = {"maxFilesPerTrigger": args.max_files} if args.max_files else {}
     if args.keep in _FILE_STREAMS:
-        query = _FILE_STREAMS[args.keep](spark, args.source, args.output, args.interval, **options)
+        start = partial(_FILE_STREAMS[args.keep], spark, args.source, **options)
     else:
-        query = _FEED_STREAMS[args.keep](feed.stream_feed(spark, args.source, **options), args.output, args.interval)
-    query.awaitTermination()
+        start = partial(_FEED_STREAMS[args.keep], feed.stream_feed(spark, args.source, **options))
+    runner.run(spark, lambda: start(args.output, args.interval))
 
 
 def _documents(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

@@ -58,8 +58,9 @@ class Deviation:
         spread = f"try_subtract(try_multiply({count}, {whole_squares}), try_multiply({whole_total}, {whole_total}))"
         allowed = f"try_multiply({factor.numerator}, {spread})"
         actual = f"try_multiply({factor.denominator}, try_multiply({offset}, {offset}))"
+        rough_spread = f"({count} * {squares} - pow({total}, 2))"
         margin = self._sign(
-            estimate=f"{float(factor)}D * ({count} * {squares} - pow({total}, 2)) - pow({count} * {self._real} - {total}, 2)",
+            estimate=f"{float(factor)}D * {rough_spread} - pow({count} * {self._real} - {total}, 2)",
             magnitude=f"{float(factor + 1)}D * {count} * {squares}",
             exact=f"try_subtract({allowed}, {actual})",
         )

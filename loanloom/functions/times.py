@@ -9,8 +9,13 @@ def elapsed(start: str, end: str) -> str:
 
 
 def seconds_between(start: str, end: str) -> str:
-    """Seconds from ``start`` to ``end``, with microsecond fractions."""
-    return f"double(cast({elapsed(start, end)} as decimal(18, 6)))"
+    """Seconds from ``start`` to ``end``, with microsecond fractions.
+
+    Dates have a much cheaper formula. The types are known when the query is planned, so only one branch remains.
+    """
+    in_days = f"datediff({end}, {start}) * {SECONDS_PER_DAY}D"
+    exact = f"double(cast({elapsed(start, end)} as decimal(18, 6)))"
+    return f"if(typeof({start}) = 'date' and typeof({end}) = 'date', {in_days}, {exact})"
 
 
 def days_since_epoch(time: str) -> str:

@@ -15,8 +15,7 @@ from loanloom.plans.features import describe_features
 from loanloom.plans.synthesis import Synthesis, synthesize
 from loanloom.primitives import Aggregation, Transform, aggregation, transform
 from loanloom.schema import CATEGORY_COLUMNS, FILE_SPELLING
-from loanloom.sources.sinks import require_new, write_json_records
-from loanloom.workspace import materialize
+from loanloom.sources.sinks import require_new, write_all, write_json_records
 
 
 def loan_entities(loans: DataFrame, logical_types: Mapping[str, LogicalType] | None = None) -> EntitySet:
@@ -58,9 +57,11 @@ def write_feature_records(
     transforms = None if transforms is None else [transform(each) for each in transforms]
     aggregations = None if aggregations is None else [aggregation(each) for each in aggregations]
 
-    loans = load_loans(documents, f"{output}/rejected", customers)
-    if isinstance(customers, DataFrame):
-        loans = materialize(loans)
+    loans, rejected = load_loans(documents, customers)
     matrix, features = customer_matrix(loans, transforms, aggregations, sort=True, **options)
-    write_json_records(describe_features(spark, features), f"{output}/definitions")
-    return Synthesis(write_json_records(matrix.withColumnsRenamed(FILE_SPELLING), f"{output}/features"), features)
+    tables = {
+        "features": matrix.withColumnsRenamed(FILE_SPELLING),
+        "definitions": describe_features(spark, features),
+        "rejected": rejected,
+    }
+    return Synthesis(write_all(tables, output, write_json_records)["features"], features)

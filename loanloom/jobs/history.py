@@ -27,9 +27,10 @@ def with_earlier_totals(loans: DataFrame, totals: Mapping[str, Total], days: int
 
 def loan_history(loans: DataFrame) -> DataFrame:
     """Per loan: the customer's features as a model would see them on the day the loan is requested."""
+    unchanged = ("default_ratio", "long_ratio", "mean_amount", "max_amount", "mean_fee")
     features = {
         "prior_count": SUMMARY_FEATURES["count"],
-        **{name: SUMMARY_FEATURES[name] for name in ("default_ratio", "long_ratio", "mean_amount", "max_amount", "mean_fee")},
+        **{name: SUMMARY_FEATURES[name] for name in unchanged},
         "time_since_last": _seconds_since_last("loan_date"),
     }
     return select(with_earlier_totals(loans, SUMMARY_TOTALS), ["loan_id"], features)

@@ -8,19 +8,19 @@ from loanloom.operators.joins import Ids, keep_keys
 from loanloom.operators.validation import split_by_validity, with_violations
 from loanloom.schema import FILE_SPELLING, LOAN_COLUMNS, LOAN_FIELDS
 from loanloom.sources.loan_json import PLACE, accepted_loans, flatten_loans, load_strictly, rejected_documents
-from loanloom.sources.sinks import require_new, write_json_records, write_parquet
+from loanloom.sources.sinks import require_new, write_all, write_json_records
 from loanloom.workspace import materialize
 
 
-def load_loans(documents: DataFrame, rejected_path: str, customers: Ids = None) -> DataFrame:
-    """The typed loans of the chosen customers from all sound documents. The other documents are reported.
+def load_loans(documents: DataFrame, customers: Ids = None) -> tuple[DataFrame, DataFrame]:
+    """The typed loans of the chosen customers from all sound documents, and the documents that were rejected.
 
     ``loan_id`` is a struct of the loan's place. It is unique and sorts in load order, without a pass to count loans.
     """
     loaded = materialize(load_strictly(documents))
-    write_json_records(rejected_documents(loaded), rejected_path)
     loans = accepted_loans(loaded).selectExpr(f"struct({', '.join(PLACE)}) as loan_id", *LOAN_COLUMNS)
-    return keep_keys(loans, "customer_id", customers, row_key="loan_id")
+    chosen = keep_keys(loans, "customer_id", customers, row_key="loan_id")
+    return materialize(chosen) if isinstance(customers, DataFrame) else chosen, rejected_documents(loaded)
 
 
 def write_raw_records(documents: DataFrame, output: str, customers: Ids = None) -> DataFrame:
@@ -29,20 +29,22 @@ def write_raw_records(documents: DataFrame, output: str, customers: Ids = None)
     ``output`` gets three folders of JSON: ``records``, ``rejected`` documents, and a ``quarantine`` of invalid loans.
     """
     require_new(documents.sparkSession, output)
-    loans = load_loans(documents, f"{output}/rejected", customers)
-    if isinstance(customers, DataFrame):
-        loans = materialize(loans)
+    loans, rejected = load_loans(documents, customers)
     valid, invalid = split_by_validity(with_violations(loans, LOAN_FIELDS), LOAN_FIELDS)
-    write_json_records(invalid.select("loan_id.*", *LOAN_COLUMNS, "violations"), f"{output}/quarantine")
-    return write_json_records(valid.drop("loan_id").withColumnsRenamed(FILE_SPELLING), f"{output}/records")
+    tables = {
+        "records": valid.drop("loan_id").withColumnsRenamed(FILE_SPELLING),
+        "quarantine": invalid.select("loan_id.*", *LOAN_COLUMNS, "violations"),
+        "rejected": rejected,
+    }
+    return write_all(tables, output, write_json_records)["records"]
 
 
-def write_validated_loans(documents: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
-    """Judge loans one by one instead of by document, and return the two written tables.
+def write_validated_loans(documents: DataFrame, output: str) -> dict[str, DataFrame]:
+    """Judge loans one by one instead of by document, and return the two written tables by name.
 
     Each loan lands in exactly one of them: typed in ``valid``, or as it came, with its violations, in ``quarantine``.
     """
     require_new(documents.sparkSession, output)
     checked = materialize(with_violations(flatten_loans(documents), LOAN_FIELDS))
     valid, invalid = split_by_validity(checked, LOAN_FIELDS)
-    return write_parquet(valid, f"{output}/valid"), write_parquet(invalid, f"{output}/quarantine")
+    return write_all({"valid": valid, "quarantine": invalid}, output)

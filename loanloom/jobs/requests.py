@@ -12,14 +12,13 @@ from pyspark.sql import functions as F
 from loanloom.functions.sql import assign, literal, select
 from loanloom.functions.times import SECONDS_PER_DAY
 from loanloom.jobs.features import loan_entities
-from loanloom.operators.hot_keys import shuffle_width
 from loanloom.operators.joins import lookup_join, many_to_many_join
 from loanloom.operators.validation import split_by_validity, with_violations
 from loanloom.plans.features import Feature, define_features
 from loanloom.plans.synthesis import compute_features, to_long
 from loanloom.primitives import DEFAULT_AGGREGATIONS, DEFAULT_TRANSFORMS
 from loanloom.schema import LOAN_FIELDS
-from loanloom.workspace import materialize
+from loanloom.workspace import materialize, shuffle_width
 
 # The one default transform whose values depend on who else is selected.
 _GAP = "time_since_previous"

@@ -33,7 +33,7 @@ SUMMARY_TOTALS = {
     "max_amount": Total("max", "amount"),
 }
 
-# The eleven features in terms of the totals. Unknown statuses leave the default ratio; unknown terms stay in the long one.
+# The eleven features in terms of the totals. A null status leaves its ratio's denominator; a null term stays in.
 SUMMARY_FEATURES = {
     "count": "coalesce(dates, 0)",
     "min_date": "min_date",

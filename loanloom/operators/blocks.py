@@ -64,7 +64,7 @@ class Blocks:
         self._overlap = overlap
 
         positions = self._rows.selectExpr(f"{self._position} as position")
-        self._position_type = positions.schema[0].dataType
+        self._position_type = positions.schema.toNullable()[0].dataType
         self._cuts = self._choose_cuts(positions)
 
     def distribute(self, only_cut_sequences: bool = False) -> DataFrame:
@@ -145,13 +145,17 @@ class Blocks:
         return self._rows.where(f"xxhash64({', '.join(self._columns[:width])}) in ({hashes})" if hashes else "false")
 
     def _label(self, rows: DataFrame) -> DataFrame:
-        """Find each row's block by binary search, one bit of the block number per step."""
+        """Find each row's block by binary search, one bit of the block number per step.
+
+        Each step is a one-element explode. Spark would fold plain projections into each other, which takes time
+        exponential in their number.
+        """
         points = [cut.at for cut in self._cuts]
-        rows = rows.selectExpr("*", f"{self._position} as _position", f"0 as {BLOCK}")
+        rows = rows.withColumns({"_position": F.expr(self._position).cast(self._position_type), BLOCK: F.lit(0)})
         for bit in reversed(range(len(points).bit_length())):
             midpoints = points[2**bit - 1 :: 2 ** (bit + 1)]
             upper_half = F.when(self._reaches(midpoints), F.expr(f"2 * {BLOCK} + 1"))
-            rows = rows.withColumn(BLOCK, upper_half.otherwise(F.expr(f"2 * {BLOCK}")))
+            rows = rows.withColumn(BLOCK, F.explode(F.array(upper_half.otherwise(F.expr(f"2 * {BLOCK}")))))
         return rows
 
     def _reaches(self, points: list[str]) -> Column:

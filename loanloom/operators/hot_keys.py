@@ -6,21 +6,17 @@ import math
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.sql import quote
+from loanloom.workspace import shuffle_width
 
 SAMPLE_FRACTION = 0.01
 # Fewer sampled rows than this say nothing reliable about a key's share.
 MIN_SAMPLED_ROWS = 4
 
 
-def shuffle_width(spark: SparkSession) -> int:
-    """The number of tasks that a shuffle can keep busy."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-
-
 class HotKeys:
     """The keys of ``rows`` that would fill more than half a shuffle partition, found from a sample.
 
@@ -45,6 +41,9 @@ class HotKeys:
                 # Salts land on partitions at random, so many small ones balance better than a few large ones.
                 self._hashes_by_salts[4 * 2 ** math.ceil(math.log2(size * slots / total))].append(key_hash)
 
+    def __bool__(self) -> bool:
+        return bool(self._hashes_by_salts)
+
     @property
     def salts(self) -> str:
         """SQL for the number of salts of a row's key."""
@@ -54,10 +53,9 @@ class HotKeys:
         )
         return f"(case {cases} else 1 end)" if cases else "1"
 
-    @property
-    def is_hot(self) -> str:
-        """SQL for whether a row's key is spread."""
-        return f"({self.salts} > 1)"
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of ordinary keys and the rows of hot keys."""
+        return rows.where(f"{self.salts} = 1"), rows.where(f"{self.salts} > 1")
 
     def salt(self, rows: DataFrame, name: str, row_key: str | None = None) -> DataFrame:
         """Give each row one of its key's salts, the same one again if a lost task is rerun.

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.parsing import parse_date, parse_number
-from loanloom.functions.sql import literal, quote
+from loanloom.functions.sql import literal, quote, quoted
 from loanloom.logical_types import CATEGORICAL, METADATA_KEY
 from loanloom.operators.ordered import with_row_number
 from loanloom.workspace import materialize
@@ -24,6 +24,16 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     return rows.selectExpr(f"array({described}) as columns").selectExpr("inline(columns)")
 
 
+def screen_columns(rows: DataFrame) -> DataFrame:
+    """Per column: the share of nulls, and whether all its values are equal. Either can make a feature useless."""
+    described = ", ".join(
+        f"struct({literal(name)} as column_name, avg(int({column} is null)) as null_share, "
+        f"min({column}) <=> max({column}) as is_constant)"
+        for name, column in zip(rows.columns, quoted(rows.columns))
+    )
+    return rows.selectExpr(f"array({described}) as columns").selectExpr("inline(columns)")
+
+
 def infer_logical_types(
     rows: DataFrame, keys: Sequence[str] = (), max_categories: int = 32, min_percent: int = 95
 ) -> DataFrame:

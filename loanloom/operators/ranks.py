@@ -10,25 +10,39 @@ from pyspark.sql import functions as F
 from loanloom.functions.sql import quote, quoted, select
 from loanloom.operators.blocks import OUTSIDE, Blocks, Measure, block_window
 
+# Up to about this many distinct values, their percentiles are broadcast instead of the rows being sorted.
+MAX_LOOKUP_VALUES = 500_000
+
 
 def with_percentiles(rows: DataFrame, columns: Mapping[str, str], row_key: str, keys: Sequence[str] = ()) -> DataFrame:
     """Add a percentile column for each ``name: value column`` pair, within ``keys`` or over the whole table.
 
-    A null value or key gives null. Several columns are stacked and ranked together, in one sort.
+    A null value or key gives null. Several columns are stacked and ranked together, in one pass.
     """
     if len(columns) == 1:
         [(name, value)] = columns.items()
-        return _with_percentile(rows, name, value, row_key, keys)
+        if not keys and rows.agg(F.approx_count_distinct(quote(value))).first()[0] <= MAX_LOOKUP_VALUES:
+            return _by_lookup(rows, name, value)
+        return _by_sorting(rows, name, value, row_key, keys)
 
     stack = f"posexplode(array({', '.join(quoted(columns.values()))})) as (_slot, _value)"
     stacked = rows.selectExpr(*quoted([row_key, *keys]), stack)
-    ranked = _with_percentile(stacked, "_percentile", "_value", row_key, [*keys, "_slot"])
+    ranked = _by_sorting(stacked, "_percentile", "_value", row_key, [*keys, "_slot"])
     per_row = ranked.groupBy(quote(row_key)).agg(F.expr("sort_array(collect_list(struct(_slot, _percentile))) as _all"))
     results = {name: f"_all[{slot}]._percentile" for slot, name in enumerate(columns)}
     return select(rows.join(per_row, row_key), rows.columns, results)
 
 
-def _with_percentile(rows: DataFrame, name: str, value: str, row_key: str, keys: Sequence[str]) -> DataFrame:
+def _by_lookup(rows: DataFrame, name: str, value: str) -> DataFrame:
+    """Rank the few distinct values by their counts, and leave the rows where they are."""
+    counts = rows.groupBy(F.expr(f"{quote(value)} as _distinct")).agg(F.expr("count(*) as _ties"))
+    present = "partition by _distinct is null"
+    rank = f"sum(_ties) over ({present} order by _distinct) - (_ties - 1) / 2"
+    lookup = select(counts, ["_distinct"], {name: f"({rank}) / sum(_ties) over ({present})"})
+    return rows.join(F.broadcast(lookup), F.expr(f"{quote(value)} = _distinct"), "left").drop("_distinct")
+
+
+def _by_sorting(rows: DataFrame, name: str, value: str, row_key: str, keys: Sequence[str]) -> DataFrame:
     """The row key is part of the order, so a value that fills much of the table is cut into blocks as well."""
     blocks = Blocks(rows, keys, [value, row_key])
     by_value = block_window(keys).orderBy(quote(value))

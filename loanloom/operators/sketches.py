@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from loanloom.functions.numeric import finite
 from loanloom.functions.sql import assign, literal, quote, select
+from loanloom.workspace import shuffle_width
 
 # 2**14 registers give a standard error of about 0.8%.
 DISTINCT_PRECISION = 14
 # A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 4_000
 
 
 def distinct_per_period(rows: DataFrame, date: str, value: str) -> DataFrame:
@@ -27,7 +28,7 @@ def distinct_per_period(rows: DataFrame, date: str, value: str) -> DataFrame:
     # The sketch ignores empty strings, so it is given hashes.
     hashed = f"if({quote(value)} is null, null, xxhash64({quote(value)}))"
     months = (
-        rows.where(f"{quote(date)} is not null")
+        _in_few_tasks(rows.where(f"{quote(date)} is not null"))
         .groupBy(F.expr(f"trunc({quote(date)}, 'month') as month"))
         .agg(F.expr("count(*) as row_count"), F.expr(f"hll_sketch_agg({hashed}, {DISTINCT_PRECISION}) as sketch"))
     )
@@ -43,7 +44,7 @@ def distinct_per_period(rows: DataFrame, date: str, value: str) -> DataFrame:
 
 
 def column_quantiles(rows: DataFrame, columns: Sequence[str], percents: Sequence[int]) -> DataFrame:
-    """A row per column and percent, with the exact ``value_count`` and an ``approx_value`` that occurs in the column."""
+    """Per column and percent: the exact ``value_count`` and an ``approx_value`` that occurs in the column."""
     fractions = literal([percent / 100 for percent in percents])
     summaries = ", ".join(
         f"struct({literal(name)} as field_name, count({quote(name)}) as value_count, "
@@ -51,7 +52,8 @@ def column_quantiles(rows: DataFrame, columns: Sequence[str], percents: Sequence
         for name in columns
     )
     return (
-        rows.selectExpr(f"array({summaries}) as summaries")
+        _in_few_tasks(rows)
+        .selectExpr(f"array({summaries}) as summaries")
         .selectExpr("inline(summaries)")
         .selectExpr("*", f"posexplode({literal(list(percents))}) as (place, percent)")
         .selectExpr("field_name", "percent", "value_count", "get(quantiles, place) as approx_value")
@@ -69,9 +71,8 @@ def with_approx_percentiles(rows: DataFrame, columns: Mapping[str, str], steps:
     numbers = assign(rows, {value: finite(f"double({quote(name)})") for value, name in zip(values, columns.values())})
 
     fractions = literal([(step + 0.5) / steps for step in range(steps)])
-    summaries = numbers.selectExpr(
-        *(f"struct(count({value}), percentile_approx({value}, {fractions}, {4 * steps})) as {value}" for value in values)
-    ).first()
+    sketches = (f"struct(count({value}), percentile_approx({value}, {fractions}, {4 * steps}))" for value in values)
+    summaries = select(_in_few_tasks(numbers), [], dict(zip(values, sketches))).first()
     scales = [_percentile_scale(quantiles or [0.0], max(count, 1)) for count, quantiles in summaries]
 
     placed = Bucketizer(
@@ -89,7 +90,7 @@ def heavy_hitters(rows: DataFrame, key: str, min_share: float) -> DataFrame:
     A frequent-items sketch names the candidates and cannot miss one. Counting just those removes its false alarms.
     """
     keys = rows.selectExpr(f"{quote(key)} as key").where("key is not null")
-    candidates = keys.stat.freqItems(["key"], min_share / 2).first()[0]
+    candidates = _in_few_tasks(keys).stat.freqItems(["key"], min_share / 2).first()[0]
     is_candidate = f"key in ({', '.join(map(literal, [None, *candidates]))})"
     counts = keys.groupBy(F.expr(f"if({is_candidate}, key, null) as key")).agg(F.expr("count(*) as row_count"))
     return (
@@ -100,6 +101,11 @@ def heavy_hitters(rows: DataFrame, key: str, min_share: float) -> DataFrame:
     )
 
 
+def _in_few_tasks(rows: DataFrame) -> DataFrame:
+    """Each task gives a summary and one task merges them all, so their number must follow the cluster, not the data."""
+    return rows.coalesce(shuffle_width(rows.sparkSession))
+
+
 def _percentile_scale(quantiles: list[float], count: int) -> tuple[list[float], list[float]]:
     """Bucket limits and each bucket's percentile. Every quantile has a bucket to itself, so that ties are centred."""
     splits, shares, below = [-math.inf], [0.0], 0

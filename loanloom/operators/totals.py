@@ -1,8 +1,8 @@
 """Give each row totals over its key: over all of the key's rows, or over those within a range of days.
 
-A window partitioned by the key would send a hot key to one task. Here ordinary keys take that window, while the rows
-of a hot key are salted and count for nothing themselves: every salt receives the key's pre-aggregated totals instead,
-at most one row per calendar day. Each input row is shuffled once.
+Ordinary keys take a plain window. The rows of a hot key would all land in one task, so they are reduced to one row
+per calendar day first; the window runs over those, and a salted join hands its results back. Either way an input row
+is shuffled at most once.
 """
 
 from __future__ import annotations
@@ -54,19 +54,15 @@ def with_totals(
     """
     grain = [*keys, days.date] if days else list(keys)
     counts = " and ".join([*(f"{name} is not null" for name in quoted(grain)), f"not ({probes or 'false'})"])
-    hot = HotKeys(rows, keys)
-    parts = {name: f"_part{index}" for index, name in enumerate(totals)}
-
-    own = assign(rows, {"_wanted": probes or "true", "_counts": f"{counts} and not {hot.is_hot}"})
-    own = own.where("_wanted or _counts")
-    own = assign(own, {parts[name]: f"if(_counts, {total.value}, null)" for name, total in totals.items()})
-    shared = (
-        rows.where(f"{counts} and {hot.is_hot}")
-        .groupBy(*quoted(grain))
-        .agg(*(F.expr(f"{total.combine}({total.value}) as {parts[name]}") for name, total in totals.items()))
-    )
-    both = hot.salt(own, "_salt", row_key).unionByName(hot.replicate(shared, "_salt"), allowMissingColumns=True)
-
-    window = f"partition by {', '.join(quoted(keys))}, _salt {days.frame if days else ''}"
-    results = {name: f"{total.combine}({parts[name]}) over ({window})" for name, total in totals.items()}
-    return select(both, [*rows.columns, "_wanted"], results).where("_wanted").drop("_wanted")
+    parts = {name: f"{total.combine}(if({counts}, {total.value}, null))" for name, total in totals.items()}
+    window = f"over (partition by {', '.join(quoted(keys))} {days.frame if days else ''})"
+
+    hot_keys = HotKeys(rows, keys)
+    ordinary, hot = hot_keys.split(rows)
+    result = assign(ordinary, {name: f"{part} {window}" for name, part in parts.items()})
+    if hot_keys:
+        reduced = hot.groupBy(*quoted(grain)).agg(*(F.expr(f"{part} as {quote(name)}") for name, part in parts.items()))
+        combined = select(reduced, grain, {name: f"{totals[name].combine}({quote(name)}) {window}" for name in totals})
+        salted, copies = hot_keys.salt(hot, "_salt", row_key), hot_keys.replicate(combined, "_salt")
+        result = result.unionByName(salted.join(copies, [*grain, "_salt"], "left").drop("_salt"))
+    return result.where(probes) if probes else result

@@ -37,7 +37,8 @@ def with_violations(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
         )
 
     violations = f"filter(array({', '.join(findings)}), finding -> finding.violation is not null)"
-    return select(typed, rows.columns, {"violations": f"if(coalesce({', '.join(problems)}) is null, null, {violations})"})
+    is_valid = f"coalesce({', '.join(problems)}) is null"
+    return select(typed, rows.columns, {"violations": f"if({is_valid}, null, {violations})"})
 
 
 def split_by_validity(checked: DataFrame, fields: Sequence[Field]) -> tuple[DataFrame, DataFrame]:

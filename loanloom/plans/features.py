@@ -107,7 +107,7 @@ def define_features(
     def limited(features: Iterable[Feature]) -> list[Feature]:
         found = list(islice(_unique(features), max_features + 1))
         if len(found) > max_features:
-            raise ValueError(f"The request gives more than {max_features} features; use fewer primitives or less depth.")
+            raise ValueError(f"The request gives more than {max_features} features; ask for fewer primitives.")
         return found
 
     def aggregated(name: str, depth: int) -> Iterator[Feature]:
@@ -125,7 +125,8 @@ def define_features(
             features += limited(_apply(transforms, [each for each in features if each.depth < depth], name))
         return features
 
-    wanted = limited(each for each in features_of(target, max_depth) if each.primitive or each.logical_type in _ATTRIBUTES)
+    candidates = features_of(target, max_depth)
+    wanted = limited(each for each in candidates if each.primitive or each.logical_type in _ATTRIBUTES)
     return sorted(wanted, key=lambda feature: (feature.depth, feature.name if feature.primitive else ""))
 
 

@@ -9,18 +9,20 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.sql import quote, quoted, select
+from loanloom.operators.hot_keys import HotKeys
 from loanloom.plans.entities import Path
 from loanloom.plans.features import Feature, inputs_of
 from loanloom.plans.rollup import ANCESTOR, Rollup, or_empty
 from loanloom.primitives import aggregate_rows
-from loanloom.workspace import concurrently, materialize, spread
+from loanloom.primitives.aggregation_kinds import PositionAggregation
+from loanloom.workspace import concurrently, materialize, shuffle_width
 
 SLICE_WIDTH = 200
 MIN_STACKED_COLUMNS = 8
@@ -47,7 +49,7 @@ def compute_in_slices(
 
     def store_inputs(path: Path) -> DataFrame:
         if path:
-            return materialize(rollup.descendants(by_path[path]))
+            return _store_by_ancestor(rollup.descendants(by_path[path]), rollup.entities[path[-1].child].key)
         return materialize(rollup.table(name, [*stored, *inputs_of(by_path[path])], owner))
 
     sources = dict(zip(by_path, concurrently(spark, [partial(store_inputs, path) for path in by_path])))
@@ -59,12 +61,26 @@ def compute_in_slices(
         steps += [partial(_aggregate, rollup, source, members) for members in _chunks(others)]
     steps += [partial(_transform, rollup, rows, members, owner) for members in _chunks(by_path[()])]
 
+    slices = {f"_slice{index}": part for index, part in enumerate(concurrently(spark, steps))}
     values = {feature: quote(feature.column) for feature in stored}
-    for index, part in enumerate(concurrently(spark, steps)):
-        pack = f"_slice{index}"
-        rows = rows.join(part.rows.toDF(entity.key, pack), entity.key, "left")
+    for pack, part in slices.items():
         values |= {each: or_empty(each, pack + field, f"{pack} is null") for each, field in part.fields.items()}
-    return materialize(rows), values
+    return rows.join(_side_by_side(slices, entity.key), entity.key, "left") if slices else rows, values
+
+
+def _side_by_side(slices: dict[str, _Slice], key: str) -> DataFrame:
+    """One row per key with a column per slice. A single grouping does the work of a long chain of joins."""
+    tables = (part.rows.toDF(key, pack) for pack, part in slices.items())
+    below = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
+    return below.groupBy(quote(key)).agg(*(F.expr(f"get(collect_list({pack}), 0) as {pack}") for pack in slices))
+
+
+def _store_by_ancestor(rows: DataFrame, row_key: str | None) -> DataFrame:
+    """Keep each ancestor's rows together, so that every slice can reduce them before it shuffles."""
+    rows = materialize(rows)
+    salted = HotKeys(rows, [ANCESTOR]).salt(rows, "_salt", row_key)
+    together = salted.repartition(shuffle_width(rows.sparkSession), ANCESTOR, "_salt")
+    return materialize(together.sortWithinPartitions(ANCESTOR).drop("_salt"))
 
 
 def _transform(rollup: Rollup, source: DataFrame, features: list[Feature], owner: str) -> _Slice:
@@ -83,11 +99,11 @@ def _aggregate_stacked(rollup: Rollup, source: DataFrame, stack: list[list[Featu
     """``stack`` has a list of features per input column; the lists apply the same primitives in the same order."""
     pattern = stack[0]
     columns = quoted(features[0].inputs[0].column for features in stack)
-    stacked = spread(source).selectExpr("*", f"posexplode(array({', '.join(columns)})) as (_layer, _input)")
+    stacked = source.selectExpr("*", f"posexplode(array({', '.join(columns)})) as (_layer, _input)")
     calls = {name: call._replace(columns=("_input", *call.columns[1:])) for name, call in rollup.calls(pattern).items()}
 
     layers = aggregate_rows(stacked, rollup.layout(pattern[0].path[-1].child, ANCESTOR, "_layer"), calls)
-    packed = layers.groupBy(ANCESTOR).agg(F.expr(f"sort_array(collect_list(struct(_layer, {', '.join(calls)}))) as pack"))
+    packed = layers.groupBy(ANCESTOR).agg(F.sort_array(F.collect_list(F.struct("_layer", *calls))).alias("pack"))
     fields = {
         feature: f"[{layer}].{name}" for layer, features in enumerate(stack) for feature, name in zip(features, calls)
     }
@@ -95,19 +111,29 @@ def _aggregate_stacked(rollup: Rollup, source: DataFrame, stack: list[list[Featu
 
 
 def _pack(rows: DataFrame, key: str, features: list[Feature]) -> _Slice:
-    packed = select(rows, [key], {"pack": f"struct({', '.join(feature.column for feature in features)})"})
-    return _Slice(materialize(packed), {feature: f".{feature.column}" for feature in features})
+    """One array per type. A struct with a field per feature would make every later step generate code for each."""
+    types = dict(rows.dtypes)
+    by_type = defaultdict(list)
+    for feature in features:
+        by_type[types[feature.column]].append(feature)
+
+    arrays, fields = [], {}
+    for number, members in enumerate(by_type.values()):
+        arrays.append(f"array({', '.join(feature.column for feature in members)}) as type{number}")
+        fields |= {feature: f".type{number}[{index}]" for index, feature in enumerate(members)}
+    return _Slice(materialize(select(rows, [key], {"pack": f"struct({', '.join(arrays)})"})), fields)
 
 
 def _find_stacks(features: list[Feature], types: dict[str, str]) -> tuple[list[list[list[Feature]]], list[Feature]]:
     """Sets of many same-typed columns that get the same aggregations, and the features that are in no such set."""
     by_input = defaultdict(list)
     for feature in features:
-        if feature.inputs:
-            by_input[feature.inputs[0]].append(feature)
+        # Picking a row costs the same for one column as for all, so stacking would only repeat it.
+        if feature.inputs and not isinstance(feature.primitive, PositionAggregation):
+            by_input[feature.inputs[0], type(feature.primitive)].append(feature)
 
     alike = defaultdict(list)
-    for source, applied in by_input.items():
+    for (source, _), applied in by_input.items():
         steps = tuple((feature.primitive, feature.inputs[1:], feature.part) for feature in applied)
         alike[types[source.column], steps].append(applied)
 

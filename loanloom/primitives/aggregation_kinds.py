@@ -18,10 +18,13 @@ from loanloom.functions.deviations import Deviation
 from loanloom.functions.parsing import INTEGER_TYPES
 from loanloom.functions.sql import assign, quote, quoted, select
 from loanloom.operators.casts import missing_as_null
+from loanloom.operators.hot_keys import HotKeys
 from loanloom.operators.ordered import OrderedRows
 from loanloom.operators.totals import Total, with_totals
 from loanloom.primitives.base import Calls, Layout, Primitive, by_kind, ensure_key
-from loanloom.workspace import materialize
+from loanloom.workspace import shuffle_width
+
+MANY_INPUTS = 3
 
 
 @dataclass(frozen=True, eq=False)
@@ -43,16 +46,25 @@ class Aggregation(Primitive):
 
 
 class PositionAggregation(Aggregation):
-    """The expression's last argument is the row's position in time, which is null for a row without a time."""
+    """Picks one row of each group and gives its input value.
+
+    The expression aggregates (row, position), where the position in time is null for a row without a time. ``row``
+    holds all inputs of the primitive, so the row is found once however many columns are read from it.
+    """
 
     needs_key = True
 
     @staticmethod
     def compute(rows: DataFrame, layout: Layout, calls: Calls) -> DataFrame:
         order = quoted(layout.order)
-        placed = assign(rows, {"_position": f"if({order[0]} is null, null, struct({', '.join(order)}))"})
-        results = [call.primitive.column(name, *quoted(call.columns), "_position") for name, call in calls.items()]
-        return _per_group(placed, layout, results)
+        arguments = {
+            "_row": f"struct({', '.join(quoted(_inputs(calls)))})",
+            "_position": f"if({order[0]} is null, null, struct({', '.join(order)}))",
+        }
+        pickers = {call.primitive.name: call.primitive for call in calls.values()}
+        picks = [primitive.column(f"_{name}", *arguments) for name, primitive in pickers.items()]
+        values = {name: f"_{call.primitive.name}.{quote(call.columns[0])}" for name, call in calls.items()}
+        return select(_per_group(assign(rows, arguments), layout, picks), layout.group, values)
 
 
 class FrequencyAggregation(Aggregation):
@@ -61,6 +73,8 @@ class FrequencyAggregation(Aggregation):
     It must ignore rows with a null count; they belong to other inputs that share the shuffle.
     """
 
+    multi_pass = True
+
     @staticmethod
     def compute(rows: DataFrame, layout: Layout, calls: Calls) -> DataFrame:
         stack = _Stack(rows, calls)
@@ -69,12 +83,14 @@ class FrequencyAggregation(Aggregation):
             for name, call in calls.items()
             for column in call.columns
         ]
-        return _per_group(stack.counted(layout), layout, results)
+        return stack.reduce_counts(layout, lambda counts: _per_group(counts, layout, results))
 
 
 class CommonValuesAggregation(Aggregation):
     """Gives ``n`` columns. Each aggregates the one value that takes its place by frequency, the smaller on a tie."""
 
+    multi_pass = True
+
     @property
     def parts(self) -> int:
         return self.parameters["n"]
@@ -87,15 +103,19 @@ class CommonValuesAggregation(Aggregation):
             f"partition by {', '.join(quoted(layout.group))}, _slot "
             f"order by {is_null}, _count desc, {', '.join(stack.value_columns)}"
         )
-        # Spark applies a limit on row_number() in every task before the shuffle, so no task gets a whole group.
         places = max(call.part for call in calls.values()) + 1
-        leading = assign(stack.counted(layout), {"_place": f"row_number() over ({window})"}).where(f"_place <= {places}")
         results = [
             call.primitive.column(name, f"if(_place = {call.part + 1}, {stack.value_of(column)}, null)")
             for name, call in calls.items()
             for column in call.columns
         ]
-        return _per_group(leading, layout, results)
+
+        def pick_leaders(counts: DataFrame) -> DataFrame:
+            # Spark applies a limit on row_number() in every task before the shuffle, so no task gets a whole group.
+            leaders = assign(counts, {"_place": f"row_number() over ({window})"}).where(f"_place <= {places}")
+            return _per_group(leaders, layout, results)
+
+        return stack.reduce_counts(layout, pick_leaders)
 
 
 class RankedAggregation(Aggregation):
@@ -149,10 +169,7 @@ class DeviationAggregation(Aggregation):
 
 
 def aggregate_rows(rows: DataFrame, layout: Layout, calls: Calls) -> DataFrame:
-    """One row per non-null group, with a column per call; NaN and infinite results become null.
-
-    Each kind ends partitioned by the group, so joining the kinds needs no further shuffle.
-    """
+    """One row per non-null group, with a column per call; NaN and infinite results become null."""
     rows = rows.where(" and ".join(f"{name} is not null" for name in quoted(layout.group)))
     if any(call.primitive.needs_key or call.primitive.prepare for call in calls.values()):
         rows, layout = ensure_key(rows, layout)
@@ -199,18 +216,32 @@ class _Stack:
         self._rows = rows
         self._types = dict(rows.dtypes)
         self._slots = {name: slot for slot, name in enumerate(_inputs(calls))}
-        families = {name: "integer" if self._types[name] in INTEGER_TYPES else self._types[name] for name in self._slots}
+        families = {name: "int" if self._types[name] in INTEGER_TYPES else self._types[name] for name in self._slots}
         distinct = list(dict.fromkeys(families.values()))
         self._homes = {name: f"_value{distinct.index(family)}" for name, family in families.items()}
         self.value_columns = list(dict.fromkeys(self._homes.values()))
 
-    def counted(self, layout: Layout) -> DataFrame:
-        """A ``_count`` for each distinct value of each input in each group."""
+    def reduce_counts(self, layout: Layout, finish: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Apply a per-group ``finish`` to the ``_count`` of each distinct value of each input in each group.
+
+        Stacking multiplies the rows. With many inputs, ordinary groups are therefore brought together first, after
+        which nothing needs a shuffle. Hot groups always rely on each task counting its own rows before the shuffle.
+        """
+        if len(self._slots) < MANY_INPUTS:
+            return finish(self._count(self._rows, layout))
+        hot_keys = HotKeys(self._rows, layout.group)
+        ordinary, hot = hot_keys.split(self._rows)
+        together = ordinary.repartition(shuffle_width(ordinary.sparkSession), *quoted(layout.group))
+        result = finish(self._count(together, layout))
+        return result.unionByName(finish(self._count(hot, layout))) if hot_keys else result
+
+    def _count(self, rows: DataFrame, layout: Layout) -> DataFrame:
         cases = dict.fromkeys(self.value_columns, "")
         for name, home in self._homes.items():
             cases[home] += f" when {self._slots[name]} then {quote(name)}"
-        slotted = self._rows.selectExpr("*", f"explode(sequence(0, {len(self._slots) - 1})) as _slot")
-        stacked = select(slotted, [*layout.group, "_slot"], {home: f"case _slot{case} end" for home, case in cases.items()})
+        slotted = rows.selectExpr("*", f"explode(sequence(0, {len(self._slots) - 1})) as _slot")
+        values = {home: f"case _slot{case} end" for home, case in cases.items()}
+        stacked = select(slotted, [*layout.group, "_slot"], values)
         return stacked.groupBy(*quoted(stacked.columns)).agg(F.expr("count(*) as _count"))
 
     def value_of(self, column: str) -> str:

@@ -23,9 +23,9 @@ _SKEW = f"""case when count({{0}}) < 3 then null when {_CONSTANT} then 0D
     else skewness({{0}}) * sqrt(count({{0}}) * (count({{0}}) - 1D)) / (count({{0}}) - 2) end"""
 
 # The least-squares slope per day. It needs three points that are not all at one time.
-_POINT_TIME = "if({0} is null, null, {1})"
-_TREND = f"""if(count({_POINT_TIME}) >= 3 and min({_POINT_TIME}) < max({_POINT_TIME}),
-    regr_slope({{0}}, {days_since_epoch("{1}")}), null)"""
+_TIMES, _VALUES = "if({0} is null, null, {1})", "if({1} is null, null, {0})"
+_TREND = f"""case when count({_TIMES}) < 3 or min({_TIMES}) = max({_TIMES}) then null
+    when min({_VALUES}) = max({_VALUES}) then 0D else regr_slope({{0}}, {days_since_epoch("{1}")}) end"""
 
 _THRESHOLD = {"threshold": 10}
 _RANGE = {"lower": 0, "upper": 1}

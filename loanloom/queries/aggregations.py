@@ -27,7 +27,8 @@ def agg_moments(spark: SparkSession, data_dir: str) -> DataFrame:
 _MOMENTS = """coalesce(sum({0}), 0)::bigint as sum_{0}, avg({0}_off ^ 2) as var_{0},
     if(count({0}) < 2, null, sqrt(sum({0}_off ^ 2) / (count({0}) - 1))) as std_{0},
     case when count({0}) < 3 then null when min({0}) = max({0}) then 0
-        else avg({0}_off ^ 3) / var_{0} ^ 1.5 * sqrt(count({0}) * (count({0}) - 1)) / (count({0}) - 2) end as skew_{0}"""
+        else avg({0}_off ^ 3) / var_{0} ^ 1.5 * sqrt(count({0}) * (count({0}) - 1)) / (count({0}) - 2)
+    end as skew_{0}"""
 AGG_MOMENTS_SQL = f"""
 with centred as (
     select *, amount - avg(amount) over own as amount_off, fee - avg(fee) over own as fee_off

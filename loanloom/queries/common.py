@@ -92,11 +92,13 @@ SUMMARY_AGGREGATES_SQL = """min(loan_date) as min_date, max(loan_date) as max_da
     min(fee) as min_fee, max(fee) as max_fee, avg(fee) as mean_fee,
     min(amount) as min_amount, max(amount) as max_amount, avg(amount) as mean_amount"""
 
-DAYS_TO_NEW_YEAR_SQL = """if(loan_date - make_date(year(loan_date), 1, 1) <= make_date(year(loan_date) + 1, 1, 1) - loan_date,
+DAYS_TO_NEW_YEAR_SQL = """if(
+    loan_date - make_date(year(loan_date), 1, 1) <= make_date(year(loan_date) + 1, 1, 1) - loan_date,
     make_date(year(loan_date), 1, 1) - loan_date, make_date(year(loan_date) + 1, 1, 1) - loan_date)"""
 
 
 def mode_sql(table: str, keys: str, value: str) -> str:
     """DuckDB SQL for each group's most frequent non-null value, the smallest on a tie, as ``mode_<value>``."""
     return f"""(select {keys}, first({value} order by n desc, {value}) as mode_{value}
-        from (select {keys}, {value}, count(*) as n from {table} where {value} is not null group by all) group by all)"""
+        from (select {keys}, {value}, count(*) as n from {table} where {value} is not null group by all)
+        group by all)"""

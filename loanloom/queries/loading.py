@@ -11,7 +11,14 @@ from loanloom.operators.casts import cast_columns
 from loanloom.queries.common import CSV_FIELDS_SQL, JSON_LOANS_SQL, date_sql, integer_sql, money_sql
 from loanloom.schema import LOAN_COLUMNS, LOAN_TYPES
 from loanloom.sources.loan_csv import lost_values
-from loanloom.sources.loan_json import PLACE, check_documents, flatten_loans, number_loans
+from loanloom.sources.loan_json import (
+    PLACE,
+    accepted_loans,
+    check_documents,
+    flatten_loans,
+    load_strictly,
+    number_loans,
+)
 from loanloom.sources.sinks import read_json_records, write_json_records
 from loanloom.sources.tables import TABLE_SCHEMAS, read_table
 from loanloom.workspace import scratch_folder
@@ -66,7 +73,8 @@ def strict_load_check(spark: SparkSession, data_dir: str) -> DataFrame:
 STRICT_LOAD_CHECK_SQL = f"""
 with {JSON_LOANS_SQL},
 sizes as (
-    select document_id, count(item) as loan_count from well_formed left join json_items using (document_id) group by all),
+    select document_id, count(item) as loan_count
+    from well_formed left join json_items using (document_id) group by all),
 faults as (
     select document_id, count(*) as n,
         first(field_name order by entry_position, loan_position, field_position) as first_field,
@@ -78,11 +86,19 @@ select document_id,
 from loan_documents left join sizes using (document_id) left join faults using (document_id)"""
 
 
+def strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed loans that the feature jobs start from: all those of the documents that the strict load accepts."""
+    return accepted_loans(load_strictly(read_table(spark, data_dir, "loan_documents")))
+
+
+STRICT_LOAD_SQL = f"with {JSON_LOANS_SQL} select * from json_accepted"
+
+
 def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the JSON loans into a valid table and a quarantine, and list each quarantined loan's violations."""
     documents = read_table(spark, data_dir, "loan_documents")
-    _, quarantine = write_validated_loans(documents, f"{scratch_folder(spark, 'validation')}/loans")
-    return quarantine.selectExpr(*PLACE, "inline(violations)")
+    written = write_validated_loans(documents, f"{scratch_folder(spark, 'validation')}/loans")
+    return written["quarantine"].selectExpr(*PLACE, "inline(violations)")
 
 
 VALIDATE_RECORDS_SQL = f"""
@@ -113,7 +129,8 @@ from json_cells group by field_name"""
 
 def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loans on which the CSV and the JSON exports disagree; no rows if they hold the same ones."""
-    return reconcile_exports(read_table(spark, data_dir, "loan_csv_lines"), read_table(spark, data_dir, "loan_documents"))
+    lines = read_table(spark, data_dir, "loan_csv_lines")
+    return reconcile_exports(lines, read_table(spark, data_dir, "loan_documents"))
 
 
 SOURCE_RECONCILIATION_SQL = f"""

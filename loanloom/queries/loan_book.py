@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.jobs.audits import conflicting_incomes
 from loanloom.jobs.exports import write_in_time_order, write_normalized
-from loanloom.jobs.summary import month_summary
+from loanloom.jobs.summary import customer_summary, month_summary
 from loanloom.operators.casts import mark_categorical, missing_as_null
 from loanloom.operators.dedup import keep_any, keep_first
 from loanloom.operators.joins import keep_keys, lookup_join
@@ -160,6 +160,17 @@ select customer_id, count(distinct [annual_income]) as income_count, first_incom
 from marked group by all having income_count > 1"""
 
 
+def customer_variances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fixed customer summary of the typed loan book, with its two optional features: the variances of the money."""
+    return customer_summary(read_table(spark, data_dir, "loans"), variances=True)
+
+
+CUSTOMER_VARIANCES_SQL = f"""
+select customer_id, max(annual_income) as annual_income, count(loan_date) as count, {SUMMARY_AGGREGATES_SQL},
+    var_pop(fee) as var_fee, var_pop(amount) as var_amount
+from loans where customer_id is not null group by customer_id"""
+
+
 def monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fixed loan summary per calendar month, to follow the book over time."""
     return month_summary(read_table(spark, data_dir, "loans"))

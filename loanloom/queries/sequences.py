@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from loanloom.functions.sql import assign
 from loanloom.jobs.history import recent_borrowing
 from loanloom.operators.ordered import OrderedRows
+from loanloom.operators.ranks import with_percentiles
 from loanloom.primitives import Layout, transform
 from loanloom.primitives.sequences import rolling_quartiles
 from loanloom.queries.common import PER_CUSTOMER, WHOLE_BOOK, in_whole_seconds, per_loan
 from loanloom.sources.tables import read_table
+from loanloom.workspace import materialize
 
 
 def _sequence_sql(columns: str, layout: Layout, frame: str = "unbounded preceding and current row") -> str:
@@ -91,10 +93,10 @@ CUSTOMER_CUMULATIVE_SQL = _sequence_sql(_CUMULATIVE, PER_CUSTOMER)
 
 def percentile_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact percentile of the amount in the whole book, and among the customer's own loans."""
-    loans = read_table(spark, data_dir, "loans")
-    percentile = transform("percentile")("amount")
-    overall = per_loan(loans, {"table_percentile": percentile})
-    return overall.join(per_loan(loans, {"customer_percentile": percentile}, PER_CUSTOMER), "loan_id")
+    loans = read_table(spark, data_dir, "loans").select("loan_id", "customer_id", "amount")
+    overall = materialize(with_percentiles(loans, {"table_percentile": "amount"}, "loan_id"))
+    both = with_percentiles(overall, {"customer_percentile": "amount"}, "loan_id", keys=["customer_id"])
+    return both.drop("customer_id", "amount")
 
 
 _PERCENTILE = """(rank() over (partition by {0} order by amount) + count(*) over (partition by {0} order by amount))
@@ -144,6 +146,9 @@ def customer_rolling_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return loans.with_columns(dict(zip(names, rolling_quartiles(loans, "amount", length=10)))).select("loan_id", *names)
 
 
+_LAST_TEN = _sequence_sql(
+    "true as is_inside, list(amount) over w as amounts", PER_CUSTOMER, "10 preceding and 1 preceding"
+)
 CUSTOMER_ROLLING_OUTLIERS_SQL = f"""
 select loan_id, lower_quartile, upper_quartile,
     if(is_inside, coalesce(len(list_filter(amounts, lambda x:
@@ -151,7 +156,7 @@ select loan_id, lower_quartile, upper_quartile,
         as rolling_outlier_count
 from (select *, list_aggregate(amounts, 'quantile_cont', 0.25) as lower_quartile,
         list_aggregate(amounts, 'quantile_cont', 0.75) as upper_quartile
-    from ({_sequence_sql("true as is_inside, list(amount) over w as amounts", PER_CUSTOMER, "10 preceding and 1 preceding")}))"""
+    from ({_LAST_TEN}))"""
 
 
 def customer_rolling_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,8 +174,8 @@ select * from (select loan_id from loans) left join (
 
 
 def _exponential_weighted(loans: DataFrame, layout: Layout, alpha: float) -> DataFrame:
-    statistics = {"ew_mean": "average", "ew_variance": "variance", "ew_std": "std"}
-    calls = {name: transform(f"exponential_weighted_{kind}", alpha=alpha)("amount") for name, kind in statistics.items()}
+    kinds = {"ew_mean": "average", "ew_variance": "variance", "ew_std": "std"}
+    calls = {name: transform(f"exponential_weighted_{kind}", alpha=alpha)("amount") for name, kind in kinds.items()}
     return per_loan(loans, calls, layout)
 
 

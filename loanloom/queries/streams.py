@@ -12,6 +12,7 @@ from loanloom.sources.stored_table import read_stored
 from loanloom.sources.tables import table_path
 from loanloom.streaming.feed import start_borrowing_pace, start_daily_summary, start_loan_upsert, stream_feed
 from loanloom.streaming.gaps import start_message_gaps
+from loanloom.streaming.runner import run
 from loanloom.workspace import scratch_folder
 
 _MESSAGES = "(select distinct * from loan_feed where event_time is not null)"
@@ -20,7 +21,7 @@ _MESSAGES = "(select distinct * from loan_feed where event_time is not null)"
 def _catch_up(spark: SparkSession, data_dir: str, start: Callable[[DataFrame, str], StreamingQuery]) -> str:
     """Run a stream to the end of the feed and return its output folder."""
     output = scratch_folder(spark, "stream")
-    start(stream_feed(spark, table_path(data_dir, "loan_feed")), output).awaitTermination()
+    run(spark, lambda: start(stream_feed(spark, table_path(data_dir, "loan_feed")), output))
     return output
 
 

@@ -11,11 +11,13 @@ from loanloom.functions.sql import assign
 from loanloom.jobs.features import customer_matrix, loan_entities, write_feature_records
 from loanloom.jobs.lending_primitives import COST_RATE, GINI, LONGEST_DEFAULT_STREAK
 from loanloom.logical_types import CATEGORICAL, NUMERIC
+from loanloom.operators.profile import screen_columns
 from loanloom.plans.entities import Entity, EntitySet, Relationship, normalize
 from loanloom.plans.features import define_features, describe_features
 from loanloom.plans.synthesis import compute_named, to_long, with_plain_names
 from loanloom.primitives import AGGREGATIONS, TRANSFORMS, Aggregation, Transform, aggregation, transform
 from loanloom.primitives.transform_kinds import DecayTransform, OrderedTransform
+from loanloom.queries.aggregations import AGG_MOMENTS_SQL
 from loanloom.queries.common import DAYS_TO_NEW_YEAR_SQL, in_whole_seconds, mode_sql
 from loanloom.sources.sinks import write_json_records
 from loanloom.sources.tables import read_table
@@ -77,7 +79,8 @@ def default_features_sql(keys: str = "customer_id", sequence: str = "", visible:
         for name, sql in aggregates.items()
         if column.startswith(f"{name}_")
     ]
-    modes = [f"left join {mode_sql('derived', keys, each)} using ({keys})" for each in ("loan_status", "term", *_DATE_PARTS)]
+    categories = ("loan_status", "term", *_DATE_PARTS)
+    modes = [f"left join {mode_sql('derived', keys, category)} using ({keys})" for category in categories]
     counts = ("loan_count", "num_unique")
     results = [f"coalesce({name}, 0) as {name}" if name.startswith(counts) else name for name in DEFAULT_COLUMNS]
     return f"""(
@@ -136,7 +139,8 @@ base as (
     from book group by customer_id)
 select * from base
 union all
-select customer_id, 'NATURAL_LOGARITHM(' || feature_name || ')', if(feature_value > 0, ln(feature_value), null) from base
+select customer_id, 'NATURAL_LOGARITHM(' || feature_name || ')', if(feature_value > 0, ln(feature_value), null)
+from base
 union all
 select customer_id,
     unnest(['MAX(loans.NATURAL_LOGARITHM(amount))', 'MAX(loans.NATURAL_LOGARITHM(fee))',
@@ -227,7 +231,8 @@ CUSTOM_TRANSFORM_SQL = f"""
 with {_BOOK}
 select customer_id, count(*) as loan_count, max(rate) as max_cost_rate, avg(rate) as mean_cost_rate,
     min(rate) as min_cost_rate
-from (select *, if(amount > 0, fee / amount * 365 / case term when 'short' then 30 when 'long' then 180 end, null) as rate
+from (select *,
+        if(amount > 0, fee / amount * 365 / case term when 'short' then 30 when 'long' then 180 end, null) as rate
     from book)
 group by customer_id"""
 
@@ -238,13 +243,15 @@ def custom_aggregation(spark: SparkSession, data_dir: str) -> DataFrame:
         "gini_absolute_amount": "GINI(loans.ABSOLUTE(amount))",
         "longest_default_streak": "LONGEST_DEFAULT_STREAK(loans.loan_status)",
     }
-    return _customer_columns(read_table(spark, data_dir, "loans"), ["absolute"], [GINI, LONGEST_DEFAULT_STREAK], columns)
+    loans = read_table(spark, data_dir, "loans")
+    return _customer_columns(loans, ["absolute"], [GINI, LONGEST_DEFAULT_STREAK], columns)
 
 
 CUSTOM_AGGREGATION_SQL = f"""
 with {_BOOK},
 differences as (
-    select customer_id, abs(amount) as size, abs(amount) * count(amount) over w - sum(abs(amount)) over w as above_smaller
+    select customer_id, abs(amount) as size,
+        abs(amount) * count(amount) over w - sum(abs(amount)) over w as above_smaller
     from book window w as (partition by customer_id order by abs(amount))),
 runs as (
     select customer_id, loan_status, row_number() over (partition by customer_id order by loan_date, loan_id)
@@ -320,12 +327,31 @@ with activity as (
         (epoch_us(ts) - lag(epoch_us(ts)) over (partition by user_id order by ts)) / 1e6 as gap
     from events where user_id is not null)
 select user_id, count(*) as event_count, avg(value) as mean_value, max(value) as max_value, mode_event_type,
-    count(distinct event_type) as num_unique_event_type, mode_hour, avg(if(is_weekend, 1, 0)) as percent_true_is_weekend,
+    count(distinct event_type) as num_unique_event_type, mode_hour,
+    avg(if(is_weekend, 1, 0)) as percent_true_is_weekend,
     avg(gap) as mean_time_since_previous, max(gap) as max_time_since_previous
 from activity left join {mode_sql("activity", "user_id", "event_type")} using (user_id)
 left join {mode_sql("activity", "user_id", "hour")} using (user_id) group by all"""
 
 
+def feature_screening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which spread features are worth keeping: per feature, the share of customers for whom it is undefined."""
+    matrix, _ = customer_matrix(read_table(spark, data_dir, "loans"), [], ["std", "skew"])
+    return screen_columns(matrix.drop("customer_id")).withColumnRenamed("column_name", "feature_name")
+
+
+FEATURE_SCREENING_SQL = f"""
+with {_BOOK},
+cells as (
+    select unnest(['annual_income', 'SKEW(loans.amount)', 'SKEW(loans.fee)', 'STD(loans.amount)', 'STD(loans.fee)'])
+            as feature_name,
+        unnest([income, skew_amount, skew_fee, std_amount, std_fee]) as value
+    from (select customer_id, first(annual_income order by loan_id) as income from book group by customer_id)
+    join ({AGG_MOMENTS_SQL}) using (customer_id))
+select feature_name, 1 - count(value) / count(*) as null_share, count(distinct value) <= 1 as is_constant
+from cells group by feature_name"""
+
+
 def feature_request_any_primitives(spark: SparkSession, data_dir: str) -> DataFrame:
     """An open request for the selected customers, from JSON documents to a written matrix and its definitions.
 

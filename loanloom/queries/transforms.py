@@ -26,7 +26,8 @@ def date_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 DATE_FIELDS_SQL = f"""
 select loan_id, year(loan_date)::int as year, month(loan_date)::int as month, day(loan_date)::int as day,
     dayofyear(loan_date)::int as day_of_year, quarter(loan_date)::int as quarter,
-    (isodow(loan_date) - 1)::int as weekday, week(loan_date)::int as week, day(last_day(loan_date))::int as days_in_month,
+    (isodow(loan_date) - 1)::int as weekday, week(loan_date)::int as week,
+    day(last_day(loan_date))::int as days_in_month,
     {DAYS_TO_NEW_YEAR_SQL} as distance_to_holiday, (date '{CUTOFF}' - loan_date) * 86400 as time_since
 from loans"""
 
@@ -102,7 +103,8 @@ def math_transforms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MATH_TRANSFORMS_SQL = """
-select loan_id, try(abs(amount)) as absolute, try(-amount) as negate, if(amount >= 0, sqrt(amount), null) as square_root,
+select loan_id, try(abs(amount)) as absolute, try(-amount) as negate,
+    if(amount >= 0, sqrt(amount), null) as square_root,
     if(amount > 0, ln(amount), null) as natural_logarithm, sin(amount) as sine, cos(amount) as cosine,
     tan(amount) as tangent
 from loans"""
@@ -152,7 +154,9 @@ def comparison_transforms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _COMPARED = [
-    f"amount {operator} {other} as amount_{short}_{other}" for other in ("fee", "k") for short, _, operator in _COMPARISONS
+    f"amount {operator} {other} as amount_{short}_{other}"
+    for other in ("fee", "k")
+    for short, _, operator in _COMPARISONS
 ]
 COMPARISON_TRANSFORMS_SQL = f"""
 select loan_id, {", ".join(_COMPARED)}, term = 'long' as term_eq_long, term != 'long' as term_ne_long

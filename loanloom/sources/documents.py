@@ -8,13 +8,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanloom.workspace import shuffle_width
+
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """One document per file of a folder, empty files included."""
     files = spark.read.format("binaryFile").load(path)
-    return _as_documents(files).unionByName(_empty_documents(files))
+    return in_few_tasks(_as_documents(files)).unionByName(_empty_documents(files))
 
 
 def read_document_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -34,6 +36,11 @@ def read_empty_documents(spark: SparkSession, path: str) -> DataFrame:
     return _empty_documents(spark.read.format("binaryFile").load(path))
 
 
+def in_few_tasks(documents: DataFrame) -> DataFrame:
+    """Spark gives a task only a few dozen small files, so that starting tasks and writers would outweigh the work."""
+    return documents.coalesce(shuffle_width(documents.sparkSession))
+
+
 def _as_documents(files: DataFrame) -> DataFrame:
     return files.selectExpr(f"{_document_id('_metadata.file_path')} as document_id", "string(content) as json_text")
 
@@ -45,7 +52,7 @@ def _empty_documents(files: DataFrame) -> DataFrame:
     listing = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
     paths = spark._jsparkSession.createDataset(listing, spark._jvm.org.apache.spark.sql.Encoders.STRING())
     listed = DataFrame(paths.toDF(), spark).selectExpr(f"{_document_id('value')} as document_id", "'' as json_text")
-    return listed.join(_as_documents(files).select("document_id"), "document_id", "left_anti")
+    return listed.join(in_few_tasks(_as_documents(files).select("document_id")), "document_id", "left_anti")
 
 
 def _document_id(uri: str) -> str:

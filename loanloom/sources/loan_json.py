@@ -131,7 +131,8 @@ def _inspect(documents: DataFrame) -> DataFrame:
             )
         )
 
-    outcome = "case when entries is null then 'malformed' when size(unreadable) > 0 then 'unreadable' else 'accepted' end"
+    outcome = """case when entries is null then 'malformed'
+        when size(unreadable) > 0 then 'unreadable' else 'accepted' end"""
     return (
         _parse(documents)
         .selectExpr("*", "flatten(array_compact(entries.loans)) as loans")

@@ -20,7 +20,8 @@ def stream_feed(spark: SparkSession, path: str, **options: object) -> DataFrame:
     """The messages in a Parquet file or a growing folder of them. ``options`` go to Spark's file source."""
     # The file source takes a folder or a pattern but not a plain file, so the path is given as a pattern.
     parent, separator, name = path.rstrip("/").rpartition("/")
-    return spark.readStream.schema(TABLE_SCHEMAS["loan_feed"]).options(**options).parquet(f"{parent}{separator}{{{name}}}")
+    reader = spark.readStream.schema(TABLE_SCHEMAS["loan_feed"]).options(**options)
+    return reader.parquet(f"{parent}{separator}{{{name}}}")
 
 
 def start_loan_upsert(feed: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
@@ -78,7 +79,7 @@ def start_borrowing_pace(feed: DataFrame, output: str, interval: str | None = No
         F.expr("coalesce(sum(amount), 0) as sum_amount"),
         F.expr("max(amount) as max_amount"),
     )
-    pace = windows.selectExpr("customer_id", "date(window.start) as window_start", "open_count", "sum_amount", "max_amount")
+    pace = windows.selectExpr("customer_id", "date(window.start) as window_start", "* except (customer_id, window)")
     return start_upserts(pace, output, ["customer_id", "window_start"], interval)
 
 

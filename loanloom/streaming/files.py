@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loanloom.jobs.summary import customer_summary
 from loanloom.operators.validation import split_by_validity, with_violations
 from loanloom.schema import LOAN_FIELDS
-from loanloom.sources.documents import read_empty_documents, stream_documents
+from loanloom.sources.documents import in_few_tasks, read_empty_documents, stream_documents
 from loanloom.sources.loan_csv import stream_loan_csv
 from loanloom.sources.loan_json import accepted_loans, load_strictly, rejected_documents
 from loanloom.sources.stored_table import StoredTable
@@ -40,10 +40,11 @@ def start_document_ingest(
         empty = read_empty_documents(session, source).selectExpr("document_id", "'malformed' as reason")
         if rejected.exists():
             empty = empty.join(rejected.read(), "document_id", "left_anti")
-        with cached(batch) as loaded:
+        with cached(in_few_tasks(batch)) as loaded:
             valid, invalid = split_by_validity(with_violations(accepted_loans(loaded), LOAN_FIELDS), LOAN_FIELDS)
             loans.commit(valid, label)
             quarantine.commit(invalid, label)
             rejected.commit(rejected_documents(loaded).unionByName(empty, allowMissingColumns=True), label)
 
-    return start(load_strictly(stream_documents(spark, source, **source_options)), output, ingest, interval=interval)
+    documents = stream_documents(spark, source, **source_options)
+    return start(load_strictly(documents), output, ingest, interval=interval)

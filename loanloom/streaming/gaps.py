@@ -48,9 +48,9 @@ def _with_context(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
     since = arrivals.groupBy("customer_id").agg(F.min("event_time").alias("since"))
     history = lookup_join(stored, since, ["customer_id"], row_key="message_id")
 
-    later = history.where("event_time >= since")
+    earlier, later = history.where("event_time < since"), history.where("event_time >= since")
     new = arrivals.join(later, "message_id", "left_anti")
-    last_before = history.where("event_time < since").groupBy("customer_id").agg(F.max(F.struct(*_MESSAGE)).alias("row"))
+    last_before = earlier.groupBy("customer_id").agg(F.max(F.struct(*_MESSAGE)).alias("row"))
     return (
         new.withColumn("is_new", F.lit(True))
         .unionByName(

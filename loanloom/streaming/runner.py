@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from loanloom.sources.stored_table import StoredTable
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def start(
     stream: DataFrame,
@@ -23,16 +25,19 @@ def start(
     With an ``interval`` such as ``"1 minute"`` the stream keeps running; without, it stops once it has caught up.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
+    writer = (
         stream.writeStream.outputMode(mode)
         .option("checkpointLocation", f"{output}/_checkpoint")
         .trigger(**trigger)
         .foreachBatch(lambda batch, batch_id: write_batch(batch, f"batch-{batch_id}"))
-        .start()
     )
+    with _stream_defaults(stream.sparkSession):
+        return writer.start()
 
 
-def start_upserts(aggregates: DataFrame, output: str, keys: Sequence[str], interval: str | None = None) -> StreamingQuery:
+def start_upserts(
+    aggregates: DataFrame, output: str, keys: Sequence[str], interval: str | None = None
+) -> StreamingQuery:
     """Keep the stored table at ``output`` equal to a streaming aggregation, writing only the rows that change."""
 
     def upsert(batch: DataFrame, label: str) -> None:
@@ -45,6 +50,12 @@ def start_upserts(aggregates: DataFrame, output: str, keys: Sequence[str], inter
     return start(aggregates, output, upsert, "update", interval)
 
 
+def run(spark: SparkSession, start_stream: Callable[[], StreamingQuery]) -> None:
+    """Start a stream and wait for its end, keeping the defaults for file listing in force all the while."""
+    with _stream_defaults(spark):
+        start_stream().awaitTermination()
+
+
 def advance_state(batch: DataFrame) -> None:
     """Run a replayed batch without writing it. Spark saves a batch's state only while the batch is being read."""
     batch.write.format("noop").mode("append").save()
@@ -58,3 +69,23 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in settings that the caller has left open, for a while. A stream keeps the state store it started with."""
+    defaults = {
+        # State that grows with the keys belongs on disk, not on the executors' heaps.
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+        # Spark would otherwise start one task per file just to look up the files of a batch.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+    }
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, defaults[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -50,10 +50,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Before heavy work on each row, deal a table of few files out to all cores. A larger table is left alone."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of tasks that the session keeps busy in a shuffle."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
 def concurrently(spark: SparkSession, steps: Sequence[Callable[[], _Result]]) -> list[_Result]:

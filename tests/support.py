@@ -82,7 +82,8 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with every table of the folder as a view."""
     connection = duckdb.connect()
     for path in Path(folder).glob("*.parquet"):
-        connection.execute(f"create view {path.stem} as select * from '{path / '*.parquet' if path.is_dir() else path}'")
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"create view {path.stem} as select * from '{files}'")
     return connection
 
 

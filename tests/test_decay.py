@@ -30,7 +30,7 @@ def by_definition(values, alpha):
                 count, weight, squared_weight = count + 1, weight + 1, squared_weight + 1
                 total, squares = total + value, squares + value * value
             mean = float(total / weight) if count else None
-            variance = float((squares - total * total / weight) / (weight - squared_weight / weight)) if count > 1 else None
+            variance = float((squares * weight - total**2) / (weight**2 - squared_weight)) if count > 1 else None
             results.append((mean, variance))
     return results
 
@@ -62,13 +62,17 @@ def test_sequences_continue_across_blocks_and_batches(spark, configure, keys):
 
 def test_values_survive_blocks_of_nothing_but_nulls(spark):
     values = [None, 5, 9, *[None] * 900, 20, None, 21, *[3_000_000_001] * 80]
-    actual = with_weighted_moments(frame(spark, enumerate(values), "id int, x bigint"), {"ew": Decay("x", 2 / 3)}, ["id"])
+    rows = frame(spark, enumerate(values), "id int, x bigint")
+    actual = with_weighted_moments(rows, {"ew": Decay("x", 2 / 3)}, ["id"])
     expected = [(place, *pair) for place, pair in enumerate(by_definition(values, 2 / 3))]
     assert_same_rows(actual.drop("x"), expected, tolerance=1e-8)
 
 
 @settings(max_examples=200, deadline=None, database=None)
-@given(st.lists(st.lists(st.none() | st.integers(-(10**6), 10**6), max_size=12), min_size=1, max_size=4), st.floats(0.01, 0.9))
+@given(
+    st.lists(st.lists(st.none() | st.integers(-(10**6), 10**6), max_size=12), min_size=1, max_size=4),
+    st.floats(0.01, 0.9),
+)
 def test_chained_summaries_resume_a_scan(stretches, alpha):
     def run(values, before):
         return scan(np.array(values, float), np.zeros(len(values), bool), before, 1 - alpha)
@@ -83,7 +87,8 @@ def test_chained_summaries_resume_a_scan(stretches, alpha):
 
 
 @pytest.mark.parametrize(
-    ("job", "per_customer", "alpha"), [(table_exponential_weighted, False, 2 / 3), (customer_exponential_weighted, True, 0.01)]
+    ("job", "per_customer", "alpha"),
+    [(table_exponential_weighted, False, 2 / 3), (customer_exponential_weighted, True, 0.01)],
 )
 def test_jobs_on_the_loan_book(spark, job, per_customer, alpha):
     loans = connect(data_dir("sf0.001")).execute("select * from loans").fetchall()

@@ -7,6 +7,7 @@ from datetime import date
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from loanloom.models.default_risk import RIDGE, explain_defaults, score_defaults
 from loanloom.models.segments import with_segments
@@ -105,21 +106,21 @@ def test_the_logistic_fit_reaches_the_optimum(spark, folder):
 
 
 def test_risk_scores_separate_held_out_outcomes(spark, folder, loans):
-    scores = estimates.default_risk_scores(spark, folder).toArrow().to_pandas().set_index("loan_id")["default_probability"]
+    scores = estimates.default_risk_scores(spark, folder).toArrow().to_pandas().set_index("loan_id").squeeze()
     newer = loans[pd.to_datetime(loans["loan_date"]) >= "2023-01-01"]
     assert sorted(scores.index) == sorted(newer.index) and scores.between(0, 1).all()
 
     outcomes = newer["loan_status"][newer["loan_status"].isin([0, 1])]
     scores, defaults = scores[outcomes.index], outcomes.sum()
-    area = (scores.rank()[outcomes == 1].sum() - defaults * (defaults + 1) / 2) / (defaults * (len(outcomes) - defaults))
-    assert area >= 0.69
+    well_ordered_pairs = scores.rank()[outcomes == 1].sum() - defaults * (defaults + 1) / 2
+    assert well_ordered_pairs / (defaults * (len(outcomes) - defaults)) >= 0.69
     assert scores.mean() == pytest.approx(outcomes.mean(), abs=0.06)
 
 
 def test_a_score_never_sees_outcomes_of_its_own_day_or_later(spark):
     loans = frame(spark, uneven_loans(400), "loans")
     busiest_day = "date '2021-03-14'"
-    flipped = loans.selectExpr("* except (loan_status)", f"if(loan_date < {busiest_day}, loan_status, 0) as loan_status")
+    flipped = loans.withColumn("loan_status", F.expr(f"if(loan_date < {busiest_day}, loan_status, 0)"))
     until_then = loans.where(f"loan_date <= {busiest_day}")
     before, after = (
         score_defaults(rows, date(2021, 1, 1)).join(until_then, "loan_id", "semi") for rows in (loans, flipped)
@@ -150,7 +151,9 @@ def test_segments_are_tight_and_stable(spark, folder):
     assert distances[np.arange(len(points)), segments].sum() <= 0.55 * (points**2).sum()
 
 
-@pytest.mark.parametrize(("values", "used"), [([], 0), ([0.1] * 7, 1), ([1.0, 2.0] * 5, 2), ([0.0] * 500 + [1e-3, 2e-3, 9e3], 4)])
+@pytest.mark.parametrize(
+    ("values", "used"), [([], 0), ([0.1] * 7, 1), ([1.0, 2.0] * 5, 2), ([0.0] * 500 + [1e-3, 2e-3, 9e3], 4)]
+)
 def test_every_segment_is_used_if_there_are_enough_different_points(spark, values, used):
     segmented = set(rows_of(with_segments(frame(spark, [(value,) for value in values], "x double"), ["x"], 4)))
     assert len(segmented) == len({segment for _, segment in segmented}) == used

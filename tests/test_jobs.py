@@ -55,7 +55,8 @@ def test_merging_twice_changes_no_loan(spark, book, feed, tmp_path):
 
 def test_a_refresh_removes_customers_without_loans_and_can_be_repeated(book, feed, tmp_path):
     for _ in range(2):
-        features = refresh_features(book, feed, str(tmp_path)).select("customer_id", "count", "mean_amount", "refreshed")
+        stored = refresh_features(book, feed, str(tmp_path))
+        features = stored.select("customer_id", "count", "mean_amount", "refreshed")
         assert_same_rows(features, [("b", 2, 200.0, True), ("c", 1, 300.0, False), ("d", 1, 400.0, True)])
 
 

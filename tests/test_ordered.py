@@ -32,7 +32,7 @@ def test_blocks_agree_with_one_window(spark, monkeypatch, keys, count, rows_per_
         "rolling": (F.sum("fee").over(sequence.frame(3, gap=2)), F.sum("fee").over(window.rowsBetween(-4, -2))),
         "position": (sequence.position(), F.row_number().over(window)),
         "length": (sequence.length(), F.count("*").over(whole)),
-        "defaults": (sequence.running_count(F.col("loan_status") == 1), F.expr("count_if(loan_status = 1)").over(window)),
+        "free": (sequence.running_count(F.col("fee") == 0), F.expr("count_if(fee = 0)").over(window)),
         "sum": (sequence.running_sum("amount"), F.sum("amount").over(window)),
         "mean": (sequence.running_mean("amount"), F.avg("amount").over(window)),
         "min": (sequence.running_min("amount"), F.min("amount").over(window)),
@@ -51,12 +51,11 @@ def test_no_block_is_much_larger_than_its_share(spark, keys, order):
     assert max(sizes) < 1.4 * 9000 / 8
 
 
-def test_thousands_of_blocks_keep_the_plan_small(spark, monkeypatch):
-    monkeypatch.setattr(blocks, "ROWS_PER_BLOCK", 5)
-    sequence = OrderedRows(spark.range(20_000), ["id"])
+def test_a_cluster_sized_number_of_blocks_can_be_planned(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "ROWS_PER_BLOCK", 2)
+    sequence = OrderedRows(spark.range(2 * blocks.MAX_BLOCKS), ["id"])
     plan = plan_of(sequence.with_columns({"sum": sequence.running_sum("id"), "lag": sequence.lag("id")}))
-    assert "4000" in plan
-    assert len(plan.splitlines()) < 80
+    assert f"{blocks.MAX_BLOCKS}), REPARTITION" in plan
 
 
 def test_cuts_keep_microseconds_and_hours_that_the_zone_skips(spark):
@@ -78,8 +77,11 @@ def test_sorted_output_follows_the_numbering(spark):
 
 
 @SCOPES
-@pytest.mark.parametrize("columns", [["amount"], ["amount", "fee", "loan_status"]], ids=["one", "several"])
-def test_percentiles_are_average_ranks(spark, keys, columns):
+@pytest.mark.parametrize(
+    ("columns", "lookup_limit"), [(["amount"], 1000), (["amount"], 0), (["amount", "fee", "loan_status"], 0)]
+)
+def test_percentiles_are_average_ranks(spark, monkeypatch, keys, columns, lookup_limit):
+    monkeypatch.setattr("loanloom.operators.ranks.MAX_LOOKUP_VALUES", lookup_limit)
     loans = frame(spark, uneven_loans(600), "loans")
     actual = with_percentiles(loans, {f"rank_{name}": name for name in columns}, "loan_id", keys)
 

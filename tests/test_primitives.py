@@ -160,7 +160,11 @@ def test_categories_with_ties_and_nulls(spark):
 
 
 def test_flags_with_nulls(spark):
-    cases = [([None], (0, False, True, 0.0)), ([True, None], (1, True, True, 0.5)), ([True, False], (1, True, False, 0.5))]
+    cases = [
+        ([None], (0, False, True, 0.0)),
+        ([True, None], (1, True, True, 0.5)),
+        ([True, False], (1, True, False, 0.5)),
+    ]
     assert_reduces(spark, "boolean", ["num_true", "any", "all", "percent_true"], cases)
 
 

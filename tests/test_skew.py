@@ -28,7 +28,7 @@ def test_only_hot_keys_are_spread(loans):
 @pytest.mark.parametrize("row_key", ["loan_id", None])
 def test_lookup_join_equals_a_plain_join(spark, configure, loans, how, row_key):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    lookup = frame(spark, [("pool", 1), ("pool", 2), ("3", 3), (None, 4), ("unknown", 5)], "customer_id string, tag int")
+    lookup = frame(spark, [("pool", 1), ("pool", 2), ("3", 3), (None, 4), ("new", 5)], "customer_id string, tag int")
     actual = lookup_join(loans, lookup, ["customer_id"], how, row_key)
     assert_same_rows(actual, loans.join(lookup, "customer_id", how).select(*actual.columns))
 

@@ -132,7 +132,8 @@ def test_json_lines_keep_their_order_across_splits(spark, tmp_path, configure):
 
 
 def test_json_records_have_every_key(spark, tmp_path):
-    rows = frame(spark, [("a", float("nan"), None), ("b", 1.5, date(2020, 3, 2))], "id string, `M(l.x)` double, day date")
+    schema = "id string, `M(l.x)` double, day date"
+    rows = frame(spark, [("a", float("nan"), None), ("b", 1.5, date(2020, 3, 2))], schema)
     written = write_json_records(rows, str(tmp_path / "out"))
     assert read_json_lines(tmp_path / "out") == [
         {"id": "a", "M(l.x)": None, "day": None},

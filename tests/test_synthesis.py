@@ -8,11 +8,11 @@ from itertools import combinations, groupby
 
 import pytest
 
-from loanloom import Entity, EntitySet, Relationship, aggregation, define_features, describe_features, synthesize, transform
+from loanloom import Entity, EntitySet, Relationship, define_features, describe_features, synthesize
 from loanloom.jobs.features import customer_matrix, loan_entities
 from loanloom.jobs.lending_primitives import GINI, LONGEST_DEFAULT_STREAK
 from loanloom.plans import synthesis, wide
-from loanloom.primitives import AGGREGATIONS, TRANSFORMS, UnknownPrimitiveError
+from loanloom.primitives import AGGREGATIONS, TRANSFORMS, UnknownPrimitiveError, aggregation, transform
 from loanloom.queries.common import JSON_LOANS_SQL
 from loanloom.queries.synthesis import DEFAULT_COLUMNS, feature_request_any_primitives, synthesis_full_catalogue
 from loanloom.sources.tables import read_table
@@ -56,7 +56,8 @@ def test_names_show_changed_parameters_and_parts(loans):
 
 
 def test_depth_and_size_are_bounded(loans):
-    assert names(loans, ["negate"], ["count"], max_depth=1) == ["annual_income", "COUNT(loans)", "NEGATE(annual_income)"]
+    shallow = names(loans, ["negate"], ["count"], max_depth=1)
+    assert shallow == ["annual_income", "COUNT(loans)", "NEGATE(annual_income)"]
     with pytest.raises(ValueError, match="more than 10000 features"):
         names(loans, TRANSFORMS, AGGREGATIONS)
 
@@ -104,19 +105,19 @@ def test_aggregations_from_outside_the_catalogue_match_brute_force(spark, loans)
 
 
 def test_three_levels_with_orphans_childless_parents_and_odd_names(spark):
+    lines = [(10, 2.0), (10, 2.0), (10, float("nan")), (13, 5.0), (99, 7.0)]
     entities = EntitySet(
         [
             Entity("shops", frame(spark, [(1,), (2,), (3,)], "`shop no.` int"), "shop no."),
             Entity("orders", frame(spark, [(10, 1), (11, 1), (12, 2), (13, 9), (14, None)], "id int, shop int"), "id"),
-            Entity("lines", frame(spark, [(10, 2.0), (10, 2.0), (10, float("nan")), (13, 5.0), (99, 7.0)], "id int, `a.b` double")),
+            Entity("lines", frame(spark, lines, "id int, `a.b` double")),
         ],
         [Relationship("shops", "orders", "shop"), Relationship("orders", "lines", "id")],
     )
     matrix = synthesize(entities, "shops", [], ["count", "sum", "median"]).matrix
     wanted = ["shop no.", "COUNT(orders)", "COUNT(lines)", "SUM(lines.a.b)", "MEDIAN(orders.SUM(lines.a.b))"]
-    assert_same_rows(
-        matrix.select(*(f"`{name}`" for name in wanted)), [(1, 2, 3, 4.0, 2.0), (2, 1, 0, 0.0, 0.0), (3, 0, 0, 0.0, None)]
-    )
+    expected = [(1, 2, 3, 4.0, 2.0), (2, 1, 0, 0.0, 0.0), (3, 0, 0, 0.0, None)]
+    assert_same_rows(matrix.select(*(f"`{name}`" for name in wanted)), expected)
 
 
 def test_two_routes_to_one_table_are_told_apart(spark):
@@ -189,6 +190,7 @@ def test_the_full_catalogue(spark):
     }
     expected = f"""
         select customer_id, {", ".join(checks.values())}
-        from (select *, row_number() over (order by loan_date, loan_id) as position from loans where customer_id is not null)
+        from (select *, row_number() over (order by loan_date, loan_id) as position
+            from loans where customer_id is not null)
         group by customer_id"""
     assert_same_rows(matrix.select("customer_id", *checks), connect(data_dir("sf0.001")).execute(expected).fetchall())
