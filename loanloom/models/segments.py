@@ -32,8 +32,8 @@ def borrowing_profiles(loans: DataFrame) -> DataFrame:
     )
 
 
-def with_segments(rows: DataFrame, features: Sequence[str], segments: int, attempts: int = 2) -> DataFrame:
-    """Add a ``segment`` from 0, keeping the tightest of several k-means runs. Constant features are left out."""
+def with_segments(rows: DataFrame, features: Sequence[str], segments: int, seed: int = 0) -> DataFrame:
+    """Add a ``segment`` from 0. Features are scaled by their standard deviation, and constant ones are left out."""
     rows = materialize(rows)
     moments = rows.selectExpr(*(f"struct(avg({name}), stddev_pop({name})) as {name}" for name in features)).first()
     scaled = [
@@ -46,8 +46,7 @@ def with_segments(rows: DataFrame, features: Sequence[str], segments: int, attem
 
     points = rows.withColumn("_point", array_to_vector(F.expr(f"array({', '.join(scaled)})")))
     learner = KMeans(featuresCol="_point", predictionCol="segment", k=segments, maxIter=MAX_ITERATIONS, tol=TOLERANCE)
-    models = [learner.setSeed(seed).fit(points) for seed in range(attempts)]
-    return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("_point")
+    return learner.setSeed(seed).fit(points).transform(points).drop("_point")
 
 
 def segment_customers(loans: DataFrame, segments: int = 4) -> DataFrame:

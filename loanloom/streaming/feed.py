@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -57,8 +61,9 @@ def start_loan_upsert(feed: DataFrame, output: str, interval: str | None = None)
 
 def start_daily_summary(feed: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
     """Keep a row per day of event time: its messages, openings (no status yet), outcomes and late arrivals."""
+    dated = feed.where("event_time is not null")
     days = (
-        _once(feed.where("event_time is not null"))
+        _once(dated.select("message_id", "received_at", "event_time", "amount", "loan_status"))
         .groupBy(F.expr("date(event_time) as event_date"))
         .agg(
             F.expr("count(*) as message_count"),
@@ -73,7 +78,8 @@ def start_daily_summary(feed: DataFrame, output: str, interval: str | None = Non
 
 def start_borrowing_pace(feed: DataFrame, output: str, interval: str | None = None, days: int = 7) -> StreamingQuery:
     """Keep each customer's newly opened loans per window of ``days`` days. A window starts at every midnight."""
-    openings = _once(feed.where("loan_status is null and customer_id is not null and event_time is not null"))
+    openings = feed.where("loan_status is null and customer_id is not null and event_time is not null")
+    openings = _once(openings.select("message_id", "event_time", "customer_id", "amount"))
     windows = openings.groupBy("customer_id", F.window("event_time", f"{days} days", "1 day")).agg(
         F.expr("count(*) as open_count"),
         F.expr("coalesce(sum(amount), 0) as sum_amount"),
@@ -83,5 +89,15 @@ def start_borrowing_pace(feed: DataFrame, output: str, interval: str | None = No
     return start_upserts(pace, output, ["customer_id", "window_start"], interval)
 
 
-def _once(feed: DataFrame) -> DataFrame:
-    return feed.dropDuplicates(["message_id"])
+def _once(messages: DataFrame) -> DataFrame:
+    """Each message the first time it is seen.
+
+    A streaming ``dropDuplicates`` sends all copies of a message to one task without reducing them first. Every task
+    therefore drops the copies among its own rows, so that a flood of redeliveries cannot pile up in one place.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["message_id"].to_numpy(), return_index=True)[1])
+
+    return messages.mapInArrow(thin_out, messages.schema).dropDuplicates(["message_id"])
