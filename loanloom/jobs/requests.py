@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from loanloom.functions.sql import assign, literal, select
 from loanloom.functions.times import SECONDS_PER_DAY
 from loanloom.jobs.features import loan_entities
-from loanloom.operators.joins import lookup_join, many_to_many_join
+from loanloom.operators.joins import many_to_many_join
 from loanloom.operators.validation import split_by_validity, with_violations
 from loanloom.plans.features import Feature, define_features
 from loanloom.plans.synthesis import compute_features, to_long
@@ -101,7 +101,7 @@ def _gap_features(requests: DataFrame, loans: DataFrame, features: list[Feature]
         .agg(F.min("loan_id").alias("first_loan_id"), F.count("*").alias("loans"))
     )
     members = _memberships(requests.select("selection", "customer_ids"))
-    selected = lookup_join(members, daily, ["customer_id"], row_key="selection")
+    selected = many_to_many_join(daily, members, ["customer_id"], "loan_date", "selection")
     if not requests.where("customer_ids is null").isEmpty():
         selected = selected.unionByName(daily.withColumn("selection", F.lit(_EVERYONE)))
 

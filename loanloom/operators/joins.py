@@ -1,6 +1,7 @@
 """Equi-joins that stay balanced when a few keys hold most of the rows.
 
-None of them forces a broadcast. Spark still broadcasts a side that it measures to be small.
+The right side is measured first. If it is small it is broadcast, and skew does not matter. Otherwise hot keys are
+salted, and the join is kept from being a broadcast: Spark's size estimate does not see the copies made for the salts.
 """
 
 from __future__ import annotations
@@ -10,24 +11,42 @@ from collections.abc import Iterable, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loanloom.functions.sql import quote, quoted
 from loanloom.operators.hot_keys import HotKeys
 
 # Up to this many ids become a predicate that reaches the scan; longer lists are joined.
 MAX_INLINE_IDS = 1_000
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 Ids = DataFrame | Iterable[object] | None
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows take at most ``MAX_BROADCAST_BYTES`` in memory, by a pass over them."""
+    variable = T.StringType | T.BinaryType | T.ArrayType | T.MapType | T.StructType
+    lengths = [
+        f"coalesce(octet_length(string({quote(column.name)})), 0)"
+        for column in rows.schema
+        if isinstance(column.dataType, variable)
+    ]
+    row_bytes = " + ".join([f"{8 * (len(rows.columns) + 2)}L", *lengths])
+    return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= MAX_BROADCAST_BYTES
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", row_key: str | None = None
 ) -> DataFrame:
     """Join skewed ``rows`` to a table with few rows per key. Hot keys are salted and their lookup rows copied."""
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup join cannot be {how!r}: unmatched lookup rows would be repeated.")
-    hot = HotKeys(rows, keys)
-    joined = hot.salt(rows, "_salt", row_key).join(hot.replicate(lookup, "_salt"), [*keys, "_salt"], how)
+    if fits_broadcast(lookup):
+        joined = rows.join(F.broadcast(lookup), list(keys), how)
+    else:
+        hot = HotKeys(rows, keys)
+        copies = hot.replicate(lookup, "_salt").hint("merge")
+        joined = hot.salt(rows, "_salt", row_key).join(copies, [*keys, "_salt"], how)
     added = [name for name in joined.columns if name not in (*rows.columns, "_salt")]
     return joined.select(*quoted([*rows.columns, *added]))
 
@@ -36,9 +55,11 @@ def many_to_many_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], left_key: str | None = None, right_key: str | None = None
 ) -> DataFrame:
     """An inner join in which a key may be hot on either side. The matches of such a key form a grid of tasks."""
+    if fits_broadcast(right):
+        return left.join(F.broadcast(right), list(keys))
     hot_left, hot_right = HotKeys(left, keys), HotKeys(right, keys)
     left = hot_right.replicate(hot_left.salt(left, "_left_salt", left_key), "_right_salt")
-    right = hot_left.replicate(hot_right.salt(right, "_right_salt", right_key), "_left_salt")
+    right = hot_left.replicate(hot_right.salt(right, "_right_salt", right_key), "_left_salt").hint("merge")
     return left.join(right, [*keys, "_left_salt", "_right_salt"]).drop("_left_salt", "_right_salt")
 
 

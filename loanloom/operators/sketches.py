@@ -1,4 +1,7 @@
-"""Approximate statistics from mergeable summaries of a fixed size. The rows themselves are never shuffled."""
+"""Approximate statistics from mergeable summaries of a fixed size. The rows themselves are never shuffled.
+
+Each task gives one summary and a single task merges them, so the number of tasks is kept from growing with the data.
+"""
 
 from __future__ import annotations
 
@@ -12,7 +15,7 @@ from pyspark.sql import functions as F
 
 from loanloom.functions.numeric import finite
 from loanloom.functions.sql import assign, literal, quote, select
-from loanloom.workspace import shuffle_width
+from loanloom.workspace import in_few_tasks
 
 # 2**14 registers give a standard error of about 0.8%.
 DISTINCT_PRECISION = 14
@@ -28,7 +31,7 @@ def distinct_per_period(rows: DataFrame, date: str, value: str) -> DataFrame:
     # The sketch ignores empty strings, so it is given hashes.
     hashed = f"if({quote(value)} is null, null, xxhash64({quote(value)}))"
     months = (
-        _in_few_tasks(rows.where(f"{quote(date)} is not null"))
+        in_few_tasks(rows.where(f"{quote(date)} is not null"))
         .groupBy(F.expr(f"trunc({quote(date)}, 'month') as month"))
         .agg(F.expr("count(*) as row_count"), F.expr(f"hll_sketch_agg({hashed}, {DISTINCT_PRECISION}) as sketch"))
     )
@@ -52,7 +55,7 @@ def column_quantiles(rows: DataFrame, columns: Sequence[str], percents: Sequence
         for name in columns
     )
     return (
-        _in_few_tasks(rows)
+        in_few_tasks(rows)
         .selectExpr(f"array({summaries}) as summaries")
         .selectExpr("inline(summaries)")
         .selectExpr("*", f"posexplode({literal(list(percents))}) as (place, percent)")
@@ -72,7 +75,7 @@ def with_approx_percentiles(rows: DataFrame, columns: Mapping[str, str], steps:
 
     fractions = literal([(step + 0.5) / steps for step in range(steps)])
     sketches = (f"struct(count({value}), percentile_approx({value}, {fractions}, {4 * steps}))" for value in values)
-    summaries = select(_in_few_tasks(numbers), [], dict(zip(values, sketches))).first()
+    summaries = select(in_few_tasks(numbers), [], dict(zip(values, sketches))).first()
     scales = [_percentile_scale(quantiles or [0.0], max(count, 1)) for count, quantiles in summaries]
 
     placed = Bucketizer(
@@ -90,7 +93,7 @@ def heavy_hitters(rows: DataFrame, key: str, min_share: float) -> DataFrame:
     A frequent-items sketch names the candidates and cannot miss one. Counting just those removes its false alarms.
     """
     keys = rows.selectExpr(f"{quote(key)} as key").where("key is not null")
-    candidates = _in_few_tasks(keys).stat.freqItems(["key"], min_share / 2).first()[0]
+    candidates = in_few_tasks(keys).stat.freqItems(["key"], min_share / 2).first()[0]
     is_candidate = f"key in ({', '.join(map(literal, [None, *candidates]))})"
     counts = keys.groupBy(F.expr(f"if({is_candidate}, key, null) as key")).agg(F.expr("count(*) as row_count"))
     return (
@@ -101,11 +104,6 @@ def heavy_hitters(rows: DataFrame, key: str, min_share: float) -> DataFrame:
     )
 
 
-def _in_few_tasks(rows: DataFrame) -> DataFrame:
-    """Each task gives a summary and one task merges them all, so their number must follow the cluster, not the data."""
-    return rows.coalesce(shuffle_width(rows.sparkSession))
-
-
 def _percentile_scale(quantiles: list[float], count: int) -> tuple[list[float], list[float]]:
     """Bucket limits and each bucket's percentile. Every quantile has a bucket to itself, so that ties are centred."""
     splits, shares, below = [-math.inf], [0.0], 0

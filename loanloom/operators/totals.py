@@ -1,7 +1,7 @@
 """Give each row totals over its key: over all of the key's rows, or over those within a range of days.
 
 Ordinary keys take a plain window. The rows of a hot key would all land in one task, so they are reduced to one row
-per calendar day first; the window runs over those, and a salted join hands its results back. Either way an input row
+per calendar day first; the window runs over those, and a join hands its results back. Either way an input row
 is shuffled at most once.
 """
 
@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from loanloom.functions.sql import assign, quote, quoted, select
 from loanloom.operators.hot_keys import HotKeys
+from loanloom.operators.joins import lookup_join
+from loanloom.workspace import materialize
 
 
 class Total(NamedTuple):
@@ -63,6 +65,10 @@ def with_totals(
     if hot_keys:
         reduced = hot.groupBy(*quoted(grain)).agg(*(F.expr(f"{part} as {quote(name)}") for name, part in parts.items()))
         combined = select(reduced, grain, {name: f"{totals[name].combine}({quote(name)}) {window}" for name in totals})
-        salted, copies = hot_keys.salt(hot, "_salt", row_key), hot_keys.replicate(combined, "_salt")
-        result = result.unionByName(salted.join(copies, [*grain, "_salt"], "left").drop("_salt"))
+        if days:
+            handed_back = lookup_join(hot, materialize(combined), grain, "left", row_key)
+        else:
+            # One row per hot key, and their number is bounded.
+            handed_back = hot.join(F.broadcast(combined), grain, "left")
+        result = result.unionByName(handed_back)
     return result.where(probes) if probes else result

@@ -24,6 +24,7 @@ from loanloom.primitives import aggregate_rows
 from loanloom.primitives.aggregation_kinds import PositionAggregation
 from loanloom.workspace import concurrently, materialize, shuffle_width
 
+# The most features that one plan computes side by side, and the fewest columns that are worth stacking.
 SLICE_WIDTH = 200
 MIN_STACKED_COLUMNS = 8
 

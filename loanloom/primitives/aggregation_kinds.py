@@ -24,6 +24,7 @@ from loanloom.operators.totals import Total, with_totals
 from loanloom.primitives.base import Calls, Layout, Primitive, by_kind, ensure_key
 from loanloom.workspace import shuffle_width
 
+# From this many inputs on, it is cheaper to shuffle the rows once than to shuffle their stacked values.
 MANY_INPUTS = 3
 
 

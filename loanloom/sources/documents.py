@@ -5,10 +5,12 @@ Ids sort in load order, which for files is the order of their paths.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanloom.workspace import shuffle_width
+from loanloom.sources.filesystem import input_files
+from loanloom.workspace import in_few_tasks
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -16,6 +18,7 @@ _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """One document per file of a folder, empty files included."""
     files = spark.read.format("binaryFile").load(path)
+    # Spark gives a task only a few dozen small files, so that starting tasks and writers would outweigh the work.
     return in_few_tasks(_as_documents(files)).unionByName(_empty_documents(files))
 
 
@@ -36,22 +39,14 @@ def read_empty_documents(spark: SparkSession, path: str) -> DataFrame:
     return _empty_documents(spark.read.format("binaryFile").load(path))
 
 
-def in_few_tasks(documents: DataFrame) -> DataFrame:
-    """Spark gives a task only a few dozen small files, so that starting tasks and writers would outweigh the work."""
-    return documents.coalesce(shuffle_width(documents.sparkSession))
-
-
 def _as_documents(files: DataFrame) -> DataFrame:
     return files.selectExpr(f"{_document_id('_metadata.file_path')} as document_id", "string(content) as json_text")
 
 
 def _empty_documents(files: DataFrame) -> DataFrame:
     """Spark lists empty files but reads no row from them, so they are the listed files that a scan does not return."""
-    spark = files.sparkSession
-    # The listing stays in the JVM: DataFrame.inputFiles() would fetch it with one call per file.
-    listing = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
-    paths = spark._jsparkSession.createDataset(listing, spark._jvm.org.apache.spark.sql.Encoders.STRING())
-    listed = DataFrame(paths.toDF(), spark).selectExpr(f"{_document_id('value')} as document_id", "'' as json_text")
+    paths = files.sparkSession.createDataFrame(pa.table({"path": pa.array(input_files(files), pa.string())}))
+    listed = paths.selectExpr(f"{_document_id('path')} as document_id", "'' as json_text")
     return listed.join(in_few_tasks(_as_documents(files).select("document_id")), "document_id", "left_anti")
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -10,8 +10,9 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._spark = spark
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._files = self._hadoop.Path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, name: str = "") -> bool:
         """Whether the entry exists; without a name, whether the folder does."""
@@ -21,7 +22,8 @@ class Folder:
         """The sorted entries of the folder or of a subfolder; none if it does not exist."""
         if not self.exists(name):
             return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(self._locate(name)))
+        paths = self._hadoop.FileUtil.stat2Paths(self._files.listStatus(self._locate(name)))
+        return sorted(path.rpartition("/")[2] for path in _as_strings(self._spark, paths))
 
     def touch(self, name: str) -> None:
         """Create an empty file, failing if it exists."""
@@ -42,4 +44,15 @@ class Folder:
         return f"{self.path}/{name}"
 
     def _locate(self, name: str):
-        return self._hadoop_path(f"{self.path}/{name}")
+        return self._hadoop.Path(f"{self.path}/{name}")
+
+
+def input_files(scan: DataFrame) -> list[str]:
+    """Like ``DataFrame.inputFiles``, but fast enough for folders of very many files."""
+    return _as_strings(scan.sparkSession, scan._jdf.inputFiles())
+
+
+def _as_strings(spark: SparkSession, java_array) -> list[str]:
+    """Fetch a Java array in one call; iterating over it would take a call per element."""
+    joined = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(java_array).mkString("\0")
+    return joined.split("\0") if joined else []

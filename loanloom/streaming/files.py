@@ -8,11 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 from loanloom.jobs.summary import customer_summary
 from loanloom.operators.validation import split_by_validity, with_violations
 from loanloom.schema import LOAN_FIELDS
-from loanloom.sources.documents import in_few_tasks, read_empty_documents, stream_documents
+from loanloom.sources.documents import read_empty_documents, stream_documents
 from loanloom.sources.loan_csv import stream_loan_csv
 from loanloom.sources.loan_json import accepted_loans, load_strictly, rejected_documents
 from loanloom.sources.stored_table import StoredTable
 from loanloom.streaming.runner import cached, start, start_upserts
+from loanloom.workspace import in_few_tasks
 
 
 def start_customer_summary(

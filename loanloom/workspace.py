@@ -55,6 +55,11 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def in_few_tasks(rows: DataFrame) -> DataFrame:
+    """Without a shuffle, let the number of tasks follow the size of the cluster rather than the number of files."""
+    return rows.coalesce(shuffle_width(rows.sparkSession))
+
+
 def concurrently(spark: SparkSession, steps: Sequence[Callable[[], _Result]]) -> list[_Result]:
     """Submit independent steps side by side, so that the cluster works on one while another is being planned."""
     with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:

@@ -9,7 +9,7 @@ from loanloom.operators.dedup import keep_first, keep_last
 from loanloom.operators.hot_keys import HotKeys
 from loanloom.operators.joins import keep_keys, lookup_join, many_to_many_join
 from loanloom.operators.totals import DayRange, Total, with_totals
-from tests.support import assert_same_rows, frame, rows_of, uneven_loans
+from tests.support import assert_same_rows, frame, plan_of, rows_of, uneven_loans
 
 
 @pytest.fixture(scope="module")
@@ -17,6 +17,19 @@ def loans(spark):
     return frame(spark, uneven_loans(6000), "loans")
 
 
+@pytest.fixture(params=["broadcast", "salted"])
+def strategy(request, monkeypatch):
+    """Each join runs once with a right side that fits a broadcast, and once with one that does not."""
+    if request.param == "salted":
+        monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    return request.param
+
+
+def test_the_size_check_counts_long_text(spark):
+    assert joins.fits_broadcast(spark.range(40).selectExpr("repeat('x', 1000) as text"))
+    assert not joins.fits_broadcast(spark.range(40).selectExpr("repeat('x', 1000000) as text"))
+
+
 def test_only_hot_keys_are_spread(loans):
     salted = HotKeys(loans, ["customer_id"]).salt(loans, "salt", "loan_id").where("customer_id is not null")
     groups = rows_of(salted.groupBy("customer_id", "salt").count())
@@ -26,19 +39,19 @@ def test_only_hot_keys_are_spread(loans):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("row_key", ["loan_id", None])
-def test_lookup_join_equals_a_plain_join(spark, configure, loans, how, row_key):
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+def test_lookup_join_equals_a_plain_join(spark, strategy, loans, how, row_key):
     lookup = frame(spark, [("pool", 1), ("pool", 2), ("3", 3), (None, 4), ("new", 5)], "customer_id string, tag int")
     actual = lookup_join(loans, lookup, ["customer_id"], how, row_key)
+    assert ("Broadcast" in plan_of(actual)) == (strategy == "broadcast")
     assert_same_rows(actual, loans.join(lookup, "customer_id", how).select(*actual.columns))
 
 
-def test_keys_of_different_integer_types_still_meet(spark):
+def test_keys_of_different_integer_types_still_meet(spark, strategy):
     rows = spark.range(5000).selectExpr("id", "bigint(id % 2) as key")
     assert lookup_join(rows, frame(spark, [(0,), (1,)], "key int"), ["key"], row_key="id").count() == 5000
 
 
-def test_keys_may_be_hot_on_either_side(spark):
+def test_keys_may_be_hot_on_either_side(spark, strategy):
     left = spark.range(3000).selectExpr("id as left_id", "if(id % 2 = 0, 1, id) as key")
     right = spark.range(3000).selectExpr("id as right_id", "if(id % 2 = 0, 3, id) as key")
     actual = many_to_many_join(left, right, ["key"], "left_id", "right_id")
@@ -63,7 +76,7 @@ def test_id_lists(loans, monkeypatch, inline_limit):
         (DayRange("loan_date", 1, 90), "order by loan_date range between 90 preceding and 1 preceding"),
     ],
 )
-def test_totals_equal_a_plain_window(loans, days, frame_sql):
+def test_totals_equal_a_plain_window(loans, strategy, days, frame_sql):
     totals = {"n": Total("sum", "1"), "lent": Total("sum", "amount"), "cheapest": Total("min", "fee")}
     counts = "customer_id is not null" + (" and loan_date is not null" if days else "")
     expected = loans.selectExpr(
