@@ -125,11 +125,13 @@ def _features(spark: SparkSession, args: argparse.Namespace) -> None:
         cutoff=args.cutoff,
         calendar=spark.read.parquet(args.calendar) if args.calendar else None,
     )
+    _warn_of_rejections(spark, args)
 
 
 def _raw_records(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export the typed, valid loans in JSON documents as flat JSON records."""
     records.write_raw_records(_documents(spark, args), args.output, _customers(spark, args))
+    _warn_of_rejections(spark, args)
 
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -201,3 +203,10 @@ def _documents(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _customers(spark: SparkSession, args: argparse.Namespace) -> Ids:
     return spark.read.parquet(args.customer_table) if args.customer_table else args.customers
+
+
+def _warn_of_rejections(spark: SparkSession, args: argparse.Namespace) -> None:
+    report = f"{args.output}/rejected"
+    rejected = spark.read.text(report).count()
+    if rejected:
+        log.warning("%d document(s) were rejected, and none of their loans count; see %s", rejected, report)

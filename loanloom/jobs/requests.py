@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from loanloom.functions.sql import assign, literal, select
 from loanloom.functions.times import SECONDS_PER_DAY
 from loanloom.jobs.features import loan_entities
-from loanloom.operators.joins import many_to_many_join
+from loanloom.operators.joins import lookup_join, many_to_many_join
 from loanloom.operators.validation import split_by_validity, with_violations
 from loanloom.plans.features import Feature, define_features
 from loanloom.plans.synthesis import compute_features, to_long
@@ -81,7 +81,7 @@ def _select(requests: DataFrame, rows: DataFrame, row_key: str) -> DataFrame:
     unlimited = requests.where("customer_ids is null").drop("customer_ids")
     everywhere = unlimited.selectExpr("*", f"explode(sequence(0L, {shards - 1}L)) as _shard")
     sharded = rows.selectExpr("*", f"pmod(xxhash64({row_key}), {shards}) as _shard")
-    return listed.unionByName(sharded.join(everywhere, "_shard").drop("_shard"))
+    return listed.unionByName(lookup_join(sharded, everywhere, ["_shard"], row_key=row_key).drop("_shard"))
 
 
 def _memberships(requests: DataFrame) -> DataFrame:

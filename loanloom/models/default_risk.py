@@ -21,6 +21,8 @@ from loanloom.workspace import materialize
 RIDGE = 0.001
 MAX_ITERATIONS = 500
 TOLERANCE = 1e-10
+# The last digits of a fit depend on the order in which tasks finish. Scores use fewer, so that they can be reproduced.
+SCORING_DIGITS = 5
 
 _HISTORY = {
     "earlier": Total("sum", "1"),
@@ -94,5 +96,8 @@ def score_defaults(loans: DataFrame, since: date) -> DataFrame:
 
 
 def _probability(weights: Mapping[str, float]) -> str:
-    terms = (literal(weight) + ("" if name == "intercept" else f" * {name}") for name, weight in weights.items())
+    terms = (
+        literal(round(weight, SCORING_DIGITS)) + ("" if name == "intercept" else f" * {name}")
+        for name, weight in weights.items()
+    )
     return f"1 / (1 + exp(-({' + '.join(terms)})))"

@@ -30,7 +30,8 @@ def with_percentiles(rows: DataFrame, columns: Mapping[str, str], row_key: str,
     ranked = _by_sorting(stacked, "_percentile", "_value", row_key, [*keys, "_slot"])
     per_row = ranked.groupBy(quote(row_key)).agg(F.expr("sort_array(collect_list(struct(_slot, _percentile))) as _all"))
     results = {name: f"_all[{slot}]._percentile" for slot, name in enumerate(columns)}
-    return select(rows.join(per_row, row_key), rows.columns, results)
+    # Spark underestimates stacked rows, and would broadcast a table that is as long as the input.
+    return select(rows.join(per_row.hint("merge"), row_key), rows.columns, results)
 
 
 def _by_lookup(rows: DataFrame, name: str, value: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
 from loanloom.cli import main
@@ -94,7 +95,7 @@ def test_an_unknown_primitive_is_refused_before_anything_is_written(spark, docum
     assert not (tmp_path / "out").exists()
 
 
-def test_raw_records_account_for_every_document_and_loan(spark, documents, tmp_path):
+def test_raw_records_account_for_every_document_and_loan(spark, documents, tmp_path, caplog):
     run("raw-records", documents, tmp_path / "out")
     records = sorted(read_json_lines(tmp_path / "out/records"), key=lambda record: record["customer_ID"])
     assert [record["customer_ID"] for record in records] == ["1090", "296"]
@@ -104,6 +105,7 @@ def test_raw_records_account_for_every_document_and_loan(spark, documents, tmp_p
     assert quarantined["violations"] == [{"field_name": "loan_status", "violation": "domain", "raw_value": "9"}]
     rejected = {row["document_id"][-6:]: row["reason"] for row in read_json_lines(tmp_path / "out/rejected")}
     assert rejected == {"c.json": "unreadable", "d.json": "malformed"}
+    assert "2 document(s) were rejected" in caplog.text
 
 
 def test_validation_puts_each_loan_in_one_table(spark, documents, tmp_path):
@@ -120,6 +122,26 @@ def test_normalized_tables_fit_together(spark, tmp_path):
     assert_same_rows(customers.select("customer_id", "loan_count"), loans.groupBy("customer_id").count())
 
 
+@pytest.mark.parametrize(
+    ("command", "tables", "options", "column"),
+    [
+        ("time-order", ["loans"], [], "time_position"),
+        ("answer-requests", ["feature_requests", "loans"], [], "feature_name"),
+        ("at-cutoffs", ["loans", "cutoff_times"], [], "cutoff_date"),
+        ("loan-history", ["loans"], [], "prior_count"),
+        ("backfill", ["loans"], ["--dates", "2023-01-31"], "loan_count"),
+        ("merge", ["loans", "loan_feed"], [], "merge_action"),
+        ("refresh", ["loans", "loan_feed"], [], "refreshed"),
+        ("score", ["loans"], ["--since", "2023-01-01"], "default_probability"),
+        ("stream", ["loan_feed"], ["--keep", "days", "--max-files", "1"], "late_count"),
+    ],
+)
+def test_table_commands_write_their_results(spark, tmp_path, command, tables, options, column):
+    run(command, *(f"{data_dir('sf0.001')}/{name}.parquet" for name in tables), tmp_path / "out", *options)
+    files = [pq.read_metadata(path) for path in (tmp_path / "out").rglob("*.parquet")]
+    assert any(file.num_rows and column in file.schema.names for file in files)
+
+
 def test_a_stream_catches_up_and_stops(spark, documents, tmp_path):
     run("stream", documents, tmp_path / "out", "--keep", "documents")
     assert_same_rows(read_stored(spark, str(tmp_path / "out/loans")).select("customer_id"), [("1090",), ("296",)])

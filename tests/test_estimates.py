@@ -125,7 +125,7 @@ def test_a_score_never_sees_outcomes_of_its_own_day_or_later(spark):
     before, after = (
         score_defaults(rows, date(2021, 1, 1)).join(until_then, "loan_id", "semi") for rows in (loans, flipped)
     )
-    assert_same_rows(before, after)
+    assert_same_rows(before, after, tolerance=0)
 
 
 def test_models_cope_with_a_single_outcome(spark):
