@@ -3,27 +3,28 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from loanloom.jobs.features import loan_entities
+from loanloom.operators.dedup import keep_first
 from loanloom.operators.ordered import with_row_number
-from loanloom.sources.sinks import require_new, write_parquet
+from loanloom.sources.sinks import require_new, write_all, write_parquet
 from loanloom.workspace import materialize
 
 
-def write_normalized(loans: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
-    """Write and return a ``customers`` and a ``loans`` table, in which every loan has exactly one customer.
+def write_normalized(loans: DataFrame, output: str) -> dict[str, DataFrame]:
+    """Write a ``customers`` and a ``loans`` table in which every loan has exactly one customer; return them by name.
 
-    ``entity_position`` numbers the customers from 0 in order of first appearance.
+    The income is that of the customer's first loan. ``entity_position`` numbers the customers in that order, from 0.
     """
     require_new(loans.sparkSession, output)
-    entities = loan_entities(loans)
-    children = write_parquet(entities["loans"].rows, f"{output}/loans")
-    sizes = children.groupBy("customer_id").agg(F.count("*").alias("loan_count"))
-    customers = materialize(entities["customers"].rows.join(sizes, "customer_id"))
+    owned = loans.where("customer_id is not null")
+    incomes = owned.selectExpr("customer_id", "annual_income", "loan_id as first_loan_id")
+    customers = materialize(keep_first(incomes, ["customer_id"], ["first_loan_id"], count_as="loan_count"))
     numbered = with_row_number(customers, "entity_position", order=["first_loan_id"], sort=True)
-    columns = ["customer_id", "annual_income", "first_loan_id", "entity_position", "loan_count"]
-    return write_parquet(numbered.select(*columns), f"{output}/customers"), children
+    tables = {
+        "customers": numbered.select(*incomes.columns, "entity_position", "loan_count"),
+        "loans": owned.drop("annual_income"),
+    }
+    return write_all(tables, output)
 
 
 def write_in_time_order(loans: DataFrame, output: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.sql import quote
-from loanloom.logical_types import FOREIGN_KEY, KEY, TIME_INDEX, LogicalType, logical_type_of
+from loanloom.logical_types import FOREIGN_KEY, KEY, TIME_INDEX, UNKNOWN, LogicalType, logical_type_of
 
 
 @dataclass(frozen=True)
@@ -47,11 +47,20 @@ Path = tuple[Relationship, ...]
 
 
 class EntitySet:
-    """Related tables. Building one reads no data."""
+    """Related tables. Building one reads no data.
 
-    def __init__(self, entities: Sequence[Entity], relationships: Sequence[Relationship] = ()):
+    ``origins`` is set by ``normalize``: the relationships whose parent was made from the rows of its child.
+    """
+
+    def __init__(
+        self,
+        entities: Sequence[Entity],
+        relationships: Sequence[Relationship] = (),
+        origins: Sequence[Relationship] = (),
+    ):
         self._entities = {entity.name: entity for entity in entities}
         self.relationships = tuple(relationships)
+        self.origins = {link.parent: link for link in origins}
         if len(self._entities) < len(entities):
             raise ValueError("Entity names must be unique.")
 
@@ -97,7 +106,8 @@ def normalize(flat: Entity, parent: str, parent_key: str, attributes: Sequence[s
     """Split a flat table into a new ``parent`` entity and a child that keeps the table's name.
 
     A parent's ``attributes`` come from its row with the lowest key, even if null, and that key is its position, under
-    the name ``first_<key>``. Rows with a null ``parent_key`` are in neither table.
+    the name ``first_<key>``. On the child they lose their logical type, so that nothing is derived from them there.
+    Rows with a null ``parent_key`` are in neither table.
     """
     if attributes and flat.key is None:
         raise ValueError(f"{flat.name} needs a key to decide which row provides the attributes.")
@@ -113,11 +123,12 @@ def normalize(flat: Entity, parent: str, parent_key: str, attributes: Sequence[s
         parents = rows.select(quote(parent_key)).distinct()
 
     moved = {name: kind for name, kind in flat.logical_types.items() if name in attributes}
-    kept = {name: kind for name, kind in flat.logical_types.items() if name not in attributes}
+    link = Relationship(parent, flat.name, parent_key)
     return EntitySet(
         [
             Entity(parent, parents, parent_key, logical_types=moved, position=position),
-            replace(flat, rows=rows.drop(*attributes), logical_types=kept),
+            replace(flat, rows=rows, logical_types={**flat.logical_types, **dict.fromkeys(attributes, UNKNOWN)}),
         ],
-        [Relationship(parent, flat.name, parent_key)],
+        [link],
+        origins=[link],
     )

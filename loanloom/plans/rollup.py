@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from typing import Literal
 
@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame
 from loanloom.functions.numeric import finite
 from loanloom.functions.parsing import INTEGER_TYPES
 from loanloom.functions.sql import assign, literal, quote, select
-from loanloom.logical_types import NUMERIC
+from loanloom.logical_types import ANY_VALUE, KEY, NUMERIC
 from loanloom.operators.joins import lookup_join
-from loanloom.plans.entities import EntitySet
+from loanloom.plans.entities import Entity, EntitySet
 from loanloom.plans.features import STRUCTURAL, Feature, inputs_of
-from loanloom.primitives import Call, Layout, aggregate_rows, transform_rows
+from loanloom.primitives import Aggregation, Call, Layout, aggregate_rows, transform_rows
 from loanloom.primitives.aggregation_kinds import reads_once
 from loanloom.primitives.base import RUN_PARAMETERS
 from loanloom.workspace import materialize
@@ -27,6 +27,8 @@ Scope = Literal["table", "entity"]
 # On the rows that an aggregation reduces: the key of the row that they are aggregated onto.
 ANCESTOR = "_ancestor"
 
+_ON_FIRST_ROW = Aggregation("on_first_row", (ANY_VALUE, KEY), None, "min_by({0}, {1})")
+
 
 @dataclass(frozen=True)
 class Rollup:
@@ -41,11 +43,19 @@ class Rollup:
         """An entity's structural columns and a column per feature. ``owner`` bounds sequences in entity scope."""
         transformed = [feature for feature in features if feature.is_transform]
         needed = dict.fromkeys([*features, *inputs_of(transformed)])
+        stored = [feature for feature in needed if not feature.primitive]
+        aggregated = [feature for feature in needed if feature.path]
 
-        rows = self._visible(name, [feature for feature in needed if not feature.primitive])
-        batches = _batches([feature for feature in needed if feature.path])
-        for batch in batches:
-            rows = self._roll_up(rows, self.entities[name].key, batch)
+        entity = self.entities[name]
+        if name in self.entities.origins and entity.position and self.cutoff is None:
+            # The entity's rows are exactly the groups of its child, so the first aggregation can produce them too.
+            batches = _batches([*self._from_origin(entity, stored), *aggregated])
+            rows, joined = self._aggregate(batches[0]).withColumnRenamed(ANCESTOR, entity.key), batches[1:]
+        else:
+            batches = _batches(aggregated)
+            rows, joined = self._visible(name, stored), batches
+        for batch in joined:
+            rows = self._roll_up(rows, entity.key, batch)
         if batches and any(feature.primitive.multi_pass for feature in transformed):
             rows = materialize(rows)
         return self.transform(rows, name, transformed, owner)
@@ -102,13 +112,28 @@ class Rollup:
         structure = [column for column, kind in self.entities.logical_types(name).items() if kind in STRUCTURAL]
         return select(rows, structure, values)
 
-    def _roll_up(self, parents: DataFrame, key: str, features: Sequence[Feature]) -> DataFrame:
-        """Add aggregations that share a path."""
+    def _from_origin(self, entity: Entity, stored: Sequence[Feature]) -> list[Feature]:
+        """The position and attributes of a normalised entity, restated as aggregations of its child."""
+        origin = self.entities.origins[entity.name]
+        child = self.entities[origin.child]
+        child_key = Feature(child.name, child.key, KEY)
+        sources = {Feature(entity.name, entity.position, KEY): child_key}
+        sources |= {each: replace(each, entity=child.name) for each in stored if each.logical_type not in STRUCTURAL}
+        return [
+            replace(feature, primitive=_ON_FIRST_ROW, inputs=(source, child_key), path=(origin,))
+            for feature, source in sources.items()
+        ]
+
+    def _aggregate(self, features: Sequence[Feature]) -> DataFrame:
+        """Aggregations that share a path, one row per ``ANCESTOR`` that has rows."""
         rows, calls = self.descendants(features), self.calls(features)
         if any(map(_is_costly, features)) and not reads_once(calls):
             rows = materialize(rows)
-        results = aggregate_rows(rows, self.layout(features[0].path[-1].child, ANCESTOR), calls)
-        joined = parents.join(results.selectExpr("*", f"{ANCESTOR} as {quote(key)}"), key, "left")
+        return aggregate_rows(rows, self.layout(features[0].path[-1].child, ANCESTOR), calls)
+
+    def _roll_up(self, parents: DataFrame, key: str, features: Sequence[Feature]) -> DataFrame:
+        """Add aggregations that share a path, keeping the parents that have no rows."""
+        joined = parents.join(self._aggregate(features).selectExpr("*", f"{ANCESTOR} as {quote(key)}"), key, "left")
         values = {feature.column: or_empty(feature, feature.column, f"{ANCESTOR} is null") for feature in features}
         return assign(joined, values).drop(ANCESTOR)
 

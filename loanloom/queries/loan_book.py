@@ -79,8 +79,8 @@ DEDUP_ANY_SQL = "select distinct * from loan_feed"
 
 def normalize_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the loan book as a customer table and a related loan table, and return the customers."""
-    customers, _ = write_normalized(read_table(spark, data_dir, "loans"), f"{scratch_folder(spark, 'entities')}/book")
-    return customers
+    written = write_normalized(read_table(spark, data_dir, "loans"), f"{scratch_folder(spark, 'entities')}/book")
+    return written["customers"]
 
 
 NORMALIZE_ENTITIES_SQL = """

@@ -90,6 +90,16 @@ def test_the_default_plan_stays_in_the_jvm_and_pushes_filters_down(spark):
     assert not [node for node in ("Python", "Arrow", "Window", "Expand") if node in plan]
 
 
+def test_customers_and_plain_aggregates_come_from_one_shuffle(loans):
+    request = (["negate", "is_weekend"], ["count", "mean", "percent_true"])
+    matrix = customer_matrix(loans, *request).matrix
+    assert plan_of(matrix).count("Exchange") == 1
+
+    derived = loan_entities(loans)
+    separate = EntitySet([derived["customers"], derived["loans"]], derived.relationships)
+    assert_same_rows(matrix, synthesize(separate, "customers", *request).matrix)
+
+
 def test_aggregations_from_outside_the_catalogue_match_brute_force(spark, loans):
     expected = []
     owned = sorted((row for row in rows_of(loans) if row[1] is not None), key=lambda row: row[1])
