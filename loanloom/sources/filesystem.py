@@ -14,6 +14,17 @@ class Folder:
         self._hadoop = spark._jvm.org.apache.hadoop.fs
         self._files = self._hadoop.Path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme and host, which means the same place to any library on any machine."""
+        return self._files.makeQualified(self._locate("")).toString()
+
+    def create(self) -> None:
+        """Create the folder, failing if it exists."""
+        if self.exists():
+            raise FileExistsError(f"{self.path} already exists.")
+        self._files.mkdirs(self._locate(""))
+
     def exists(self, name: str = "") -> bool:
         """Whether the entry exists; without a name, whether the folder does."""
         return self._files.exists(self._locate(name))
