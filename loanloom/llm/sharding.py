@@ -106,7 +106,8 @@ def _median_cuts(outline: DataFrame, leaves: Sequence[int], dimensions: int, bin
     measures = map(F.expr, ["sum(size) as bytes", "count(*) as rows", *_extents("keys", dimensions)])
     for node in outline.groupBy("node").agg(*measures).collect():
         if (count := leaves[node.node]) > 1:
-            widest = max(range(dimensions), key=lambda dimension: node.highs[dimension] - node.lows[dimension])
+            widths = [(high >> 32) - (low >> 32) for low, high in zip(node.lows, node.highs)]
+            widest = widths.index(max(widths))
             goal = node.bytes * (count - count // 2) // count
             searches[node.node] = search(widest, node.lows[widest], node.highs[widest], node.rows, goal)
 
