@@ -20,7 +20,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.llm.batches import Batches, chunks, offsets_of, spans_of_weight
@@ -28,6 +28,7 @@ from loanloom.llm.documents import TEXT
 from loanloom.llm.patched_blocks import BLOCK_VALUES, pack, unpack
 from loanloom.llm.storage import list_files, new_folder, open_file, run_writers, task_file
 from loanloom.llm.tokenization import Encoder
+from loanloom.operators.ordered import OrderedRows
 from loanloom.workspace import materialize, shuffle_width
 
 SUFFIX = ".pfor"
@@ -105,9 +106,9 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
             with open_file(file["uri"]) as stream:
                 yield from TokenFile(stream).documents(file["start"])
 
-    # The running total is over one row per file.
     sizes = materialize(list_files(spark, path, f"*{SUFFIX}").mapInArrow(measure, "uri string, n_tokens bigint"))
-    starts = sizes.select("uri", (F.sum("n_tokens").over(Window.orderBy("uri")) - F.col("n_tokens")).alias("start"))
+    files = OrderedRows(sizes, order=["uri"])
+    starts = files.with_columns({"start": files.running_sum("n_tokens") - F.col("n_tokens")})
     tasks = min(max(sizes.count(), 1), shuffle_width(spark))
     return starts.repartition(tasks).mapInArrow(decode, "doc_id bigint, start bigint, ids binary")
 
