@@ -77,14 +77,13 @@ def assign_shards(
     shards = shards or max(math.ceil(corpus.bytes / target_bytes), 1)
 
     keys = f"array({', '.join(map(_sort_key, range(len(dimensions)), corpus.lows, corpus.highs))})"
-    described, outline = (computed_once(rows, keys=keys, node="0") for rows in (described, outline))
-    leaves = [shards]
+    levels, leaves = [], [shards]
     while max(leaves) > 1:
-        cuts = _median_cuts(outline, leaves, len(dimensions), bins)
-        described, outline = _descend(described, cuts), _descend(outline, cuts)
+        placed = computed_once(outline, keys=keys, node=_node_of(keys, levels))
+        levels.append(_median_cuts(placed, leaves, len(dimensions), bins))
         leaves = [half for count in leaves for half in (count - count // 2, count // 2)]
 
-    shard = F.expr(_of_node(list(accumulate(leaves, initial=0)), "int"))
+    shard = F.expr(f"{_constant(list(accumulate(leaves, initial=0)), 'int')}[{_node_of(keys, levels)}]")
     described, outline = described.withColumn("shard", shard), outline.withColumn("shard", shard)
     slotted = with_total_before(described, outline, "shard", share=f"1 / {shards}", amount="1L")
     return unpacked(slotted.withColumnRenamed("before", "slot"), ["size", "shard", "slot"])
@@ -125,9 +124,9 @@ def _median_cuts(outline: DataFrame, leaves: Sequence[int], dimensions: int, bin
 def _bins_with_medians(outline: DataFrame, searches: Sequence[_Search | None]) -> list[Row]:
     """For each search, the bin in which its goal is reached, and the bytes ``before`` that bin."""
     fields = "struct<dimension: int, low: bigint, high: bigint, width: bigint, goal: bigint>"
-    search = _of_node([search and search._asdict() for search in searches], fields)
+    by_node = _constant([search and search._asdict() for search in searches], fields)
     histogram = (
-        computed_once(outline, search=search)
+        computed_once(outline, search=f"{by_node}[node]")
         .selectExpr("node", "size", "search", "keys[search.dimension] as key")
         .where("key between search.low and search.high")
         .groupBy("node", F.expr("search.goal as goal"), F.expr("(key - search.low) div search.width as bin"))
@@ -137,15 +136,16 @@ def _bins_with_medians(outline: DataFrame, searches: Sequence[_Search | None]) -
     return histogram.withColumn("before", before).where("before <= goal and goal < before + bytes").collect()
 
 
-def _descend(rows: DataFrame, cuts: Sequence[_Cut]) -> DataFrame:
-    cut = _of_node([cut._asdict() for cut in cuts], "struct<dimension: int, key: bigint>")
-    stepped = computed_once(rows, child=f"2 * node + int(keys[{cut}.dimension] > {cut}.key)")
-    return stepped.drop("node").withColumnRenamed("child", "node")
+def _node_of(keys: str, levels: Sequence[Sequence[_Cut]]) -> str:
+    """SQL for the node that a document with these ``keys`` reaches below the given levels of the tree."""
+    tree = _constant([[cut._asdict() for cut in cuts] for cuts in levels], "array<struct<dimension: int, key: bigint>>")
+    child = "2 * node + int(own[cuts[node].dimension] > cuts[node].key)"
+    return f"transform(array({keys}), own -> aggregate({tree}, 0, (node, cuts) -> {child}))[0]"
 
 
-def _of_node(values: Sequence[object], data_type: str) -> str:
-    """SQL for ``values[node]``. The list is a single constant, however long it is."""
-    return f"from_json({literal(json.dumps(values))}, 'array<{data_type}>')[node]"
+def _constant(values: Sequence[object], element_type: str) -> str:
+    """SQL for a list as a single constant, however long it is."""
+    return f"from_json({literal(json.dumps(values))}, 'array<{element_type}>')"
 
 
 def _extents(array: str, dimensions: int) -> list[str]:
