@@ -19,8 +19,19 @@ from pyspark.sql import functions as F
 from loanloom.functions.sql import quote, quoted
 from loanloom.operators.joins import lookup_join
 
-WORD = r"[^\x20\x09-\x0D]+"
 TEXT = "coalesce(text, '')"
+# A character that belongs to a word: anything but ASCII white space.
+IN_WORD = r"[^\x20\x09-\x0D]"
+
+
+def split_at_spaces(text: str) -> str:
+    """SQL for what lies between the ASCII white-space characters of a text: its words, and empty strings.
+
+    This takes a third of the time of a regular expression.
+    """
+    for code in range(0x09, 0x0E):
+        text = f"replace({text}, chr({code}), ' ')"
+    return f"split({text}, ' ')"
 
 
 def document_key(*more: str) -> Column:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from loanloom.llm.batches import Batches, chunks, offsets_of, runs, scramble
 from loanloom.llm.components import connected_components
-from loanloom.llm.documents import TEXT, WORD, computed_once, document_key, keyed, unpacked
+from loanloom.llm.documents import IN_WORD, TEXT, document_key, keyed, unpacked
 from loanloom.llm.edit_distance import within_edits
 from loanloom.llm.posting_lists import BLOCK_ROWS, link_matches, long_lists
 from loanloom.operators.joins import lookup_join
@@ -48,7 +48,7 @@ def deduplicate_lines(
     lines = (
         docs.select(document_key(), "text")
         .selectExpr("document", f"posexplode(split({TEXT}, '\\n')) as (line_no, line)")
-        .where(F.col("line").rlike(WORD.removesuffix("+")))
+        .where(F.col("line").rlike(IN_WORD))
         .selectExpr("*", *_LINE_HASHES)
     )
     similar = _similar_lines(lines.selectExpr("line_hash", "binary(line) as line"), max_edits, min_chars, block_rows)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.sql import literal
-from loanloom.llm.documents import TEXT, WORD, computed_once, document_key, keyed, unpacked, without_repeats
+from loanloom.llm.documents import TEXT, computed_once, document_key, keyed, split_at_spaces, unpacked, without_repeats
 from loanloom.llm.shuffled_order import with_total_before
 from loanloom.operators.joins import lookup_join
 from loanloom.operators.ordered import with_row_number
@@ -44,7 +44,7 @@ def plan_curriculum(
     """
     if not (0 <= budget < math.inf and 0 < max_epochs < math.inf):
         raise ValueError("budget must not be negative, max_epochs must be positive, and both must be finite.")
-    size = F.regexp_count(F.expr(TEXT), F.lit(WORD)).cast("bigint")
+    size = F.expr(f"bigint(size(array_remove({split_at_spaces(TEXT)}, '')))")
     outline = materialize(docs.select(document_key("source"), F.expr(_SOURCE), size.alias("size")))
     sizes = outline.groupBy("origin").agg(F.sum("size").alias("source_size"), F.count("*").alias("source_rows"))
     sources = materialize(sizes.join(_integrated(schedules), "origin", "left").fillna({"weight": 0.0}))

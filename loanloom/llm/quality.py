@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.sql import literal
-from loanloom.llm.documents import TEXT, WORD, computed_once, unpacked, whole_row
+from loanloom.llm.documents import IN_WORD, TEXT, computed_once, split_at_spaces, unpacked, whole_row
 
 # What links and buttons say.
 NAVIGATION_PHRASES = (
@@ -46,10 +46,10 @@ BOILERPLATE_PHRASES = (
 )
 LINE_RULES = ("navigation", "boilerplate", "punctuation")
 
-_HAS_WORD = f"line rlike {literal(WORD.removesuffix('+'))}"
+_HAS_WORD = f"line rlike {literal(IN_WORD)}"
 _SYMBOL = literal(r"[#*$%&|<>]")
 _SENTENCE_END = literal(r"""[.!?…]["')\]»”’]*(?:\s|$)|[。！？।؟۔]""")
-_MARK_RUN = literal(r"[!?#*$%&]{2,}")
+_MARK_RUN = literal(r"[!?#*$%&][!?#*$%&]+")
 _MENU_SEPARATOR = literal(r" [|>»›•·] ")
 _REPEAT_WINDOW = 3
 
@@ -88,15 +88,17 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     alone, so ids, ties and repeats do not matter. Other columns pass through unless they have one of these names.
     """
     rows = docs.select(whole_row(docs), F.expr(f"{TEXT} as text"))
-    rows = computed_once(rows, words=f"regexp_extract_all(text, {literal(WORD)}, 0)", lines="split(text, '\\n')")
+    rows = computed_once(rows, pieces=split_at_spaces("text"), lines="split(text, '\\n')", chars="length(text)")
     rows = computed_once(
         rows,
+        words="array_remove(pieces, '')",
+        spaces="size(pieces) - 1",
         faults=f"transform(lines, line -> {_line_fault(rules)})",
         filled=f"filter(lines, line -> {_HAS_WORD})",
     )
     measures = {
         "n_words": "size(words)",
-        "word_chars": "length(array_join(words, ''))",
+        "word_chars": "chars - spaces",
         "n_symbols": f"regexp_count(text, {_SYMBOL})",
         "n_dup_lines": "size(filled) - size(array_distinct(filled))",
         "n_repeat_words": _repeated_words(),
@@ -106,7 +108,7 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     rows = computed_once(
         rows,
         **{name: f"bigint({sql})" for name, sql in measures.items()},
-        line_chars="bigint(length(text) - size(lines) + 1)",
+        line_chars="bigint(chars - size(lines) + 1)",
     )
     base_failed = f"(n_words < {rules.min_words} or 100 * n_repeat_words > {rules.max_repeat_percent} * n_words)"
     judged = rows.selectExpr(
