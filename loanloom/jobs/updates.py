@@ -15,11 +15,14 @@ from loanloom.workspace import materialize
 # Why a message cannot be applied; null if it can.
 DEFECT = "case when loan_id is null then 'missing loan_id' when event_time is null then 'missing event_time' end"
 
+# Of two messages about a loan, the one that sorts last by these wins.
+_RECENCY = ("event_time", "message_id")
+
 
 def latest_states(feed: DataFrame) -> DataFrame:
     """Each loan as described by its usable message with the latest event time, then the highest message id."""
     usable = feed.where("loan_id is not null and event_time is not null")
-    return keep_last(usable, ["loan_id"], ["event_time", "message_id"]).select("loan_id", *LOAN_COLUMNS)
+    return keep_last(usable, ["loan_id"], _RECENCY).select("loan_id", *LOAN_COLUMNS, *_RECENCY)
 
 
 def unusable_messages(feed: DataFrame) -> DataFrame:
@@ -30,32 +33,38 @@ def unusable_messages(feed: DataFrame) -> DataFrame:
 def merge_feed(loans: DataFrame, feed: DataFrame, output: str) -> DataFrame:
     """Upsert the feed into the stored table ``loans`` under ``output``, and return that table.
 
-    The first run starts it as a copy of the given loans. ``merge_action`` tells whether a loan was ``kept`` as it was
-    or was last ``inserted`` or ``updated``. Unusable messages go to the stored table ``quarantine``. Feeds must be
-    merged in the order in which they were produced.
+    The first run starts it as a copy of the given loans. ``merge_action`` tells whether a loan of that copy has been
+    ``kept`` as it was or ``updated``, or whether a feed ``inserted`` it. Each loan is stored with the time and id of
+    the message that it came from, so feeds may be split, repeated and merged in any order. Unusable messages go to the
+    stored table ``quarantine``.
     """
     spark = loans.sparkSession
-    table = StoredTable(spark, f"{output}/loans", ["loan_id"])
-    table.commit(loans.selectExpr("loan_id", *LOAN_COLUMNS, "'kept' as merge_action"), label="initial")
+    states = latest_states(feed)
+    table = StoredTable(spark, f"{output}/loans", ["loan_id"], bucket_by="loan_id")
+    unreported = (F.lit(None).cast(states.schema[name].dataType).alias(name) for name in _RECENCY)
+    table.commit(loans.select("loan_id", *LOAN_COLUMNS, *unreported, F.lit("kept").alias("merge_action")), "initial")
     StoredTable(spark, f"{output}/quarantine", ["message_id"]).commit(unusable_messages(feed))
 
-    known = table.read().selectExpr("loan_id", "'updated' as merge_action")
-    table.commit(latest_states(feed).join(known, "loan_id", "left").fillna({"merge_action": "inserted"}))
-    return table.read()
+    recency = f"struct({', '.join(_RECENCY)})"
+    known = table.read(near=feed).selectExpr("loan_id", f"{recency} as stored", "merge_action as last_action")
+    newer = states.join(known, "loan_id", "left").where(f"stored is null or {recency} > stored")
+    action = "if(last_action != 'inserted', 'updated', 'inserted') as merge_action"
+    table.commit(newer.selectExpr(*states.columns, action))
+    return table.read().drop(*_RECENCY)
 
 
 def refresh_features(loans: DataFrame, feed: DataFrame, output: str) -> DataFrame:
     """Bring a stored table of customer summaries up to date with a feed, and return that table.
 
     ``loans`` is the loan book before the feed; the first run stores its summaries. Only affected customers are
-    recomputed and marked ``refreshed``: those on a winning message, and those whose loan such a message replaces. A
-    customer who is left without loans is removed.
+    recomputed: those on a winning message, and those whose loan such a message replaces. ``refreshed`` marks those of
+    this run. A customer who is left without loans is removed.
     """
-    table = StoredTable(loans.sparkSession, output, ["customer_id"])
+    table = StoredTable(loans.sparkSession, output, ["customer_id"], fresh_as="refreshed")
     owned = loans.where("customer_id is not null").select("loan_id", *LOAN_COLUMNS)
-    table.commit(summarize(owned, ["customer_id"]).withColumn("refreshed", F.lit(False)), label="initial")
+    table.commit(summarize(owned, ["customer_id"]), label="initial")
 
-    changes = materialize(latest_states(feed))
+    changes = materialize(latest_states(feed).drop(*_RECENCY))
     arrivals = changes.where("customer_id is not null")
     replaced = owned.join(changes, "loan_id", "left_semi")
     affected = materialize(arrivals.unionByName(replaced).select("customer_id").distinct())
@@ -63,5 +72,5 @@ def refresh_features(loans: DataFrame, feed: DataFrame, output: str) -> DataFram
     theirs = lookup_join(owned, affected, ["customer_id"], "left_semi", row_key="loan_id")
     current = theirs.join(changes, "loan_id", "left_anti").unionByName(arrivals)
     updates = affected.join(summarize(current, ["customer_id"]), "customer_id", "left")
-    table.commit(updates.withColumn("refreshed", F.lit(True)), removed=F.col("count").isNull())
+    table.commit(updates, removed=F.col("count").isNull())
     return table.read()

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from contextlib import closing
+from urllib.parse import quote
+
+from pyspark.sql import SparkSession
 
 
 class Folder:
@@ -19,6 +23,12 @@ class Folder:
         """The path with its scheme and host, which means the same place to any library on any machine."""
         return self._files.makeQualified(self._locate("")).toString()
 
+    @property
+    def arrow_uri(self) -> str:
+        """The ``uri`` for PyArrow, which wants escapes and has another name for S3."""
+        scheme, _, rest = self.uri.partition(":")
+        return f"{scheme.replace('s3a', 's3')}:{quote(rest, safe='/:@')}"
+
     def create(self) -> None:
         """Create the folder, failing if it exists."""
         if self.exists():
@@ -40,6 +50,22 @@ class Folder:
         """Create an empty file, failing if it exists."""
         self._files.create(self._locate(name), False).close()
 
+    def publish(self, name: str, text: str) -> None:
+        """Create a small text file that appears whole or not at all, failing if it exists."""
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        with closing(self._files.create(self._locate(draft), False)) as file:
+            file.write(text.encode())
+        self.rename(draft, name)
+
+    def read_text(self, name: str) -> str:
+        """The content of a small text file."""
+        with closing(self._files.open(self._locate(name))) as file:
+            return bytes(file.readAllBytes()).decode()
+
+    def size(self, name: str) -> int:
+        """The bytes in a file or subfolder."""
+        return self._files.getContentSummary(self._locate(name)).getLength()
+
     def rename(self, name: str, new_name: str) -> None:
         """Move an entry to a name that is still free."""
         if self.exists(new_name) or not self._files.rename(self._locate(name), self._locate(new_name)):
@@ -58,11 +84,6 @@ class Folder:
         return self._hadoop.Path(f"{self.path}/{name}")
 
 
-def input_files(scan: DataFrame) -> list[str]:
-    """Like ``DataFrame.inputFiles``, but fast enough for folders of very many files."""
-    return _as_strings(scan.sparkSession, scan._jdf.inputFiles())
-
-
 def _as_strings(spark: SparkSession, java_array) -> list[str]:
     """Fetch a Java array in one call; iterating over it would take a call per element."""
     joined = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(java_array).mkString("\0")

@@ -1,75 +1,98 @@
 """A Parquet table that takes repeated updates without ever being half written.
 
-Each update is written to a folder of its own and counts only once a marker names it::
+Each update is written to a folder of its own and counts only once a commit names it::
 
-    <path>/0000000000.full.initial.3f9c/     all rows
-    <path>/0000000001.changes.batch-7.81aa/  new, changed and removed rows
-    <path>/_commits/<folder name>            one empty marker per finished folder
+    <path>/0000000000.3f9c/      the first rows
+    <path>/0000000001.81aa/      new, changed and removed rows
+    <path>/_commits/1            the folders that make up the table after update 1
+    <path>/_labels/batch-0       one empty marker per label of an earlier commit
 
-An update therefore costs as much as its own rows, needs no rename, and leaves the previous table readable if it stops.
+An update therefore costs as much as its own rows, moves no data, and leaves the previous table readable if it stops.
 One writer at a time is assumed. Nothing is deleted: ``superseded`` lists what a retention job may clear away.
 """
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from loanloom.functions.sql import quote
 from loanloom.operators.dedup import keep_last
 from loanloom.sources.filesystem import Folder
+from loanloom.workspace import shuffle_width
 
-_MARKERS = "_commits"
 
+class _Commit(NamedTuple):
+    """All that a reader needs. ``folders`` maps the table's folders, oldest first, to their bytes."""
 
-class _Version(NamedTuple):
-    number: str
-    kind: str
-    label: str
-    attempt: str
+    number: int
+    label: str | None
+    folders: dict[str, int]
+    schema: dict
+    keys: list[str]
+    bucket_by: str | None
+    buckets: int
+    fresh_as: str | None
 
     @property
-    def name(self) -> str:
-        return ".".join(self)
+    def bucket(self) -> Column:
+        stored_type = T.StructType.fromJson(self.schema)[self.bucket_by].dataType
+        return F.pmod(F.xxhash64(F.col(quote(self.bucket_by)).cast(stored_type)), self.buckets).alias("_bucket")
 
 
 class StoredTable:
     """A table with one current row per value of the non-null ``keys``, or an append-only one without keys.
 
-    After ``compact_after`` updates a keyed table is rewritten in full, which bounds the work of reading it.
+    With ``bucket_by``, a column that never changes for a key, rows are filed in ``buckets`` subfolders so that a reader
+    can skip most of them; the default is one per shuffle partition. ``fresh_as`` names an extra column that tells
+    readers whether the last commit wrote the row. These settings are fixed by the first commit.
+
+    Beyond ``max_folders`` the newest folders are merged, which bounds the work of reading the table.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = (), compact_after: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str] = (),
+        bucket_by: str | None = None,
+        buckets: int | None = None,
+        fresh_as: str | None = None,
+        max_folders: int = 16,
+    ):
         self._spark = spark
         self._folder = Folder(spark, path)
-        self._keys = list(keys)
-        self._compact_after = compact_after
+        self._settings = (list(keys), bucket_by, buckets or shuffle_width(spark), fresh_as)
+        self._max_folders = max_folders
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return bool(self._versions())
+        return self._is_committed(0)
 
     def has(self, label: str) -> bool:
         """Whether an update with this label has been committed."""
-        return any(version.label == label for version in self._versions())
+        return self.exists() and (self._latest().label == label or self._folder.exists(f"_labels/{label}"))
 
-    def read(self) -> DataFrame:
-        """The rows as of the last commit. Later commits do not change the returned frame."""
-        live = self._live(self._versions())
-        if not live:
-            raise FileNotFoundError(f"Nothing has been committed to {self._folder.path}.")
-        rows = self._spark.read.parquet(*self._paths(live[:1]))
-        keys = rows.schema["_version"].metadata["keys"]
-        if len(live) > 1:
-            changes = self._spark.read.schema(rows.schema).parquet(*self._paths(live[1:]))
-            untouched = rows.join(changes, keys, "left_anti") if keys else rows
-            newest = keep_last(changes, keys, ["_version"]) if keys and len(live) > 2 else changes
-            rows = newest.unionByName(untouched)
-        return rows.where("not _removed").drop("_version", "_removed")
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The rows as of the last commit. Later commits do not change the returned frame.
+
+        With ``near``, a table that has the ``bucket_by`` column, only the buckets of its values are read.
+        """
+        last, buckets = self._latest(), None
+        if near is not None and last.bucket_by:
+            buckets = {f"_bucket={number}" for (number,) in near.select(last.bucket).distinct().collect()}
+        rows = self._merged(last, list(last.folders), buckets).where("not _removed")
+        if last.fresh_as:
+            rows = rows.withColumn(last.fresh_as, F.col("_version") == last.number)
+        return rows.drop("_version", "_removed")
 
     def commit(self, rows: DataFrame, label: str | None = None, removed: Column | None = None) -> None:
         """Upsert ``rows``, which must be unique in the keys. Rows where ``removed`` holds take their key away.
@@ -78,43 +101,72 @@ class StoredTable:
         """
         if label is not None and not re.fullmatch(r"[\w-]+", label):
             raise ValueError(f"A label may hold only letters, digits, hyphens and underscores, not {label!r}.")
-        versions = self._versions()
-        if any(version.label == label for version in versions):
+        if label is not None and self.has(label):
             return
-        self._write(rows, versions, "changes" if versions else "full", label or "update", removed)
-        if self._keys and len(self._live(versions)) >= self._compact_after:
-            self.compact()
+        last = self._latest() if self.exists() else _Commit(-1, None, {}, {}, *self._settings)
+        is_removed = F.lit(False) if removed is None else removed.eqNullSafe(True)
+        stamped = rows.select("*", F.lit(last.number + 1).alias("_version"), is_removed.alias("_removed"))
 
-    def compact(self) -> None:
-        """Fold all updates into one folder."""
-        self._write(self.read(), self._versions(), "full", "compaction", None)
+        new = last._replace(number=last.number + 1, label=label, schema=last.schema or stamped.schema.jsonValue())
+        new = new._replace(folders=new.folders | self._write(new, stamped))
+        if len(new.folders) > self._max_folders:
+            new = self._compacted(new)
+        if last.label is not None and not self._folder.exists(f"_labels/{last.label}"):
+            self._folder.touch(f"_labels/{last.label}")
+        self._folder.publish(f"_commits/{new.number}", json.dumps(new._asdict()))
 
     def superseded(self) -> list[str]:
-        """Paths of committed folders that a later compaction has made unnecessary."""
-        versions = self._versions()
-        return self._paths(versions[: len(versions) - len(self._live(versions))])
-
-    def _write(self, rows: DataFrame, versions: list[_Version], kind: str, label: str, removed: Column | None) -> None:
-        number = int(versions[-1].number) + 1 if versions else 0
-        version = _Version(f"{number:010d}", kind, label, uuid.uuid4().hex[:12])
-        is_removed = F.lit(False) if removed is None else removed.eqNullSafe(True)
-        # The keys travel with the data, so that a reader needs nothing but the path.
-        stamp = F.lit(number).alias("_version", metadata={"keys": self._keys})
-        stamped = rows.select("*", stamp, is_removed.alias("_removed"))
-        stamped.write.parquet(*self._paths([version]))
-        self._folder.touch(f"{_MARKERS}/{version.name}")
-
-    def _versions(self) -> list[_Version]:
-        return [_Version(*name.split(".")) for name in self._folder.names(_MARKERS) if name[0].isdigit()]
-
-    def _paths(self, versions: list[_Version]) -> list[str]:
-        return [f"{self._folder.path}/{version.name}" for version in versions]
-
-    @staticmethod
-    def _live(versions: list[_Version]) -> list[_Version]:
-        """The last full version and the changes after it."""
-        start = max((index for index, version in enumerate(versions) if version.kind == "full"), default=0)
-        return versions[start:]
+        """Paths of the folders that have been merged into others, or that a stopped update left behind."""
+        last = self._latest()
+        written = (name for name in self._folder.names() if name[:10].isdigit() and int(name[:10]) <= last.number)
+        return [f"{self._folder.path}/{name}" for name in written if name not in last.folders]
+
+    def _compacted(self, commit: _Commit) -> _Commit:
+        """Merge the newest folders. An older one joins in only once they are half its size, so it is seldom rewritten."""
+        kept = dict(commit.folders)
+        merging = [kept.popitem()]
+        while kept and (len(merging) < 2 or [*kept.values()][-1] <= 2 * sum(size for _, size in merging)):
+            merging.insert(0, kept.popitem())
+        rows = self._merged(commit, [name for name, _ in merging])
+        return commit._replace(folders=kept | self._write(commit, rows if kept else rows.where("not _removed")))
+
+    def _merged(self, commit: _Commit, folders: Sequence[str], buckets: Collection[str] | None = None) -> DataFrame:
+        """The newest row of each key in consecutive folders, removals included."""
+
+        def scan(names: Sequence[str]) -> DataFrame:
+            if commit.bucket_by:
+                parts = ((name, part) for name in names for part in self._folder.names(name) if "=" in part)
+                names = [f"{name}/{part}" for name, part in parts if buckets is None or part in buckets]
+            reader = self._spark.read.schema(T.StructType.fromJson(commit.schema))
+            return reader.parquet(*(f"{self._folder.path}/{name}" for name in names))
+
+        if not commit.keys or len(folders) == 1:
+            return scan(folders)
+        changes = scan(folders[1:])
+        newest = keep_last(changes, commit.keys, ["_version"]) if len(folders) > 2 else changes
+        return newest.unionByName(scan(folders[:1]).join(changes, commit.keys, "left_anti"))
+
+    def _write(self, commit: _Commit, rows: DataFrame) -> dict[str, int]:
+        name = f"{commit.number:010d}.{uuid.uuid4().hex[:12]}"
+        writer = rows.write
+        if commit.bucket_by:
+            # Unlike a repartition, a rebalance divides the bucket of a hot key among several tasks.
+            writer = rows.select("*", commit.bucket).hint("rebalance", "_bucket").write.partitionBy("_bucket")
+        writer.parquet(f"{self._folder.path}/{name}")
+        return {name: self._folder.size(name)}
+
+    def _latest(self) -> _Commit:
+        """Commits are numbered without gaps, so the last is found by doubling and bisection, not by listing them all."""
+        if not self.exists():
+            raise FileNotFoundError(f"Nothing has been committed to {self._folder.path}.")
+        beyond = 1
+        while self._is_committed(beyond):
+            beyond *= 2
+        count = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=lambda number: not self._is_committed(number))
+        return _Commit(**json.loads(self._folder.read_text(f"_commits/{count - 1}")))
+
+    def _is_committed(self, number: int) -> bool:
+        return self._folder.exists(f"_commits/{number}")
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 A late message can land anywhere in a customer's history. Holding that history as per-key state would put a large
 customer in one task, so the stored table is the state: each batch redoes the affected customers from their earliest
-new message on, and writes only the rows that change.
+new message on. It reads only the buckets of those customers, and writes only the rows that change.
 """
 
 from __future__ import annotations
@@ -23,17 +23,22 @@ from loanloom.streaming.runner import cached, start
 _MESSAGE = ("event_time", "message_id", "customer_id", "amount")
 
 
-def start_message_gaps(feed: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
-    """Keep one row per message that has a customer and an event time in the stored table at ``output``."""
+def start_message_gaps(
+    feed: DataFrame, output: str, interval: str | None = None, buckets: int | None = None
+) -> StreamingQuery:
+    """Keep one row per message that has a customer and an event time in the stored table at ``output``.
+
+    The more ``buckets`` the table has, the less of it a small batch must read.
+    """
 
     def revise(batch: DataFrame, label: str) -> None:
-        table = StoredTable(batch.sparkSession, output, ["message_id"])
+        table = StoredTable(batch.sparkSession, output, ["message_id"], "customer_id", buckets)
         if table.has(label):
             return
         with ExitStack() as kept:
             messages = kept.enter_context(cached(batch.distinct()))
             if table.exists():
-                messages = kept.enter_context(cached(_with_context(messages, table.read())))
+                messages = kept.enter_context(cached(_with_context(messages, table.read(near=messages))))
                 changed = _with_gaps(messages).where("is_new or (may_change and not previous_message_id <=> stored_id)")
             else:
                 changed = _with_gaps(messages)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from loanloom.sources.filesystem import Folder
 from loanloom.sources.stored_table import StoredTable, read_stored
 from loanloom.workspace import materialize, shared_folder
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, rows_of
 
 
 def pairs(spark, *rows):
@@ -18,7 +18,7 @@ def pairs(spark, *rows):
 
 
 def test_updates_removals_and_compaction(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), ["key"], compact_after=3)
+    table = StoredTable(spark, str(tmp_path), ["key"], max_folders=3)
     table.commit(pairs(spark, (1, "a"), (1, "b"), (1, "c")))
     first = table.read()
     table.commit(pairs(spark, (2, "a"), (-1, "b"), (None, "d")), removed=F.col("value") < 0)
@@ -32,9 +32,40 @@ def test_updates_removals_and_compaction(spark, tmp_path):
     assert_same_rows(first, [(1, "a"), (1, "b"), (1, "c")])
 
 
+def test_small_updates_neither_list_all_commits_nor_rewrite_a_large_table(spark, tmp_path, monkeypatch):
+    table = StoredTable(spark, str(tmp_path), ["key"], fresh_as="is_fresh", max_folders=2)
+    table.commit(spark.range(20_000).selectExpr("int(id) as value", "string(id) as key"))
+    original = set(table.read().inputFiles())
+    monkeypatch.delattr(Folder, "names")
+    for key in range(5):
+        table.commit(pairs(spark, (-key, str(key))), removed=F.col("value") == 0)
+    assert original < set(table.read().inputFiles())
+    changed = table.read().where("value < 5")
+    assert_same_rows(changed, [(-key, str(key), key == 4) for key in range(1, 5)])
+
+
+def test_an_append_only_table_stays_in_few_folders(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), max_folders=2)
+    for value in range(5):
+        table.commit(pairs(spark, (value, "a")))
+    assert len({path.split("/")[-2] for path in table.read().inputFiles()}) <= 2
+    assert_same_rows(table.read(), [(value, "a") for value in range(5)])
+
+
+def test_a_reader_opens_only_the_buckets_that_it_needs(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), ["key"], bucket_by="key", buckets=8)
+    table.commit(pairs(spark))
+    assert table.read().isEmpty()
+    table.commit(pairs(spark, *((1, str(key)) for key in range(100))))
+    table.commit(pairs(spark, (2, "7")))
+    near = table.read(near=pairs(spark, (0, "7")))
+    assert len({path.split("/")[-2] for path in near.inputFiles()}) == 1
+    assert (2, "7") in rows_of(near) and near.count() < 30 and table.read().count() == 100
+
+
 def test_a_replayed_label_is_not_appended_again(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
-    for label in ("batch-0", "batch-1", "batch-1"):
+    for label in ("batch-0", "batch-1", "batch-1", "batch-0"):
         table.commit(pairs(spark, (1, "a")), label)
     assert table.read().count() == 2
 
@@ -43,7 +74,7 @@ def test_a_stopped_update_leaves_the_old_table(spark, tmp_path, monkeypatch):
     table = StoredTable(spark, str(tmp_path), ["key"])
     table.commit(pairs(spark, (1, "a")))
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(Folder, "touch", lambda *_: 1 / 0)
+        patch.setattr(Folder, "publish", lambda *_: 1 / 0)
         table.commit(pairs(spark, (2, "a"), (2, "b")), "next")
     assert_same_rows(table.read(), [(1, "a")])
 
