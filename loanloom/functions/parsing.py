@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 # Accepted spellings. \z is used because $ would also match before a trailing line break.
 DAY_FIRST_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})\z"
 INTEGER = r"^[+-]?[0-9]+\z"
+REAL = r"^[+-]?[0-9]+(?:\.[0-9]+)?\z"
 DECIMAL = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\z"
 
 INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
@@ -26,7 +27,8 @@ def parse_date(text: Column, pattern: str | None = None) -> Column:
 
 def parse_number(text: Column, data_type: str = "bigint") -> Column:
     """A plain number that fits ``data_type``. Integer types refuse fractions; decimals round halves away from zero."""
-    return F.when(text.rlike(INTEGER if data_type in INTEGER_TYPES else DECIMAL), text.try_cast(data_type))
+    spelling = INTEGER if data_type in INTEGER_TYPES else DECIMAL if data_type.startswith("decimal") else REAL
+    return F.when(text.rlike(spelling), text.try_cast(data_type))
 
 
 def parse(text: Column, data_type: str, date_pattern: str | None = None) -> Column:

@@ -58,3 +58,17 @@ def assign(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     if expressions.keys().isdisjoint(rows.columns):
         return rows.selectExpr("*", *(f"{sql} as {quote(name)}" for name, sql in expressions.items()))
     return select(rows, (), {name: quote(name) for name in rows.columns} | dict(expressions))
+
+
+def with_null_row(rows: DataFrame) -> DataFrame:
+    """Add a row of nulls, so that a report with a row per column lists every column even if the table is empty."""
+    return rows.unionByName(rows.sparkSession.range(1, numPartitions=1).drop("id"), allowMissingColumns=True)
+
+
+def computed_once(rows: DataFrame, **expressions: str) -> DataFrame:
+    """Add columns that are worked out once per row.
+
+    Spark copies a plain projection into every filter and lambda that uses it. It cannot do that through a generator.
+    """
+    fields = ", ".join(f"{sql} as {name}" for name, sql in expressions.items())
+    return rows.selectExpr("*", f"inline(array(struct({fields})))")

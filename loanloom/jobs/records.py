@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from loanloom.operators.hot_keys import SAMPLE_FRACTION
 from loanloom.operators.joins import Ids, keep_keys
 from loanloom.operators.validation import split_by_validity, with_violations
 from loanloom.schema import FILE_SPELLING, LOAN_COLUMNS, LOAN_FIELDS
@@ -17,10 +18,14 @@ def load_loans(documents: DataFrame, customers: Ids = None) -> tuple[DataFrame,
 
     ``loan_id`` is a struct of the loan's place. It is unique and sorts in load order, without a pass to count loans.
     """
-    loaded = materialize(load_strictly(documents))
+
+    def preview() -> DataFrame:
+        return load_strictly(documents.sample(SAMPLE_FRACTION, seed=0))
+
+    loaded = load_strictly(documents)
+    loaded = materialize(keep_keys(loaded, "customer_id", customers, also="loan_position is null", preview=preview))
     loans = accepted_loans(loaded).selectExpr(f"struct({', '.join(PLACE)}) as loan_id", *LOAN_COLUMNS)
-    chosen = keep_keys(loans, "customer_id", customers, row_key="loan_id")
-    return materialize(chosen) if isinstance(customers, DataFrame) else chosen, rejected_documents(loaded)
+    return loans, rejected_documents(loaded)
 
 
 def write_raw_records(documents: DataFrame, output: str, customers: Ids = None) -> DataFrame:

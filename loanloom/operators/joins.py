@@ -6,7 +6,7 @@ salted, and the join is kept from being a broadcast: Spark's size estimate does
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -36,15 +36,23 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", row_key: str | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    row_key: str | None = None,
+    preview: Callable[[], DataFrame] | None = None,
 ) -> DataFrame:
-    """Join skewed ``rows`` to a table with few rows per key. Hot keys are salted and their lookup rows copied."""
+    """Join skewed ``rows`` to a table with few rows per key. Hot keys are salted and their lookup rows copied.
+
+    If ``rows`` are costly to compute, the hot keys can be looked for in a cheaper ``preview`` of them.
+    """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup join cannot be {how!r}: unmatched lookup rows would be repeated.")
     if fits_broadcast(lookup):
         joined = rows.join(F.broadcast(lookup), list(keys), how)
     else:
-        hot = HotKeys(rows, keys)
+        hot = HotKeys(preview() if preview else rows, keys)
         copies = hot.replicate(lookup, "_salt").hint("merge")
         joined = hot.salt(rows, "_salt", row_key).join(copies, [*keys, "_salt"], how)
     added = [name for name in joined.columns if name not in (*rows.columns, "_salt")]
@@ -63,10 +71,11 @@ def many_to_many_join(
     return left.join(right, [*keys, "_left_salt", "_right_salt"]).drop("_left_salt", "_right_salt")
 
 
-def keep_keys(rows: DataFrame, key: str, ids: Ids, row_key: str | None = None) -> DataFrame:
+def keep_keys(rows: DataFrame, key: str, ids: Ids, also: str | None = None, **join_options: object) -> DataFrame:
     """The rows whose ``key`` is among ``ids``, given as Python values or as the first column of a table.
 
-    ``None`` keeps every row and an empty list none. Null, unknown and repeated ids change nothing.
+    ``None`` keeps every row and an empty list none. Null, unknown and repeated ids change nothing. Rows that meet the
+    SQL condition ``also`` stay whatever their key. ``join_options`` are those of ``lookup_join``.
     """
     if ids is None:
         return rows
@@ -75,7 +84,10 @@ def keep_keys(rows: DataFrame, key: str, ids: Ids, row_key: str | None = None) -
     if not isinstance(ids, DataFrame):
         values = list(dict.fromkeys(value for value in ids if value is not None))
         if len(values) <= MAX_INLINE_IDS:
-            return rows.where(F.col(quote(key)).isin(values))
+            return rows.where(F.col(quote(key)).isin(values) | F.expr(also or "false"))
         ids = rows.sparkSession.createDataFrame(pa.table({key: values}))
     wanted = ids.select(F.col(quote(ids.columns[0])).alias(key)).distinct()
-    return lookup_join(rows, wanted, [key], "left_semi", row_key)
+    if not also:
+        return lookup_join(rows, wanted, [key], "left_semi", **join_options)
+    marked = lookup_join(rows, wanted.withColumn("_is_wanted", F.lit(True)), [key], "left", **join_options)
+    return marked.where(f"_is_wanted or ({also})").drop("_is_wanted")

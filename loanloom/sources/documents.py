@@ -1,55 +1,74 @@
 """Read JSON exports as documents: one row with a ``document_id`` and the whole ``json_text``.
 
-Ids sort in load order, which for files is the order of their paths.
+Ids sort in load order. A file's id is its path below the folder that is read, which keeps it short in shuffles.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable, Iterator
+
 import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanloom.sources.filesystem import input_files
-from loanloom.workspace import in_few_tasks
+from loanloom.sources.filesystem import Folder
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# The files and folders that Spark's readers pass over.
+_HIDDEN = re.compile(r"(^|/)(\.|_[^=/]*(/|$))|\._COPYING_$")
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """One document per file of a folder, empty files included."""
-    files = spark.read.format("binaryFile").load(path)
-    # Spark gives a task only a few dozen small files, so that starting tasks and writers would outweigh the work.
-    return in_few_tasks(_as_documents(files)).unionByName(_empty_documents(files))
+    """One document per file of a folder and its subfolders, empty files included. ``path`` may also be one file."""
+    folder = Folder(spark, path)
+    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    return _as_documents(files, folder).unionByName(_list_empty_files(spark, folder).withColumn("json_text", F.lit("")))
 
 
 def read_document_lines(spark: SparkSession, path: str) -> DataFrame:
     """One document per non-blank line. Unlike a multi-line document, such a file is read in parallel splits."""
-    place = "format_string('%s#%019d.%019d', _metadata.file_path, _metadata.file_block_start, line)"
-    lines = spark.read.text(path).select("value", "_metadata", F.monotonically_increasing_id().alias("line"))
+    file = _document_id("_metadata.file_path", Folder(spark, path))
+    place = f"format_string('%s#%019d.%019d', {file}, _metadata.file_block_start, line)"
+    lines = spark.read.text(path, recursiveFileLookup=True)
+    lines = lines.select("value", "_metadata", F.monotonically_increasing_id().alias("line"))
     return lines.where("trim(value) != ''").selectExpr(f"{place} as document_id", "value as json_text")
 
 
 def stream_documents(spark: SparkSession, path: str, **options: object) -> DataFrame:
     """One document per arriving file that has content. ``options`` go to Spark's file source."""
-    return _as_documents(spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).options(**options).load(path))
+    files = spark.readStream.load(path, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True, **options)
+    return _as_documents(files, Folder(spark, path))
+
+
+def document_ids(files: DataFrame, path: str) -> DataFrame:
+    """The ``document_id`` of each ``uri`` below the folder ``path``."""
+    return files.selectExpr(f"{_document_id('uri', Folder(files.sparkSession, path))} as document_id")
 
 
-def read_empty_documents(spark: SparkSession, path: str) -> DataFrame:
-    """Only the empty files of a folder, which a stream never delivers."""
-    return _empty_documents(spark.read.format("binaryFile").load(path))
+def _as_documents(files: DataFrame, folder: Folder) -> DataFrame:
+    document_id = _document_id("_metadata.file_path", folder)
+    return files.selectExpr(f"{document_id} as document_id", "string(content) as json_text")
 
 
-def _as_documents(files: DataFrame) -> DataFrame:
-    return files.selectExpr(f"{_document_id('_metadata.file_path')} as document_id", "string(content) as json_text")
+def _list_empty_files(spark: SparkSession, folder: Folder) -> DataFrame:
+    """Spark reads no row from an empty file. An executor therefore lists the folder, and reports only those."""
+    uri = folder.arrow_uri
 
+    def list_files(_: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = FileSystem.from_uri(uri)
+        top = files.get_file_info(root)
+        listed = [top] if top.is_file else files.get_file_info(FileSelector(root, recursive=True))
+        names = (file.path[len(root) + 1 :] or file.base_name for file in listed if file.is_file and not file.size)
+        yield pa.record_batch({"document_id": pa.array((name for name in names if not _HIDDEN.search(name)), pa.string())})
 
-def _empty_documents(files: DataFrame) -> DataFrame:
-    """Spark lists empty files but reads no row from them, so they are the listed files that a scan does not return."""
-    paths = files.sparkSession.createDataFrame(pa.table({"path": pa.array(input_files(files), pa.string())}))
-    listed = paths.selectExpr(f"{_document_id('path')} as document_id", "'' as json_text")
-    return listed.join(in_few_tasks(_as_documents(files).select("document_id")), "document_id", "left_anti")
+    return spark.range(1, numPartitions=1).mapInArrow(list_files, "document_id string")
 
 
-def _document_id(uri: str) -> str:
-    """One spelling for ``file:///a`` and ``file:/a``."""
-    return f"replace({uri}, ':///', ':/')"
+def _document_id(uri: str, folder: Folder) -> str:
+    """SQL for the part of an escaped ``uri`` that lies below the folder."""
+    if not folder.exists():
+        raise FileNotFoundError(f"There is no file or folder {folder.path}.")
+    depth = len(re.split("/+", folder.uri))
+    return f"url_decode(replace(regexp_replace({uri}, '^([^/]+/+){{0,{depth}}}', ''), '+', '%2B'))"

@@ -6,6 +6,10 @@ null without taking the rest of its line with it.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,22 +25,22 @@ _QUOTED_FIELD = r'(?<=^|,)(?:"[^"]*+")++'
 
 
 def read_loan_csv(spark: SparkSession, path: str, date_pattern: str | None = None) -> DataFrame:
-    """Typed loans from a folder of headed CSV files with LF or CRLF line ends. Large files are read in splits."""
-    text = spark.read.csv(path, schema=_TEXT_SCHEMA, header=True, **_DIALECT)
-    return cast_columns(text, CSV_TYPES, date_pattern=date_pattern)
+    """Typed loans from a folder of headed CSV files with LF or CRLF line ends. Large files are read in splits.
+
+    Every line gives a row, except a file's first line, whatever it says, and lines that are empty or only spaces.
+    Dates are day/month/year unless ``date_pattern`` gives a Spark pattern.
+    """
+    return _as_loans(spark.read.text(path), date_pattern)
 
 
-def stream_loan_csv(spark: SparkSession, path: str, **options: object) -> DataFrame:
+def stream_loan_csv(spark: SparkSession, path: str, date_pattern: str | None = None, **options: object) -> DataFrame:
     """Like ``read_loan_csv``, for files that keep arriving. ``options`` go to Spark's file source."""
-    text = spark.readStream.options(**options).csv(path, schema=_TEXT_SCHEMA, header=True, **_DIALECT)
-    return cast_columns(text, CSV_TYPES)
+    return _as_loans(spark.readStream.options(**options).text(path), date_pattern)
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
     """Add the seven text fields to archived lines (``line_no``, ``line_text``), skipping headers and blank lines."""
-    records = lines.where("line_no != 1 and trim(line_text) != ''")
-    fields = F.from_csv("line_text", _TEXT_SCHEMA, _DIALECT)
-    return records.withColumn("_fields", fields).select(*lines.columns, "_fields.*")
+    return _with_fields(lines.where("line_no != 1"))
 
 
 def lost_values(lines: DataFrame) -> DataFrame:
@@ -58,3 +62,31 @@ def lost_values(lines: DataFrame) -> DataFrame:
 
     place = [name for name in lines.columns if name != "line_text"]
     return split_lines(lines).select(*place, F.inline(F.array(*findings))).where("field_name is not null")
+
+
+def _as_loans(lines: DataFrame, date_pattern: str | None) -> DataFrame:
+    return cast_columns(_with_fields(_without_headers(lines)).drop("line_text"), CSV_TYPES, date_pattern=date_pattern)
+
+
+def _with_fields(lines: DataFrame) -> DataFrame:
+    """The fields come from a generator, or Spark would parse a line again for every filter on them."""
+    fields = F.inline(F.array(F.from_csv("line_text", _TEXT_SCHEMA, _DIALECT)))
+    return lines.where("trim(line_text) != ''").select("*", fields)
+
+
+def _without_headers(lines: DataFrame) -> DataFrame:
+    """All lines of a text scan but the first of each file.
+
+    Spark's CSV reader takes the first line that is not blank for the header, and so can lose a loan. SQL cannot tell
+    where a file begins without a shuffle, but a task sees the lines of its splits in order.
+    """
+
+    def drop_first_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        previous = 0
+        for batch in batches:
+            files = batch["opens_file"].to_numpy()
+            yield batch.select(["line_text"]).filter((files == 0) | (files == np.append(previous, files[:-1])))
+            previous = files[-1]
+
+    opens_file = "if(_metadata.file_block_start = 0, xxhash64(_metadata.file_path) | 1, 0) as opens_file"
+    return lines.selectExpr("value as line_text", opens_file).mapInArrow(drop_first_lines, "line_text string")

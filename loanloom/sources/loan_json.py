@@ -6,31 +6,74 @@ A loan belongs to the customer named in the loan itself; the id on the entry aro
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.functions.parsing import is_lost, parse
-from loanloom.operators.casts import cast_columns
+from loanloom.functions.parsing import parse
+from loanloom.functions.sql import quote, quoted
 from loanloom.operators.ordered import OrderedRows
 from loanloom.schema import FILE_SPELLING, LOAN_COLUMNS, LOAN_TYPES
 from loanloom.workspace import materialize
 
 # Where a loan stands in the input. Sorting by these columns gives the load order.
 PLACE = ("document_id", "entry_position", "loan_position")
+# The JSON key of each of the seven fields.
+LOAN_KEYS = {name: FILE_SPELLING.get(name, name) for name in LOAN_COLUMNS}
 
-_KEYS = {name: FILE_SPELLING.get(name, name) for name in LOAN_COLUMNS}
-_LOAN = "struct<" + ", ".join(f"{key}: string" for key in _KEYS.values()) + ">"
-_ENTRIES = f"array<struct<loans: array<{_LOAN}>>>"
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damaged",
 }
+# All loans of a parsed document in one array, each with its two positions.
+_PLACED_LOANS = """flatten(transform(data, (entry, e) -> coalesce(
+    transform(entry.loans, (loan, l) -> struct(e as entry_position, l as loan_position, loan)), array())))"""
+
+
+def parse_documents(documents: DataFrame, keys: Iterable[str] | None = None) -> DataFrame:
+    """The documents as a nested table: ``json_text`` is replaced by ``data``, which is null for a malformed document.
+
+    ``data`` is an array of entries with a ``customer_ID`` and an array of ``loans``. A loan is a struct of the text
+    under the given ``keys``, or without any a map of all that it has.
+
+    Spark's parsers stop after the first JSON value and ignore what follows. The text is therefore put in a list between
+    two seals, which it cannot forge because they are its own hash. ``from_json`` is the fast path but refuses any
+    unexpected shape, so what it refuses is tried again as a variant, which only asks for well-formed JSON.
+    """
+    loan = "map<string, string>" if keys is None else f"struct<{', '.join(f'{quote(key)}: string' for key in keys)}>"
+    body = f"array<struct<seal: string, data: array<struct<customer_ID: string, loans: array<{loan}>>>>>"
+    others = quoted(name for name in documents.columns if name != "json_text")
+
+    seal = F.concat(F.lit('{"seal":"'), "_seal", F.lit('"}'))
+    envelope = F.concat(F.lit('{"body":['), seal, F.lit(","), "json_text", F.lit(","), seal, F.lit("]}"))
+    sealed = documents.withColumn("_seal", F.hex(F.xxhash64("json_text"))).withColumn("_envelope", envelope)
+    first_try = sealed.withColumn("_quick", F.from_json("_envelope", f"body {body}, damaged string", _STANDARD_JSON))
+    second_try = f"try_cast(try_parse_json(_envelope) as struct<body: {body}>).body"
+    parsed = first_try.withColumn("_body", F.expr(f"if(_quick.damaged is null, _quick.body, {second_try})"))
+    is_whole = "size(_body) = 3 and get(_body, 0).seal = _seal and get(_body, 2).seal = _seal"
+    return parsed.selectExpr(*others, f"if({is_whole}, get(_body, 1).data, null) as data")
 
 
 def flatten_loans(documents: DataFrame) -> DataFrame:
-    """One row of text fields per loan, with its place. Malformed documents give no rows."""
-    return _unnest(_parse(documents)).where("loan_position is not null")
+    """One row of the seven text fields per loan, with its place. Malformed documents give no rows."""
+    loans = unnest_loans(parse_documents(documents, LOAN_KEYS.values())).where("loan_position is not null")
+    return loans.selectExpr(*PLACE, *(f"loan.{key} as {name}" for name, key in LOAN_KEYS.items()))
+
+
+def unnest_loans(parsed: DataFrame) -> DataFrame:
+    """Each ``loan`` with its place, and a row without a ``loan_position`` for each document or entry that has none.
+
+    ``is_malformed`` marks the rows of such documents. An inner explode would make Spark infer a filter on ``data`` and
+    parse every document again to evaluate it.
+    """
+    entries = "posexplode_outer(data.loans) as (entry_position, loans)"
+    return (
+        parsed.selectExpr("document_id", "data is null as is_malformed", entries)
+        .selectExpr("*", "posexplode_outer(loans) as (loan_position, loan)")
+        .drop("loans")
+    )
 
 
 def number_loans(documents: DataFrame) -> DataFrame:
@@ -38,19 +81,15 @@ def number_loans(documents: DataFrame) -> DataFrame:
 
     Only documents are sorted: each learns how many loans precede it and numbers its own from there.
     """
-    placed = """flatten(transform(entries, (entry, e) ->
-        coalesce(transform(entry.loans, (loan, l) -> struct(e, l, loan)), array())))"""
-    parsed = _parse(documents).selectExpr("document_id", f"{placed} as loans")
-    counted = materialize(parsed.withColumn("loan_count", F.array_size("loans")))
-
+    counted = materialize(_with_loans(documents).withColumn("loan_count", F.array_size("loans")))
     sequence = OrderedRows(counted, order=["document_id"])
     started = sequence.with_columns({"first_id": sequence.running_sum("loan_count") - F.col("loan_count")})
     return started.selectExpr("document_id", "first_id", "posexplode(loans) as (offset, placed)").selectExpr(
         "first_id + offset as loan_id",
         "document_id",
-        "placed.e as entry_position",
-        "placed.l as loan_position",
-        *(f"placed.loan.{key} as {name}" for name, key in _KEYS.items()),
+        "placed.entry_position",
+        "placed.loan_position",
+        *(f"placed.loan.{key} as {name}" for name, key in LOAN_KEYS.items()),
     )
 
 
@@ -67,17 +106,16 @@ def check_documents(documents: DataFrame) -> DataFrame:
 
 
 def load_strictly(documents: DataFrame) -> DataFrame:
-    """Type the loans of sound documents and reject the others whole, parsing each document once.
+    """Type the loans of sound documents and reject the others whole, parsing each document and each value once.
 
-    The result mixes both kinds of row; ``accepted_loans`` and ``rejected_documents`` take it apart.
+    Every document gives at least one row. ``accepted_loans`` and ``rejected_documents`` take the result apart.
     """
     judged = _inspect(documents).selectExpr(
         "document_id",
-        "if(outcome = 'accepted', entries, null) as entries",
+        "if(outcome = 'accepted', typed, null) as accepted",
         "if(outcome = 'accepted', null, named_struct('reason', outcome, 'cause', get(unreadable, 0))) as rejection",
     )
-    rows = _unnest(judged, "rejection").where("loan_position is not null or rejection is not null")
-    return cast_columns(rows, LOAN_TYPES)
+    return judged.selectExpr("document_id", "inline_outer(accepted)", "rejection")
 
 
 def accepted_loans(loaded: DataFrame) -> DataFrame:
@@ -87,67 +125,37 @@ def accepted_loans(loaded: DataFrame) -> DataFrame:
 
 def rejected_documents(loaded: DataFrame) -> DataFrame:
     """The documents that a strict load refused, each with its reason and, if there is one, the offending value."""
-    rejected = loaded.where("loan_position is null")
+    rejected = loaded.where("rejection is not null")
     return rejected.select("document_id", "rejection.reason", "rejection.cause.field_name", "rejection.cause.raw_value")
 
 
-def _parse(documents: DataFrame) -> DataFrame:
-    """Each document's ``data`` list as ``entries``, which is null for a malformed document.
-
-    Spark's parsers stop after the first JSON value and ignore what follows. Wrapping the text in an envelope makes
-    them read to its end. ``from_json`` is the fast path but refuses any unexpected shape, so what it refuses is tried
-    again as a variant, which only asks for well-formed JSON.
-    """
-    envelope = F.concat(F.lit('{"body":['), "json_text", F.lit('],"sealed":true}'))
-    schema = f"body array<struct<data: {_ENTRIES}>>, sealed boolean"
-    first_try = documents.select(
-        "document_id",
-        envelope.alias("envelope"),
-        F.from_json(envelope, f"{schema}, damaged string", _STANDARD_JSON).alias("quick"),
-    )
-    second_try = f"try_cast(try_parse_json(envelope) as struct<{schema}>)"
-    parsed = first_try.selectExpr(
-        "document_id", f"if(quick.damaged is null, struct(quick.body, quick.sealed), {second_try}) as parsed"
-    )
-    return parsed.selectExpr(
-        "document_id", "if(parsed.sealed and size(parsed.body) = 1, get(parsed.body, 0).data, null) as entries"
-    )
+def _with_loans(documents: DataFrame) -> DataFrame:
+    return parse_documents(documents, LOAN_KEYS.values()).selectExpr("document_id", f"{_PLACED_LOANS} as loans")
 
 
 def _inspect(documents: DataFrame) -> DataFrame:
-    """Parsed documents with their ``loans``, their ``unreadable`` values in reading order, and the ``outcome``."""
-
-    def findings(loan: Column) -> Column:
-        return F.array_compact(
-            F.array(
-                *(
-                    F.when(
-                        is_lost(loan[name], parse(loan[name], data_type)),
-                        F.struct(F.lit(name).alias("field_name"), loan[name].alias("raw_value")),
-                    )
-                    for name, data_type in LOAN_TYPES.items()
-                    if data_type != "string"
-                )
-            )
-        )
-
-    outcome = """case when entries is null then 'malformed'
+    """Per document: its ``loans`` as text and ``typed``, the ``unreadable`` values in reading order, and the ``outcome``."""
+
+    def typed(placed: Column) -> Column:
+        positions = (placed[name].alias(name) for name in PLACE[1:])
+        values = (parse(placed["loan"][key], LOAN_TYPES[name]).alias(name) for name, key in LOAN_KEYS.items())
+        return F.struct(*positions, *values)
+
+    lost = {
+        name: f"placed.loan.{LOAN_KEYS[name]} is not null and parsed.{name} is null"
+        for name, data_type in LOAN_TYPES.items()
+        if data_type != "string"
+    }
+    findings = ", ".join(
+        f"if({is_lost}, struct('{name}' as field_name, placed.loan.{LOAN_KEYS[name]} as raw_value), null)"
+        for name, is_lost in lost.items()
+    )
+    per_loan = f"if({' or '.join(lost.values())}, array_compact(array({findings})), array())"
+    outcome = """case when loans is null then 'malformed'
         when size(unreadable) > 0 then 'unreadable' else 'accepted' end"""
     return (
-        _parse(documents)
-        .selectExpr("*", "flatten(array_compact(entries.loans)) as loans")
-        .withColumn("unreadable", F.flatten(F.transform("loans", findings)))
+        _with_loans(documents)
+        .withColumn("typed", F.transform("loans", typed))
+        .selectExpr("*", f"flatten(zip_with(loans, typed, (placed, parsed) -> {per_loan})) as unreadable")
         .selectExpr("*", f"{outcome} as outcome")
     )
-
-
-def _unnest(parsed: DataFrame, *carried: str) -> DataFrame:
-    """A row per loan, and a row without a ``loan_position`` for each document or entry that has none.
-
-    An inner explode would make Spark infer a filter on ``entries`` and parse every document again to evaluate it.
-    """
-    return (
-        parsed.selectExpr("document_id", *carried, "posexplode_outer(entries.loans) as (entry_position, loans)")
-        .selectExpr("document_id", *carried, "entry_position", "posexplode_outer(loans) as (loan_position, loan)")
-        .selectExpr(*PLACE, *(f"loan.{key} as {name}" for name, key in _KEYS.items()), *carried)
-    )

@@ -8,18 +8,20 @@ from pyspark.sql.streaming import StreamingQuery
 from loanloom.jobs.summary import customer_summary
 from loanloom.operators.validation import split_by_validity, with_violations
 from loanloom.schema import LOAN_FIELDS
-from loanloom.sources.documents import read_empty_documents, stream_documents
+from loanloom.sources.documents import document_ids, stream_documents
 from loanloom.sources.loan_csv import stream_loan_csv
 from loanloom.sources.loan_json import accepted_loans, load_strictly, rejected_documents
 from loanloom.sources.stored_table import StoredTable
-from loanloom.streaming.runner import cached, start, start_upserts
-from loanloom.workspace import in_few_tasks
+from loanloom.streaming.runner import cached, files_of_batch, start, start_upserts
 
 
 def start_customer_summary(
     spark: SparkSession, source: str, output: str, interval: str | None = None, **source_options: object
 ) -> StreamingQuery:
-    """Keep one current summary row per customer in the stored table at ``output`` while CSV files arrive."""
+    """Keep one current summary row per customer in the stored table at ``output`` while CSV files arrive.
+
+    ``source_options`` are those of ``stream_loan_csv``.
+    """
     summary = customer_summary(stream_loan_csv(spark, source, **source_options))
     return start_upserts(summary, output, ["customer_id"], interval)
 
@@ -38,10 +40,11 @@ def start_document_ingest(
         loans, quarantine, rejected = (
             StoredTable(session, f"{output}/{name}") for name in ("loans", "quarantine", "rejected")
         )
-        empty = read_empty_documents(session, source).selectExpr("document_id", "'malformed' as reason")
-        if rejected.exists():
-            empty = empty.join(rejected.read(), "document_id", "left_anti")
-        with cached(in_few_tasks(batch)) as loaded:
+        with cached(batch) as loaded:
+            # Spark reads no row from an empty file, so those are the files of the batch that did not deliver.
+            files = document_ids(files_of_batch(session, output, label), source)
+            empty = files.join(loaded.select("document_id").distinct(), "document_id", "left_anti")
+            empty = empty.selectExpr("document_id", "'malformed' as reason")
             valid, invalid = split_by_validity(with_violations(accepted_loans(loaded), LOAN_FIELDS), LOAN_FIELDS)
             loans.commit(valid, label)
             quarantine.commit(invalid, label)

@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from loanloom.sources.filesystem import Folder
 from loanloom.sources.stored_table import StoredTable
+from loanloom.workspace import default_settings
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+_CHECKPOINT = "_checkpoint"
+_LABEL_PREFIX = "batch-"
+
 
 def start(
     stream: DataFrame,
@@ -27,9 +33,9 @@ def start(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = (
         stream.writeStream.outputMode(mode)
-        .option("checkpointLocation", f"{output}/_checkpoint")
+        .option("checkpointLocation", f"{output}/{_CHECKPOINT}")
         .trigger(**trigger)
-        .foreachBatch(lambda batch, batch_id: write_batch(batch, f"batch-{batch_id}"))
+        .foreachBatch(lambda batch, batch_id: write_batch(batch, f"{_LABEL_PREFIX}{batch_id}"))
     )
     with _stream_defaults(stream.sparkSession):
         return writer.start()
@@ -56,6 +62,20 @@ def run(spark: SparkSession, start_stream: Callable[[], StreamingQuery]) -> None
         start_stream().awaitTermination()
 
 
+def files_of_batch(spark: SparkSession, output: str, label: str) -> DataFrame:
+    """The ``uri`` of each file in a micro-batch of a file stream, from the stream's own log. No folder is listed."""
+    checkpoint, batch = Folder(spark, f"{output}/{_CHECKPOINT}"), int(label.removeprefix(_LABEL_PREFIX))
+
+    def entries_up_to(batch: int) -> int:
+        return json.loads(checkpoint.read_text(f"offsets/{batch}").splitlines()[-1])["logOffset"] + 1
+
+    entries = range(entries_up_to(batch - 1) if batch else 0, entries_up_to(batch))
+    names = (f"sources/0/{entry}{suffix}" for entry in entries for suffix in ("", ".compact"))
+    logs = [f"{checkpoint.path}/{name}" for name in names if checkpoint.exists(name)]
+    listed = spark.read.json(logs, "path string, batchId bigint")
+    return listed.where(f"batchId >= {entries.start}").selectExpr("path as uri")
+
+
 def advance_state(batch: DataFrame) -> None:
     """Run a replayed batch without writing it. Spark saves a batch's state only while the batch is being read."""
     batch.write.format("noop").mode("append").save()
@@ -71,9 +91,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in settings that the caller has left open, for a while. A stream keeps the state store it started with."""
+def _stream_defaults(spark: SparkSession) -> AbstractContextManager[None]:
+    """A stream keeps the state store that it started with, so these need to hold only for a while."""
     defaults = {
         # State that grows with the keys belongs on disk, not on the executors' heaps.
         "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
@@ -81,11 +100,4 @@ def _stream_defaults(spark: SparkSession) -> Iterator[None]:
         # Spark would otherwise start one task per file just to look up the files of a batch.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
     }
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    try:
-        for name in unset:
-            spark.conf.set(name, defaults[name])
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    return default_settings(spark, defaults)

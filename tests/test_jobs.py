@@ -10,14 +10,16 @@ import pytest
 from loanloom.jobs.exports import write_in_time_order
 from loanloom.jobs.features import customer_matrix
 from loanloom.jobs.history import backfill_snapshots, snapshots
+from loanloom.jobs.records import load_loans
 from loanloom.jobs.requests import answer_feature_requests, answer_raw_requests
 from loanloom.jobs.updates import merge_feed, refresh_features
+from loanloom.operators import joins
 from loanloom.operators.joins import keep_keys
 from loanloom.operators.profile import infer_logical_types, profile_columns
 from loanloom.plans.synthesis import to_long
 from loanloom.sources.filesystem import Folder
 from loanloom.sources.stored_table import read_stored
-from tests.support import assert_same_rows, frame, rows_of, uneven_loans
+from tests.support import assert_same_rows, document, frame, loan, rows_of, uneven_loans
 
 
 def state(customer, amount):
@@ -53,6 +55,34 @@ def test_merging_twice_changes_no_loan(spark, book, feed, tmp_path):
     assert_same_rows(quarantine, [(5, "missing event_time"), (6, "missing loan_id")])
 
 
+def test_any_split_of_a_feed_merges_to_the_same_loans(spark, book, tmp_path):
+    messages = [message(1, 9, 1, "a", 900), message(3, 9, 4, "d", 400), message(4, 8, 1, "a", 800)]
+    messages += [message(2, 9, 4, "d", 300), message(5, 10, 4, "d", 500)]
+    for part in (messages[:2], messages[2:4], messages[4:]):
+        merged = merge_feed(book, frame(spark, part, "loan_feed"), str(tmp_path))
+    expected = [(1, 900, "updated"), (2, 200, "kept"), (3, 300, "kept"), (4, 500, "inserted")]
+    assert_same_rows(merged.select("loan_id", "amount", "merge_action"), expected)
+
+
+def test_refreshed_describes_only_the_last_refresh(spark, book, tmp_path):
+    for loan_id, customer in [(1, "a"), (2, "b")]:
+        feed = frame(spark, [message(loan_id, 9, loan_id, customer, 5)], "loan_feed")
+        stored = refresh_features(book, feed, str(tmp_path))
+    expected = [("a", 5, False), ("b", 5, True), ("c", 300, False)]
+    assert_same_rows(stored.select("customer_id", "max_amount", "refreshed"), expected)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+def test_choosing_customers_keeps_all_rejections(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    # The damaged document is made up for the test.
+    texts = [document([loan("a"), loan("b"), loan(None)]), "{", document()]
+    documents = frame(spark, enumerate(texts), "document_id bigint, json_text string")
+    loans, rejected = load_loans(documents, frame(spark, [("a",), ("a",), (None,)], "selected_customers"))
+    assert rows_of(loans.select("customer_id")) == [("a",)]
+    assert rows_of(rejected) == [(1, "malformed", None, None)]
+
+
 def test_a_refresh_removes_customers_without_loans_and_can_be_repeated(book, feed, tmp_path):
     for _ in range(2):
         stored = refresh_features(book, feed, str(tmp_path))

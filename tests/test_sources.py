@@ -11,13 +11,14 @@ from pyspark.errors import AnalysisException
 
 from loanloom.schema import LOAN_COLUMNS
 from loanloom.sources.documents import read_document_lines, read_documents
-from loanloom.sources.loan_csv import lost_values, read_loan_csv, split_lines
+from loanloom.sources.loan_csv import lost_values, read_loan_csv, split_lines, stream_loan_csv
 from loanloom.sources.loan_json import (
     accepted_loans,
     check_documents,
     flatten_loans,
     load_strictly,
     number_loans,
+    parse_documents,
     rejected_documents,
 )
 from loanloom.sources.sinks import write_json_records, write_parquet
@@ -50,6 +51,26 @@ def test_csv_files_bind_by_position_and_lose_only_the_bad_value(spark, tmp_path,
     ]
 
 
+def test_only_the_physical_first_line_is_a_header_in_batch_and_stream(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", 300)
+    configure("spark.sql.files.openCostInBytes", 1)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    source, output = tmp_path / "source", str(tmp_path / "output")
+    source.mkdir()
+    (source / "large.csv").write_text("\n".join(["", *(f"{number},2020-03-02" for number in range(200))]))
+    (source / "tabs.csv").write_text("  \r\n\t\r\n  \r\nlast,2020-03-02")
+    (source / "header only.csv").write_text("header")
+    (source / "repeated.csv").write_text("header\nheader")
+    expected = [(name, date(2020, 3, 2)) for name in (*map(str, range(200)), "last")] + [("\t", None), ("header", None)]
+
+    loans = read_loan_csv(spark, str(source), "yyyy-MM-dd")
+    assert loans.selectExpr("spark_partition_id()").distinct().count() > 5
+    assert_same_rows(loans.select("customer_id", "loan_date"), expected)
+    writer = stream_loan_csv(spark, str(source), "yyyy-MM-dd").writeStream.trigger(availableNow=True)
+    writer.start(output, checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
+    assert_same_rows(spark.read.parquet(output).select("customer_id", "loan_date"), expected)
+
+
 def test_quoted_fields_round_trip(spark):
     awkward = ['"', '""', 'a"', '"a', ",", '","', "\\", '\\"', " a ", "#1", "短,期"]
     records = [[text, "1/1/2020", "1", "1", "1", text, "1"] for text in awkward]
@@ -79,6 +100,7 @@ def test_only_well_formed_json_with_a_data_list_is_loaded(spark):
     good = document([loan()])
     malformed = ["", "null", good[:-2], good + "x", good + good, f"{good},{good}", f"[{good}]", good.replace('"', "'")]
     malformed += ['{"error": "timeout"}', '{"data": null}', '{"data": {}}', '{"Data": []}', '{"data": [], "x": NaN}']
+    malformed += [good + '],"x":[1', good + '],"sealed":true} junk', f'1],"body":[1,{good}', f"{good},{{}}]}}"]
     accepted = [good + "\n", '{"data": []}', '{"data": [7, null, {"loans": "none"}, {}]}']
     documents = documents_table(spark, malformed + accepted)
 
@@ -87,6 +109,12 @@ def test_only_well_formed_json_with_a_data_list_is_loaded(spark):
     assert flatten_loans(documents).count() == 1
 
 
+def test_documents_as_a_nested_table(spark):
+    documents = documents_table(spark, [document([{"a.b": "1.50", "fee": None}]), "{"])
+    for keys, parsed in [(None, {"a.b": "1.50", "fee": None}), (["a.b", "absent"], ("1.50", None))]:
+        assert parse_documents(documents, keys).collect() == [(0, [("outer", [parsed])]), (1, None)]
+
+
 def test_loans_are_numbered_in_load_order_under_their_own_customer(spark):
     sparse = '{"data": [{"loans": null}, {}, {"loans": [null, {"customer_id": "x", "term": "l\\u00e5ng"}]}]}'
     documents = documents_table(spark, [document([loan("a"), loan("b")], [], [loan("c")]), "{", document(), sparse])
@@ -117,10 +145,16 @@ def test_each_document_is_parsed_once(spark, tmp_path, step):
 
 
 def test_every_file_is_a_document_even_an_empty_one(spark, tmp_path):
-    files = {"a one.json": document([loan("ø")]), "b 100%.json": "", "c.json": "{"}
-    for name, text in files.items():
-        (tmp_path / name).write_text(text)
-    assert [text for _, text in sorted(rows_of(read_documents(spark, str(tmp_path))))] == list(files.values())
+    folder = tmp_path / "a 5% + folder"
+    files = {"a one.json": document([loan("ø")]), "b 100%.json": "", "c+é%20.json": "{", "d/e.json": "", "d/f.json": "1"}
+    for name, text in (files | {"_SUCCESS": "", ".draft": "", "_hidden/g.json": ""}).items():
+        (folder / name).parent.mkdir(exist_ok=True)
+        (folder / name).write_text(text)
+    documents = read_documents(spark, str(folder))
+    assert_same_rows(documents, files.items())
+    assert plan_of(documents).count("FileScan") == 1 and "LocalTableScan" not in plan_of(documents)
+    for name in ("e.json", "f.json"):
+        assert rows_of(read_documents(spark, str(folder / "d" / name))) == [(name, files[f"d/{name}"])]
 
 
 def test_json_lines_keep_their_order_across_splits(spark, tmp_path, configure):

@@ -17,7 +17,8 @@ from loanloom.sources.stored_table import read_stored
 from loanloom.streaming.feed import start_borrowing_pace, start_daily_summary, start_loan_upsert, stream_feed
 from loanloom.streaming.files import start_customer_summary, start_document_ingest
 from loanloom.streaming.gaps import start_message_gaps
-from tests.support import assert_matches_sql, assert_same_rows, connect, data_dir, document, loan
+from loanloom.streaming.runner import files_of_batch
+from tests.support import assert_matches_sql, assert_same_rows, connect, data_dir, document, loan, rows_of
 
 
 @pytest.fixture
@@ -36,9 +37,9 @@ def crash(monkeypatch):
     """Run a stream that dies just after its first commit to a table, before Spark has recorded the batch."""
 
     def run(start):
-        touch = Folder.touch
+        publish = Folder.publish
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
-            patch.setattr(Folder, "touch", lambda *marker: touch(*marker) or 1 / 0)
+            patch.setattr(Folder, "publish", lambda *commit: publish(*commit) or 1 / 0)
             start().awaitTermination()
 
     return run
@@ -84,7 +85,7 @@ def test_customer_summaries_follow_arriving_csv_files(spark, source, output, cra
 
     lines = [text for text, in connect(data_dir("sf0.001")).execute("select line_text from loan_csv_lines").fetchall()]
     for part in range(3):
-        (source / f"{part}.csv").write_text("\n".join(["header", *lines[part::3]]))
+        (source / f"{part}.csv").write_text("\n".join(["header" * part, *lines[part::3]]))
     crash(start)
     start().awaitTermination()
     assert_same_rows(read_stored(spark, output), customer_summary(read_loan_csv(spark, str(source))))
@@ -100,14 +101,18 @@ def test_each_arriving_document_is_accounted_for_once(spark, source, output, cra
     crash(start)
     (source / "3.json").write_text(document([loan("a"), loan("b", term="medium")]))
     (source / "4.json").write_text(document([loan("c"), loan("d", fee="waived")]))
+    (source / "6.json").write_text(document([loan("e")]) + '],"x":[1')
+    (source / "7.json").write_text(document([loan("f")]) + '],"sealed":true} junk')
+    (source / "8.json").write_text(document())
     start().awaitTermination()
     (source / "5.json").write_text("")
     start().awaitTermination()
+    assert [uri[-6:] for uri, in rows_of(files_of_batch(spark, output, "batch-2"))] == ["5.json"]
 
     def stored(table, column):
-        return read_stored(spark, f"{output}/{table}").selectExpr("right(document_id, 6)", column)
+        return read_stored(spark, f"{output}/{table}").selectExpr("document_id", column)
 
     assert_same_rows(stored("loans", "customer_id"), [("1.json", "a"), ("3.json", "a")])
     assert_same_rows(stored("quarantine", "violations[0].raw_value"), [("1.json", "medium"), ("3.json", "medium")])
-    reasons = [("2.json", "malformed"), ("4.json", "unreadable"), ("5.json", "malformed")]
+    reasons = [("2.json", "malformed"), ("4.json", "unreadable"), *((f"{name}.json", "malformed") for name in "567")]
     assert_same_rows(stored("rejected", "reason"), reasons)
