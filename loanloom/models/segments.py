@@ -13,7 +13,8 @@ from loanloom.functions.numeric import indicator
 from loanloom.functions.sql import literal
 from loanloom.workspace import materialize
 
-MAX_ITERATIONS = 100
+# A fit that has not settled by then fails rather than give arbitrary segments.
+MAX_ITERATIONS = 1_000
 # Iteration ends when no centre moves by more than this many standard deviations.
 TOLERANCE = 0.005
 # A feature whose deviation is below this share of its magnitude varies only through floating-point error.
@@ -46,7 +47,10 @@ def with_segments(rows: DataFrame, features: Sequence[str], segments: int, seed:
 
     points = rows.withColumn("_point", array_to_vector(F.expr(f"array({', '.join(scaled)})")))
     learner = KMeans(featuresCol="_point", predictionCol="segment", k=segments, maxIter=MAX_ITERATIONS, tol=TOLERANCE)
-    return learner.setSeed(seed).fit(points).transform(points).drop("_point")
+    model = learner.setSeed(seed).fit(points)
+    if model.summary.numIter >= MAX_ITERATIONS:
+        raise RuntimeError(f"The segments did not settle in {MAX_ITERATIONS} iterations.")
+    return model.transform(points).drop("_point")
 
 
 def segment_customers(loans: DataFrame, segments: int = 4) -> DataFrame:

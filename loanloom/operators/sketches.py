@@ -1,6 +1,6 @@
 """Approximate statistics from mergeable summaries of a fixed size. The rows themselves are never shuffled.
 
-Each task gives one summary and a single task merges them, so the number of tasks is kept from growing with the data.
+Each task gives one summary. They are merged in two levels, so that no single task has to read them all.
 """
 
 from __future__ import annotations
@@ -8,19 +8,29 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.numeric import finite
-from loanloom.functions.sql import assign, literal, quote, select
-from loanloom.workspace import in_few_tasks
+from loanloom.functions.parsing import INTEGER_TYPES
+from loanloom.functions.sql import assign, literal, quote, select, with_null_row
 
 # 2**14 registers give a standard error of about 0.8%.
 DISTINCT_PRECISION = 14
-# A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 4_000
+# With this many values kept per level, the standard error of a quantile's rank is below 0.01%.
+QUANTILE_SKETCH_SIZE = 16_384
+# The number of tasks in the first level of merging.
+MERGE_LANES = 1_024
+
+
+class _Summary(NamedTuple):
+    """The aggregate that summarises rows, and the one that merges the summaries in ``{0}``."""
+
+    build: str
+    merge: str = "coalesce(sum({0}), 0)"
 
 
 def distinct_per_period(rows: DataFrame, date: str, value: str) -> DataFrame:
@@ -29,12 +39,10 @@ def distinct_per_period(rows: DataFrame, date: str, value: str) -> DataFrame:
     Rows are sketched once per month; the longer periods merge those sketches.
     """
     # The sketch ignores empty strings, so it is given hashes.
-    hashed = f"if({quote(value)} is null, null, xxhash64({quote(value)}))"
-    months = (
-        in_few_tasks(rows.where(f"{quote(date)} is not null"))
-        .groupBy(F.expr(f"trunc({quote(date)}, 'month') as month"))
-        .agg(F.expr("count(*) as row_count"), F.expr(f"hll_sketch_agg({hashed}, {DISTINCT_PRECISION}) as sketch"))
-    )
+    hashed = f"if({quote(value)} is null, null, xxhash64({quote(value)})) as hashed"
+    dated = rows.where(f"{quote(date)} is not null").selectExpr(f"trunc({quote(date)}, 'month') as month", hashed)
+    sketch = _Summary(f"hll_sketch_agg(hashed, {DISTINCT_PRECISION})", "hll_union_agg({0})")
+    months = _summarise(dated, ["month"], {"row_count": _Summary("count(*)"), "sketch": sketch})
     periods = "array(format_string('%04d-%02d', year(month), month(month)), format_string('%04d', year(month)), 'all')"
     return (
         months.selectExpr("row_count", "sketch", f"explode({periods}) as period")
@@ -48,16 +56,13 @@ def distinct_per_period(rows: DataFrame, date: str, value: str) -> DataFrame:
 
 def column_quantiles(rows: DataFrame, columns: Sequence[str], percents: Sequence[int]) -> DataFrame:
     """Per column and percent: the exact ``value_count`` and an ``approx_value`` that occurs in the column."""
-    fractions = literal([percent / 100 for percent in percents])
-    summaries = ", ".join(
-        f"struct({literal(name)} as field_name, count({quote(name)}) as value_count, "
-        f"percentile_approx({quote(name)}, {fractions}, {QUANTILE_ACCURACY}) as quantiles)"
-        for name in columns
+    described = ", ".join(
+        f"struct({literal(name)} as field_name, count{at} as value_count, quantiles{at} as quantiles)"
+        for at, name in enumerate(columns)
     )
     return (
-        in_few_tasks(rows)
-        .selectExpr(f"array({summaries}) as summaries")
-        .selectExpr("inline(summaries)")
+        _quantiles(rows, columns, [percent / 100 for percent in percents])
+        .selectExpr(f"inline(array({described}))")
         .selectExpr("*", f"posexplode({literal(list(percents))}) as (place, percent)")
         .selectExpr("field_name", "percent", "value_count", "get(quantiles, place) as approx_value")
     )
@@ -73,10 +78,8 @@ def with_approx_percentiles(rows: DataFrame, columns: Mapping[str, str], steps:
     buckets = [f"_bucket{index}" for index in range(len(columns))]
     numbers = assign(rows, {value: finite(f"double({quote(name)})") for value, name in zip(values, columns.values())})
 
-    fractions = literal([(step + 0.5) / steps for step in range(steps)])
-    sketches = (f"struct(count({value}), percentile_approx({value}, {fractions}, {4 * steps}))" for value in values)
-    summaries = select(in_few_tasks(numbers), [], dict(zip(values, sketches))).first()
-    scales = [_percentile_scale(quantiles or [0.0], max(count, 1)) for count, quantiles in summaries]
+    found = _quantiles(numbers, values, [(step + 0.5) / steps for step in range(steps)]).first()
+    scales = [_percentile_scale(found[f"quantiles{at}"] or [0.0], found[f"count{at}"] or 1) for at in range(len(values))]
 
     placed = Bucketizer(
         inputCols=values, outputCols=buckets, splitsArray=[splits for splits, _ in scales], handleInvalid="keep"
@@ -93,8 +96,12 @@ def heavy_hitters(rows: DataFrame, key: str, min_share: float) -> DataFrame:
     A frequent-items sketch names the candidates and cannot miss one. Counting just those removes its false alarms.
     """
     keys = rows.selectExpr(f"{quote(key)} as key").where("key is not null")
-    candidates = in_few_tasks(keys).stat.freqItems(["key"], min_share / 2).first()[0]
-    is_candidate = f"key in ({', '.join(map(literal, [None, *candidates]))})"
+    # The sketch's counts are off by less than a quarter of the share. The added row keeps it from being empty.
+    tracked = math.ceil(16 / min_share)
+    sketch = _Summary(f"approx_top_k_accumulate(xxhash64(key), {tracked})", f"approx_top_k_combine({{0}}, {tracked})")
+    frequent = _summarise(with_null_row(keys), [], {"sketch": sketch})
+    candidates = frequent.selectExpr(f"approx_top_k_estimate(sketch, {math.ceil(2 / min_share)}).item").first()[0]
+    is_candidate = f"xxhash64(key) in ({', '.join(map(literal, [None, *candidates]))})"
     counts = keys.groupBy(F.expr(f"if({is_candidate}, key, null) as key")).agg(F.expr("count(*) as row_count"))
     return (
         counts.selectExpr("collect_list(struct(key, row_count)) as candidates", "sum(row_count) as total_count")
@@ -104,6 +111,26 @@ def heavy_hitters(rows: DataFrame, key: str, min_share: float) -> DataFrame:
     )
 
 
+def _summarise(rows: DataFrame, keys: Sequence[str], summaries: Mapping[str, _Summary]) -> DataFrame:
+    lanes = rows.groupBy(*keys, (F.spark_partition_id() % MERGE_LANES).alias("_lane"))
+    partial = lanes.agg(*(F.expr(f"{summary.build} as {name}") for name, summary in summaries.items()))
+    return partial.groupBy(*keys).agg(*(F.expr(f"{each.merge.format(name)} as {name}") for name, each in summaries.items()))
+
+
+def _quantiles(rows: DataFrame, columns: Sequence[str], fractions: Sequence[float]) -> DataFrame:
+    """One row with ``count<n>`` and ``quantiles<n>`` for the n-th column; the latter is null without values."""
+    types, summaries, results = dict(rows.dtypes), {}, {}
+    for at, name in enumerate(columns):
+        kind = "bigint" if types[name] in INTEGER_TYPES else "double"
+        build = f"kll_sketch_agg_{kind}({kind}({quote(name)}), {QUANTILE_SKETCH_SIZE})"
+        summaries[f"count{at}"] = _Summary(f"count({quote(name)})")
+        summaries[f"sketch{at}"] = _Summary(build, f"kll_merge_agg_{kind}({{0}}, {QUANTILE_SKETCH_SIZE})")
+        results[f"count{at}"] = f"count{at}"
+        quantiles = f"kll_sketch_get_quantile_{kind}(sketch{at}, {literal(fractions)})"
+        results[f"quantiles{at}"] = f"if(count{at} > 0, {quantiles}, null)"
+    return select(_summarise(rows, [], summaries), [], results)
+
+
 def _percentile_scale(quantiles: list[float], count: int) -> tuple[list[float], list[float]]:
     """Bucket limits and each bucket's percentile. Every quantile has a bucket to itself, so that ties are centred."""
     splits, shares, below = [-math.inf], [0.0], 0

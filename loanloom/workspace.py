@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -55,9 +56,17 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def in_few_tasks(rows: DataFrame) -> DataFrame:
-    """Without a shuffle, let the number of tasks follow the size of the cluster rather than the number of files."""
-    return rows.coalesce(shuffle_width(rows.sparkSession))
+@contextmanager
+def default_settings(spark: SparkSession, defaults: Mapping[str, object]) -> Iterator[None]:
+    """Fill in session settings that the caller has left open, for a while."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, defaults[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def concurrently(spark: SparkSession, steps: Sequence[Callable[[], _Result]]) -> list[_Result]:

@@ -157,3 +157,9 @@ def test_segments_are_tight_and_stable(spark, folder):
 def test_every_segment_is_used_if_there_are_enough_different_points(spark, values, used):
     segmented = set(rows_of(with_segments(frame(spark, [(value,) for value in values], "x double"), ["x"], 4)))
     assert len(segmented) == len({segment for _, segment in segmented}) == used
+
+
+def test_segments_that_do_not_settle_are_refused(spark, monkeypatch):
+    monkeypatch.setattr("loanloom.models.segments.MAX_ITERATIONS", 1)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        with_segments(spark.range(100).selectExpr("double(id) as x"), ["x"], 4)
