@@ -1,20 +1,30 @@
-"""Compare a value with its group's mean and standard deviation, exactly for integers.
+"""Compare a value with its group's mean and standard deviation, exactly for all integers.
 
 With two values, both lie precisely one deviation from the mean, so floating point would decide such cases at random.
-The comparisons are therefore cleared of divisions and roots, tried in floating point, and settled in decimals when
-they are too close to call. Where decimals cannot settle them (fractions, or more than twelve digits), a difference
-within the error of floating point counts as none.
+The comparisons are therefore cleared of divisions and roots. For integers they then involve numbers of up to sixty
+digits, more than any Spark type holds, so those are kept as lists of *limbs*: the factors of the powers of ``BASE``.
+Floating point decides wherever it provably can, and the limbs settle the rest.
+
+Fractions are not exact to begin with. For them, a difference within the error of floating point counts as none.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from fractions import Fraction
+from itertools import zip_longest
 
 from loanloom.functions.parsing import INTEGER_TYPES
 
-# Relative differences above the first are certain even after a long floating-point sum; below the second, noise.
-CLEAR_DIFFERENCE = "1e-9"
-NO_DIFFERENCE = "1e-14"
+# Three limbs hold a 64-bit integer, and their sums fit 64 bits in groups of up to 10**11 rows.
+BASE = 2**21
+# Relative differences up to this may be rounding errors.
+NOISE = "1e-14"
+# Doubles hold every integer below this.
+EXACT_IN_DOUBLE = 2**53
+
+# SQL for the limbs of one number, lowest first. A limb may be negative or exceed the base.
+_Limbs = Sequence[str]
 
 
 class Deviation:
@@ -22,57 +32,81 @@ class Deviation:
 
     def __init__(self, value: str, data_type: str, prefix: str):
         self._real = f"double({value})"
-        self._whole = f"try_cast({value} as decimal(12, 0))"
         self._is_integer = data_type in INTEGER_TYPES
-        self._prefix = prefix
-
-    @property
-    def sums(self) -> dict[str, str]:
-        """Column names, each with the per-row term to be summed over the group."""
-        terms = {"count": f"int({self._real} is not null)", "sum": self._real, "squares": f"pow({self._real}, 2)"}
         if self._is_integer:
-            terms |= {
-                "whole_count": f"int({self._whole} is not null)",
-                "whole_sum": f"cast({self._whole} as decimal(18, 0))",
-                "whole_squares": f"cast({self._whole} * {self._whole} as decimal(28, 0))",
-            }
-        return {f"{self._prefix}_{name}": term for name, term in terms.items()}
+            self._limbs = [f"(bigint({value}) % {BASE})", f"({value} div {BASE} % {BASE})", f"({value} div {BASE**2})"]
+            square = _times(self._limbs, self._limbs)
+            square = _add([f"{limb} % {BASE}" for limb in square], ["0", *(f"{limb} div {BASE}" for limb in square)])
+        else:
+            self._limbs, square = [self._real], [f"{self._real} * {self._real}"]
+
+        self._count = f"{prefix}_count"
+        self._total = [f"{prefix}_sum{place}" for place in range(len(self._limbs))]
+        self._squares = [f"{prefix}_squares{place}" for place in range(len(square))]
+        # Column names, each with the per-row term to be summed over the group.
+        self.sums = {
+            self._count: f"int({value} is not null)",
+            **dict(zip(self._total, self._limbs)),
+            **dict(zip(self._squares, square)),
+        }
 
     @property
     def side(self) -> str:
         """1 above the mean, -1 below it and 0 on it: the sign of ``n x - sum``."""
-        count, total, squares, whole_total = self._columns("count", "sum", "squares", "whole_sum")
-        return self._sign(
-            estimate=f"{count} * {self._real} - {total}",
-            magnitude=f"sqrt({count} * {squares})",
-            exact=f"{count} * {self._whole} - {whole_total}",
-        )
+        return self._sign(self._rough_offset, f"sqrt({self._count} * {_rough(self._squares)})", self._offset)
 
     def is_within(self, deviations: float) -> str:
         """Whether the value is at most ``k`` deviations from the mean: ``(n x - sum)^2 <= k^2 (n squares - sum^2)``."""
-        count, total, squares = self._columns("count", "sum", "squares")
-        whole_total, whole_squares = self._columns("whole_sum", "whole_squares")
-        factor = Fraction(str(deviations)) ** 2
-
-        offset = f"({count} * {self._whole} - {whole_total})"
-        spread = f"try_subtract(try_multiply({count}, {whole_squares}), try_multiply({whole_total}, {whole_total}))"
-        allowed = f"try_multiply({factor.numerator}, {spread})"
-        actual = f"try_multiply({factor.denominator}, try_multiply({offset}, {offset}))"
-        rough_spread = f"({count} * {squares} - pow({total}, 2))"
-        margin = self._sign(
-            estimate=f"{float(factor)}D * {rough_spread} - pow({count} * {self._real} - {total}, 2)",
-            magnitude=f"{float(factor + 1)}D * {count} * {squares}",
-            exact=f"try_subtract({allowed}, {actual})",
-        )
-        return f"({margin} >= 0)"
-
-    def _sign(self, estimate: str, magnitude: str, exact: str) -> str:
-        rough = f"if(abs({estimate}) <= {NO_DIFFERENCE} * {magnitude}, 0, sign({estimate}))"
+        above, below = (Fraction(str(deviations)) ** 2).as_integer_ratio()
+        total = _wide(self._total)
+        spread = _add(_times([self._count], _wide(self._squares)), _times(total, total), "-")
+        exact = _add(_times(_constant(above), spread), _times(_constant(below), _times(self._offset, self._offset)), "-")
+
+        scale = f"({self._count} * {_rough(self._squares)})"
+        estimate = f"{above}D * ({scale} - pow({_rough(self._total)}, 2)) - {below}D * pow({self._rough_offset}, 2)"
+        return f"({self._sign(estimate, f'{above + below}D * {scale}', exact)} >= 0)"
+
+    @property
+    def _offset(self) -> _Limbs:
+        return _wide(_add(_times([self._count], self._limbs), self._total, "-"))
+
+    @property
+    def _rough_offset(self) -> str:
+        return f"{self._count} * {self._real} - {_rough(self._total)}"
+
+    def _sign(self, estimate: str, magnitude: str, exact: _Limbs) -> str:
+        is_close = f"abs({estimate}) <= {NOISE} * {magnitude}"
         if not self._is_integer:
-            return rough
-        count, whole_count = self._columns("count", "whole_count")
-        is_close = f"abs({estimate}) <= {CLEAR_DIFFERENCE} * {magnitude}"
-        return f"coalesce(if({is_close} and {whole_count} = {count}, sign({exact}), null), {rough})"
+            return f"if({is_close}, 0, sign({estimate}))"
+        return f"if({magnitude} >= {EXACT_IN_DOUBLE} and {is_close}, {_exact_sign(exact)}, sign({estimate}))"
+
+
+def _constant(number: int) -> _Limbs:
+    return [str(number % BASE), *(_constant(number // BASE) if number >= BASE else ())]
+
+
+def _wide(limbs: _Limbs) -> _Limbs:
+    return [f"cast({limb} as decimal(38, 0))" for limb in limbs]
+
+
+def _add(left: _Limbs, right: _Limbs, sign: str = "+") -> _Limbs:
+    return [f"({one} {sign} {other})" for one, other in zip_longest(left, right, fillvalue="0")]
+
+
+def _times(left: _Limbs, right: _Limbs) -> _Limbs:
+    products = [[] for _ in range(len(left) + len(right) - 1)]
+    for place, one in enumerate(left):
+        for offset, other in enumerate(right):
+            products[place + offset].append(f"{one} * {other}")
+    return [f"({' + '.join(terms)})" for terms in products]
+
+
+def _rough(limbs: _Limbs) -> str:
+    return f"({' + '.join(f'{limb} * {BASE**place}D' for place, limb in enumerate(limbs))})"
+
 
-    def _columns(self, *names: str) -> list[str]:
-        return [f"{self._prefix}_{name}" for name in names]
+def _exact_sign(limbs: _Limbs) -> str:
+    """By Horner's rule. Once the leading part outweighs any limb it is held there, as its sign cannot change again."""
+    step = f"greatest(least(leading_part, {10**31}BD), -{10**31}BD) * {BASE} + limb"
+    zero = "cast(0 as decimal(38, 0))"
+    return f"sign(aggregate(array({', '.join(reversed(limbs))}), {zero}, (leading_part, limb) -> {step}))"

@@ -10,8 +10,9 @@ from loanloom.jobs.records import load_loans
 from loanloom.logical_types import LogicalType
 from loanloom.operators.casts import mark_categorical
 from loanloom.operators.joins import Ids
+from loanloom.plans.cutoffs import compute_at_cutoffs
 from loanloom.plans.entities import Entity, EntitySet, normalize
-from loanloom.plans.features import describe_features
+from loanloom.plans.features import define_features, describe_features
 from loanloom.plans.synthesis import Synthesis, synthesize
 from loanloom.primitives import Aggregation, Transform, aggregation, transform
 from loanloom.schema import CATEGORY_COLUMNS, FILE_SPELLING
@@ -38,6 +39,32 @@ def customer_matrix(
     return synthesize(loan_entities(loans, logical_types), "customers", transforms, aggregations, **options)
 
 
+def matrix_at_cutoffs(
+    loans: DataFrame,
+    cutoffs: DataFrame,
+    transforms: Iterable[str | Transform] | None = None,
+    aggregations: Iterable[str | Aggregation] | None = None,
+    **options: object,
+) -> Synthesis:
+    """Add features to each (``customer_id``, ``cutoff_date``), from that customer's loans up to that day.
+
+    ``options`` are those of ``compute_at_cutoffs``.
+    """
+    entities = loan_entities(loans)
+    features = define_features(entities, "customers", transforms, aggregations)
+    return Synthesis(compute_at_cutoffs(entities, "customers", features, cutoffs, "cutoff_date", **options), features)
+
+
+def resolve_primitives(
+    transforms: Iterable[str | Transform] | None, aggregations: Iterable[str | Aggregation] | None
+) -> tuple[list[Transform] | None, list[Aggregation] | None]:
+    """Look up the names of a request, so that a misspelt one is refused before anything is read or written."""
+    return (
+        None if transforms is None else [transform(each) for each in transforms],
+        None if aggregations is None else [aggregation(each) for each in aggregations],
+    )
+
+
 def write_feature_records(
     documents: DataFrame,
     output: str,
@@ -53,12 +80,9 @@ def write_feature_records(
     """
     spark = documents.sparkSession
     require_new(spark, output)
-    # Names are looked up now, so that a misspelt one is refused before anything is read or written.
-    transforms = None if transforms is None else [transform(each) for each in transforms]
-    aggregations = None if aggregations is None else [aggregation(each) for each in aggregations]
-
+    primitives = resolve_primitives(transforms, aggregations)
     loans, rejected = load_loans(documents, customers)
-    matrix, features = customer_matrix(loans, transforms, aggregations, sort=True, **options)
+    matrix, features = customer_matrix(loans, *primitives, sort=True, **options)
     tables = {
         "features": matrix.withColumnsRenamed(FILE_SPELLING),
         "definitions": describe_features(spark, features),

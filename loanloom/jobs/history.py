@@ -41,7 +41,7 @@ def recent_borrowing(loans: DataFrame, days: int) -> DataFrame:
     zero = "if(customer_id is null or loan_date is null, null, 0)"
     features = {
         "rolling_count": f"coalesce(loans, {zero})",
-        "rolling_sum": f"coalesce(sum_amount, {zero})",
+        "rolling_sum": f"try_cast(coalesce(sum_amount, {zero}) as bigint)",
         "rolling_mean": SUMMARY_FEATURES["mean_amount"],
         "rolling_max": SUMMARY_FEATURES["max_amount"],
     }

@@ -15,6 +15,7 @@ from loanloom.sources.loan_csv import read_loan_csv
 from loanloom.sources.sinks import require_new, write_parquet
 
 # The summary is kept as totals that can be merged, so that the same definition serves groups, windows and streams.
+# Adding a decimal zero makes integers sum as decimals, which no number of loans can overflow.
 SUMMARY_TOTALS = {
     "loans": Total("sum", "1"),
     "dates": Total("sum", "int(loan_date is not null)"),
@@ -24,11 +25,11 @@ SUMMARY_TOTALS = {
     "sum_status": Total("sum", "loan_status"),
     "long_terms": Total("sum", indicator("term", "'long'")),
     "fees": Total("sum", "int(fee is not null)"),
-    "sum_fee": Total("sum", "fee"),
+    "sum_fee": Total("sum", "fee + 0BD"),
     "min_fee": Total("min", "fee"),
     "max_fee": Total("max", "fee"),
     "amounts": Total("sum", "int(amount is not null)"),
-    "sum_amount": Total("sum", "amount"),
+    "sum_amount": Total("sum", "amount + 0BD"),
     "min_amount": Total("min", "amount"),
     "max_amount": Total("max", "amount"),
 }
@@ -42,10 +43,10 @@ SUMMARY_FEATURES = {
     "long_ratio": "try_divide(long_terms, loans)",
     "min_fee": "min_fee",
     "max_fee": "max_fee",
-    "mean_fee": "try_divide(sum_fee, fees)",
+    "mean_fee": "try_divide(double(sum_fee), fees)",
     "min_amount": "min_amount",
     "max_amount": "max_amount",
-    "mean_amount": "try_divide(sum_amount, amounts)",
+    "mean_amount": "try_divide(double(sum_amount), amounts)",
 }
 
 
@@ -64,7 +65,7 @@ def summarize(loans: DataFrame, keys: Sequence[str], *extra: Column) -> DataFram
     for money in ("fee", "amount"):
         stored = loans.schema[money].dataType
         if stored.typeName() == "decimal":
-            mean = features[f"mean_{money}"]
+            mean = f"try_divide(sum_{money}, {money}s)"
             features[f"mean_{money}"] = f"cast({mean} as decimal({stored.precision + 4}, {stored.scale + 4}))"
     totals = summary_totals(loans, keys, *extra)
     return select(totals, totals.columns[: len(keys) + len(extra)], features)
@@ -93,8 +94,10 @@ def month_summary(loans: DataFrame) -> DataFrame:
     return summary.selectExpr("month_start", "count as loan_count", "customer_count", *features)
 
 
-def write_customer_summary(spark: SparkSession, source: str, output: str, variances: bool = False) -> DataFrame:
+def write_customer_summary(
+    spark: SparkSession, source: str, output: str, variances: bool = False, date_pattern: str | None = None
+) -> DataFrame:
     """Summarise a folder of loan CSV files per customer into a new Parquet table, and return that table."""
     require_new(spark, output)
-    summary = customer_summary(read_loan_csv(spark, source), variances)
+    summary = customer_summary(read_loan_csv(spark, source, date_pattern), variances)
     return write_parquet(summary.withColumnsRenamed(FILE_SPELLING), output)

@@ -49,6 +49,12 @@ def block_window(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*quoted(keys), OUTSIDE, BLOCK)
 
 
+def mark_outside(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``OUTSIDE``: whether a row is in no sequence, because a key or its first order column is null."""
+    outside = " or ".join(f"{name} is null" for name in quoted([*keys, order[0]]))
+    return rows.selectExpr("*", f"{outside} as {OUTSIDE}")
+
+
 class Blocks:
     """A division of ``rows`` into at most ``MAX_BLOCKS`` ranges of ``(keys, order)``.
 
@@ -57,8 +63,7 @@ class Blocks:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], overlap: int = 0):
-        outside = " or ".join(f"{name} is null" for name in quoted([*keys, order[0]]))
-        self._rows = rows.selectExpr("*", f"{outside} as {OUTSIDE}")
+        self._rows = mark_outside(rows, keys, order)
         self._columns = quoted([OUTSIDE, *keys, *order])
         self._sequence_width = 1 + len(keys)
         self._overlap = overlap

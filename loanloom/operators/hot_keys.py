@@ -4,17 +4,23 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.functions.sql import quote
-from loanloom.workspace import shuffle_width
+from loanloom.functions.sql import quote, quoted
+from loanloom.workspace import materialize, shuffle_width
 
 SAMPLE_FRACTION = 0.01
 # Fewer sampled rows than this say nothing reliable about a key's share.
 MIN_SAMPLED_ROWS = 4
+# The values of a group of up to about this many rows may be gathered in memory.
+MAX_GATHERED_ROWS = 500_000
+
+GroupSize = Literal["small", "large", "hot"]
 
 
 class HotKeys:
@@ -36,10 +42,13 @@ class HotKeys:
         total = sizes.pop(None, 0)
 
         self._hashes_by_salts: dict[int, list[int]] = defaultdict(list)
+        self.most_ordinary_rows = 0
         for key_hash, size in sizes.items():
             if size >= MIN_SAMPLED_ROWS and size * slots > total:
                 # Salts land on partitions at random, so many small ones balance better than a few large ones.
                 self._hashes_by_salts[4 * 2 ** math.ceil(math.log2(size * slots / total))].append(key_hash)
+            else:
+                self.most_ordinary_rows = max(self.most_ordinary_rows, round(size / SAMPLE_FRACTION))
 
     def __bool__(self) -> bool:
         return bool(self._hashes_by_salts)
@@ -68,3 +77,24 @@ class HotKeys:
     def replicate(self, rows: DataFrame, name: str) -> DataFrame:
         """Copy each row to all salts of its key."""
         return rows.selectExpr("*", f"explode(sequence(0, {self.salts} - 1)) as {name}")
+
+
+class GroupsBySize:
+    """A table taken apart for work that must see each group whole.
+
+    Ordinary groups are shuffled together once, after which any number of windows and aggregations need no shuffle.
+    They are *small* if each fits in memory, and otherwise *large*. The few *hot* groups stay spread out. They are
+    stored, so that the passes which they need do not read the rest again.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], hot_keys: HotKeys | None = None):
+        hot_keys = HotKeys(rows, keys) if hot_keys is None else hot_keys
+        ordinary, hot = hot_keys.split(rows)
+        size = "small" if hot_keys.most_ordinary_rows <= MAX_GATHERED_ROWS else "large"
+        self._parts = {size: ordinary.repartition(shuffle_width(rows.sparkSession), *quoted(keys))}
+        if hot_keys:
+            self._parts["hot"] = materialize(hot)
+
+    def apply(self, step: Callable[[DataFrame, GroupSize], DataFrame]) -> DataFrame:
+        """The union of what ``step`` makes of each part."""
+        return reduce(DataFrame.unionByName, (step(rows, size) for size, rows in self._parts.items()))

@@ -15,21 +15,24 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loanloom.functions.sql import quote, quoted
-from loanloom.operators.blocks import BORROWED, OUTSIDE, Blocks, Measure, block_window
+from loanloom.operators.blocks import BLOCK, BORROWED, OUTSIDE, Blocks, Measure, block_window, mark_outside
 
 
 class OrderedRows:
     """One sequence per value of ``keys``, or one for the whole table, sorted by the unique ``order``.
 
-    A row with a null key, or a null in the first order column, is in no sequence and gets nulls.
+    A row with a null key, or a null in the first order column, is in no sequence and gets nulls. A caller who knows
+    that all sequences are ``short`` spares the division into blocks.
     """
 
-    def __init__(self, rows: DataFrame, order: Sequence[str], keys: Sequence[str] = ()):
+    def __init__(self, rows: DataFrame, order: Sequence[str], keys: Sequence[str] = (), short: bool = False):
         self._rows = rows
+        self._short = short
         self._order = list(order)
         self._keys = list(keys)
         self._window = block_window(keys).orderBy(*quoted(order))
@@ -106,8 +109,8 @@ class OrderedRows:
 
         With ``sort`` the partitions, read in order, follow keys and order, and rows outside any sequence come last.
         """
-        needs_blocks = sort or self._measures or self._overlap is not None
-        rows = self._in_blocks() if needs_blocks else self._rows.selectExpr("*", *self._flags_without_blocks())
+        has_windows = self._measures or self._overlap is not None
+        rows = self._in_blocks() if sort or (has_windows and not self._short) else self._uncut()
         if self._needs_days:
             # One row per calendar day, however many rows the table has.
             rows = rows.join(F.broadcast(self._days()), F.expr(f"{quote(self._order[0])} = _day"), "left")
@@ -123,29 +126,30 @@ class OrderedRows:
 
     def _in_blocks(self) -> DataFrame:
         blocks = Blocks(self._rows, self._keys, self._order, self._overlap or 0)
-        rows = blocks.distribute()
-        if not self._measures:
-            return rows
+        rows = self._measured(blocks.distribute())
+        return blocks.with_neighbours(rows, self._measures) if self._measures else rows
+
+    def _uncut(self) -> DataFrame:
+        """Like ``_in_blocks``, with each sequence as one block that has no neighbours."""
+        rows = mark_outside(self._rows, self._keys, self._order)
+        rows = self._measured(rows.selectExpr("*", f"0 as {BLOCK}", f"false as {BORROWED}"))
+        sides = ("before", "after")
+        return rows.withColumns({f"{name}_{side}": F.lit(None) for name in self._measures for side in sides})
+
+    def _measured(self, rows: DataFrame) -> DataFrame:
         so_far = self._window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         is_own = F.expr(f"not {BORROWED}")
-        in_block = {
-            name: measure.combine(F.when(is_own, measure.value)).over(so_far)
-            for name, measure in self._measures.items()
-        }
-        return blocks.with_neighbours(rows.withColumns(in_block), self._measures)
-
-    def _flags_without_blocks(self) -> list[str]:
-        return [f"{quote(self._order[0])} is null as {OUTSIDE}", f"false as {BORROWED}"]
+        return rows.withColumns(
+            {name: combine(F.when(is_own, value)).over(so_far) for name, (combine, value) in self._measures.items()}
+        )
 
     def _days(self) -> DataFrame:
-        """Each day that has rows, with the key of its first row and the last earlier day that has any."""
+        """Each calendar day that has rows, with the key of its first row and the last earlier day that has any."""
         day, key = quoted(self._order)
-        days = self._rows.where(f"{day} is not null").groupBy(day).agg(F.expr(f"min({key}) as _opening_row"))
-        calendar = days.selectExpr(f"sort_array(collect_list(struct({day} as _day, _opening_row))) as days")
-        return calendar.selectExpr(
-            "inline(transform(days, (day, i) -> "
-            "struct(day._day, day._opening_row, get(days, i - 1)._day as _previous_day)))"
-        )
+        dated = self._rows.where(f"{day} is not null").groupBy(F.expr(f"{day} as _day"))
+        days = dated.agg(F.expr(f"min({key}) as _opening_row")).toArrow().sort_by("_day")
+        previous = pa.concat_arrays([pa.nulls(1, pa.date32()), *days["_day"].chunks])[:-1]
+        return self._rows.sparkSession.createDataFrame(days.append_column("_previous_day", previous))
 
     def _look_back(self, steps: int) -> None:
         if steps < 0:

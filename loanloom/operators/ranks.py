@@ -7,22 +7,53 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanloom.functions.sql import quote, quoted, select
-from loanloom.operators.blocks import OUTSIDE, Blocks, Measure, block_window
+from loanloom.functions.sql import assign, quote, quoted, select
+from loanloom.operators.blocks import OUTSIDE, Blocks, Measure, block_window, mark_outside
+from loanloom.operators.hot_keys import GroupsBySize, GroupSize
 
 # Up to about this many distinct values, their percentiles are broadcast instead of the rows being sorted.
 MAX_LOOKUP_VALUES = 500_000
 
 
-def with_percentiles(rows: DataFrame, columns: Mapping[str, str], row_key: str, keys: Sequence[str] = ()) -> DataFrame:
+def with_percentiles(
+    rows: DataFrame,
+    columns: Mapping[str, str],
+    row_key: str,
+    keys: Sequence[str] = (),
+    values_from: DataFrame | None = None,
+) -> DataFrame:
     """Add a percentile column for each ``name: value column`` pair, within ``keys`` or over the whole table.
 
-    A null value or key gives null. Several columns are stacked and ranked together, in one pass.
+    A null value or key gives null. If ``rows`` are costly to compute, ``values_from`` can be a cheaper table with the
+    same values, on which those of a whole-table percentile are counted.
     """
+
+    def rank(part: DataFrame, size: GroupSize) -> DataFrame:
+        return _in_blocks(part, columns, row_key, keys) if size == "hot" else _by_windows(part, columns, keys)
+
+    if keys:
+        return GroupsBySize(rows, keys).apply(rank)
+    if len(columns) == 1:
+        [(name, value)] = columns.items()
+        values = rows if values_from is None else values_from
+        if values.agg(F.approx_count_distinct(quote(value))).first()[0] <= MAX_LOOKUP_VALUES:
+            return _by_lookup(rows, values, name, value)
+    return _in_blocks(rows, columns, row_key, keys)
+
+
+def _by_windows(rows: DataFrame, columns: Mapping[str, str], keys: Sequence[str]) -> DataFrame:
+    for name, value in columns.items():
+        window = f"partition by {', '.join(quoted([*keys, OUTSIDE]))} order by {quote(value)}"
+        size = f"count(*) over ({window} rows between unbounded preceding and unbounded following)"
+        percentile = f"(rank() over ({window}) + count(*) over ({window})) / (2 * {size})"
+        rows = assign(mark_outside(rows, keys, [value]), {name: f"if({OUTSIDE}, null, {percentile})"}).drop(OUTSIDE)
+    return rows
+
+
+def _in_blocks(rows: DataFrame, columns: Mapping[str, str], row_key: str, keys: Sequence[str]) -> DataFrame:
+    """Several columns are stacked and ranked together, in one pass."""
     if len(columns) == 1:
         [(name, value)] = columns.items()
-        if not keys and rows.agg(F.approx_count_distinct(quote(value))).first()[0] <= MAX_LOOKUP_VALUES:
-            return _by_lookup(rows, name, value)
         return _by_sorting(rows, name, value, row_key, keys)
 
     stack = f"posexplode(array({', '.join(quoted(columns.values()))})) as (_slot, _value)"
@@ -34,9 +65,9 @@ def with_percentiles(rows: DataFrame, columns: Mapping[str, str], row_key: str,
     return select(rows.join(per_row.hint("merge"), row_key), rows.columns, results)
 
 
-def _by_lookup(rows: DataFrame, name: str, value: str) -> DataFrame:
+def _by_lookup(rows: DataFrame, values: DataFrame, name: str, value: str) -> DataFrame:
     """Rank the few distinct values by their counts, and leave the rows where they are."""
-    counts = rows.groupBy(F.expr(f"{quote(value)} as _distinct")).agg(F.expr("count(*) as _ties"))
+    counts = values.groupBy(F.expr(f"{quote(value)} as _distinct")).agg(F.expr("count(*) as _ties"))
     present = "partition by _distinct is null"
     rank = f"sum(_ties) over ({present} order by _distinct) - (_ties - 1) / 2"
     lookup = select(counts, ["_distinct"], {name: f"({rank}) / sum(_ties) over ({present})"})

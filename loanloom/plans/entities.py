@@ -18,7 +18,8 @@ class Entity:
     """A named table.
 
     ``key`` is a unique column; only a table without children may lack one. Rows are in the order of ``time_index``, or
-    else of the ``position`` column. ``logical_types`` overrides what the columns' Spark types suggest.
+    else of the ``position`` column. ``logical_types`` overrides what the columns' Spark types suggest, and ``labels``
+    what the columns are called in the names of features.
     """
 
     name: str
@@ -27,6 +28,7 @@ class Entity:
     time_index: str | None = None
     logical_types: Mapping[str, LogicalType] = field(default_factory=dict)
     position: str | None = None
+    labels: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         missing = {self.key, self.time_index, self.position, *self.logical_types} - {None, *self.rows.columns}
@@ -126,7 +128,7 @@ def normalize(flat: Entity, parent: str, parent_key: str, attributes: Sequence[s
     link = Relationship(parent, flat.name, parent_key)
     return EntitySet(
         [
-            Entity(parent, parents, parent_key, logical_types=moved, position=position),
+            Entity(parent, parents, parent_key, logical_types=moved, position=position, labels=flat.labels),
             replace(flat, rows=rows, logical_types={**flat.logical_types, **dict.fromkeys(attributes, UNKNOWN)}),
         ],
         [link],

@@ -11,7 +11,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
-from itertools import islice, product
+from itertools import product
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -39,8 +39,6 @@ from loanloom.primitives import (
     transform,
 )
 
-MAX_FEATURES = 10_000
-
 # Columns that give a table its structure, and those that are features as they stand.
 STRUCTURAL = KEY | FOREIGN_KEY | TIME_INDEX
 _ATTRIBUTES = NUMERIC | ANY_CATEGORY | BOOLEAN
@@ -57,6 +55,7 @@ class Feature:
     inputs: tuple[Feature, ...] = field(default=(), compare=False, repr=False)
     path: Path = field(default=(), compare=False, repr=False)  # leads to the rows that an aggregation reduces
     part: int = field(default=0, compare=False, repr=False)
+    stored_as: str = field(default="", compare=False, repr=False)  # the table's own name for a stored column
 
     @cached_property
     def depth(self) -> int:
@@ -67,7 +66,7 @@ class Feature:
     def column(self) -> str:
         """The plain identifier that holds the feature during computation."""
         if self.logical_type in STRUCTURAL:
-            return self.name
+            return self.stored_as
         return "f_" + hashlib.blake2b(f"{self.entity}.{self.name}".encode(), digest_size=8).hexdigest()
 
     @property
@@ -92,24 +91,17 @@ def define_features(
     transforms: Iterable[str | Transform] | None = None,
     aggregations: Iterable[str | Aggregation] | None = None,
     max_depth: int = 2,
-    max_features: int = MAX_FEATURES,
 ) -> list[Feature]:
     """Every type-compatible feature of ``target``: its attributes, then the rest by depth and name.
 
     An omitted primitive list means the defaults and an empty one means none. A primitive that fits no column is not an
-    error; an unknown name is, and so is a request for more than ``max_features``.
+    error; an unknown name is.
     """
     transforms = [transform(each) for each in (DEFAULT_TRANSFORMS if transforms is None else transforms)]
     aggregations = [aggregation(each) for each in (DEFAULT_AGGREGATIONS if aggregations is None else aggregations)]
     _require_distinct_names(transforms)
     _require_distinct_names(aggregations)
 
-    def limited(features: Iterable[Feature]) -> list[Feature]:
-        found = list(islice(_unique(features), max_features + 1))
-        if len(found) > max_features:
-            raise ValueError(f"The request gives more than {max_features} features; ask for fewer primitives.")
-        return found
-
     def aggregated(name: str, depth: int) -> Iterator[Feature]:
         paths = list(entities.descents(name))
         routes = Counter(path[-1].child for path in paths)
@@ -119,19 +111,20 @@ def define_features(
             yield from _apply(aggregations, features_of(child, depth - 1), name, path, source)
 
     def features_of(name: str, depth: int) -> list[Feature]:
-        features = [Feature(name, column, kind) for column, kind in entities.logical_types(name).items()]
+        labels, kinds = entities[name].labels, entities.logical_types(name)
+        features = [Feature(name, labels.get(column, column), kind, stored_as=column) for column, kind in kinds.items()]
         if depth > 0:
-            features += limited(aggregated(name, depth))
-            features += limited(_apply(transforms, [each for each in features if each.depth < depth], name))
+            features += dict.fromkeys(aggregated(name, depth))
+            features += dict.fromkeys(_apply(transforms, [each for each in features if each.depth < depth], name))
         return features
 
     candidates = features_of(target, max_depth)
-    wanted = limited(each for each in candidates if each.primitive or each.logical_type in _ATTRIBUTES)
+    wanted = (each for each in candidates if each.primitive or each.logical_type in _ATTRIBUTES)
     return sorted(wanted, key=lambda feature: (feature.depth, feature.name if feature.primitive else ""))
 
 
-def describe_features(spark: SparkSession, features: Sequence[Feature]) -> DataFrame:
-    """The definitions as a table, one row per feature in column order."""
+def describe_features(spark: SparkSession, features: Sequence[Feature], **notes: Sequence[str]) -> DataFrame:
+    """The definitions as a table, one row per feature in column order. ``notes`` are further columns of text."""
     columns = {
         "position": pa.array(range(len(features)), pa.int32()),
         "feature_name": pa.array([feature.name for feature in features], pa.string()),
@@ -141,6 +134,7 @@ def describe_features(spark: SparkSession, features: Sequence[Feature]) -> DataF
         "inputs": pa.array(
             [[f"{each.entity}.{each.name}" for each in feature.inputs] for feature in features], pa.list_(pa.string())
         ),
+        **{name: pa.array(texts, pa.string()) for name, texts in notes.items()},
     }
     return spark.createDataFrame(pa.table(columns)).coalesce(1)
 
@@ -188,14 +182,6 @@ def _as_value(kind: LogicalType) -> LogicalType:
     return DATETIME if kind is TIME_INDEX else LogicalType.CATEGORICAL
 
 
-def _unique(features: Iterable[Feature]) -> Iterator[Feature]:
-    seen = set()
-    for feature in features:
-        if feature not in seen:
-            seen.add(feature)
-            yield feature
-
-
 def _require_distinct_names(primitives: Sequence[Primitive]) -> None:
     expressions = {}
     for primitive in primitives:

@@ -14,10 +14,11 @@ from loanloom.functions.numeric import finite
 from loanloom.functions.parsing import INTEGER_TYPES
 from loanloom.functions.sql import assign, literal, quote, select
 from loanloom.logical_types import ANY_VALUE, KEY, NUMERIC
+from loanloom.operators.hot_keys import HotKeys
 from loanloom.operators.joins import lookup_join
-from loanloom.plans.entities import Entity, EntitySet
+from loanloom.plans.entities import Entity, EntitySet, Path
 from loanloom.plans.features import STRUCTURAL, Feature, inputs_of
-from loanloom.primitives import Aggregation, Call, Layout, aggregate_rows, transform_rows
+from loanloom.primitives import Aggregation, Call, Layout, OrderedTransform, aggregate_rows, transform_rows
 from loanloom.primitives.aggregation_kinds import reads_once
 from loanloom.primitives.base import RUN_PARAMETERS
 from loanloom.workspace import materialize
@@ -35,9 +36,13 @@ class Rollup:
     """An entity set together with the settings of one computation."""
 
     entities: EntitySet
-    scope: Scope
-    cutoff: date | None
-    calendar: DataFrame | None
+    scope: Scope = "table"
+    cutoff: date | None = None
+    calendar: DataFrame | None = None
+
+    def __post_init__(self) -> None:
+        if self.scope not in ("table", "entity"):
+            raise ValueError(f"scope must be 'table' or 'entity', not {self.scope!r}.")
 
     def table(self, name: str, features: Sequence[Feature], owner: str) -> DataFrame:
         """An entity's structural columns and a column per feature. ``owner`` bounds sequences in entity scope."""
@@ -49,10 +54,10 @@ class Rollup:
         entity = self.entities[name]
         if name in self.entities.origins and entity.position and self.cutoff is None:
             # The entity's rows are exactly the groups of its child, so the first aggregation can produce them too.
-            batches = _batches([*self._from_origin(entity, stored), *aggregated])
+            batches = list(by_path([*self._from_origin(entity, stored), *aggregated]).values())
             rows, joined = self._aggregate(batches[0]).withColumnRenamed(ANCESTOR, entity.key), batches[1:]
         else:
-            batches = _batches(aggregated)
+            batches = list(by_path(aggregated).values())
             rows, joined = self._visible(name, stored), batches
         for batch in joined:
             rows = self._roll_up(rows, entity.key, batch)
@@ -65,17 +70,16 @@ class Rollup:
         layout = self.layout(name, owner) if self.scope == "entity" else self.layout(name)
         return transform_rows(rows, layout, self.calls(features))
 
-    def descendants(self, features: Sequence[Feature]) -> DataFrame:
-        """The rows that aggregations along one path reduce, with their inputs and their ``ANCESTOR``."""
-        path = features[0].path
+    def descendants(self, path: Path, features: Sequence[Feature]) -> DataFrame:
+        """The rows at the end of a path that have an ``ANCESTOR`` at its start, with a column per feature."""
         child, foreign_key = path[-1].child, path[-1].foreign_key
-        rows = assign(self.table(child, inputs_of(features), foreign_key), {ANCESTOR: quote(foreign_key)})
+        rows = assign(self.table(child, features, foreign_key), {ANCESTOR: quote(foreign_key)})
         for link in reversed(path[:-1]):
             step = {ANCESTOR: quote(self.entities[link.child].key), "_next": quote(link.foreign_key)}
             parents = select(self._visible(link.child, []), [], step)
             rows = lookup_join(rows, parents, [ANCESTOR], row_key=self.entities[child].key)
             rows = rows.drop(ANCESTOR).withColumnRenamed("_next", ANCESTOR)
-        return rows
+        return rows.where(f"{ANCESTOR} is not null")
 
     def layout(self, name: str, *group: str) -> Layout:
         """How an entity's rows are keyed and ordered."""
@@ -103,10 +107,10 @@ class Rollup:
         for feature in stored:
             if feature.logical_type in STRUCTURAL:
                 continue
-            value = quote(feature.name)
-            if types[feature.name] in ("float", "double"):
+            value = quote(feature.stored_as)
+            if types[feature.stored_as] in ("float", "double"):
                 value = finite(f"double({value})")
-            elif feature.logical_type is NUMERIC and types[feature.name] in (*INTEGER_TYPES, "boolean"):
+            elif feature.logical_type is NUMERIC and types[feature.stored_as] in (*INTEGER_TYPES, "boolean"):
                 value = f"bigint({value})"
             values[feature.column] = value
         structure = [column for column, kind in self.entities.logical_types(name).items() if kind in STRUCTURAL]
@@ -116,8 +120,8 @@ class Rollup:
         """The position and attributes of a normalised entity, restated as aggregations of its child."""
         origin = self.entities.origins[entity.name]
         child = self.entities[origin.child]
-        child_key = Feature(child.name, child.key, KEY)
-        sources = {Feature(entity.name, entity.position, KEY): child_key}
+        child_key = Feature(child.name, child.key, KEY, stored_as=child.key)
+        sources = {Feature(entity.name, entity.position, KEY, stored_as=entity.position): child_key}
         sources |= {each: replace(each, entity=child.name) for each in stored if each.logical_type not in STRUCTURAL}
         return [
             replace(feature, primitive=_ON_FIRST_ROW, inputs=(source, child_key), path=(origin,))
@@ -126,10 +130,29 @@ class Rollup:
 
     def _aggregate(self, features: Sequence[Feature]) -> DataFrame:
         """Aggregations that share a path, one row per ``ANCESTOR`` that has rows."""
-        rows, calls = self.descendants(features), self.calls(features)
-        if any(map(_is_costly, features)) and not reads_once(calls):
+        path, inputs = features[0].path, inputs_of(features)
+        deferred = [each for each in inputs if self._stays_in_group(each, path)]
+        sources = list(dict.fromkeys([*(each for each in inputs if each not in deferred), *inputs_of(deferred)]))
+        rows, transforms, calls = self.descendants(path, sources), self.calls(deferred), self.calls(features)
+        hot_keys = None if reads_once(transforms | calls) else HotKeys(self.descendants(path, []), [ANCESTOR])
+        if hot_keys and (len(path) > 1 or any(map(self._shuffles, sources))):
             rows = materialize(rows)
-        return aggregate_rows(rows, self.layout(features[0].path[-1].child, ANCESTOR), calls)
+        return aggregate_rows(rows, self.layout(path[-1].child, ANCESTOR), calls, transforms, hot_keys)
+
+    def _stays_in_group(self, feature: Feature, path: Path) -> bool:
+        """Whether a feature is a transform that can wait until each ancestor's rows have been brought together."""
+        if isinstance(feature.primitive, OrderedTransform):
+            return self.scope == "entity" and len(path) == 1
+        return feature.is_transform and not feature.primitive.multi_pass
+
+    def _shuffles(self, feature: Feature) -> bool:
+        """Whether it takes a shuffle of the rows to produce a feature."""
+        if isinstance(feature.primitive, OrderedTransform) and feature.primitive.gap_only:
+            entity = self.entities[feature.entity]
+            return self.scope == "entity" or dict(entity.rows.dtypes)[entity.time_index] != "date"
+        if not feature.primitive:
+            return False
+        return bool(feature.path) or feature.primitive.multi_pass or any(map(self._shuffles, feature.inputs))
 
     def _roll_up(self, parents: DataFrame, key: str, features: Sequence[Feature]) -> DataFrame:
         """Add aggregations that share a path, keeping the parents that have no rows."""
@@ -144,21 +167,10 @@ def or_empty(feature: Feature, value: str, is_childless: str) -> str:
     return value if empty is None else f"if({is_childless}, {literal(empty)}, {value})"
 
 
-def _shuffles(feature: Feature) -> bool:
-    if not feature.primitive:
-        return False
-    return bool(feature.path) or feature.primitive.multi_pass or any(map(_shuffles, feature.inputs))
-
-
-def _is_costly(aggregated: Feature) -> bool:
-    """Whether it takes a shuffle just to produce the rows that an aggregation reduces."""
-    return len(aggregated.path) > 1 or any(map(_shuffles, aggregated.inputs))
-
-
-def _batches(aggregated: Sequence[Feature]) -> list[list[Feature]]:
-    """Group aggregations by path, keeping the kinds that need only cheap inputs away from the costly ones."""
-    costly = {(feature.path, type(feature.primitive)) for feature in aggregated if _is_costly(feature)}
+def by_path(features: Sequence[Feature]) -> dict[Path, list[Feature]]:
+    """The aggregations among ``features``, by the path that leads to their rows."""
     batches = defaultdict(list)
-    for feature in aggregated:
-        batches[feature.path, (feature.path, type(feature.primitive)) in costly].append(feature)
-    return list(batches.values())
+    for feature in features:
+        if feature.path:
+            batches[feature.path].append(feature)
+    return batches

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from typing import NamedTuple
@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from loanloom.functions.parsing import INTEGER_TYPES
 from loanloom.functions.sql import literal, quote, quoted, select
 from loanloom.plans.entities import EntitySet
-from loanloom.plans.features import MAX_FEATURES, Feature, define_features
+from loanloom.plans.features import Feature, define_features, describe_features
 from loanloom.plans.rollup import Rollup, Scope
-from loanloom.plans.wide import SLICE_WIDTH, compute_in_slices
+from loanloom.plans.wide import SLICE_WIDTH, compute_in_arrays
 from loanloom.primitives import Aggregation, Transform
 
 
@@ -26,6 +26,26 @@ class Synthesis(NamedTuple):
     features: list[Feature]
 
 
+class PackedMatrix(NamedTuple):
+    """A matrix with too many features for a column each. After the key, ``rows`` has one array per Spark type.
+
+    ``arrays`` lists the features in each array, in order.
+    """
+
+    rows: DataFrame
+    arrays: dict[str, list[Feature]]
+
+    def select(self, *names: str) -> DataFrame:
+        """The key and the named features as ordinary columns."""
+        elements = _elements(self.arrays)
+        return select(self.rows, self.rows.columns[:1], {name: elements[name] for name in names})
+
+    def describe(self) -> DataFrame:
+        """The definitions as a table, each with the SQL ``element`` that reaches the feature."""
+        features = [feature for members in self.arrays.values() for feature in members]
+        return describe_features(self.rows.sparkSession, features, element=list(_elements(self.arrays).values()))
+
+
 def synthesize(
     entities: EntitySet,
     target: str,
@@ -33,11 +53,10 @@ def synthesize(
     aggregations: Iterable[str | Aggregation] | None = None,
     *,
     max_depth: int = 2,
-    max_features: int = MAX_FEATURES,
     **options: object,
 ) -> Synthesis:
     """Define all features of ``target`` and compute them. ``options`` are those of ``compute_features``."""
-    features = define_features(entities, target, transforms, aggregations, max_depth, max_features)
+    features = define_features(entities, target, transforms, aggregations, max_depth)
     return Synthesis(compute_features(entities, target, features, **options), features)
 
 
@@ -57,23 +76,27 @@ def compute_features(
     the others, or only within the parent ``entity``. ``cutoff`` hides rows whose time index is later or null.
     ``calendar`` serves the holiday primitives. ``sort`` returns the rows in the target's own order.
     """
-    entity = entities[target]
-    if scope not in ("table", "entity"):
-        raise ValueError(f"scope must be 'table' or 'entity', not {scope!r}.")
-    if entity.key is None:
-        raise ValueError(f"{target} needs a key to be the target.")
-    if any(feature.entity != target for feature in features):
-        raise ValueError(f"All features must belong to {target}.")
-
     rollup = Rollup(entities, scope, cutoff, calendar)
-    owner = next(iter(entities.foreign_keys(target)), entity.key)
+    owner = _owner(entities, target, features)
     if len(features) > SLICE_WIDTH:
-        rows, values = compute_in_slices(rollup, target, features, owner)
+        rows, arrays = compute_in_arrays(rollup, target, features, owner)
+        values = _elements(arrays)
     else:
-        rows, values = rollup.table(target, features, owner), {feature: quote(feature.column) for feature in features}
+        rows, values = rollup.table(target, features, owner), {each.name: quote(each.column) for each in features}
     if sort:
         rows = rows.orderBy(*quoted(rollup.layout(target).order))
-    return select(rows, [entity.key], {feature.name: values[feature] for feature in features})
+    return select(rows, [entities[target].key], {feature.name: values[feature.name] for feature in features})
+
+
+def compute_packed(entities: EntitySet, target: str, features: Sequence[Feature], **options: object) -> PackedMatrix:
+    """Like ``compute_features`` without ``sort``, for tens of thousands of features."""
+    rollup = Rollup(entities, **options)
+    rows, arrays = compute_in_arrays(rollup, target, features, _owner(entities, target, features))
+    parts = defaultdict(list)
+    for name, data_type in rows.select(*arrays).dtypes:
+        parts[re.sub(r"\W+", "_", data_type.removeprefix("array<")) + "values"].append(name)
+    packed = select(rows, [entities[target].key], {name: f"concat({', '.join(parts[name])})" for name in sorted(parts)})
+    return PackedMatrix(packed, {name: [each for part in parts[name] for each in arrays[part]] for name in sorted(parts)})
 
 
 def compute_named(
@@ -99,11 +122,28 @@ def with_plain_names(matrix: DataFrame) -> DataFrame:
 
 def to_long(matrix: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A matrix as rows of ``feature_name`` with a ``number_value`` (flags as 0 or 1) or else a ``text_value``."""
-    cells = []
-    for name, data_type in matrix.dtypes:
-        if name not in keys:
+    # Columns are taken by position, because feature names may differ only in case.
+    numbered = {f"_column{index}": described for index, described in enumerate(matrix.dtypes)}
+    cells, kept = [], {}
+    for column, (name, data_type) in numbered.items():
+        if name in keys:
+            kept[name] = f"{column} as {quote(name)}"
+        else:
             is_number = data_type in (*INTEGER_TYPES, "float", "double", "boolean") or data_type.startswith("decimal")
-            number, text = (quote(name), "null") if is_number else ("null", quote(name))
+            number, text = (column, "null") if is_number else ("null", column)
             cells.append(f"{literal(name)}, double({number}), string({text})")
     stack = f"stack({len(cells)}, {', '.join(cells)}) as (feature_name, number_value, text_value)"
-    return matrix.selectExpr(*quoted(keys), stack)
+    return matrix.toDF(*numbered).selectExpr(*(kept[name] for name in keys), stack)
+
+
+def _owner(entities: EntitySet, target: str, features: Sequence[Feature]) -> str:
+    """The column that bounds the target's own sequences in entity scope, after checking that it can be the target."""
+    if entities[target].key is None:
+        raise ValueError(f"{target} needs a key to be the target.")
+    if any(feature.entity != target for feature in features):
+        raise ValueError(f"All features must belong to {target}.")
+    return next(iter(entities.foreign_keys(target)), entities[target].key)
+
+
+def _elements(arrays: Mapping[str, Sequence[Feature]]) -> dict[str, str]:
+    return {each.name: f"{array}[{index}]" for array, members in arrays.items() for index, each in enumerate(members)}

@@ -1,151 +1,189 @@
-"""Compute a matrix with thousands of columns.
+"""Compute thousands of features, packed into arrays.
 
-Planning and compiling take far longer than in proportion to a query's width, so the matrix is built from narrow
-slices, each stored as one nested column. Columns that get the same aggregations are stacked into one, which lets a
-single compiled aggregate serve them all. Only the caller's last projection sees every feature.
+Planning and compiling take far longer than in proportion to a query's width, so no plan has a column per feature.
+Columns that get the same aggregations are stacked into one, and a transform that applies to many columns or pairs
+runs along an array of them. Either way a single expression serves them all. The rest is built in narrow slices.
 """
 
 from __future__ import annotations
 
+import json
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Hashable, Iterable, Sequence
+from dataclasses import replace
 from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.functions.sql import quote, quoted, select
-from loanloom.operators.hot_keys import HotKeys
+from loanloom.functions.numeric import finite
+from loanloom.functions.sql import assign, computed_once, literal, quote, quoted, select
+from loanloom.operators.hot_keys import GroupsBySize, GroupSize
 from loanloom.plans.entities import Path
 from loanloom.plans.features import Feature, inputs_of
-from loanloom.plans.rollup import ANCESTOR, Rollup, or_empty
-from loanloom.primitives import aggregate_rows
-from loanloom.primitives.aggregation_kinds import PositionAggregation
-from loanloom.workspace import concurrently, materialize, shuffle_width
+from loanloom.plans.rollup import ANCESTOR, Rollup, by_path
+from loanloom.primitives import Layout, Transform, aggregate_rows
+from loanloom.workspace import concurrently, materialize
 
-# The most features that one plan computes side by side, and the fewest columns that are worth stacking.
+# The most features that one plan computes side by side, and the fewest columns that are worth one shared expression.
 SLICE_WIDTH = 200
 MIN_STACKED_COLUMNS = 8
 
 
-class _Slice(NamedTuple):
-    """Stored rows of (key, ``pack``), and for each feature the SQL suffix that reaches it inside ``pack``."""
+class Packed(NamedTuple):
+    """Keyed ``rows`` with array columns, and for each of those the features that its elements are."""
 
     rows: DataFrame
-    fields: dict[Feature, str]
+    arrays: dict[str, list[Feature]]
 
 
-def compute_in_slices(
-    rollup: Rollup, name: str, features: Sequence[Feature], owner: str
-) -> tuple[DataFrame, dict[Feature, str]]:
-    """An entity's rows with the features packed into a few columns, and the SQL that unpacks each feature."""
-    entity = rollup.entities[name]
-    spark = entity.rows.sparkSession
+def compute_in_arrays(rollup: Rollup, name: str, features: Sequence[Feature], owner: str) -> Packed:
+    """An entity's key and order columns, and its ``features`` in a few hundred arrays at most."""
+    spark, layout = rollup.entities[name].rows.sparkSession, rollup.layout(name)
     stored = [feature for feature in features if not feature.primitive]
-    by_path: dict[Path, list[Feature]] = {(): []}
-    for feature in features:
-        if feature.primitive:
-            by_path.setdefault(feature.path, []).append(feature)
-
-    def store_inputs(path: Path) -> DataFrame:
-        if path:
-            return _store_by_ancestor(rollup.descendants(by_path[path]), rollup.entities[path[-1].child].key)
-        return materialize(rollup.table(name, [*stored, *inputs_of(by_path[path])], owner))
-
-    sources = dict(zip(by_path, concurrently(spark, [partial(store_inputs, path) for path in by_path])))
-    rows = sources.pop(())
-    steps = []
-    for path, source in sources.items():
-        stacks, others = _find_stacks(by_path[path], dict(source.dtypes))
-        steps += [partial(_aggregate_stacked, rollup, source, stack) for stack in stacks]
-        steps += [partial(_aggregate, rollup, source, members) for members in _chunks(others)]
-    steps += [partial(_transform, rollup, rows, members, owner) for members in _chunks(by_path[()])]
-
-    slices = {f"_slice{index}": part for index, part in enumerate(concurrently(spark, steps))}
-    values = {feature: quote(feature.column) for feature in stored}
-    for pack, part in slices.items():
-        values |= {each: or_empty(each, pack + field, f"{pack} is null") for each, field in part.fields.items()}
-    return rows.join(_side_by_side(slices, entity.key), entity.key, "left") if slices else rows, values
-
-
-def _side_by_side(slices: dict[str, _Slice], key: str) -> DataFrame:
-    """One row per key with a column per slice. A single grouping does the work of a long chain of joins."""
-    tables = (part.rows.toDF(key, pack) for pack, part in slices.items())
-    below = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
-    return below.groupBy(quote(key)).agg(*(F.expr(f"get(collect_list({pack}), 0) as {pack}") for pack in slices))
-
+    transformed = [feature for feature in features if feature.is_transform]
+    aggregated = by_path(features)
 
-def _store_by_ancestor(rows: DataFrame, row_key: str | None) -> DataFrame:
-    """Keep each ancestor's rows together, so that every slice can reduce them before it shuffles."""
-    rows = materialize(rows)
-    salted = HotKeys(rows, [ANCESTOR]).salt(rows, "_salt", row_key)
-    together = salted.repartition(shuffle_width(rows.sparkSession), ANCESTOR, "_salt")
-    return materialize(together.sortWithinPartitions(ANCESTOR).drop("_salt"))
+    def store_own_rows() -> DataFrame:
+        return materialize(rollup.table(name, [*stored, *inputs_of(transformed)], owner))
 
+    def store_descendants(path: Path) -> DataFrame:
+        return materialize(rollup.descendants(path, inputs_of(aggregated[path])))
 
-def _transform(rollup: Rollup, source: DataFrame, features: list[Feature], owner: str) -> _Slice:
+    rows, *sources = concurrently(spark, [store_own_rows, *(partial(store_descendants, path) for path in aggregated)])
+    steps = []
+    for source, reducing in zip(sources, aggregated.values()):
+        groups = GroupsBySize(source, [ANCESTOR])
+        stacks, others = _find_stacks(reducing, dict(source.dtypes))
+        steps += [partial(_aggregate_stacked, rollup, groups, stack) for stack in stacks]
+        steps += [partial(_aggregate, rollup, groups, members) for members in _chunks(others)]
+    families, others = _find_families(transformed, dict(rows.dtypes))
+    for kind in _grouped(others, lambda feature: type(feature.primitive)):
+        steps += [partial(_transform, rollup, rows, members, owner) for members in _chunks(kind)]
+
+    packed = _with_slices(_pack(rows, stored), concurrently(spark, steps), layout.key)
+    packed = _with_families(rollup, packed, families)
+    return packed._replace(rows=packed.rows.select(*quoted([*layout.order, *packed.arrays])))
+
+
+def _with_slices(packed: Packed, slices: Sequence[Packed], key: str) -> Packed:
+    """Add the arrays of all slices. A single grouping does the work of a long chain of joins."""
+    if not slices:
+        return packed
+    tables, values, arrays = {}, {}, dict(packed.arrays)
+    for number, part in enumerate(slices):
+        pack, types = f"_slice{number}", dict(part.rows.dtypes)
+        tables[pack] = part.rows.select(quote(part.rows.columns[0]), F.struct(*part.arrays)).toDF(key, pack)
+        for name, members in part.arrays.items():
+            childless = literal([feature.primitive.empty if feature.path else None for feature in members])
+            values[f"{pack}_{name}"] = f"coalesce({pack}.{name}, cast({childless} as {types[name]}))"
+            arrays[f"{pack}_{name}"] = members
+    below = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables.values())
+    beside = below.groupBy(quote(key)).agg(*(F.expr(f"get(collect_list({pack}), 0) as {pack}") for pack in tables))
+    # Spark takes any array for a single value, and would broadcast a table that is as large as the result.
+    return Packed(assign(packed.rows.join(beside.hint("merge"), key, "left"), values).drop(*tables), arrays)
+
+
+def _with_families(rollup: Rollup, packed: Packed, families: Sequence[list[Feature]]) -> Packed:
+    """Add an array per family, in which one transform is applied to each listed choice of operands."""
+    if not families:
+        return packed
+    types = dict(packed.rows.dtypes)
+    operands = inputs_of(feature for family in families for feature in family)
+    pools = {f"_pool{number}": pool for number, pool in enumerate(_grouped(operands, lambda each: types[each.column]))}
+    pool_of = {feature: name for name, pool in pools.items() for feature in pool}
+    index_of = {feature: index for pool in pools.values() for index, feature in enumerate(pool)}
+
+    arrays, values = {f"_family{number}": family for number, family in enumerate(families)}, {}
+    for name, family in arrays.items():
+        [call] = rollup.calls(family[:1]).values()
+        choices = json.dumps([[index_of[each] for each in feature.inputs] for feature in family])
+        result = call.primitive.sql(*(f"{pool_of[each]}[_choice[{at}]]" for at, each in enumerate(family[0].inputs)))
+        values[name] = f"transform(from_json('{choices}', 'array<array<int>>'), _choice -> {result})"
+
+    rows = assign(computed_once(packed.rows, **{name: _array_of(pool) for name, pool in pools.items()}), values)
+    floating = [name for name, kind in rows.dtypes if name in arrays and kind in ("array<float>", "array<double>")]
+    rows = assign(rows, {name: f"transform({name}, _number -> {finite('_number')})" for name in floating})
+    return Packed(rows, packed.arrays | arrays)
+
+
+def _transform(rollup: Rollup, source: DataFrame, features: list[Feature], owner: str) -> Packed:
     name = features[0].entity
     layout = rollup.layout(name)
     needed = dict.fromkeys([owner, *layout.order, *(each.column for each in inputs_of(features))])
-    return _pack(rollup.transform(source.selectExpr(*quoted(needed)), name, features, owner), layout.key, features)
+    transformed = rollup.transform(source.selectExpr(*quoted(needed)), name, features, owner)
+    return _stored(_pack(transformed, features), layout.key)
+
 
+def _aggregate(rollup: Rollup, groups: GroupsBySize, features: list[Feature]) -> Packed:
+    def aggregate(rows: DataFrame, size: GroupSize) -> DataFrame:
+        return aggregate_rows(rows, _layout(rollup, features, size), rollup.calls(features))
 
-def _aggregate(rollup: Rollup, source: DataFrame, features: list[Feature]) -> _Slice:
-    layout = rollup.layout(features[0].path[-1].child, ANCESTOR)
-    return _pack(aggregate_rows(source, layout, rollup.calls(features)), ANCESTOR, features)
+    return _stored(_pack(groups.apply(aggregate), features), ANCESTOR)
 
 
-def _aggregate_stacked(rollup: Rollup, source: DataFrame, stack: list[list[Feature]]) -> _Slice:
+def _aggregate_stacked(rollup: Rollup, groups: GroupsBySize, stack: list[list[Feature]]) -> Packed:
     """``stack`` has a list of features per input column; the lists apply the same primitives in the same order."""
     pattern = stack[0]
-    columns = quoted(features[0].inputs[0].column for features in stack)
-    stacked = source.selectExpr("*", f"posexplode(array({', '.join(columns)})) as (_layer, _input)")
     calls = {name: call._replace(columns=("_input", *call.columns[1:])) for name, call in rollup.calls(pattern).items()}
+    layers = f"posexplode({_array_of(features[0].inputs[0] for features in stack)}) as (_layer, _input)"
+
+    def aggregate(rows: DataFrame, size: GroupSize) -> DataFrame:
+        reduced = aggregate_rows(rows.selectExpr("*", layers), _layout(rollup, pattern, size, "_layer"), calls)
+        gathered = reduced.groupBy(ANCESTOR).agg(F.sort_array(F.collect_list(F.struct("_layer", *calls))).alias("_all"))
+        return select(gathered, [ANCESTOR], {name: f"_all.{name}" for name in calls})
+
+    return _stored(Packed(groups.apply(aggregate), dict(zip(calls, map(list, zip(*stack))))), ANCESTOR)
+
 
-    layers = aggregate_rows(stacked, rollup.layout(pattern[0].path[-1].child, ANCESTOR, "_layer"), calls)
-    packed = layers.groupBy(ANCESTOR).agg(F.sort_array(F.collect_list(F.struct("_layer", *calls))).alias("pack"))
-    fields = {
-        feature: f"[{layer}].{name}" for layer, features in enumerate(stack) for feature, name in zip(features, calls)
-    }
-    return _Slice(materialize(packed), fields)
+def _layout(rollup: Rollup, aggregated: Sequence[Feature], size: GroupSize, *subgroup: str) -> Layout:
+    return replace(rollup.layout(aggregated[0].path[-1].child, ANCESTOR, *subgroup), group_size=size)
 
 
-def _pack(rows: DataFrame, key: str, features: list[Feature]) -> _Slice:
-    """One array per type. A struct with a field per feature would make every later step generate code for each."""
+def _pack(rows: DataFrame, features: Sequence[Feature]) -> Packed:
+    """Add one array per type for features that are columns of ``rows``."""
     types = dict(rows.dtypes)
-    by_type = defaultdict(list)
-    for feature in features:
-        by_type[types[feature.column]].append(feature)
+    by_type = _grouped(features, lambda feature: types[feature.column])
+    arrays = {f"_array{number}": members for number, members in enumerate(by_type)}
+    return Packed(assign(rows, {name: _array_of(members) for name, members in arrays.items()}), arrays)
 
-    arrays, fields = [], {}
-    for number, members in enumerate(by_type.values()):
-        arrays.append(f"array({', '.join(feature.column for feature in members)}) as type{number}")
-        fields |= {feature: f".type{number}[{index}]" for index, feature in enumerate(members)}
-    return _Slice(materialize(select(rows, [key], {"pack": f"struct({', '.join(arrays)})"})), fields)
+
+def _stored(packed: Packed, key: str) -> Packed:
+    return packed._replace(rows=materialize(packed.rows.select(quote(key), *packed.arrays)))
 
 
 def _find_stacks(features: list[Feature], types: dict[str, str]) -> tuple[list[list[list[Feature]]], list[Feature]]:
     """Sets of many same-typed columns that get the same aggregations, and the features that are in no such set."""
-    by_input = defaultdict(list)
-    for feature in features:
-        # Picking a row costs the same for one column as for all, so stacking would only repeat it.
-        if feature.inputs and not isinstance(feature.primitive, PositionAggregation):
-            by_input[feature.inputs[0], type(feature.primitive)].append(feature)
-
-    alike = defaultdict(list)
-    for (source, _), applied in by_input.items():
-        steps = tuple((feature.primitive, feature.inputs[1:], feature.part) for feature in applied)
-        alike[types[source.column], steps].append(applied)
-
-    stacks = [stack for stack in alike.values() if len(stack) >= MIN_STACKED_COLUMNS]
+
+    def treatment(applied: list[Feature]) -> Hashable:
+        return types[applied[0].inputs[0].column], *((each.primitive, each.inputs[1:], each.part) for each in applied)
+
+    by_input = _grouped((feature for feature in features if feature.inputs), lambda feature: feature.inputs[0])
+    stacks = [stack for stack in _grouped(by_input, treatment) if len(stack) >= MIN_STACKED_COLUMNS]
     covered = {feature for stack in stacks for applied in stack for feature in applied}
     return stacks, [feature for feature in features if feature not in covered]
 
 
+def _find_families(features: list[Feature], types: dict[str, str]) -> tuple[list[list[Feature]], list[Feature]]:
+    """Sets of many features that apply one SQL transform to operands of the same types, and the other features."""
+    in_sql = (each for each in features if type(each.primitive) is Transform and not callable(each.primitive.expression))
+    alike = _grouped(in_sql, lambda feature: (feature.primitive, *(types[each.column] for each in feature.inputs)))
+    families = [family for family in alike if len(family) >= MIN_STACKED_COLUMNS]
+    covered = {feature for family in families for feature in family}
+    return families, [feature for feature in features if feature not in covered]
+
+
+def _array_of(features: Iterable[Feature]) -> str:
+    return f"array({', '.join(quoted(feature.column for feature in features))})"
+
+
+def _grouped(items: Iterable, key: Callable[..., Hashable]) -> list[list]:
+    groups = defaultdict(list)
+    for item in items:
+        groups[key(item)].append(item)
+    return list(groups.values())
+
+
 def _chunks(features: list[Feature]) -> list[list[Feature]]:
-    """Slices of at most ``SLICE_WIDTH`` features of one kind."""
-    kinds = defaultdict(list)
-    for feature in features:
-        kinds[type(feature.primitive)].append(feature)
-    return [kind[start : start + SLICE_WIDTH] for kind in kinds.values() for start in range(0, len(kind), SLICE_WIDTH)]
+    return [features[start : start + SLICE_WIDTH] for start in range(0, len(features), SLICE_WIDTH)]

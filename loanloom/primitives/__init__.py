@@ -5,6 +5,8 @@ from loanloom.primitives.aggregation_kinds import (
     DeviationAggregation,
     FrequencyAggregation,
     RankedAggregation,
+    Running,
+    ShiftedAggregation,
     aggregate_rows,
 )
 from loanloom.primitives.base import Call, Layout, Primitive
@@ -32,6 +34,8 @@ __all__ = [
     "OrderedTransform",
     "Primitive",
     "RankedAggregation",
+    "Running",
+    "ShiftedAggregation",
     "Transform",
     "UnknownPrimitiveError",
     "aggregate_rows",

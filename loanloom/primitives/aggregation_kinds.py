@@ -1,31 +1,45 @@
 """The kinds of aggregation.
 
-Statistics such as a mode or a median are usually computed by gathering a group's values in one place. Each kind here
-instead arranges the rows so that an ordinary, mergeable Spark aggregate can finish the job: it counts equal values,
-ranks them, or marks them against the group's mean. A group may therefore be as large as the table.
+Statistics such as a mode or a median are usually computed by gathering a group's values in memory. Each kind here
+instead marks the rows so that an ordinary Spark aggregate can finish the job: it counts equal values, ranks them, or
+compares them with the group's totals.
+
+Ordinary groups are marked by windows, so all kinds share one shuffle and one aggregation. Hot groups are counted, ranked
+and totalled across the cluster, so a group may be as large as the table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, replace
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.deviations import Deviation
-from loanloom.functions.parsing import INTEGER_TYPES
-from loanloom.functions.sql import assign, quote, quoted, select
+from loanloom.functions.sql import assign, quote, quoted
 from loanloom.operators.casts import missing_as_null
-from loanloom.operators.hot_keys import HotKeys
+from loanloom.operators.hot_keys import GroupsBySize, GroupSize, HotKeys
 from loanloom.operators.ordered import OrderedRows
-from loanloom.operators.totals import Total, with_totals
-from loanloom.primitives.base import Calls, Layout, Primitive, by_kind, ensure_key
-from loanloom.workspace import shuffle_width
+from loanloom.operators.totals import Total
+from loanloom.operators.value_counts import ValueCounts
+from loanloom.primitives.base import Call, Calls, Layout, Primitive, by_kind, ensure_key, input_columns
+from loanloom.primitives.transform_kinds import transform_rows
+
+# Rows with any marks added, and the aggregate over them for each call.
+_Marked = tuple[DataFrame, list[Column]]
+
+
+class Running(NamedTuple):
+    """An aggregation in terms of ``totals`` that grow from day to day, and the SQL that finishes ``{0}``, ``{1}``...
+
+    The totals take the same arguments as the aggregation's expression.
+    """
 
-# From this many inputs on, it is cheaper to shuffle the rows once than to shuffle their stacked values.
-MANY_INPUTS = 3
+    totals: tuple[Total, ...]
+    finish: str = "{0}"
 
 
 @dataclass(frozen=True, eq=False)
@@ -33,17 +47,20 @@ class Aggregation(Primitive):
     """Reduces the rows of a group with an aggregate expression over the input columns.
 
     ``empty`` is the value for a parent that has no rows. ``prepare`` optionally runs first, in the time order of each
-    group: it takes an ``OrderedRows`` and the inputs, and its result becomes the only input of the expression.
+    group: it takes an ``OrderedRows`` and the inputs, and its result becomes the only input of the expression. With a
+    ``running`` form, the aggregation can also be read off at many cutoffs at once. ``gathered`` is a quicker, plain
+    aggregate of the inputs that holds a group in memory; it replaces the expression where all groups are small.
     """
 
     empty: object = None
     prepare: Callable[..., Column] | None = None
+    running: Running | None = None
+    gathered: str | None = None
 
     @staticmethod
-    def compute(rows: DataFrame, layout: Layout, calls: Calls) -> DataFrame:
-        """One row per group, with a column per call."""
-        results = [call.primitive.column(name, *quoted(call.columns)) for name, call in calls.items()]
-        return _per_group(rows, layout, results)
+    def mark(rows: DataFrame, layout: Layout, calls: Calls) -> _Marked:
+        """Add what the calls' expressions need to the rows, without adding or removing a row."""
+        return rows, [call.primitive.column(name, *quoted(call.columns)) for name, call in calls.items()]
 
 
 class PositionAggregation(Aggregation):
@@ -56,81 +73,145 @@ class PositionAggregation(Aggregation):
     needs_key = True
 
     @staticmethod
-    def compute(rows: DataFrame, layout: Layout, calls: Calls) -> DataFrame:
+    def mark(rows: DataFrame, layout: Layout, calls: Calls) -> _Marked:
         order = quoted(layout.order)
-        arguments = {
-            "_row": f"struct({', '.join(quoted(_inputs(calls)))})",
+        marks = {
+            "_row": f"struct({', '.join(quoted(input_columns(calls)))})",
             "_position": f"if({order[0]} is null, null, struct({', '.join(order)}))",
         }
-        pickers = {call.primitive.name: call.primitive for call in calls.values()}
-        picks = [primitive.column(f"_{name}", *arguments) for name, primitive in pickers.items()]
-        values = {name: f"_{call.primitive.name}.{quote(call.columns[0])}" for name, call in calls.items()}
-        return select(_per_group(assign(rows, arguments), layout, picks), layout.group, values)
+        picks = [call.primitive.column(name, *marks)[call.columns[0]].alias(name) for name, call in calls.items()]
+        return assign(rows, marks), picks
 
 
-class FrequencyAggregation(Aggregation):
-    """The expression aggregates (value, count) over the group's distinct values, of which null is one.
+class ShiftedAggregation(Aggregation):
+    """The expression aggregates each number's distance from the smallest of its group, as a double.
 
-    It must ignore rows with a null count; they belong to other inputs that share the shuffle.
+    Measures of spread need this: on the numbers themselves, a large common part would drown the differences.
     """
 
     multi_pass = True
 
     @staticmethod
-    def compute(rows: DataFrame, layout: Layout, calls: Calls) -> DataFrame:
-        stack = _Stack(rows, calls)
+    def mark(rows: DataFrame, layout: Layout, calls: Calls) -> _Marked:
+        marks = {name: f"_shifted{slot}" for slot, name in enumerate(input_columns(calls))}
+        rows = _with_group_totals(rows, layout, {mark: Total("min", quote(name)) for name, mark in marks.items()})
+        distance = "coalesce(double(try_subtract({0}, {1})), double({0}) - {1})"
+        rows = assign(rows, {mark: distance.format(quote(name), mark) for name, mark in marks.items()})
+        return rows, [call.primitive.column(name, marks[call.columns[0]]) for name, call in calls.items()]
+
+
+class DeviationAggregation(Aggregation):
+    """The expression aggregates (side, within), both null for a null input.
+
+    ``side`` is 1, 0 or -1 for a number above, on or below the group's mean. ``within`` tells whether it is at most
+    ``deviations`` (a parameter, by default 1) population standard deviations away from it.
+    """
+
+    multi_pass = True
+
+    @staticmethod
+    def mark(rows: DataFrame, layout: Layout, calls: Calls) -> _Marked:
+        types, columns = dict(rows.dtypes), input_columns(calls)
+        inputs = {name: Deviation(quote(name), types[name], f"_in{slot}") for slot, name in enumerate(columns)}
+        sums = {name: Total("sum", term) for deviation in inputs.values() for name, term in deviation.sums.items()}
+
+        marks: dict[str, str] = {}
+        results = []
+        for name, (primitive, (column,), _) in calls.items():
+            arguments = (inputs[column].side, inputs[column].is_within(primitive.parameters.get("deviations", 1)))
+            results.append(primitive.column(name, *(marks.setdefault(sql, f"_mark{len(marks)}") for sql in arguments)))
+        return assign(_with_group_totals(rows, layout, sums), {name: sql for sql, name in marks.items()}), results
+
+
+class _SortingAggregation(Aggregation):
+    """A kind whose marks come from sorting each group. That would put a hot group in one task, so it has another way."""
+
+    multi_pass = True
+
+    @staticmethod
+    def reduce_hot(rows: DataFrame, layout: Layout, calls: Calls) -> DataFrame:
+        """One row per group, with a column per call."""
+        raise NotImplementedError
+
+
+class FrequencyAggregation(_SortingAggregation):
+    """The expression aggregates (value, count) over the group's distinct values, of which null is one.
+
+    Both arguments are null on rows that it must ignore. The totals of a running form see a value once for each day on
+    which it occurs, with its count so far and, as a third argument, its count on that day.
+    """
+
+    @staticmethod
+    def mark(rows: DataFrame, layout: Layout, calls: Calls) -> _Marked:
+        rows, marks = _mark_distinct(rows, layout, calls, "_frequency")
+        return rows, [call.primitive.column(name, *marks[call.columns[0]]) for name, call in calls.items()]
+
+    @staticmethod
+    def reduce_hot(rows: DataFrame, layout: Layout, calls: Calls) -> DataFrame:
+        counts = ValueCounts(rows, layout.group, input_columns(calls))
         results = [
-            call.primitive.column(name, stack.value_of(column), stack.only_for(column, "_count"))
-            for name, call in calls.items()
-            for column in call.columns
+            primitive.column(name, counts.value_of(column), counts.only_for(column, "_count"))
+            for name, (primitive, (column,), _) in calls.items()
         ]
-        return stack.reduce_counts(layout, lambda counts: _per_group(counts, layout, results))
+        return _per_group(counts.rows, layout, results)
 
 
-class CommonValuesAggregation(Aggregation):
+class CommonValuesAggregation(_SortingAggregation):
     """Gives ``n`` columns. Each aggregates the one value that takes its place by frequency, the smaller on a tie."""
 
-    multi_pass = True
-
     @property
     def parts(self) -> int:
         return self.parameters["n"]
 
     @staticmethod
-    def compute(rows: DataFrame, layout: Layout, calls: Calls) -> DataFrame:
-        stack = _Stack(rows, calls)
-        is_null = " and ".join(f"{name} is null" for name in stack.value_columns)
-        window = (
-            f"partition by {', '.join(quoted(layout.group))}, _slot "
-            f"order by {is_null}, _count desc, {', '.join(stack.value_columns)}"
-        )
-        places = max(call.part for call in calls.values()) + 1
+    def mark(rows: DataFrame, layout: Layout, calls: Calls) -> _Marked:
+        rows, marks = _mark_distinct(rows, layout, calls, "_common")
+        places = {
+            f"{value}_place": f"row_number() over ({_in_group(layout)} order by {value} is null, {count} desc, {value})"
+            for value, count in marks.values()
+        }
         results = [
-            call.primitive.column(name, f"if(_place = {call.part + 1}, {stack.value_of(column)}, null)")
-            for name, call in calls.items()
-            for column in call.columns
+            primitive.column(name, f"if({marks[column][0]}_place = {part + 1}, {marks[column][0]}, null)")
+            for name, (primitive, (column,), part) in calls.items()
         ]
+        return assign(rows, places), results
 
-        def pick_leaders(counts: DataFrame) -> DataFrame:
-            # Spark applies a limit on row_number() in every task before the shuffle, so no task gets a whole group.
-            leaders = assign(counts, {"_place": f"row_number() over ({window})"}).where(f"_place <= {places}")
-            return _per_group(leaders, layout, results)
-
-        return stack.reduce_counts(layout, pick_leaders)
+    @staticmethod
+    def reduce_hot(rows: DataFrame, layout: Layout, calls: Calls) -> DataFrame:
+        counts = ValueCounts(rows, layout.group, input_columns(calls))
+        is_null = " and ".join(f"{name} is null" for name in counts.value_columns)
+        window = f"{_in_group(layout)}, _slot order by {is_null}, _count desc, {', '.join(counts.value_columns)}"
+        places = max(call.part for call in calls.values()) + 1
+        # Spark applies a limit on row_number() in every task before the shuffle, so no task gets a whole group.
+        leaders = assign(counts.rows, {"_place": f"row_number() over ({window})"}).where(f"_place <= {places}")
+        results = [
+            primitive.column(name, f"if(_place = {part + 1}, {counts.value_of(column)}, null)")
+            for name, (primitive, (column,), part) in calls.items()
+        ]
+        return _per_group(leaders, layout, results)
 
 
-class RankedAggregation(Aggregation):
+class RankedAggregation(_SortingAggregation):
     """The expression aggregates (value, rank, count): each number, its ascending rank from 1, and how many there are.
 
     Equal numbers take consecutive ranks. All three arguments are null on rows that the expression must ignore.
     """
 
-    multi_pass = True
-    needs_key = True
+    @staticmethod
+    def mark(rows: DataFrame, layout: Layout, calls: Calls) -> _Marked:
+        arguments = {name: (quote(name), f"_rank{at}", f"_size{at}") for at, name in enumerate(input_columns(calls))}
+        marks = {}
+        for value, rank, size in arguments.values():
+            window = f"{_in_group(layout)} order by {value} rows between unbounded preceding and"
+            marks[rank] = f"if({value} is null, null, count({value}) over ({window} current row))"
+            marks[size] = f"if({value} is null, null, count({value}) over ({window} unbounded following))"
+        results = [call.primitive.column(name, *arguments[call.columns[0]]) for name, call in calls.items()]
+        return assign(rows, marks), results
 
     @staticmethod
-    def compute(rows: DataFrame, layout: Layout, calls: Calls) -> DataFrame:
-        inputs = _inputs(calls)
+    def reduce_hot(rows: DataFrame, layout: Layout, calls: Calls) -> DataFrame:
+        rows, layout = ensure_key(rows, layout)
+        inputs = input_columns(calls)
         stacked = rows.selectExpr(
             *quoted([*layout.group, layout.key]), f"posexplode(array({', '.join(quoted(inputs))})) as (_slot, _value)"
         )
@@ -144,61 +225,73 @@ class RankedAggregation(Aggregation):
         return _per_group(ranked, layout, results)
 
 
-class DeviationAggregation(Aggregation):
-    """The expression aggregates (side, within), both null for a null input.
+def aggregate_rows(
+    rows: DataFrame, layout: Layout, calls: Calls, transforms: Calls | None = None, hot_keys: HotKeys | None = None
+) -> DataFrame:
+    """One row per non-null group, with a column per call; NaN and infinite results become null.
 
-    ``side`` is 1, 0 or -1 for a number above, on or below the group's mean. ``within`` tells whether it is at most
-    ``deviations`` (a parameter, by default 1) population standard deviations away from it.
+    ``transforms`` add further input columns. They see only the row's own group, and share the aggregation's shuffle.
+    ``hot_keys`` spares a pass if the caller already knows those of the groups.
     """
+    transforms = transforms or {}
+    steps = {**transforms, **calls}
+    rows = rows.where(" and ".join(f"{name} is not null" for name in quoted(layout.group)))
+    if any(call.primitive.needs_key for call in steps.values()) or _preparing(calls):
+        rows, layout = ensure_key(rows, layout)
 
-    multi_pass = True
-
-    @staticmethod
-    def compute(rows: DataFrame, layout: Layout, calls: Calls) -> DataFrame:
-        types = dict(rows.dtypes)
-        inputs = {name: Deviation(quote(name), types[name], f"_in{slot}") for slot, name in enumerate(_inputs(calls))}
-        sums = {name: Total("sum", term) for deviation in inputs.values() for name, term in deviation.sums.items()}
-
-        marks: dict[str, str] = {}
-        results = []
-        for name, (primitive, (column,), _) in calls.items():
-            arguments = (inputs[column].side, inputs[column].is_within(primitive.parameters.get("deviations", 1)))
-            results.append(primitive.column(name, *(marks.setdefault(sql, f"_mark{len(marks)}") for sql in arguments)))
+    def aggregate(part: DataFrame, size: GroupSize | None) -> DataFrame:
+        sized = replace(layout, group_size=size)
+        return _aggregate(transform_rows(part, sized, transforms), sized, calls)
 
-        summed = with_totals(rows, layout.group, sums, row_key=layout.key)
-        return _per_group(select(summed, layout.group, {name: sql for sql, name in marks.items()}), layout, results)
+    if layout.group_size or reads_once(steps):
+        return missing_as_null(aggregate(rows, layout.group_size), calls)
+    needed = {*layout.group, *layout.order, *input_columns(steps)}
+    narrow = rows.select(*quoted(name for name in rows.columns if name in needed))
+    return missing_as_null(GroupsBySize(narrow, layout.group, hot_keys).apply(aggregate), calls)
 
 
-def aggregate_rows(rows: DataFrame, layout: Layout, calls: Calls) -> DataFrame:
-    """One row per non-null group, with a column per call; NaN and infinite results become null."""
-    rows = rows.where(" and ".join(f"{name} is not null" for name in quoted(layout.group)))
-    if any(call.primitive.needs_key or call.primitive.prepare for call in calls.values()):
-        rows, layout = ensure_key(rows, layout)
+def reads_once(calls: Calls) -> bool:
+    """Whether ``aggregate_rows`` gets by with a single pass over its input, for these transforms and aggregations."""
+    return not any(call.primitive.multi_pass for call in calls.values()) and not _preparing(calls)
+
+
+def _aggregate(rows: DataFrame, layout: Layout, calls: Calls) -> DataFrame:
+    if _preparing(calls):
+        rows, calls = _prepare(rows, layout, calls)
+    kinds = by_kind({name: _gathering(call) for name, call in calls.items()} if layout.group_size == "small" else calls)
+    marked, results, parts = rows, [], []
+    # The kinds that sort go first, while the rows are narrow.
+    for kind in sorted(kinds, key=lambda kind: not issubclass(kind, _SortingAggregation)):
+        if layout.group_size == "hot" and issubclass(kind, _SortingAggregation):
+            parts.append(kind.reduce_hot(rows, layout, kinds[kind]))
+        else:
+            marked, aggregates = kind.mark(marked, layout, kinds[kind])
+            results += aggregates
+    if results:
+        parts.append(_per_group(marked, layout, results))
+    joined = reduce(lambda left, right: left.join(right, list(layout.group)), parts)
+    return joined.selectExpr(*quoted([*layout.group, *calls]))
 
-    direct = {name: call for name, call in calls.items() if not call.primitive.prepare}
-    batches = [(rows, direct)]
-    if len(direct) < len(calls):
-        batches.append(_prepare(rows, layout, {name: call for name, call in calls.items() if name not in direct}))
 
-    parts = [kind.compute(source, layout, some) for source, batch in batches for kind, some in by_kind(batch).items()]
-    joined = reduce(lambda left, right: left.join(right, list(layout.group)), parts)
-    return missing_as_null(joined.selectExpr(*quoted([*layout.group, *calls])), calls)
+def _gathering(call: Call) -> Call:
+    spec = call.primitive
+    if not spec.gathered:
+        return call
+    return call._replace(primitive=Aggregation(spec.name, spec.inputs, spec.output, spec.gathered, spec.parameters))
 
 
-def reads_once(calls: Calls) -> bool:
-    """Whether ``aggregate_rows`` gets by with a single pass over its input."""
-    primitives = [call.primitive for call in calls.values()]
-    return len(by_kind(calls)) == 1 and not any(primitive.multi_pass or primitive.prepare for primitive in primitives)
+def _preparing(calls: Calls) -> Calls:
+    return {name: call for name, call in calls.items() if getattr(call.primitive, "prepare", None)}
 
 
 def _prepare(rows: DataFrame, layout: Layout, calls: Calls) -> tuple[DataFrame, Calls]:
-    """Run the calls' ``prepare`` steps and point the calls at the results."""
-    sequence = OrderedRows(rows, layout.order, layout.group)
-    columns = {
-        f"_prepared{index}": call.primitive.prepare(sequence, *map(F.expr, quoted(call.columns)))
-        for index, call in enumerate(calls.values())
-    }
-    redirected = {name: call._replace(columns=(column,)) for column, (name, call) in zip(columns, calls.items())}
+    """Run the calls' ``prepare`` steps and point those calls at the results."""
+    sequence = OrderedRows(rows, layout.order, layout.group, short=layout.groups_are_whole)
+    columns, redirected = {}, dict(calls)
+    for name, call in _preparing(calls).items():
+        column = f"_prepared{len(columns)}"
+        columns[column] = call.primitive.prepare(sequence, *map(F.expr, quoted(call.columns)))
+        redirected[name] = call._replace(columns=(column,))
     return sequence.with_columns(columns), redirected
 
 
@@ -206,49 +299,28 @@ def _per_group(rows: DataFrame, layout: Layout, results: list[Column]) -> DataFr
     return rows.groupBy(*quoted(layout.group)).agg(*results)
 
 
-def _inputs(calls: Calls) -> list[str]:
-    return list(dict.fromkeys(column for call in calls.values() for column in call.columns))
-
-
-class _Stack:
-    """The calls' input columns laid one below the other: ``_slot`` tells which, and each type has a value column."""
-
-    def __init__(self, rows: DataFrame, calls: Calls):
-        self._rows = rows
-        self._types = dict(rows.dtypes)
-        self._slots = {name: slot for slot, name in enumerate(_inputs(calls))}
-        families = {name: "int" if self._types[name] in INTEGER_TYPES else self._types[name] for name in self._slots}
-        distinct = list(dict.fromkeys(families.values()))
-        self._homes = {name: f"_value{distinct.index(family)}" for name, family in families.items()}
-        self.value_columns = list(dict.fromkeys(self._homes.values()))
-
-    def reduce_counts(self, layout: Layout, finish: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Apply a per-group ``finish`` to the ``_count`` of each distinct value of each input in each group.
-
-        Stacking multiplies the rows. With many inputs, ordinary groups are therefore brought together first, after
-        which nothing needs a shuffle. Hot groups always rely on each task counting its own rows before the shuffle.
-        """
-        if len(self._slots) < MANY_INPUTS:
-            return finish(self._count(self._rows, layout))
-        hot_keys = HotKeys(self._rows, layout.group)
-        ordinary, hot = hot_keys.split(self._rows)
-        together = ordinary.repartition(shuffle_width(ordinary.sparkSession), *quoted(layout.group))
-        result = finish(self._count(together, layout))
-        return result.unionByName(finish(self._count(hot, layout))) if hot_keys else result
-
-    def _count(self, rows: DataFrame, layout: Layout) -> DataFrame:
-        cases = dict.fromkeys(self.value_columns, "")
-        for name, home in self._homes.items():
-            cases[home] += f" when {self._slots[name]} then {quote(name)}"
-        slotted = rows.selectExpr("*", f"explode(sequence(0, {len(self._slots) - 1})) as _slot")
-        values = {home: f"case _slot{case} end" for home, case in cases.items()}
-        stacked = select(slotted, [*layout.group, "_slot"], values)
-        return stacked.groupBy(*quoted(stacked.columns)).agg(F.expr("count(*) as _count"))
-
-    def value_of(self, column: str) -> str:
-        """SQL for an input's value in its own type, null on the rows of other inputs."""
-        return f"cast({self.only_for(column, self._homes[column])} as {self._types[column]})"
-
-    def only_for(self, column: str, sql: str) -> str:
-        """``sql`` on the rows of one input and null on all others."""
-        return f"if(_slot = {self._slots[column]}, {sql}, null)"
+def _in_group(layout: Layout) -> str:
+    return f"partition by {', '.join(quoted(layout.group))}"
+
+
+def _with_group_totals(rows: DataFrame, layout: Layout, totals: Mapping[str, Total]) -> DataFrame:
+    aggregates = {name: f"{total.combine}({total.value})" for name, total in totals.items()}
+    if layout.groups_are_whole:
+        return assign(rows, {name: f"{sql} over ({_in_group(layout)})" for name, sql in aggregates.items()})
+    # One row per hot group, and their number is bounded.
+    per_group = _per_group(rows, layout, [F.expr(f"{sql} as {name}") for name, sql in aggregates.items()])
+    return rows.join(F.broadcast(per_group), list(layout.group))
+
+
+def _mark_distinct(
+    rows: DataFrame, layout: Layout, calls: Calls, prefix: str
+) -> tuple[DataFrame, dict[str, tuple[str, str]]]:
+    """For each input add two columns, its value and how often the group has it, filled on one row per value."""
+    names = {name: (f"{prefix}{slot}", f"{prefix}{slot}_count") for slot, name in enumerate(input_columns(calls))}
+    counts, values = {}, {}
+    for name, (value, count) in names.items():
+        equals = f"{_in_group(layout)}, {quote(name)} order by {quote(name)}"
+        everyone = f"{equals} rows between unbounded preceding and unbounded following"
+        counts[count] = f"if(row_number() over ({equals}) = 1, count(*) over ({everyone}), null)"
+        values[value] = f"if({count} is null, null, {quote(name)})"
+    return assign(assign(rows, counts), values), names

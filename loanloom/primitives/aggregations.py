@@ -5,6 +5,7 @@ from __future__ import annotations
 from loanloom.functions.numeric import indicator
 from loanloom.functions.times import days_since_epoch, seconds_between
 from loanloom.logical_types import ANY_CATEGORY, ANY_TIME, ANY_VALUE, BOOLEAN, DATETIME, NUMERIC, TIME_INDEX
+from loanloom.operators.totals import Total
 from loanloom.primitives.aggregation_kinds import (
     Aggregation,
     CommonValuesAggregation,
@@ -12,15 +13,29 @@ from loanloom.primitives.aggregation_kinds import (
     FrequencyAggregation,
     PositionAggregation,
     RankedAggregation,
+    Running,
+    ShiftedAggregation,
 )
 from loanloom.primitives.dates import CUTOFF
 
-# Merging partial moments can leave a trace of variance in a constant column, so constants are tested for directly.
-_CONSTANT = "min({0}) = max({0})"
-
 # Spark's skewness is the population form; the factor corrects its bias.
-_SKEW = f"""case when count({{0}}) < 3 then null when {_CONSTANT} then 0D
-    else skewness({{0}}) * sqrt(count({{0}}) * (count({{0}}) - 1D)) / (count({{0}}) - 2) end"""
+_SKEW = """case when count({0}) < 3 then null when max({0}) = 0 then 0D
+    else skewness({0}) * sqrt(count({0}) * (count({0}) - 1D)) / (count({0}) - 2) end"""
+
+# The smallest of these is the most frequent value, and on a tie the smallest value.
+_BY_FREQUENCY = "if({0} is null, null, struct(-{1} as rarity, {0} as value))"
+_IS_VALUE = indicator("{0}", "{value}")
+
+_ASCENDING = "transform(array(sort_array(collect_list({{0}}))), sorted -> {})[0]"
+_GATHERED_MEDIAN = _ASCENDING.format(
+    "(double(get(sorted, int((size(sorted) - 1) / 2))) + double(get(sorted, int(size(sorted) / 2)))) / 2"
+)
+# A run is longer than the longest before it if its value also stands that many places back.
+_GATHERED_MODE = _ASCENDING.format(
+    """aggregate(sequence(0, size(sorted)), struct(0 as length, get(sorted, -1) as value), (best, i) ->
+    if(get(sorted, i) = get(sorted, i - best.length), struct(best.length + 1 as length, get(sorted, i) as value), best)
+    ).value"""
+)
 
 # The least-squares slope per day. It needs three points that are not all at one time.
 _TIMES, _VALUES = "if({0} is null, null, {1})", "if({1} is null, null, {0})"
@@ -32,47 +47,86 @@ _RANGE = {"lower": 0, "upper": 1}
 _DEVIATIONS = {"deviations": 1}
 _AT_CUTOFF = {"cutoff": None}
 
+
+def _total(combine: str, value: str = "{0}") -> Running:
+    return Running((Total(combine, value),))
+
+
+def _mean(value: str) -> Running:
+    return Running((Total("sum", value), Total("sum", f"int({value} is not null)")), "try_divide({0}, {1})")
+
+
+def _tally(condition: str, finish: str = "{0}") -> Running:
+    return Running((Total("sum", f"if({condition}, 1, 0)"),), finish)
+
+
+def _count(name: str, inputs: tuple, condition: str, parameters: dict[str, object] | None = None) -> Aggregation:
+    expression = f"count_if({condition})"
+    return Aggregation(name, inputs, NUMERIC, expression, parameters or {}, empty=0, running=_tally(condition))
+
+
 SUMMARIES = (
-    Aggregation("count", (), NUMERIC, "count(*)", empty=0),
-    Aggregation("count_non_null", (ANY_VALUE | TIME_INDEX,), NUMERIC, "count({0})", empty=0),
-    Aggregation("max", (NUMERIC,), NUMERIC, "max({0})"),
-    Aggregation("min", (NUMERIC,), NUMERIC, "min({0})"),
-    Aggregation("mean", (NUMERIC,), NUMERIC, "avg(double({0}))"),
+    _count("count", (), "true"),
+    _count("count_non_null", (ANY_VALUE | TIME_INDEX,), "{0} is not null"),
+    Aggregation("max", (NUMERIC,), NUMERIC, "max({0})", running=_total("max")),
+    Aggregation("min", (NUMERIC,), NUMERIC, "min({0})", running=_total("min")),
+    Aggregation("mean", (NUMERIC,), NUMERIC, "avg(double({0}))", running=_mean("double({0})")),
     # 0 without values, and null if the sum does not fit its type.
-    Aggregation("sum", (NUMERIC,), NUMERIC, "if(count({0}) = 0, 0, try_sum({0}))", empty=0),
-    Aggregation("var_pop", (NUMERIC,), NUMERIC, f"if({_CONSTANT}, 0D, var_pop({{0}}))"),
-    Aggregation("std", (NUMERIC,), NUMERIC, f"if({_CONSTANT} and count({{0}}) > 1, 0D, stddev_samp({{0}}))"),
-    Aggregation("skew", (NUMERIC,), NUMERIC, _SKEW),
-    RankedAggregation("median", (NUMERIC,), NUMERIC, "avg(if(abs(2 * {1} - {2} - 1) <= 1, double({0}), null))"),
+    Aggregation("sum", (NUMERIC,), NUMERIC, "try_sum(nvl({0}, 0))", empty=0, running=_total("sum", "nvl({0}, 0)")),
+    ShiftedAggregation("var_pop", (NUMERIC,), NUMERIC, "var_pop({0})"),
+    ShiftedAggregation("std", (NUMERIC,), NUMERIC, "stddev_samp({0})"),
+    ShiftedAggregation("skew", (NUMERIC,), NUMERIC, _SKEW),
+    RankedAggregation(
+        "median",
+        (NUMERIC,),
+        NUMERIC,
+        "avg(if(abs(2 * {1} - {2} - 1) <= 1, double({0}), null))",
+        gathered=_GATHERED_MEDIAN,
+    ),
 )
 
 FLAGS = (
     # A null flag is neither true nor false, but it does count as a row.
-    Aggregation("percent_true", (BOOLEAN,), NUMERIC, "count_if({0}) / count(*)"),
-    Aggregation("num_true", (BOOLEAN,), NUMERIC, "count_if({0})", empty=0),
-    Aggregation("any", (BOOLEAN,), BOOLEAN, "count_if({0}) > 0", empty=False),
-    Aggregation("all", (BOOLEAN,), BOOLEAN, "count_if(not {0}) = 0", empty=True),
+    Aggregation("percent_true", (BOOLEAN,), NUMERIC, "count_if({0}) / count(*)", running=_mean("if({0}, 1, 0)")),
+    _count("num_true", (BOOLEAN,), "{0}"),
+    Aggregation("any", (BOOLEAN,), BOOLEAN, "count_if({0}) > 0", empty=False, running=_tally("{0}", "{0} > 0")),
+    Aggregation("all", (BOOLEAN,), BOOLEAN, "count_if(not {0}) = 0", empty=True, running=_tally("not {0}", "{0} = 0")),
 )
 
 CATEGORIES = (
-    FrequencyAggregation("num_unique", (ANY_CATEGORY,), NUMERIC, "count({0})", empty=0),
-    # The smallest value wins a tie.
-    FrequencyAggregation("mode", (ANY_CATEGORY,), None, "min(if({0} is null, null, struct(-{1}, {0}))).col2"),
+    FrequencyAggregation(
+        "num_unique",
+        (ANY_CATEGORY,),
+        NUMERIC,
+        "count({0})",
+        empty=0,
+        running=_tally("{0} is not null and {1} = {2}"),
+        gathered="bigint(size(array_distinct(collect_list({0}))))",
+    ),
+    FrequencyAggregation(
+        "mode",
+        (ANY_CATEGORY,),
+        None,
+        f"min({_BY_FREQUENCY}).value",
+        # Counts only grow, so the value that has reached the highest count so far still has it.
+        running=Running((Total("min", _BY_FREQUENCY),), "({0}).value"),
+        gathered=_GATHERED_MODE,
+    ),
     # In nats, with null as a category of its own.
     FrequencyAggregation(
         "entropy", (ANY_CATEGORY,), NUMERIC, "if(count({1}) = 1, 0D, ln(sum({1})) - sum({1} * ln({1})) / sum({1}))"
     ),
     CommonValuesAggregation("n_most_common", (ANY_CATEGORY,), None, "max({0})", {"n": 3}),
     # The share of all rows, nulls included, that have the value.
-    Aggregation("share_equal", (ANY_CATEGORY,), NUMERIC, f"avg({indicator('{0}', '{value}')})", {"value": 1}),
+    Aggregation("share_equal", (ANY_CATEGORY,), NUMERIC, f"avg({_IS_VALUE})", {"value": 1}, running=_mean(_IS_VALUE)),
 )
 
 OVER_TIME = (
     # The value on the earliest or latest row, even if it is null.
     PositionAggregation("first", (ANY_VALUE,), None, "min_by({0}, {1})"),
     PositionAggregation("last", (ANY_VALUE,), None, "max_by({0}, {1})"),
-    Aggregation("min_date", (ANY_TIME,), DATETIME, "min({0})"),
-    Aggregation("max_date", (ANY_TIME,), DATETIME, "max({0})"),
+    Aggregation("min_date", (ANY_TIME,), DATETIME, "min({0})", running=_total("min")),
+    Aggregation("max_date", (ANY_TIME,), DATETIME, "max({0})", running=_total("max")),
     Aggregation("time_since_first", (TIME_INDEX,), NUMERIC, seconds_between("min({0})", CUTOFF), _AT_CUTOFF),
     Aggregation("time_since_last", (TIME_INDEX,), NUMERIC, seconds_between("max({0})", CUTOFF), _AT_CUTOFF),
     Aggregation(
@@ -84,20 +138,15 @@ OVER_TIME = (
     Aggregation("trend", (NUMERIC, TIME_INDEX), NUMERIC, _TREND),
 )
 
-
-def _count(kind: type[Aggregation], name: str, condition: str, parameters: dict[str, object]) -> Aggregation:
-    return kind(name, (NUMERIC,), NUMERIC, f"count_if({condition})", parameters, empty=0)
-
-
 COUNTS = (
-    _count(Aggregation, "count_greater_than", "{0} > {threshold}", _THRESHOLD),
-    _count(Aggregation, "count_less_than", "{0} < {threshold}", _THRESHOLD),
-    _count(Aggregation, "count_inside_range", "{0} >= {lower} and {0} <= {upper}", _RANGE),
-    _count(Aggregation, "count_outside_range", "{0} < {lower} or {0} > {upper}", _RANGE),
-    _count(DeviationAggregation, "count_above_mean", "{0} > 0", {}),
-    _count(DeviationAggregation, "count_below_mean", "{0} < 0", {}),
-    _count(DeviationAggregation, "count_inside_nth_std", "{1}", _DEVIATIONS),
-    _count(DeviationAggregation, "count_outside_nth_std", "not {1}", _DEVIATIONS),
+    _count("count_greater_than", (NUMERIC,), "{0} > {threshold}", _THRESHOLD),
+    _count("count_less_than", (NUMERIC,), "{0} < {threshold}", _THRESHOLD),
+    _count("count_inside_range", (NUMERIC,), "{0} >= {lower} and {0} <= {upper}", _RANGE),
+    _count("count_outside_range", (NUMERIC,), "{0} < {lower} or {0} > {upper}", _RANGE),
+    DeviationAggregation("count_above_mean", (NUMERIC,), NUMERIC, "count_if({0} > 0)", empty=0),
+    DeviationAggregation("count_below_mean", (NUMERIC,), NUMERIC, "count_if({0} < 0)", empty=0),
+    DeviationAggregation("count_inside_nth_std", (NUMERIC,), NUMERIC, "count_if({1})", _DEVIATIONS, empty=0),
+    DeviationAggregation("count_outside_nth_std", (NUMERIC,), NUMERIC, "count_if(not {1})", _DEVIATIONS, empty=0),
 )
 
 ALL = (*SUMMARIES, *FLAGS, *CATEGORIES, *OVER_TIME, *COUNTS)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from loanloom.functions.sql import literal, quote
 from loanloom.logical_types import LogicalType
+from loanloom.operators.hot_keys import GroupSize
 from loanloom.workspace import materialize
 
 # Parameters that belong to a run rather than to a feature. They do not appear in feature names.
@@ -23,12 +24,18 @@ class Layout:
     """How a table's rows are identified, ordered and grouped.
 
     Aggregations give one row per ``group``. Ordered transforms restart in each group, and without one they run through
-    the whole table.
+    the whole table. ``group_size`` is set only for a part of ``GroupsBySize``.
     """
 
     key: str | None = None
     time: str | None = None
     group: tuple[str, ...] = ()
+    group_size: GroupSize | None = None
+
+    @property
+    def groups_are_whole(self) -> bool:
+        """Whether each group is known to lie in one partition."""
+        return self.group_size in ("small", "large")
 
     @property
     def order(self) -> list[str]:
@@ -86,12 +93,16 @@ class Primitive:
         """A copy that synthesis applies only to the columns of the named tables."""
         return replace(self, tables=tables)
 
-    def column(self, name: str, *arguments: str, **placeholders: str) -> Column:
-        """The expression as a column called ``name``. Arguments and extra placeholders are given as SQL."""
+    def column(self, name: str, *arguments: str) -> Column:
+        """The expression as a column called ``name``. The arguments are given as SQL."""
         if callable(self.expression):
             return self.expression(*map(F.expr, arguments), **self.parameters).alias(name)
+        return F.expr(f"{self.sql(*arguments)} as {quote(name)}")
+
+    def sql(self, *arguments: str) -> str:
+        """An expression that is SQL, with its arguments and parameters filled in."""
         used = {key: literal(value) for key, value in self.parameters.items() if f"{{{key}}}" in self.expression}
-        return F.expr(f"({self.expression.format(*arguments, **used, **placeholders)}) as {quote(name)}")
+        return f"({self.expression.format(*arguments, **used)})"
 
 
 class Call(NamedTuple):
@@ -113,6 +124,11 @@ def by_kind(calls: Calls) -> dict[type, dict[str, Call]]:
     return kinds
 
 
+def input_columns(calls: Calls) -> list[str]:
+    """The columns that the calls read, each once."""
+    return list(dict.fromkeys(column for call in calls.values() for column in call.columns))
+
+
 def ensure_key(rows: DataFrame, layout: Layout) -> tuple[DataFrame, Layout]:
     """Give keyless rows a key. It is stored, because a recomputation might hand the numbers out differently."""
     if layout.key:

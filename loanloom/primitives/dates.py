@@ -52,13 +52,14 @@ def _part_of_day(time: Column, bands: Sequence[tuple[int, str]]) -> Column:
 
 _TIME = (ANY_TIME,)
 _HOUR = _FIELDS["hour"]
+_IN_HOURS = f"{_HOUR} >= {{first}} and {_HOUR} <= {{last}}"
 _CALENDAR = {"calendar": None}
 
 ALL = (
     *(Transform(name, _TIME, ORDINAL, sql) for name, sql in _FIELDS.items()),
     *(Transform(name, _TIME, BOOLEAN, sql) for name, sql in _FLAGS.items()),
     Transform("part_of_day", _TIME, CATEGORICAL, _part_of_day, {"bands": PARTS_OF_DAY}),
-    Transform("is_working_hours", _TIME, BOOLEAN, f"{_HOUR} between {{first}} and {{last}}", {"first": 8, "last": 18}),
+    Transform("is_working_hours", _TIME, BOOLEAN, _IN_HOURS, {"first": 8, "last": 18}),
     Transform("is_lunch_time", _TIME, BOOLEAN, f"{_HOUR} = {{hour}}", {"hour": 12}),
     Transform("time_since", _TIME, NUMERIC, seconds_between("{0}", CUTOFF), {"cutoff": None}),
     HolidayTransform("date_to_holiday", _TIME, CATEGORICAL, "{0}.name", _CALENDAR),

@@ -76,7 +76,7 @@ def _rolling_outlier_count(rows: OrderedRows, value: Column, time: Column, lengt
 
 
 LAGS = (
-    OrderedTransform("time_since_previous", (TIME_INDEX,), NUMERIC, _time_since_previous),
+    OrderedTransform("time_since_previous", (TIME_INDEX,), NUMERIC, _time_since_previous, gap_only=True),
     OrderedTransform("diff_datetime", (ANY_TIME,), DURATION, lambda rows, time: _interval(rows.lag(time), time)),
     OrderedTransform("lag", (ANY_VALUE, TIME_INDEX), None, _lag, _PERIODS),
     OrderedTransform("numeric_lag", _NUMBER_IN_TIME, NUMERIC, _lag, _PERIODS),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,15 +29,21 @@ class Transform(Primitive):
         return rows.select("*", *(call.primitive.column(name, *quoted(call.columns)) for name, call in calls.items()))
 
 
+@dataclass(frozen=True, eq=False)
 class OrderedTransform(Transform):
-    """Also sees the rows before it. The expression is a function whose first argument is an ``OrderedRows``."""
+    """Also sees the rows before it. The expression is a function whose first argument is an ``OrderedRows``.
+
+    ``gap_only`` says that it asks for nothing but ``previous_time``, which a whole table of dates gives without a sort.
+    """
+
+    gap_only: bool = False
 
     multi_pass = True
     needs_key = True
 
     @staticmethod
     def compute(rows: DataFrame, layout: Layout, calls: Calls) -> DataFrame:
-        sequence = OrderedRows(rows, layout.order, layout.group)
+        sequence = OrderedRows(rows, layout.order, layout.group, short=layout.groups_are_whole)
         return sequence.with_columns(
             {
                 name: primitive.expression(sequence, *map(F.expr, quoted(columns)), **primitive.parameters)

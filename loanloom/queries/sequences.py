@@ -16,7 +16,6 @@ from loanloom.primitives import Layout, transform
 from loanloom.primitives.sequences import rolling_quartiles
 from loanloom.queries.common import PER_CUSTOMER, WHOLE_BOOK, in_whole_seconds, per_loan
 from loanloom.sources.tables import read_table
-from loanloom.workspace import materialize
 
 
 def _sequence_sql(columns: str, layout: Layout, frame: str = "unbounded preceding and current row") -> str:
@@ -94,9 +93,9 @@ CUSTOMER_CUMULATIVE_SQL = _sequence_sql(_CUMULATIVE, PER_CUSTOMER)
 def percentile_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact percentile of the amount in the whole book, and among the customer's own loans."""
     loans = read_table(spark, data_dir, "loans").select("loan_id", "customer_id", "amount")
-    overall = materialize(with_percentiles(loans, {"table_percentile": "amount"}, "loan_id"))
-    both = with_percentiles(overall, {"customer_percentile": "amount"}, "loan_id", keys=["customer_id"])
-    return both.drop("customer_id", "amount")
+    own = with_percentiles(loans, {"customer_percentile": "amount"}, "loan_id", keys=["customer_id"])
+    both = with_percentiles(own, {"table_percentile": "amount"}, "loan_id", values_from=loans)
+    return both.select("loan_id", "table_percentile", "customer_percentile")
 
 
 _PERCENTILE = """(rank() over (partition by {0} order by amount) + count(*) over (partition by {0} order by amount))

@@ -8,16 +8,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.functions.sql import assign
-from loanloom.jobs.features import customer_matrix, loan_entities, write_feature_records
+from loanloom.jobs.features import customer_matrix, loan_entities, matrix_at_cutoffs, write_feature_records
 from loanloom.jobs.lending_primitives import COST_RATE, GINI, LONGEST_DEFAULT_STREAK
 from loanloom.logical_types import CATEGORICAL, NUMERIC
-from loanloom.operators.profile import screen_columns
 from loanloom.plans.entities import Entity, EntitySet, Relationship, normalize
 from loanloom.plans.features import define_features, describe_features
-from loanloom.plans.synthesis import compute_named, to_long, with_plain_names
+from loanloom.plans.synthesis import PackedMatrix, compute_named, compute_packed, to_long, with_plain_names
 from loanloom.primitives import AGGREGATIONS, TRANSFORMS, Aggregation, Transform, aggregation, transform
 from loanloom.primitives.transform_kinds import DecayTransform, OrderedTransform
-from loanloom.queries.aggregations import AGG_MOMENTS_SQL
 from loanloom.queries.common import DAYS_TO_NEW_YEAR_SQL, in_whole_seconds, mode_sql
 from loanloom.sources.sinks import write_json_records
 from loanloom.sources.tables import read_table
@@ -69,8 +67,16 @@ def _customer_columns(
     return compute_named(entities, "customers", features, columns, **options)
 
 
-def default_features_sql(keys: str = "customer_id", sequence: str = "", visible: str = "true") -> str:
-    """DuckDB SQL for the default features of a table ``book``. ``sequence`` partitions the gaps between loans."""
+_OWNERS = "(select {}, first(annual_income order by loan_id) as annual_income from book group by all)"
+_CUSTOMERS = _OWNERS.format("customer_id")
+
+
+def default_features_sql(keys: str = "customer_id", sequence: str = "", visible: str = "true", targets: str = "") -> str:
+    """DuckDB SQL for the default features of the ``visible`` loans of a table ``book``.
+
+    ``sequence`` partitions the gaps between loans. ``targets``, with a customer and income each, replace its groups.
+    """
+    paired = f"join {targets} using (customer_id)" if targets else ""
     aggregates = {"max": "max({})", "mean": "avg({})", "min": "min({})", "num_unique": "count(distinct {})"}
     aggregates["percent_true"] = "avg(if({}, 1, 0))"
     plain = [
@@ -84,14 +90,15 @@ def default_features_sql(keys: str = "customer_id", sequence: str = "", visible:
     counts = ("loan_count", "num_unique")
     results = [f"coalesce({name}, 0) as {name}" if name.startswith(counts) else name for name in DEFAULT_COLUMNS]
     return f"""(
-with derived as (
+with transformed as (
     select *, day(loan_date)::int as day, dayofyear(loan_date)::int as day_of_year, month(loan_date)::int as month,
         year(loan_date)::int as year, loan_date = last_day(loan_date) as is_month_end,
         day(loan_date) = 1 as is_month_start, {DAYS_TO_NEW_YEAR_SQL} as distance_to_holiday,
         (loan_date - lag(loan_date) over ({sequence} order by loan_date, loan_id)) * 86400 as time_since_previous
-    from book where {visible})
+    from book),
+derived as (select * from transformed {paired} where {visible})
 select {keys}, {", ".join(results)}
-from (select {keys}, first(annual_income order by loan_id) as annual_income from book group by all)
+from {targets or _OWNERS.format(keys)}
 left join (select {keys}, count(*) as loan_count, {", ".join(plain)} from derived group by all) using ({keys})
 {" ".join(modes)})"""
 
@@ -119,6 +126,20 @@ SYNTHESIS_AT_CUTOFF_SQL = f"""
 with {_BOOK} select * from {default_features_sql(visible=f"loan_date <= '{MID_2022}'")}"""
 
 
+def synthesis_at_cutoff_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The default features for each pair of customer and cutoff date, from the loans made by then."""
+    cutoffs = read_table(spark, data_dir, "cutoff_times")
+    matrix, _ = matrix_at_cutoffs(read_table(spark, data_dir, "loans"), cutoffs)
+    short_names = {recipe: name for name, recipe in DEFAULT_COLUMNS.items()}
+    return in_whole_seconds(matrix.withColumnsRenamed(short_names), *EXTREME_GAPS)
+
+
+_CUTOFFS = f"(select * from cutoff_times left join {_CUSTOMERS} using (customer_id))"
+SYNTHESIS_AT_CUTOFF_TIMES_SQL = f"""
+with {_BOOK} select * from cutoff_times
+join {default_features_sql("cutoff_id", visible="loan_date <= cutoff_date", targets=_CUTOFFS)} using (cutoff_id)"""
+
+
 def feature_stacking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Aggregates of logarithms and logarithms of aggregates, a row per customer and recipe. Stores the definitions."""
     loans = read_table(spark, data_dir, "loans")
@@ -179,6 +200,37 @@ from (select *, amount::double + fee as amount_plus_fee, amount::double * fee as
 group by customer_id"""
 
 
+def synthesis_flag_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Depth 3: logic on flags per customer, such as having borrowed both on a weekend and at a month's end."""
+    transforms = ["is_weekend", "is_month_end", "and", "or", "not", "multiply_boolean", "multiply_numeric_boolean"]
+    matrix, _ = customer_matrix(read_table(spark, data_dir, "loans"), transforms, ["any"], max_depth=3)
+    return to_long(matrix, ["customer_id"]).drop("text_value")
+
+
+_AT_END, _ON_WEEKEND = (f"ANY(loans.{flag}(loan_date))" for flag in ("IS_MONTH_END", "IS_WEEKEND"))
+_FLAG_COMBINATIONS = {
+    "annual_income": "annual_income",
+    _AT_END: "at_end",
+    _ON_WEEKEND: "on_weekend",
+    f"NOT({_AT_END})": "not at_end",
+    f"NOT({_ON_WEEKEND})": "not on_weekend",
+    f"AND({_ON_WEEKEND}, {_AT_END})": "on_weekend and at_end",
+    f"OR({_ON_WEEKEND}, {_AT_END})": "on_weekend or at_end",
+    f"MULTIPLY_BOOLEAN({_ON_WEEKEND}, {_AT_END})": "on_weekend::int * at_end::int",
+    f"MULTIPLY_NUMERIC_BOOLEAN(annual_income, {_AT_END})": "annual_income * at_end::int",
+    f"MULTIPLY_NUMERIC_BOOLEAN(annual_income, {_ON_WEEKEND})": "annual_income * on_weekend::int",
+}
+SYNTHESIS_FLAG_COMBINATIONS_SQL = f"""
+with {_BOOK},
+flags as (
+    select customer_id, count(*) filter (loan_date = last_day(loan_date)) > 0 as at_end,
+        count(*) filter (isodow(loan_date) > 5) > 0 as on_weekend
+    from book group by all)
+select customer_id, unnest({list(_FLAG_COMBINATIONS)}) as feature_name,
+    unnest([{", ".join(f"({value})::double" for value in _FLAG_COMBINATIONS.values())}]) as number_value
+from flags join {_CUSTOMERS} using (customer_id)"""
+
+
 def synthesis_ordered_transforms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer: the maximum and mean of the book-wide running sum, change and percentile of the amount."""
     transforms, aggregations = ("cum_sum", "diff", "percentile"), ("max", "mean")
@@ -334,24 +386,6 @@ from activity left join {mode_sql("activity", "user_id", "event_type")} using (u
 left join {mode_sql("activity", "user_id", "hour")} using (user_id) group by all"""
 
 
-def feature_screening(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which spread features are worth keeping: per feature, the share of customers for whom it is undefined."""
-    matrix, _ = customer_matrix(read_table(spark, data_dir, "loans"), [], ["std", "skew"])
-    return screen_columns(matrix.drop("customer_id")).withColumnRenamed("column_name", "feature_name")
-
-
-FEATURE_SCREENING_SQL = f"""
-with {_BOOK},
-cells as (
-    select unnest(['annual_income', 'SKEW(loans.amount)', 'SKEW(loans.fee)', 'STD(loans.amount)', 'STD(loans.fee)'])
-            as feature_name,
-        unnest([income, skew_amount, skew_fee, std_amount, std_fee]) as value
-    from (select customer_id, first(annual_income order by loan_id) as income from book group by customer_id)
-    join ({AGG_MOMENTS_SQL}) using (customer_id))
-select feature_name, 1 - count(value) / count(*) as null_share, count(distinct value) <= 1 as is_constant
-from cells group by feature_name"""
-
-
 def feature_request_any_primitives(spark: SparkSession, data_dir: str) -> DataFrame:
     """An open request for the selected customers, from JSON documents to a written matrix and its definitions.
 
@@ -368,27 +402,29 @@ def feature_request_any_primitives(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def synthesis_full_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Thousands of features per customer: every applicable primitive of the catalogue, stacked to depth 2.
+    """Some thirty thousand features per customer, packed into one array per type. Stores their definitions."""
+    matrix = full_catalogue(read_table(spark, data_dir, "loans"), read_table(spark, data_dir, "holiday_calendar"))
+    write_json_records(matrix.describe(), f"{scratch_folder(spark, 'catalogue')}/definitions")
+    return matrix.rows
+
 
-    Customers have no time order, so transforms that follow one apply to loans only. So do transforms of two columns:
-    pairing every two aggregates would add some 20,000 features. Constants that would leave a value unchanged are
-    replaced by a year's twelve months.
+def full_catalogue(loans: DataFrame, calendar: DataFrame) -> PackedMatrix:
+    """Every applicable primitive of the catalogue, stacked to depth 2.
+
+    Customers have no time order, so transforms that follow one apply to loans only. Constants that would leave a value
+    unchanged are replaced by a year's twelve months.
     """
     transforms = []
-    for primitive in TRANSFORMS.values():
+    for primitive in map(as_of_end, TRANSFORMS.values()):
         if "value" in primitive.parameters and primitive.inputs == (NUMERIC,):
             primitive = primitive.using(value=12)
-        loans_only = len(primitive.inputs) > 1 or isinstance(primitive, OrderedTransform | DecayTransform)
-        transforms.append(primitive.on("loans") if loans_only else primitive)
-    matrix, _ = customer_matrix(
-        read_table(spark, data_dir, "loans"),
-        [_as_of_end(primitive) for primitive in transforms],
-        [_as_of_end(primitive) for primitive in AGGREGATIONS.values()],
-        calendar=read_table(spark, data_dir, "holiday_calendar"),
-    )
-    return with_plain_names(matrix)
+        follows_time = isinstance(primitive, OrderedTransform | DecayTransform)
+        transforms.append(primitive.on("loans") if follows_time else primitive)
+    entities = loan_entities(loans)
+    features = define_features(entities, "customers", transforms, map(as_of_end, AGGREGATIONS.values()))
+    return compute_packed(entities, "customers", features, calendar=calendar)
 
 
-def _as_of_end(primitive: Transform | Aggregation) -> Transform | Aggregation:
+def as_of_end(primitive: Transform | Aggregation) -> Transform | Aggregation:
     """Measure ages from a fixed day rather than from now, without hiding undated loans as a run's cutoff would."""
     return primitive.using(cutoff=END_OF_BOOK) if "cutoff" in primitive.parameters else primitive

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+import random
 from datetime import date, datetime
+from fractions import Fraction
 
 import pandas as pd
 import pytest
@@ -31,12 +33,14 @@ def applied(spark, schema, rows, *primitives):
     return [list(column) for column in zip(*rows_of(transform_rows(table, Layout(), calls).select(*calls)))]
 
 
-def assert_reduces(spark, data_type, names, cases):
-    """``cases`` pairs a group's values, in time order, with the expected result of each named aggregation."""
+def assert_reduces(spark, data_type, primitives, cases):
+    """``cases`` pairs a group's values, in time order, with the result of each aggregation at every group size."""
     rows = [(group, value) for group, (values, _) in enumerate(cases) for value in values]
     table = frame(spark, [(key, *row) for key, row in enumerate(rows)], f"id int, team int, x {data_type}")
-    actual = aggregate_rows(table, Layout("id", group=("team",)), {name: aggregation(name)("x") for name in names})
-    assert_same_rows(actual, [(group, *expected) for group, (_, expected) in enumerate(cases)])
+    calls = {f"result{index}": aggregation(primitive)("x") for index, primitive in enumerate(primitives)}
+    for size in ("small", "large", "hot"):
+        actual = aggregate_rows(table.repartition(5), Layout("id", group=("team",), group_size=size), calls)
+        assert_same_rows(actual, [(group, *expected) for group, (_, expected) in enumerate(cases)])
 
 
 @pytest.mark.parametrize("ansi", [True, False])
@@ -130,6 +134,13 @@ def test_moments_of_small_and_constant_groups(spark):
     assert_reduces(spark, "bigint", ["sum", "var_pop", "std", "skew", "median"], cases)
 
 
+def test_adding_a_constant_leaves_the_moments_unchanged(spark):
+    values = pd.Series([1, 2, 9, 4, 4, 7])
+    expected = values.var(ddof=0), values.std(), values.skew()
+    cases = [((values + shift).tolist(), expected) for shift in (0, 9_000_000_000, -(10**15), LARGEST - 9)]
+    assert_reduces(spark, "bigint", ["var_pop", "std", "skew"], cases)
+
+
 AROUND_MEAN = ["count_above_mean", "count_below_mean", "count_inside_nth_std", "count_outside_nth_std"]
 
 
@@ -145,6 +156,25 @@ def test_integers_on_a_boundary_are_judged_exactly(spark):
     assert_reduces(spark, "bigint", AROUND_MEAN, cases)
 
 
+@pytest.mark.parametrize("deviations", [1, 1.5, 1.00001])
+def test_counts_around_the_mean_equal_python_integers_at_any_size(spark, deviations):
+    def counts(values):
+        size, total = len(values), sum(values)
+        offsets = [size * value - total for value in values]
+        allowed = Fraction(str(deviations)) ** 2 * (size * sum(value**2 for value in values) - total**2)
+        inside = sum(offset**2 <= allowed for offset in offsets)
+        return sum(offset > 0 for offset in offsets), sum(offset < 0 for offset in offsets), inside, size - inside
+
+    chance = random.Random(0)
+    groups = [[base + 1, base + 2, base + 3] for base in (10**12, 10**15, LARGEST - 3, -LARGEST - 2)]
+    for _ in range(400):
+        poles = [chance.choice([-1, 1]) * chance.getrandbits(chance.choice([5, 26, 40, 62])) for _ in range(2)]
+        groups.append([chance.choice(poles) + chance.randrange(3) for _ in range(chance.randint(1, 6))])
+    groups += [[-LARGEST - 1, LARGEST] * 300, [-LARGEST - 1, -LARGEST, LARGEST, LARGEST]]
+    primitives = [*AROUND_MEAN[:2], *(aggregation(name, deviations=deviations) for name in AROUND_MEAN[2:])]
+    assert_reduces(spark, "bigint", primitives, [(values, counts(values)) for values in groups])
+
+
 def test_fractions_on_a_boundary_are_inside(spark):
     assert_reduces(spark, "double", AROUND_MEAN, [([0.1] * 10, (0, 0, 10, 0)), ([0.1, 0.7], (1, 1, 2, 0))])
 
@@ -154,6 +184,7 @@ def test_categories_with_ties_and_nulls(spark):
         (["short", "long"], ("long", 2, math.log(2), "short", "long")),
         ([None, None, "", "b"], ("", 2, 1.5 * math.log(2), None, "b")),
         (["a", "Z", "\U0001f600", "～", None], ("Z", 4, math.log(5), "a", None)),
+        ([*"cabbcb"], ("b", 3, math.log(6) - math.log(2) / 3 - math.log(3) / 2, "c", "b")),
         ([None], (None, 0, 0.0, None, None)),
     ]
     assert_reduces(spark, "string", ["mode", "num_unique", "entropy", "first", "last"], cases)
