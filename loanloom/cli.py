@@ -10,18 +10,24 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.jobs import exports, history, records, requests, updates
-from loanloom.jobs.features import write_feature_records
+from loanloom.jobs import evaluation, exports, history, records, requests, updates
+from loanloom.jobs.features import matrix_at_cutoffs, write_feature_records
+from loanloom.jobs.open_schema import FIELD_TYPES, write_open_features
 from loanloom.jobs.summary import write_customer_summary
+from loanloom.logical_types import LogicalType
 from loanloom.models.default_risk import score_defaults
 from loanloom.operators.joins import Ids
 from loanloom.primitives import UnknownPrimitiveError
 from loanloom.sources.documents import read_document_lines, read_documents
 from loanloom.sources.sinks import require_new, write_all, write_parquet
 from loanloom.streaming import feed, files, gaps, runner
+from loanloom.workspace import default_settings
 
 log = logging.getLogger(__name__)
 
+# Spark's own default would give a task no more than 32 small files, and starting it would outweigh the work.
+SESSION_DEFAULTS = {"spark.sql.files.openCostInBytes": "256k"}
+
 Job = Callable[[SparkSession, argparse.Namespace], object]
 
 _FILE_STREAMS = {"customer-features": files.start_customer_summary, "documents": files.start_document_ingest}
@@ -53,8 +59,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     spark = SparkSession.builder.appName(f"loanloom {args.command}").getOrCreate()
     try:
-        args.job(spark, args)
-    except (FileExistsError, UnknownPrimitiveError) as refusal:
+        with default_settings(spark, SESSION_DEFAULTS):
+            args.job(spark, args)
+    except (FileExistsError, FileNotFoundError, UnknownPrimitiveError) as refusal:
         parser.error(str(refusal))
     log.info("Finished %s", {name: value for name, value in vars(args).items() if name != "job"})
 
@@ -77,12 +84,20 @@ def build_parser() -> argparse.ArgumentParser:
     summary.add_argument("--variances", action="store_true", help="add the variances of fee and amount")
 
     features = add("features", _features, "documents")
-    features.add_argument("--transforms", nargs="*", metavar="NAME", help="omit for the defaults, leave empty for none")
-    features.add_argument("--aggregations", nargs="*", metavar="NAME", help="as for --transforms")
-    features.add_argument("--max-depth", type=int, default=2, help="how many primitives may be stacked")
-    features.add_argument("--scope", choices=("table", "entity"), default="table", help="reach of ordered transforms")
-    features.add_argument("--cutoff", type=date.fromisoformat, help="ignore loans after this day")
-    features.add_argument("--calendar", help="Parquet holiday calendar for the holiday primitives")
+    inferred = add("infer-features", _infer_features, "documents")
+    inferred.add_argument(
+        "--declare", nargs="+", type=_declared_field, default=[], metavar="NAME=TYPE", help="override inferred types"
+    )
+    at_cutoffs = add("features-at-cutoffs", _features_at_cutoffs, "loans", "cutoffs")
+    for command in (features, inferred, at_cutoffs, add("correlations", _correlations, "loans")):
+        command.add_argument("--transforms", nargs="*", metavar="NAME", help="omit for the defaults; empty for none")
+        command.add_argument("--aggregations", nargs="*", metavar="NAME", help="as for --transforms")
+    for command in (features, inferred, at_cutoffs):
+        command.add_argument("--scope", choices=("table", "entity"), default="table", help="reach of ordered transforms")
+        command.add_argument("--calendar", help="Parquet holiday calendar for the holiday primitives")
+    for command in (features, inferred):
+        command.add_argument("--max-depth", type=int, default=2, help="how many primitives may be stacked")
+        command.add_argument("--cutoff", type=date.fromisoformat, help="ignore loans after this day")
 
     for command in (features, add("raw-records", _raw_records, "documents")):
         selection = command.add_mutually_exclusive_group()
@@ -99,35 +114,45 @@ def build_parser() -> argparse.ArgumentParser:
     add("merge", _merge, "loans", "feed")
     add("refresh", _refresh, "loans", "feed")
     add("score", _score, "loans").add_argument("--since", type=date.fromisoformat, required=True)
+    add("backtest", _backtest, "loans").add_argument("--since", type=date.fromisoformat, required=True)
 
     stream = add("stream", _stream, "source")
     stream.add_argument("--keep", choices=[*_FILE_STREAMS, *_FEED_STREAMS], required=True, help="what to keep current")
     stream.add_argument("--interval", help='keep running, with a batch every "1 minute" or so; by default catch up')
     stream.add_argument("--max-files", type=int, help="the most files in one batch")
+
+    for command in (summary, inferred, stream):
+        command.add_argument("--date-pattern", help="Spark pattern of the dates, if they are not day/month/year")
     return parser
 
 
 def _customer_features(spark: SparkSession, args: argparse.Namespace) -> None:
     """Summarise loan CSV files into the income and eleven fixed features per customer, as Parquet."""
-    write_customer_summary(spark, args.csv, args.output, args.variances)
+    write_customer_summary(spark, args.csv, args.output, args.variances, args.date_pattern)
 
 
 def _features(spark: SparkSession, args: argparse.Namespace) -> None:
     """Synthesise features per customer from JSON documents, as JSON records."""
-    write_feature_records(
-        _documents(spark, args),
-        args.output,
-        args.transforms,
-        args.aggregations,
-        _customers(spark, args),
-        max_depth=args.max_depth,
-        scope=args.scope,
-        cutoff=args.cutoff,
-        calendar=spark.read.parquet(args.calendar) if args.calendar else None,
-    )
+    request = (args.transforms, args.aggregations, _customers(spark, args))
+    write_feature_records(_documents(spark, args), args.output, *request, **_synthesis_options(spark, args))
     _warn_of_rejections(spark, args)
 
 
+def _infer_features(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Synthesise features per customer from whatever fields the loans in JSON documents have."""
+    request = (args.transforms, args.aggregations, dict(args.declare), args.date_pattern)
+    write_open_features(_documents(spark, args), args.output, *request, **_synthesis_options(spark, args))
+    _warn_of_rejections(spark, args)
+
+
+def _features_at_cutoffs(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Synthesise features for each listed customer as of the listed day, as Parquet."""
+    require_new(spark, args.output)
+    tables = map(spark.read.parquet, (args.loans, args.cutoffs))
+    matrix, _ = matrix_at_cutoffs(*tables, args.transforms, args.aggregations, **_synthesis_options(spark, args))
+    write_parquet(matrix, args.output)
+
+
 def _raw_records(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export the typed, valid loans in JSON documents as flat JSON records."""
     records.write_raw_records(_documents(spark, args), args.output, _customers(spark, args))
@@ -187,9 +212,24 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     write_parquet(score_defaults(spark.read.parquet(args.loans), args.since), args.output)
 
 
+def _backtest(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Measure how well each fixed feature, taken before a day, predicts default on the next loan."""
+    write_parquet(evaluation.backtest_summary(spark.read.parquet(args.loans), args.since), args.output)
+
+
+def _correlations(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Correlate every two numeric synthesised features across customers."""
+    loans = spark.read.parquet(args.loans)
+    write_parquet(evaluation.correlate_features(loans, args.transforms, args.aggregations), args.output)
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep stored tables current while CSV files, JSON documents or feed messages arrive."""
     options = {"maxFilesPerTrigger": args.max_files} if args.max_files else {}
+    if args.date_pattern:
+        if args.keep != "customer-features":
+            raise SystemExit("Of the streams, only customer-features takes a --date-pattern.")
+        options["date_pattern"] = args.date_pattern
     if args.keep in _FILE_STREAMS:
         start = partial(_FILE_STREAMS[args.keep], spark, args.source, **options)
     else:
@@ -201,6 +241,19 @@ def _documents(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return (read_document_lines if args.lines else read_documents)(spark, args.documents)
 
 
+def _declared_field(text: str) -> tuple[str, LogicalType]:
+    name, _, label = text.rpartition("=")
+    types = {kind.label: kind for kind in FIELD_TYPES}
+    if not name or label not in types:
+        raise argparse.ArgumentTypeError(f"expected NAME=TYPE with one of the types {', '.join(types)}")
+    return name, types[label]
+
+
+def _synthesis_options(spark: SparkSession, args: argparse.Namespace) -> dict[str, object]:
+    options = {name: value for name, value in vars(args).items() if name in ("max_depth", "scope", "cutoff")}
+    return options | {"calendar": spark.read.parquet(args.calendar) if args.calendar else None}
+
+
 def _customers(spark: SparkSession, args: argparse.Namespace) -> Ids:
     return spark.read.parquet(args.customer_table) if args.customer_table else args.customers
 

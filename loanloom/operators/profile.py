@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.parsing import parse_date, parse_number
-from loanloom.functions.sql import literal, quote, quoted
+from loanloom.functions.sql import literal, quote, quoted, with_null_row
 from loanloom.logical_types import CATEGORICAL, METADATA_KEY
 from loanloom.operators.ordered import with_row_number
 from loanloom.workspace import materialize
@@ -34,29 +34,37 @@ def screen_columns(rows: DataFrame) -> DataFrame:
     return rows.selectExpr(f"array({described}) as columns").selectExpr("inline(columns)")
 
 
-def infer_logical_types(
-    rows: DataFrame, keys: Sequence[str] = (), max_categories: int = 32, min_percent: int = 95
+def infer_logical_types(rows: DataFrame, keys: Sequence[str] = (), **options: object) -> DataFrame:
+    """Classify every column from its values as text, one row per column. ``options`` are those of ``classify_fields``."""
+    text = [F.col(quote(name)).cast("string").alias(name) for name in rows.columns]
+    cells = with_null_row(rows).unpivot([], text, "field_name", "value")
+    return classify_fields(cells, keys, "bigint", **options).withColumnRenamed("number_count", "integer_count")
+
+
+def classify_fields(
+    cells: DataFrame,
+    keys: Sequence[str] = (),
+    number_type: str = "double",
+    date_pattern: str | None = None,
+    max_categories: int = 32,
+    min_percent: int = 95,
 ) -> DataFrame:
-    """Classify every text column from its values, one row per column.
+    """The ``logical_type`` of each ``field_name``, with the counts behind it, from all its texts in ``value``.
 
-    In order of precedence a column is a ``key`` if the caller says so, ``datetime`` if at least ``min_percent`` of its
-    values are dates, ``categorical`` if it has few distinct values, and ``numeric`` if at least ``min_percent`` are
-    integers. Any other column, and one without values, is ``unknown``.
+    In order of precedence a field is a ``key`` if the caller says so, ``datetime`` if at least ``min_percent`` of its
+    values are dates, ``categorical`` if it has few distinct values, and ``numeric`` if at least ``min_percent`` can be
+    read as ``number_type``. Any other field, and one without values, is ``unknown``.
     """
-    # One all-null row keeps every column in the result even if the table is empty.
-    padded = rows.unionByName(rows.sparkSession.range(1, numPartitions=1).drop("id"), allowMissingColumns=True)
-    text = [F.col(quote(name)).cast("string").alias(name) for name in rows.columns]
-    distinct = padded.unpivot([], text, "field_name", "value").groupBy("field_name", "value").count()
-
     value = F.col("value")
-    non_null, integers, dates = (
+    non_null, numbers, dates = (
         F.sum(F.when(readable.isNotNull(), F.col("count")).otherwise(0))
-        for readable in (value, parse_number(value), parse_date(value))
+        for readable in (value, parse_number(value, number_type), parse_date(value, date_pattern))
     )
+    distinct = cells.groupBy("field_name", "value").count()
     counts = distinct.groupBy("field_name").agg(
         non_null.alias("non_null_count"),
         F.count(value).alias("distinct_count"),
-        integers.alias("integer_count"),
+        numbers.alias("number_count"),
         dates.alias("date_count"),
     )
     return counts.selectExpr(
@@ -65,7 +73,7 @@ def infer_logical_types(
                  when non_null_count = 0 then 'unknown'
                  when 100 * date_count >= {min_percent} * non_null_count then 'datetime'
                  when distinct_count <= {max_categories} then 'categorical'
-                 when 100 * integer_count >= {min_percent} * non_null_count then 'numeric'
+                 when 100 * number_count >= {min_percent} * non_null_count then 'numeric'
                  else 'unknown' end as logical_type""",
     )
 

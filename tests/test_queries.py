@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import importlib
 import json
+import os
 import pkgutil
+from functools import partial
 
 import pytest
 
 import loanloom.queries
 from loanloom.queries.loading import json_records_export
+from loanloom.workspace import concurrently
 from tests.support import assert_matches_sql, assert_same_rows, connect, data_dir, plan_of, rows_of
 
 
@@ -23,10 +26,15 @@ def _jobs_with_sql():
 
 @pytest.mark.parametrize(("job", "sql"), list(_jobs_with_sql()))
 def test_job_matches_its_sql(spark, job, sql):
-    result = job(spark, data_dir("sf0.001"))
-    plan = plan_of(result)
-    assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if node in plan]
-    assert_matches_sql(result, sql, data_dir("sf0.001"))
+    def check(folder):
+        result = job(spark, folder)
+        plan = plan_of(result)
+        assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if node in plan]
+        assert_matches_sql(result, sql, folder)
+
+    # The optional folder "odd" holds the tables with nulls, repeated rows and repeated keys.
+    folders = [data_dir("sf0.001"), *filter(os.path.isdir, [data_dir("odd")])]
+    concurrently(spark, [partial(check, folder) for folder in folders])
 
 
 def test_exported_records_parse_back_to_their_rows(spark):

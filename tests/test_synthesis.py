@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 from graphlib import CycleError
 from itertools import combinations, groupby
@@ -9,12 +10,14 @@ from itertools import combinations, groupby
 import pytest
 
 from loanloom import Entity, EntitySet, Relationship, define_features, describe_features, synthesize
-from loanloom.jobs.features import customer_matrix, loan_entities
+from loanloom.jobs.features import customer_matrix, loan_entities, matrix_at_cutoffs
 from loanloom.jobs.lending_primitives import GINI, LONGEST_DEFAULT_STREAK
+from loanloom.operators import hot_keys
 from loanloom.plans import synthesis, wide
 from loanloom.primitives import AGGREGATIONS, TRANSFORMS, UnknownPrimitiveError, aggregation, transform
 from loanloom.queries.common import JSON_LOANS_SQL
-from loanloom.queries.synthesis import DEFAULT_COLUMNS, feature_request_any_primitives, synthesis_full_catalogue
+from loanloom.queries.evaluation import feature_screening
+from loanloom.queries.synthesis import DEFAULT_COLUMNS, feature_request_any_primitives, full_catalogue
 from loanloom.sources.tables import read_table
 from tests.support import assert_same_rows, connect, data_dir, frame, plan_of, rows_of, uneven_loans
 
@@ -55,11 +58,10 @@ def test_names_show_changed_parameters_and_parts(loans):
     assert defined[-3:] == [f"N_MOST_COMMON(loans.term)[{part}]" for part in range(3)]
 
 
-def test_depth_and_size_are_bounded(loans):
+def test_only_the_depth_limits_a_request(loans):
     shallow = names(loans, ["negate"], ["count"], max_depth=1)
     assert shallow == ["annual_income", "COUNT(loans)", "NEGATE(annual_income)"]
-    with pytest.raises(ValueError, match="more than 10000 features"):
-        names(loans, TRANSFORMS, AGGREGATIONS)
+    assert len(names(loans, TRANSFORMS, AGGREGATIONS)) > 29_000
 
 
 def test_definitions_as_a_table(spark, loans):
@@ -90,6 +92,45 @@ def test_the_default_plan_stays_in_the_jvm_and_pushes_filters_down(spark):
     assert not [node for node in ("Python", "Arrow", "Window", "Expand") if node in plan]
 
 
+@pytest.mark.parametrize("scope", ["table", "entity"])
+def test_ordinary_customers_take_one_shuffle_for_all_kinds_of_aggregation(loans, scope):
+    aggregations = ["mean", "mode", "median", "std", "first", "entropy", "count_above_mean"]
+    plan = plan_of(customer_matrix(loans, None, aggregations, scope=scope).matrix)
+    assert plan.count(" Exchange ") == 1
+
+
+def test_small_large_and_hot_customers_get_the_same_features(loans, monkeypatch):
+    transforms = ["year", "time_since_previous", transform("cum_max").on("loans")]
+    request = (transforms, ["mode", "median", "n_most_common", LONGEST_DEFAULT_STREAK])
+    small = customer_matrix(loans, *request, scope="entity").matrix
+    monkeypatch.setattr(hot_keys, "SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(hot_keys, "MAX_GATHERED_ROWS", 1)
+    divided = customer_matrix(loans, *request, scope="entity").matrix
+    assert "Union" in plan_of(divided) and "collect_list" not in plan_of(divided)
+    assert divided.dtypes == small.dtypes
+    assert_same_rows(divided, small)
+
+
+def test_many_cutoffs_equal_one_run_per_cutoff(spark, loans):
+    running = [name for name, primitive in AGGREGATIONS.items() if primitive.running]
+    request = (["negate", transform("is_weekend").on("loans"), "time_since_previous"], running)
+    days = [date(2020, 3, 1), date(2021, 3, 14)]
+    asked = [(customer, day) for customer in ("pool", "1", "2", "pool") for day in days]
+    odd = [("pool", None), ("unknown", days[0]), (None, days[0])]
+    matrix, _ = matrix_at_cutoffs(loans, frame(spark, asked + odd, "customer_id string, cutoff_date date"), *request)
+
+    runs = {day: rows_of(customer_matrix(loans, *request, cutoff=day or date(1, 1, 2)).matrix) for day in [*days, None]}
+    features = {(row[0], day): row[1:] for day, rows in runs.items() for row in rows}
+    nobody = [None if "income" in name else value for name, value in zip(matrix.columns[2:], features["pool", None])]
+    assert_same_rows(matrix, [(*pair, *features.get(pair, nobody)) for pair in asked + odd])
+
+
+@pytest.mark.parametrize("primitives", [([], ["median"]), (["percentile"], ["max"]), (["time_since"], ["max"])])
+def test_features_that_cannot_be_read_off_at_a_cutoff_are_refused(spark, loans, primitives):
+    with pytest.raises(ValueError, match="per cutoff"):
+        matrix_at_cutoffs(loans, frame(spark, [], "cutoff_times"), *primitives)
+
+
 def test_customers_and_plain_aggregates_come_from_one_shuffle(loans):
     request = (["negate", "is_weekend"], ["count", "mean", "percent_true"])
     matrix = customer_matrix(loans, *request).matrix
@@ -180,27 +221,48 @@ def test_an_open_request_on_the_documents(spark):
 
 
 def test_the_full_catalogue(spark):
-    matrix = synthesis_full_catalogue(spark, data_dir("sf0.001"))
-    assert len(matrix.columns) > 3000
+    matrix = full_catalogue(*(read_table(spark, data_dir("sf0.001"), name) for name in ("loans", "holiday_calendar")))
+    elements = dict(rows_of(matrix.describe().select("feature_name", "element")))
+    assert len(elements) == len(set(elements.values())) == 29_549
     # Only the transforms of flags are idle, because no stored loan column is a flag.
-    used = "".join(f"_{name}_" for name in matrix.columns)
-    idle = {name for name in (*TRANSFORMS, *AGGREGATIONS) if f"_{name}_" not in used}
+    idle = {*TRANSFORMS, *AGGREGATIONS} - set(re.findall(r"(\w+)\(", " ".join(elements).lower()))
     assert idle <= {"and", "or", "not", "multiply_boolean", "multiply_numeric_boolean"}
 
     checks = {
-        "median_loans_subtract_numeric_amount_fee": "median(amount - fee)",
-        "std_loans_sine_fee": "stddev_samp(sin(fee))",
-        "num_unique_loans_week_loan_date": "count(distinct week(loan_date))",
-        "num_true_loans_is_federal_holiday_loan_date": (
+        "MEDIAN(loans.SUBTRACT_NUMERIC(amount, fee))": "median(amount - fee)",
+        "STD(loans.SINE(fee))": "stddev_samp(sin(fee))",
+        "NUM_UNIQUE(loans.WEEK(loan_date))": "count(distinct week(loan_date))",
+        "NUM_TRUE(loans.IS_FEDERAL_HOLIDAY(loan_date))": (
             "count(*) filter (loan_date in (select holiday_date from holiday_calendar where is_federal))"
         ),
-        "last_loans_negate_amount": "last(-amount order by loan_date, loan_id) filter (loan_date is not null)",
-        "max_loans_cum_count_term": "max(position) filter (loan_date is not null)",
-        "negate_max_loans_fee": "-max(fee)",
+        "LAST(loans.NEGATE(amount))": "last(-amount order by loan_date, loan_id) filter (loan_date is not null)",
+        "MAX(loans.CUM_COUNT(term))": "max(position) filter (loan_date is not null)",
+        "NEGATE(MAX(loans.fee))": "-max(fee)",
+        "SQUARE_ROOT(MIN(loans.amount))": "sqrt(if(min(amount) < 0, null, min(amount)))",
+        "DIVIDE_NUMERIC(SUM(loans.fee), MEAN(loans.amount))": "coalesce(sum(fee), 0) / nullif(avg(amount), 0)",
+        "SUBTRACT_NUMERIC(annual_income, MAX(loans.amount))": "first(annual_income order by loan_id) - max(amount)",
+        "SUBTRACT_NUMERIC(MAX(loans.amount), annual_income)": "max(amount) - first(annual_income order by loan_id)",
+        "GREATER_THAN(COUNT(loans), NUM_UNIQUE(loans.term))": "count(*) > count(distinct term)",
+        "EQUAL(MAX(loans.fee), MIN(loans.fee))": "max(fee) = min(fee)",
+        "LESS_THAN(MIN_DATE(loans.loan_date), MAX_DATE(loans.loan_date))": "min(loan_date) < max(loan_date)",
     }
     expected = f"""
         select customer_id, {", ".join(checks.values())}
         from (select *, row_number() over (order by loan_date, loan_id) as position
             from loans where customer_id is not null)
         group by customer_id"""
-    assert_same_rows(matrix.select("customer_id", *checks), connect(data_dir("sf0.001")).execute(expected).fetchall())
+    assert_same_rows(matrix.select(*checks), connect(data_dir("sf0.001")).execute(expected).fetchall())
+    sizes = matrix.rows.selectExpr(*(f"size({name})" for name in matrix.arrays)).distinct()
+    assert rows_of(sizes) == [tuple(map(len, matrix.arrays.values()))]
+
+
+def test_screening_covers_the_defaults_and_all_aggregations(spark):
+    screened = {name: tuple(rest) for name, *rest in rows_of(feature_screening(spark, data_dir("sf0.001")))}
+    assert screened.keys() >= set(DEFAULT_COLUMNS.values())
+    assert {name.partition("(")[0].lower() for name in screened} >= set(AGGREGATIONS)
+    [(few_amounts,)] = connect(data_dir("sf0.001")).execute(
+        """select avg(few::int)
+        from (select count(amount) < 3 as few from loans where customer_id is not null group by customer_id)"""
+    ).fetchall()
+    assert screened["SKEW(loans.amount)"] == (pytest.approx(few_amounts), False)
+    assert screened["COUNT(loans)"] == (0.0, False)
