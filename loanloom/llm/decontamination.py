@@ -17,9 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanloom.functions.sql import computed_once
 from loanloom.llm.batches import Batches, chunks, offsets_of, scramble
 from loanloom.llm.bloom import broadcast_filter, may_contain
-from loanloom.llm.documents import TEXT, computed_once, document_key, keyed, without_documents
+from loanloom.llm.documents import TEXT, document_key, keyed, without_documents
 from loanloom.operators.joins import lookup_join, many_to_many_join
 from loanloom.workspace import materialize
 

@@ -71,12 +71,3 @@ def without_repeats(keyed_docs: DataFrame, outline: DataFrame) -> DataFrame:
 def without_documents(keyed_docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The input rows whose ``document`` is not in ``unwanted``."""
     return unpacked(lookup_join(keyed_docs, unwanted.select("document").distinct(), ["document"], "left_anti"))
-
-
-def computed_once(rows: DataFrame, **expressions: str) -> DataFrame:
-    """Add columns that are worked out once per row.
-
-    Spark copies a plain projection into every filter and lambda that uses it. It cannot do that through a generator.
-    """
-    fields = ", ".join(f"{sql} as {name}" for name, sql in expressions.items())
-    return rows.selectExpr("*", f"inline(array(struct({fields})))")

@@ -16,8 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.functions.sql import literal
-from loanloom.llm.documents import TEXT, computed_once, document_key, keyed, split_at_spaces, unpacked, without_repeats
+from loanloom.functions.sql import computed_once, literal
+from loanloom.llm.documents import TEXT, document_key, keyed, split_at_spaces, unpacked, without_repeats
 from loanloom.llm.shuffled_order import with_total_before
 from loanloom.operators.joins import lookup_join
 from loanloom.operators.ordered import with_row_number

@@ -11,8 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.functions.sql import literal
-from loanloom.llm.documents import IN_WORD, TEXT, computed_once, split_at_spaces, unpacked, whole_row
+from loanloom.functions.sql import computed_once, literal
+from loanloom.llm.documents import IN_WORD, TEXT, split_at_spaces, unpacked, whole_row
 
 # What links and buttons say.
 NAVIGATION_PHRASES = (

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loanloom.functions.sql import literal, quote
-from loanloom.llm.documents import TEXT, computed_once, unpacked, whole_row
+from loanloom.functions.sql import computed_once, literal, quote
+from loanloom.llm.documents import TEXT, unpacked, whole_row
 from loanloom.llm.shuffled_order import with_total_before
 from loanloom.workspace import materialize
 
