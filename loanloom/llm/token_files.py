@@ -15,7 +15,7 @@ from __future__ import annotations
 import math
 import struct
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, islice
 from pathlib import Path
 
 import numpy as np
@@ -29,7 +29,7 @@ from loanloom.llm.patched_blocks import BLOCK_VALUES, pack, unpack
 from loanloom.llm.storage import list_files, new_folder, open_file, run_writers, task_file
 from loanloom.llm.tokenization import Encoder
 from loanloom.operators.ordered import OrderedRows
-from loanloom.workspace import materialize, shuffle_width
+from loanloom.workspace import default_settings, materialize, shuffle_width
 
 SUFFIX = ".pfor"
 
@@ -38,8 +38,8 @@ _TRAILER = "<QQQ8s"
 _TRAILER_BYTES = struct.calcsize(_TRAILER)
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("is_null", "?"), ("n_tokens", "<i8")])
 _TOKENS_AT_ONCE = 2_048 * BLOCK_VALUES
-# The more text is encoded at once, the more of its words are repeats.
-_TEXT_BYTES_AT_ONCE = 16 * 2**20
+# Chunks hold about a megabyte. The more of them are encoded at once, the more of their words are repeats.
+_CHUNKS_AT_ONCE = 24
 
 
 def write_tokens(
@@ -64,15 +64,18 @@ def write_tokens(
     folder = new_folder(spark, path)
 
     def write(batches: Batches) -> Iterator[pa.RecordBatch]:
-        texts = chunks(batches, "text", _TEXT_BYTES_AT_ONCE)
-        if (first := next(texts, None)) is not None:
-            encoder = Encoder(definition.value)
+        texts = chunks(batches, "text")
+        if some := list(islice(texts, _CHUNKS_AT_ONCE)):
             with task_file(folder, SUFFIX) as stream:
-                writer = _Writer(stream, percentile)
-                for chunk in chain([first], texts):
-                    ids, offsets = encoder.encode(chunk["text"])
-                    writer.add(chunk["doc_id"], np.diff(offsets) + 1, np.insert(ids, offsets[1:], end_id))
+                encoder, writer = Encoder(definition.value), _Writer(stream, percentile)
+                while some:
+                    for chunk, (ids, offsets) in zip(some, encoder.encode([chunk["text"] for chunk in some])):
+                        writer.add(chunk["doc_id"], np.diff(offsets) + 1, np.insert(ids, offsets[1:], end_id))
+                    some.clear()
+                    some += islice(texts, _CHUNKS_AT_ONCE)
                 writer.finish()
+        # A worker may now lie idle for long, and Arrow would keep its freed memory meanwhile.
+        pa.default_memory_pool().release_unused()
         yield from ()
 
     text_bytes = docs.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
@@ -84,7 +87,8 @@ def write_tokens(
         .sortWithinPartitions(*order)
         .selectExpr("doc_id", f"make_valid_utf8({TEXT}) as text")
     )
-    run_writers(ordered.mapInArrow(write, "unused int"), folder)
+    with default_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}):
+        run_writers(ordered.mapInArrow(write, "unused int"), folder)
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+import os
+from collections.abc import Iterator, Sequence
 from itertools import chain
 
 import numpy as np
@@ -12,65 +13,83 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from loanloom.llm.batches import offsets_of, raw_bytes
 
+# The ids of several texts, one after another, and the offsets of the texts in them.
+Encoded = tuple[np.ndarray, np.ndarray]
+
 _PIECES_PER_TEXT = 128
-_TEXTS_PER_CALL = 64
+_PIECES_PER_CALL = 8_192
 
-_ASCII_SPACE = np.isin(np.arange(256), list(b"\t\n\v\f\r "))
+_MARKS = ".,;:!?"
+_IS_MARK = np.isin(np.arange(256), list(_MARKS.encode()))
+_IS_SPACE = np.isin(np.arange(256), list(b"\t\n\v\f\r "))
 # The bytes in which the UTF-8 of a white-space character can end. The last such character is U+3000.
 _MAY_END_SPACE = np.isin(np.arange(256), [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()])
+# ASCII letters, and the second bytes of the letters whose first byte is C3.
+_ENDS_LETTER = np.array([byte < 0xC0 and chr(byte if byte < 0x80 else byte + 0x40).isalpha() for byte in range(256)])
 
 
 class Encoder:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated or padded.
 
-    A plain byte-level BPE never merges a visible character with the white space after it. For such a tokenizer, texts
-    are cut there and each distinct piece is encoded once. Any other tokenizer gets the whole texts.
+    A plain byte-level BPE never merges a visible character with the white space after it, nor a letter with the
+    punctuation after it. For such a tokenizer, texts are cut there and each distinct piece is encoded once. Any other
+    tokenizer gets the whole texts.
     """
 
     def __init__(self, definition: str):
+        # A task has one core, but the library would start a thread and a memory arena for each core of the machine.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._token_bytes = _token_bytes(json.loads(definition))
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of valid UTF-8 texts without nulls, one text after another, and the offsets of the texts in them."""
+    def encode(self, batches: Sequence[pa.Array]) -> Iterator[Encoded]:
+        """Encode each array of valid UTF-8 texts without nulls. The more are given at once, the more work they share."""
         if self._token_bytes is None:
-            return self._encode_whole(texts.to_pylist())
-        data, text_offsets = raw_bytes(texts)
-        is_start = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data <= 0x20)
-        is_start[spaces] = _ASCII_SPACE[data[spaces]] & _follows_visible(data, spaces)
-        is_start[text_offsets] = True
-        piece_offsets = np.flatnonzero(is_start)
-
-        buffers = [None, pa.py_buffer(piece_offsets), pa.py_buffer(data)]
-        pieces = pa.Array.from_buffers(pa.large_string(), len(piece_offsets) - 1, buffers).dictionary_encode()
-        ids = self._encode_pieces(pieces.dictionary).take(pieces.indices)
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(piece_offsets, text_offsets)]
+            yield from (self._encode_whole(texts.to_pylist()) for texts in batches)
+            return
+        cut = [_cut(texts) for texts in batches]
+        shared = pa.concat_arrays([pieces.dictionary for pieces, _ in cut]).dictionary_encode()
+        calls = range(0, max(len(shared.dictionary), 1), _PIECES_PER_CALL)
+        known = pa.concat_arrays([self._encode_pieces(shared.dictionary.slice(at, _PIECES_PER_CALL)) for at in calls])
+        for (pieces, firsts), at in zip(cut, offsets_of([len(pieces.dictionary) for pieces, _ in cut])):
+            ids = known.take(shared.indices.slice(at, len(pieces.dictionary))).take(pieces.indices)
+            yield ids.values.to_numpy(), ids.offsets.to_numpy()[firsts]
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.LargeListArray:
         """Pieces that cannot merge are encoded as one text, and the ids are divided again by the bytes they stand for."""
         data, offsets = raw_bytes(pieces)
         starts = offsets[:-1]
-        joins = _ASCII_SPACE[data[starts]] & _follows_visible(data, starts)
+        joins = _is_border(data, starts)
         joins[::_PIECES_PER_TEXT] = False
         ids, _ = self._encode_whole([text.tobytes().decode() for text in np.split(data, starts[~joins])])
         return pa.LargeListArray.from_arrays(np.searchsorted(offsets_of(self._token_bytes[ids]), offsets), ids)
 
-    def _encode_whole(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids, lengths = [np.empty(0, np.uint32)], []
-        for start in range(0, len(texts), _TEXTS_PER_CALL):
-            encoded = self._tokenizer.encode_batch_fast(texts[start : start + _TEXTS_PER_CALL], add_special_tokens=False)
-            ids.append(np.fromiter(chain.from_iterable(encoding.ids for encoding in encoded), np.uint32))
-            lengths += map(len, encoded)
-        return np.concatenate(ids), offsets_of(lengths)
+    def _encode_whole(self, texts: Sequence[str]) -> Encoded:
+        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encoded), np.uint32)
+        return ids, offsets_of(list(map(len, encoded)))
+
+
+def _cut(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The pieces of all texts, and the offsets of the texts in them."""
+    data, text_offsets = raw_bytes(texts)
+    is_start = np.zeros(len(data) + 1, bool)
+    candidates = np.flatnonzero(data < ord("A"))
+    is_start[candidates] = _is_border(data, candidates)
+    is_start[text_offsets] = True
+    offsets = np.flatnonzero(is_start)
+    pieces = pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+    return pieces.dictionary_encode(), np.searchsorted(offsets, text_offsets)
 
 
-def _follows_visible(data: np.ndarray, positions: np.ndarray) -> np.ndarray:
-    """Whether the character before each position is surely not white space. None starts with a byte from C3 to DF."""
-    last, before_last = data[np.maximum(positions - 1, 0)], data[np.maximum(positions - 2, 0)]
-    return ~_MAY_END_SPACE[last] | ((before_last >= 0xC3) & (before_last <= 0xDF))
+def _is_border(data: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """Whether surely no token reaches across each position. No white space starts with a byte from C3 to DF."""
+    own, last, before_last = (data[np.maximum(positions - back, 0)] for back in range(3))
+    follows_visible = ~_MAY_END_SPACE[last] | ((before_last >= 0xC3) & (before_last <= 0xDF))
+    follows_letter = _ENDS_LETTER[last] & ((last < 0x80) | (before_last == 0xC3))
+    return (_IS_SPACE[own] & follows_visible) | (_IS_MARK[own] & follows_letter)
 
 
 def _token_bytes(definition: dict) -> np.ndarray | None:
@@ -83,7 +102,7 @@ def _token_bytes(definition: dict) -> np.ndarray | None:
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
         and all(letter in model["vocab"] for letter in pre_tokenizers.ByteLevel.alphabet())
         and not any(token[option] for token in added for option in ("lstrip", "rstrip", "single_word"))
-        and not any(character.isspace() for token in added for character in token["content"])
+        and not any(each.isspace() or each in _MARKS for token in added for each in token["content"])
     )
     if not is_plain:
         return None

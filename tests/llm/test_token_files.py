@@ -21,7 +21,7 @@ from loanloom.llm.tokenization import Encoder
 from tests.llm.corpora import documents, id_order, odd_rows
 from tests.support import assert_same_rows, connect, data_dir, rows_of
 
-AWKWARD = [*" \n\t\r\v\x1c\x85\xa0  　​'sa1.éàß日😀\x00", "  ", "'ll", " the", "<|endoftext|>"]
+AWKWARD = [*" \n\t\r\v\x1c\x85\xa0  　​'sa1.,?×éàß日😀\x00", "  ", "'ll", " the", "<|endoftext|>"]
 
 
 def tokenizer_file(name=TOKENIZER_NAME):
@@ -56,9 +56,9 @@ def test_encoding_pieces_equals_encoding_whole_texts(name):
     chance = np.random.default_rng(0)
     texts = ["".join(AWKWARD[pick] for pick in chance.integers(len(AWKWARD), size=size % 25)) for size in range(8_000)]
     encoder = Encoder(Path(tokenizer_file(name)).read_text())
-    for some in (texts, ["", ""]):
-        ids, offsets = encoder.encode(pa.array(some))
-        assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == plain_ids(some, name)
+    for batches in ([texts[:3_000], [""], texts[3_000:]], [["", ""]]):
+        for some, (ids, offsets) in zip(batches, encoder.encode(list(map(pa.array, batches))), strict=True):
+            assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == plain_ids(some, name)
 
 
 def test_odd_rows_round_trip_and_any_range_can_be_read(spark, tmp_path, configure):
