@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanloom.operators.joins import lookup_join
+from loanloom.operators.ordered import OrderedRows
 from loanloom.workspace import materialize, shuffle_width
 
 _BUCKETS_PER_TASK = 4
@@ -20,12 +21,13 @@ def with_total_before(rows: DataFrame, outline: DataFrame, group: str, share: st
     """
     buckets = f"ceil({_BUCKETS_PER_TASK * shuffle_width(rows.sparkSession)} * ({share}))"
     bucket = F.expr(f"shiftright((shiftright(draw, 32) + {2**31}) * bigint({buckets}), 32)")
-    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
 
-    totals = outline.groupBy(group, bucket.alias("bucket")).agg(F.expr(f"sum({amount}) as total"))
-    carried = F.sum("total").over(earlier.partitionBy(group).orderBy("bucket"))
-    offsets = materialize(totals.select(group, "bucket", F.zeroifnull(carried).alias("carried")))
+    totals = materialize(outline.groupBy(group, bucket.alias("bucket")).agg(F.expr(f"sum({amount}) as total")))
+    in_order = OrderedRows(totals, order=["bucket"], keys=[group])
+    offsets = in_order.with_columns({"carried": in_order.running_sum("total") - F.col("total")})
+    offsets = materialize(offsets.drop("total"))
 
-    within = F.sum(F.expr(amount)).over(earlier.partitionBy(group, "bucket").orderBy("draw"))
+    earlier = Window.partitionBy(group, "bucket").orderBy("draw").rowsBetween(Window.unboundedPreceding, -1)
+    within = F.sum(F.expr(amount)).over(earlier)
     placed = lookup_join(rows.withColumn("bucket", bucket), offsets, [group, "bucket"], "left")
     return placed.withColumn("before", F.col("carried") + F.zeroifnull(within)).drop("bucket", "carried")
