@@ -1,9 +1,9 @@
 """Cut a corpus into shards of equal bytes and similar metadata, with a k-d tree. Everything runs in Spark SQL.
 
 A node is split along the dimension in which its documents are spread widest, at the median weighted by bytes, until
-the leaves have the target size. Medians are exact: histograms narrow the range that holds each one, for all nodes of a
-level at once, and one row per node is collected. The tree is fitted on a narrow table and then becomes constants in
-the plan, so text is shuffled only once, to put it in order.
+the leaves have the target size. Medians are exact: all nodes of a level are sorted at once, in blocks across the
+cluster, and only the row at which a node's running bytes reach their half is collected. The tree is fitted on a narrow
+table and then becomes a constant in the plan, so text is shuffled only once, to put it in order.
 """
 
 from __future__ import annotations
@@ -14,16 +14,16 @@ from collections.abc import Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanloom.functions.sql import computed_once, literal, quote
 from loanloom.llm.documents import TEXT, unpacked, whole_row
 from loanloom.llm.shuffled_order import with_total_before
+from loanloom.operators.ordered import OrderedRows
 from loanloom.workspace import materialize
 
-HISTOGRAM_BINS = 65_536
 # A sort key is a 30-bit coordinate followed by 32 bits of the document's hash, which spread ties over both sides.
 _COORDINATES = 2**30
 _BEYOND_ALL_KEYS = 2**62
@@ -36,22 +36,8 @@ class _Cut(NamedTuple):
     key: int = _BEYOND_ALL_KEYS
 
 
-class _Search(NamedTuple):
-    """A median lies ``goal`` bytes into the keys ``low .. high``, which are counted in bins of ``width``."""
-
-    dimension: int
-    low: int
-    high: int
-    width: int
-    goal: int
-
-
 def assign_shards(
-    docs: DataFrame,
-    dimensions: Sequence[str],
-    target_bytes: int | None = None,
-    shards: int | None = None,
-    bins: int = HISTOGRAM_BINS,
+    docs: DataFrame, dimensions: Sequence[str], target_bytes: int | None = None, shards: int | None = None
 ) -> DataFrame:
     """``docs`` with ``size`` (UTF-8 bytes of the text plus 1), ``shard`` and ``slot``, the last two gapless from 0.
 
@@ -63,16 +49,18 @@ def assign_shards(
     hash. Null, NaN and infinite values come first. A null text has size 1. Documents that tie in every dimension are
     divided like any others; repeated rows stay together and get a slot each. Other columns pass through.
     """
-    if (target_bytes is None) == (shards is None) or (target_bytes or shards or 0) < 1 or not dimensions or bins < 2:
-        raise ValueError("Give at least one dimension, two bins, and either a positive target_bytes or shards.")
+    if (target_bytes is None) == (shards is None) or (target_bytes or shards or 0) < 1 or not dimensions:
+        raise ValueError("Give at least one dimension, and either a positive target_bytes or shards.")
     types = [field.dataType for field in docs.select(*map(quote, dimensions)).schema]
     described = docs.select(
         whole_row(docs),
         F.expr(f"octet_length({TEXT}) + 1L as size"),
         F.expr(f"xxhash64(doc_id, {TEXT}) as draw"),
         F.expr(f"array({', '.join(map(_as_number, dimensions, types))}) as point"),
+        F.expr("1L as copies"),
     )
-    outline = materialize(described.drop("row"))
+    totals = (F.sum(name).alias(name) for name in ("size", "copies"))
+    outline = materialize(described.groupBy("draw", "point").agg(*totals))
     corpus = outline.selectExpr("coalesce(sum(size), 0) as bytes", *_extents("point", len(dimensions))).first()
     shards = shards or max(math.ceil(corpus.bytes / target_bytes), 1)
 
@@ -80,12 +68,12 @@ def assign_shards(
     levels, leaves = [], [shards]
     while max(leaves) > 1:
         placed = computed_once(outline, keys=keys, node=_node_of(keys, levels))
-        levels.append(_median_cuts(placed, leaves, len(dimensions), bins))
+        levels.append(_median_cuts(placed, leaves, len(dimensions)))
         leaves = [half for count in leaves for half in (count - count // 2, count // 2)]
 
     shard = F.expr(f"{_constant(list(accumulate(leaves, initial=0)), 'int')}[{_node_of(keys, levels)}]")
     described, outline = described.withColumn("shard", shard), outline.withColumn("shard", shard)
-    slotted = with_total_before(described, outline, "shard", share=f"1 / {shards}", amount="1L")
+    slotted = with_total_before(described, outline, "shard", share=f"1 / {shards}", amount="copies")
     return unpacked(slotted.withColumnRenamed("before", "slot"), ["size", "shard", "slot"])
 
 
@@ -95,47 +83,25 @@ def write_shards(assigned: DataFrame, path: str) -> None:
     in_order.write.partitionBy("shard").parquet(path)
 
 
-def _median_cuts(outline: DataFrame, leaves: Sequence[int], dimensions: int, bins: int) -> list[_Cut]:
+def _median_cuts(placed: DataFrame, leaves: Sequence[int], dimensions: int) -> list[_Cut]:
     """The cut of each node of a level. ``leaves[node]`` is the number of shards that the node must yield."""
-
-    def search(dimension: int, low: int, high: int, rows: int, goal: int) -> _Search:
-        return _Search(dimension, low, high, 1 if rows <= bins else (high - low) // bins + 1, goal)
-
-    searches = {}
-    measures = map(F.expr, ["sum(size) as bytes", "count(*) as rows", *_extents("keys", dimensions)])
-    for node in outline.groupBy("node").agg(*measures).collect():
+    aims = [None] * len(leaves)
+    for node in placed.groupBy("node").agg(*map(F.expr, ["sum(size) as bytes", *_extents("keys", dimensions)])).collect():
         if (count := leaves[node.node]) > 1:
             widths = [(high >> 32) - (low >> 32) for low, high in zip(node.lows, node.highs)]
-            widest = widths.index(max(widths))
-            goal = node.bytes * (count - count // 2) // count
-            searches[node.node] = search(widest, node.lows[widest], node.highs[widest], node.rows, goal)
+            aims[node.node] = {"widest": widths.index(max(widths)), "goal": node.bytes * (count - count // 2) // count}
+
+    aimed = placed.withColumn("aim", F.expr(f"{_constant(aims, 'struct<widest: int, goal: bigint>')}[node]"))
+    aimed = aimed.where("aim is not null").selectExpr("node", "draw", "size", "aim.*", "keys[aim.widest] as key")
+    ascending = OrderedRows(aimed, order=["key", "draw"], keys=["node"])
+    medians = ascending.with_columns({"excess": ascending.running_sum("size") - F.col("goal")})
 
     cuts = [_Cut()] * len(leaves)
-    while searches:
-        for found in _bins_with_medians(outline, [searches.get(node) for node in range(len(leaves))]):
-            dimension, goal = searches[found.node].dimension, searches.pop(found.node).goal - found.before
-            if found.low < found.high:
-                searches[found.node] = search(dimension, found.low, found.high, found.rows, goal)
-            else:
-                cuts[found.node] = _Cut(dimension, found.low if 2 * goal >= found.bytes else found.low - 1)
+    for median in medians.where("excess > 0 and excess <= size").collect():
+        cuts[median.node] = _Cut(median.widest, median.key if 2 * median.excess <= median.size else median.key - 1)
     return cuts
 
 
-def _bins_with_medians(outline: DataFrame, searches: Sequence[_Search | None]) -> list[Row]:
-    """For each search, the bin in which its goal is reached, and the bytes ``before`` that bin."""
-    fields = "struct<dimension: int, low: bigint, high: bigint, width: bigint, goal: bigint>"
-    by_node = _constant([search and search._asdict() for search in searches], fields)
-    histogram = (
-        computed_once(outline, search=f"{by_node}[node]")
-        .selectExpr("node", "size", "search", "keys[search.dimension] as key")
-        .where("key between search.low and search.high")
-        .groupBy("node", F.expr("search.goal as goal"), F.expr("(key - search.low) div search.width as bin"))
-        .agg(*map(F.expr, ["sum(size) as bytes", "count(*) as rows", "min(key) as low", "max(key) as high"]))
-    )
-    before = F.sum("bytes").over(Window.partitionBy("node").orderBy("bin")) - F.col("bytes")
-    return histogram.withColumn("before", before).where("before <= goal and goal < before + bytes").collect()
-
-
 def _node_of(keys: str, levels: Sequence[Sequence[_Cut]]) -> str:
     """SQL for the node that a document with these ``keys`` reaches below the given levels of the tree."""
     tree = _constant([[cut._asdict() for cut in cuts] for cuts in levels], "array<struct<dimension: int, key: bigint>>")

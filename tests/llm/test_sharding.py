@@ -31,14 +31,13 @@ def assert_balanced(shards, count):
     assert len(shards) == count and all(abs(sum(shard) - target) <= largest for shard in sizes)
 
 
-@pytest.mark.parametrize("bins", [8, 65_536])
-def test_the_cut_is_the_exact_weighted_median(spark, bins):
+def test_the_cut_is_the_exact_weighted_median(spark):
     rows = [(index, "x" * (index % 17), index**3) for index in range(300)]
     half, before, expected = sum(len(row[1]) + 1 for row in rows) // 2, 0, []
     for doc_id, text, _ in rows:
         expected.append((doc_id, int(before + (len(text) + 1) / 2 > half)))
         before += len(text) + 1
-    assigned = assign_shards(frame(spark, rows, "doc_id bigint, text string, x bigint"), ["x"], shards=2, bins=bins)
+    assigned = assign_shards(frame(spark, rows, "doc_id bigint, text string, x bigint"), ["x"], shards=2)
     assert_same_rows(assigned.select("doc_id", "shard"), expected)
 
 
