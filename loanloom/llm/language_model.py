@@ -79,7 +79,7 @@ def train_language_model(docs: DataFrame, options: ModelOptions = ModelOptions()
     texts = docs.selectExpr(f"pmod(xxhash64(doc_id, text), {_PART_BOUNDS[-1]}) as part", f"{TEXT} as text")
     counted = texts.select("text").mapInArrow(_count_words, "word binary, suffix int, uses bigint")
     vocabulary = materialize(counted.groupBy("word", "suffix").agg(F.sum("uses").alias("uses")))
-    listed = _commonest(vocabulary, options.listed_words)
+    listed = _commonest(vocabulary, options.symbol_words, options.listed_words)
 
     n_texts = docs.count()
     symbol_words = listed.slice(0, options.symbol_words)
@@ -154,15 +154,16 @@ def _count_words(batches: Batches) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([words, _suffix_classes(words), uses], ["word", "suffix", "uses"])
 
 
-def _commonest(vocabulary: DataFrame, count: int) -> pa.Table:
-    """The ``count`` most used words. The least that any of them is used is found first, so few rows need sorting."""
+def _commonest(vocabulary: DataFrame, at_least: int, at_most: int) -> pa.Table:
+    """The most used words, in falling order. Equally used ones are taken all or none, so no task has to sort many."""
     short = vocabulary.where(f"octet_length(word) <= {MAX_LISTED_BYTES}")
-    spectrum = short.groupBy("uses").count().orderBy(F.desc("uses")).limit(count).toArrow()
-    needed = spectrum["uses"].to_numpy()[offsets_of(spectrum["count"].to_numpy())[:-1] < count]
-    least = needed.min(initial=2**62)
-    surely = short.where(f"uses > {least}").toArrow()
-    tied = short.where(f"uses = {least}").orderBy("word").limit(count - len(surely)).toArrow()
-    return pa.concat_tables([surely, tied]).sort_by([("uses", "descending"), ("word", "ascending")])
+    spectrum = short.groupBy("uses").count().orderBy(F.desc("uses")).limit(at_most).toArrow()
+    least = spectrum["uses"].to_numpy()[np.cumsum(spectrum["count"].to_numpy()) <= at_most].min(initial=2**62)
+    words = short.where(f"uses >= {least}").toArrow()
+    if len(words) < at_least:
+        next_in_line = short.where(f"uses < {least}").orderBy(F.desc("uses"), "word").limit(at_least - len(words))
+        words = pa.concat_tables([words, next_in_line.toArrow()])
+    return words.sort_by([("uses", "descending"), ("word", "ascending")])
 
 
 def _improve(
