@@ -24,18 +24,18 @@ GroupSize = Literal["small", "large", "hot"]
 
 
 class HotKeys:
-    """The keys of ``rows`` that would fill more than half a shuffle partition, found from a sample.
+    """The keys of ``rows`` that would fill more than ``min_fill`` of a shuffle partition, found from a sample.
 
-    Each gets a number of salts in proportion to its size, and every other key gets one. There can be at most two hot
-    keys per partition, so the list does not grow with the data. A missed or needless entry affects speed, not results.
+    Each gets a number of salts in proportion to its size, and every other key gets one. The number of partitions
+    bounds the list, so it does not grow with the data. A missed or needless entry affects speed, not results.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], min_fill: float = 0.5):
         # Hashes depend on the type, so a table that is joined to ``rows`` must hash its keys as the same types.
         types = dict(rows.dtypes)
         self._hash = "xxhash64(" + ", ".join(f"try_cast({quote(key)} as {types[key]})" for key in keys) + ")"
 
-        slots = 2 * shuffle_width(rows.sparkSession)
+        slots = math.ceil(shuffle_width(rows.sparkSession) / min_fill)
         sample = rows.selectExpr(f"{self._hash} as key_hash").sample(SAMPLE_FRACTION, seed=0)
         largest = sample.rollup("key_hash").count().orderBy(F.desc("count")).limit(slots + 1)
         sizes = dict(largest.collect())
@@ -79,6 +79,11 @@ class HotKeys:
         return rows.selectExpr("*", f"explode(sequence(0, {self.salts} - 1)) as {name}")
 
 
+def dominant_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """The keys that are worth a plan of their own. That costs another pass, so they must at least double a task."""
+    return HotKeys(rows, keys, min_fill=1.0)
+
+
 class GroupsBySize:
     """A table taken apart for work that must see each group whole.
 
@@ -88,7 +93,7 @@ class GroupsBySize:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], hot_keys: HotKeys | None = None):
-        hot_keys = HotKeys(rows, keys) if hot_keys is None else hot_keys
+        hot_keys = dominant_keys(rows, keys) if hot_keys is None else hot_keys
         ordinary, hot = hot_keys.split(rows)
         size = "small" if hot_keys.most_ordinary_rows <= MAX_GATHERED_ROWS else "large"
         self._parts = {size: ordinary.repartition(shuffle_width(rows.sparkSession), *quoted(keys))}

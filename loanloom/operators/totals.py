@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.sql import assign, quote, quoted, select
-from loanloom.operators.hot_keys import HotKeys
+from loanloom.operators.hot_keys import dominant_keys
 from loanloom.operators.joins import lookup_join
 from loanloom.workspace import materialize
 
@@ -59,7 +59,7 @@ def with_totals(
     parts = {name: f"{total.combine}(if({counts}, {total.value}, null))" for name, total in totals.items()}
     window = f"over (partition by {', '.join(quoted(keys))} {days.frame if days else ''})"
 
-    hot_keys = HotKeys(rows, keys)
+    hot_keys = dominant_keys(rows, keys)
     ordinary, hot = hot_keys.split(rows)
     result = assign(ordinary, {name: f"{part} {window}" for name, part in parts.items()})
     if hot_keys:

@@ -14,7 +14,7 @@ from loanloom.functions.numeric import finite
 from loanloom.functions.parsing import INTEGER_TYPES
 from loanloom.functions.sql import assign, literal, quote, select
 from loanloom.logical_types import ANY_VALUE, KEY, NUMERIC
-from loanloom.operators.hot_keys import HotKeys
+from loanloom.operators.hot_keys import dominant_keys
 from loanloom.operators.joins import lookup_join
 from loanloom.plans.entities import Entity, EntitySet, Path
 from loanloom.plans.features import STRUCTURAL, Feature, inputs_of
@@ -134,7 +134,7 @@ class Rollup:
         deferred = [each for each in inputs if self._stays_in_group(each, path)]
         sources = list(dict.fromkeys([*(each for each in inputs if each not in deferred), *inputs_of(deferred)]))
         rows, transforms, calls = self.descendants(path, sources), self.calls(deferred), self.calls(features)
-        hot_keys = None if reads_once(transforms | calls) else HotKeys(self.descendants(path, []), [ANCESTOR])
+        hot_keys = None if reads_once(transforms | calls) else dominant_keys(self.descendants(path, []), [ANCESTOR])
         if hot_keys and (len(path) > 1 or any(map(self._shuffles, sources))):
             rows = materialize(rows)
         return aggregate_rows(rows, self.layout(path[-1].child, ANCESTOR), calls, transforms, hot_keys)

@@ -25,7 +25,10 @@ def _jobs_with_sql():
 
 
 @pytest.mark.parametrize(("job", "sql"), list(_jobs_with_sql()))
-def test_job_matches_its_sql(spark, job, sql):
+def test_job_matches_its_sql(spark, monkeypatch, job, sql):
+    # As on a larger cluster, the pooled account counts as a hot key.
+    monkeypatch.setattr("loanloom.operators.hot_keys.shuffle_width", lambda _: 16)
+
     def check(folder):
         result = job(spark, folder)
         plan = plan_of(result)
