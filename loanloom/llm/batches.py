@@ -22,6 +22,13 @@ def chunks(batches: Batches, column: str, max_bytes: int = 2**20) -> Iterator[pa
             yield batch.slice(start, stop - start)
 
 
+def releasing_memory(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Hand back what it took to make each batch. Arrow would keep it, also while the worker lies idle."""
+    for batch in batches:
+        pa.default_memory_pool().release_unused()
+        yield batch
+
+
 def spans_of_weight(weights: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Consecutive index ranges, each of which weighs less than ``limit`` without its last element."""
     starts, _ = runs(offsets_of(weights)[:-1] // limit)

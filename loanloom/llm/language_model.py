@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.llm.batches import Batches, chunks, offsets_of, raw_bytes
+from loanloom.llm.batches import Batches, chunks, offsets_of, raw_bytes, releasing_memory
 from loanloom.llm.documents import TEXT
 from loanloom.llm.log_bilinear import LogBilinear
 from loanloom.workspace import materialize
@@ -110,7 +110,8 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def score(batches: Batches) -> Iterator[pa.RecordBatch]:
         network = LogBilinear(mass / mass.sum(), options.context, options.dimension, parameters)
         listed_words, listed_logs = listed.value["word"].combine_chunks(), np.log1p(listed.value["uses"].to_numpy())
-        for chunk in chunks(batches, "text", _TEXT_BYTES_AT_ONCE):
+
+        def score_chunk(chunk: pa.RecordBatch) -> pa.RecordBatch:
             words, offsets = _split_words(chunk["text"])
             ranks = _ranks(words, listed_words)
             contexts, targets = _examples(words, offsets, ranks, options)
@@ -125,7 +126,9 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 "count_log": np.add.reduceat(count_logs, starts),
                 "rare": pa.ListArray.from_arrays(np.searchsorted(rare, offsets), words.take(rare)),
             }
-            yield pa.record_batch(columns)
+            return pa.record_batch(columns)
+
+        return releasing_memory(map(score_chunk, chunks(batches, "text", _TEXT_BYTES_AT_ONCE)))
 
     texts = docs.selectExpr("bigint(doc_id) as doc_id", f"{TEXT} as text")
     schema = "doc_id bigint, n_tokens bigint, symbol_log double, count_log double, rare array<binary>"
@@ -149,9 +152,15 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _count_words(batches: Batches) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches, "text", 4 * _TEXT_BYTES_AT_ONCE):
-        words, uses = _split_words(chunk["text"])[0].value_counts().flatten()
-        yield pa.record_batch([words, _suffix_classes(words), uses], ["word", "suffix", "uses"])
+    def count(batch: pa.RecordBatch) -> pa.RecordBatch:
+        tallies = [_split_words(chunk["text"])[0].value_counts() for chunk in chunks([batch], "text", 2 * 2**20)]
+        words, uses = pa.concat_arrays(tallies).flatten()
+        del tallies
+        words = words.dictionary_encode()
+        uses = np.bincount(words.indices, uses).astype(np.int64)
+        return pa.record_batch([words.dictionary, _suffix_classes(words.dictionary), uses], ["word", "suffix", "uses"])
+
+    return releasing_memory(map(count, batches))
 
 
 def _commonest(vocabulary: DataFrame, at_least: int, at_most: int) -> pa.Table:

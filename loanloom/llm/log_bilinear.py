@@ -15,6 +15,7 @@ _SYMBOLS_PER_STEP = 1_024
 # This many symbols share their noise samples, which turns the noise scores into matrix products.
 _NOISE_GROUP = 32
 _CONTEXTS_AT_ONCE = 128
+_ROWS_AT_ONCE = 2**14
 _ADAGRAD_FLOOR = 1.0
 
 
@@ -75,10 +76,13 @@ class LogBilinear:
     def log_probabilities(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The natural log of each target's probability, normalised over all symbols, once per distinct context."""
         sizes = [len(self._bias)] * contexts.shape[1]
-        context_of, distinct = pd.factorize(np.ravel_multi_index(contexts.T, sizes))
-        seen = self._inputs.take(np.stack(np.unravel_index(distinct, sizes), axis=1), axis=0)
+        context_of, distinct = pd.factorize(np.ravel_multi_index(contexts.T, sizes), size_hint=_ROWS_AT_ONCE)
         # A constant feature carries the bias and the prior through the same product.
-        predicted = np.insert(seen.reshape(len(distinct), -1) @ self._mixer, 0, 1, axis=1)
+        predicted = np.ones((len(distinct), 1 + self._mixer.shape[1]), np.float32)
+        for start in range(0, len(distinct), _ROWS_AT_ONCE):
+            some = slice(start, start + _ROWS_AT_ONCE)
+            seen = self._inputs.take(np.stack(np.unravel_index(distinct[some], sizes), axis=1), axis=0)
+            predicted[some, 1:] = seen.reshape(len(seen), -1) @ self._mixer
         outputs = np.insert(self._outputs, 0, self._bias + self._log_prior, axis=1)
 
         normalisers = np.empty(len(distinct), np.float32)
@@ -89,8 +93,8 @@ class LogBilinear:
             normalisers[start : start + _CONTEXTS_AT_ONCE] = highest + np.log(np.exp(scores, out=scores).sum(axis=0))
 
         result = -normalisers[context_of]
-        for start in range(0, len(targets), 16 * _SYMBOLS_PER_STEP):
-            some = slice(start, start + 16 * _SYMBOLS_PER_STEP)
+        for start in range(0, len(targets), _ROWS_AT_ONCE):
+            some = slice(start, start + _ROWS_AT_ONCE)
             result[some] += np.einsum("ij,ij->i", predicted.take(context_of[some], 0), outputs.take(targets[some], 0))
         return result
 
