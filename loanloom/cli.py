@@ -93,7 +93,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--transforms", nargs="*", metavar="NAME", help="omit for the defaults; empty for none")
         command.add_argument("--aggregations", nargs="*", metavar="NAME", help="as for --transforms")
     for command in (features, inferred, at_cutoffs):
-        command.add_argument("--scope", choices=("table", "entity"), default="table", help="reach of ordered transforms")
+        command.add_argument("--scope", choices=("table", "entity"), default="table", help="reach of lags and ranks")
         command.add_argument("--calendar", help="Parquet holiday calendar for the holiday primitives")
     for command in (features, inferred):
         command.add_argument("--max-depth", type=int, default=2, help="how many primitives may be stacked")

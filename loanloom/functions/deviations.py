@@ -58,9 +58,9 @@ class Deviation:
     def is_within(self, deviations: float) -> str:
         """Whether the value is at most ``k`` deviations from the mean: ``(n x - sum)^2 <= k^2 (n squares - sum^2)``."""
         above, below = (Fraction(str(deviations)) ** 2).as_integer_ratio()
-        total = _wide(self._total)
+        total, offset = _wide(self._total), self._offset
         spread = _add(_times([self._count], _wide(self._squares)), _times(total, total), "-")
-        exact = _add(_times(_constant(above), spread), _times(_constant(below), _times(self._offset, self._offset)), "-")
+        exact = _add(_times(_constant(above), spread), _times(_constant(below), _times(offset, offset)), "-")
 
         scale = f"({self._count} * {_rough(self._squares)})"
         estimate = f"{above}D * ({scale} - pow({_rough(self._total)}, 2)) - {below}D * pow({self._rough_offset}, 2)"

@@ -23,7 +23,8 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     names = sorted(set(columns))
     if len(names) < 2:
         raise ValueError("A correlation needs two different columns.")
-    numbers = materialize(rows.selectExpr(f"array({', '.join(finite(f'double({quote(n)})') for n in names)}) as numbers"))
+    values = ", ".join(finite(f"double({quote(name)})") for name in names)
+    numbers = materialize(rows.selectExpr(f"array({values}) as numbers"))
     # Measuring from about the mean keeps a large common part from drowning the differences.
     origins = literal(numbers.selectExpr(*(f"nvl(rint(avg(numbers[{at}])), 0)" for at in range(len(names)))).first())
 
@@ -44,7 +45,7 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def areas_under_curve(rows: DataFrame, columns: Sequence[str], outcome: str) -> DataFrame:
-    """Per ``column_name``: the ``auc``, the chance that a row with a true ``outcome`` has a larger value than one without.
+    """Per ``column_name``: the ``auc``, the chance that a value with a true ``outcome`` exceeds one with a false.
 
     Ties count half. ``row_count`` and ``true_count`` cover the rows that have both a value and an outcome, and the
     ``auc`` is null unless both outcomes occur. Distinct values are ranked, so no pairs are formed.

@@ -35,7 +35,7 @@ def screen_columns(rows: DataFrame) -> DataFrame:
 
 
 def infer_logical_types(rows: DataFrame, keys: Sequence[str] = (), **options: object) -> DataFrame:
-    """Classify every column from its values as text, one row per column. ``options`` are those of ``classify_fields``."""
+    """Classify each column from its values as text. ``options`` are those of ``classify_fields``."""
     text = [F.col(quote(name)).cast("string").alias(name) for name in rows.columns]
     cells = with_null_row(rows).unpivot([], text, "field_name", "value")
     return classify_fields(cells, keys, "bigint", **options).withColumnRenamed("number_count", "integer_count")

@@ -79,7 +79,7 @@ def with_approx_percentiles(rows: DataFrame, columns: Mapping[str, str], steps:
     numbers = assign(rows, {value: finite(f"double({quote(name)})") for value, name in zip(values, columns.values())})
 
     found = _quantiles(numbers, values, [(step + 0.5) / steps for step in range(steps)]).first()
-    scales = [_percentile_scale(found[f"quantiles{at}"] or [0.0], found[f"count{at}"] or 1) for at in range(len(values))]
+    scales = [_percentile_scale(quantiles or [0.0], count or 1) for count, quantiles in zip(found[::2], found[1::2])]
 
     placed = Bucketizer(
         inputCols=values, outputCols=buckets, splitsArray=[splits for splits, _ in scales], handleInvalid="keep"
@@ -114,7 +114,8 @@ def heavy_hitters(rows: DataFrame, key: str, min_share: float) -> DataFrame:
 def _summarise(rows: DataFrame, keys: Sequence[str], summaries: Mapping[str, _Summary]) -> DataFrame:
     lanes = rows.groupBy(*keys, (F.spark_partition_id() % MERGE_LANES).alias("_lane"))
     partial = lanes.agg(*(F.expr(f"{summary.build} as {name}") for name, summary in summaries.items()))
-    return partial.groupBy(*keys).agg(*(F.expr(f"{each.merge.format(name)} as {name}") for name, each in summaries.items()))
+    merged = (F.expr(f"{summary.merge.format(name)} as {name}") for name, summary in summaries.items())
+    return partial.groupBy(*keys).agg(*merged)
 
 
 def _quantiles(rows: DataFrame, columns: Sequence[str], fractions: Sequence[float]) -> DataFrame:

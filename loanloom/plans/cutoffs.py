@@ -67,7 +67,8 @@ def compute_at_cutoffs(
     answers, values = moments.join(attributes, ANCESTOR), {}
     for number, aggregated in enumerate(by_path(needed).values()):
         has_rows = f"_has_rows{number}"
-        answers = answers.join(_read_off(rollup, aggregated, moments).withColumn(has_rows, F.lit(True)), _MOMENT, "left")
+        found = _read_off(rollup, aggregated, moments).withColumn(has_rows, F.lit(True))
+        answers = answers.join(found, _MOMENT, "left")
         values |= {each.column: or_empty(each, each.column, f"{has_rows} is null") for each in aggregated}
 
     rows = assign(lookup_join(asking, materialize(answers), _MOMENT, "left"), values)
@@ -120,19 +121,21 @@ def _running_values(timeline: DataFrame, calls: Calls) -> DataFrame:
 
     window = f"over (partition by {ANCESTOR} {_UP_TO_THE_DAY})"
     running = assign(daily, {name: f"{total.combine}({name}) {window}" for name, total in totals.items()})
-    finished = {
-        name: call.primitive.running.finish.format(*(f"{name}_{at}" for at in range(len(call.primitive.running.totals))))
-        for name, call in calls.items()
-    }
+    finished = {name: call.primitive.running.finish.format(*_total_names(name, call)) for name, call in calls.items()}
     return missing_as_null(select(running.where("_is_cutoff and _rows > 0"), _MOMENT, finished), calls)
 
 
+def _total_names(name: str, call: Call) -> list[str]:
+    return [f"{name}_{at}" for at in range(len(call.primitive.running.totals))]
+
+
 def _totals(name: str, call: Call, *arguments: str) -> dict[str, Total]:
     return {
-        f"{name}_{at}": total._replace(value=replace(call.primitive, expression=total.value).sql(*arguments))
-        for at, total in enumerate(call.primitive.running.totals)
+        column: total._replace(value=replace(call.primitive, expression=total.value).sql(*arguments))
+        for column, total in zip(_total_names(name, call), call.primitive.running.totals)
     }
 
 
 def _per_day(rows: DataFrame, totals: dict[str, Total]) -> DataFrame:
-    return rows.groupBy(*_MOMENT).agg(*(F.expr(f"{combine}({sql}) as {name}") for name, (combine, sql) in totals.items()))
+    aggregates = (F.expr(f"{total.combine}({total.value}) as {name}") for name, total in totals.items())
+    return rows.groupBy(*_MOMENT).agg(*aggregates)

@@ -96,7 +96,8 @@ def compute_packed(entities: EntitySet, target: str, features: Sequence[Feature]
     for name, data_type in rows.select(*arrays).dtypes:
         parts[re.sub(r"\W+", "_", data_type.removeprefix("array<")) + "values"].append(name)
     packed = select(rows, [entities[target].key], {name: f"concat({', '.join(parts[name])})" for name in sorted(parts)})
-    return PackedMatrix(packed, {name: [each for part in parts[name] for each in arrays[part]] for name in sorted(parts)})
+    members = {name: [feature for part in parts[name] for feature in arrays[part]] for name in sorted(parts)}
+    return PackedMatrix(packed, members)
 
 
 def compute_named(

@@ -167,7 +167,8 @@ def _find_stacks(features: list[Feature], types: dict[str, str]) -> tuple[list[l
 
 def _find_families(features: list[Feature], types: dict[str, str]) -> tuple[list[list[Feature]], list[Feature]]:
     """Sets of many features that apply one SQL transform to operands of the same types, and the other features."""
-    in_sql = (each for each in features if type(each.primitive) is Transform and not callable(each.primitive.expression))
+    row_wise = (feature for feature in features if type(feature.primitive) is Transform)
+    in_sql = (feature for feature in row_wise if not callable(feature.primitive.expression))
     alike = _grouped(in_sql, lambda feature: (feature.primitive, *(types[each.column] for each in feature.inputs)))
     families = [family for family in alike if len(family) >= MIN_STACKED_COLUMNS]
     covered = {feature for family in families for feature in family}

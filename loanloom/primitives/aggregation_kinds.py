@@ -4,8 +4,8 @@ Statistics such as a mode or a median are usually computed by gathering a group'
 instead marks the rows so that an ordinary Spark aggregate can finish the job: it counts equal values, ranks them, or
 compares them with the group's totals.
 
-Ordinary groups are marked by windows, so all kinds share one shuffle and one aggregation. Hot groups are counted, ranked
-and totalled across the cluster, so a group may be as large as the table.
+Ordinary groups are marked by windows, or gathered after all if they are known to be small, so all kinds share one
+shuffle and one aggregation. Hot groups are counted, ranked and totalled across the cluster, whatever their size.
 """
 
 from __future__ import annotations
@@ -124,7 +124,7 @@ class DeviationAggregation(Aggregation):
 
 
 class _SortingAggregation(Aggregation):
-    """A kind whose marks come from sorting each group. That would put a hot group in one task, so it has another way."""
+    """A kind whose marks come from sorting each group. Hot groups need another way, or each fills a task."""
 
     multi_pass = True
 

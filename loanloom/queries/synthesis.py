@@ -71,7 +71,9 @@ _OWNERS = "(select {}, first(annual_income order by loan_id) as annual_income fr
 _CUSTOMERS = _OWNERS.format("customer_id")
 
 
-def default_features_sql(keys: str = "customer_id", sequence: str = "", visible: str = "true", targets: str = "") -> str:
+def default_features_sql(
+    keys: str = "customer_id", sequence: str = "", visible: str = "true", targets: str = ""
+) -> str:
     """DuckDB SQL for the default features of the ``visible`` loans of a table ``book``.
 
     ``sequence`` partitions the gaps between loans. ``targets``, with a customer and income each, replace its groups.

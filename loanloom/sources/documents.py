@@ -61,7 +61,8 @@ def _list_empty_files(spark: SparkSession, folder: Folder) -> DataFrame:
         top = files.get_file_info(root)
         listed = [top] if top.is_file else files.get_file_info(FileSelector(root, recursive=True))
         names = (file.path[len(root) + 1 :] or file.base_name for file in listed if file.is_file and not file.size)
-        yield pa.record_batch({"document_id": pa.array((name for name in names if not _HIDDEN.search(name)), pa.string())})
+        visible = pa.array((name for name in names if not _HIDDEN.search(name)), pa.string())
+        yield pa.record_batch({"document_id": visible})
 
     return spark.range(1, numPartitions=1).mapInArrow(list_files, "document_id string")
 

@@ -134,7 +134,7 @@ def _with_loans(documents: DataFrame) -> DataFrame:
 
 
 def _inspect(documents: DataFrame) -> DataFrame:
-    """Per document: its ``loans`` as text and ``typed``, the ``unreadable`` values in reading order, and the ``outcome``."""
+    """Per document: its ``loans`` as text and ``typed``, the ``unreadable`` values in order, and the ``outcome``."""
 
     def typed(placed: Column) -> Column:
         positions = (placed[name].alias(name) for name in PLACE[1:])

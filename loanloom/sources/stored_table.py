@@ -122,7 +122,7 @@ class StoredTable:
         return [f"{self._folder.path}/{name}" for name in written if name not in last.folders]
 
     def _compacted(self, commit: _Commit) -> _Commit:
-        """Merge the newest folders. An older one joins in only once they are half its size, so it is seldom rewritten."""
+        """Merge the newest folders. An older one is rewritten only once they have reached half its size."""
         kept = dict(commit.folders)
         merging = [kept.popitem()]
         while kept and (len(merging) < 2 or [*kept.values()][-1] <= 2 * sum(size for _, size in merging)):
@@ -156,7 +156,7 @@ class StoredTable:
         return {name: self._folder.size(name)}
 
     def _latest(self) -> _Commit:
-        """Commits are numbered without gaps, so the last is found by doubling and bisection, not by listing them all."""
+        """Commits are numbered without gaps, so the last is found by doubling and bisection, not by a listing."""
         if not self.exists():
             raise FileNotFoundError(f"Nothing has been committed to {self._folder.path}.")
         beyond = 1

@@ -35,7 +35,8 @@ def run(spark, tmp_path):
 
 def true_columns(result):
     """Per row, in key order: the names of the flags that are true."""
-    return [" ".join(name for name, flag in zip(result.columns, row) if flag is True) for row in sorted(rows_of(result))]
+    rows = sorted(rows_of(result))
+    return [" ".join(name for name, flag in zip(result.columns, row) if flag is True) for row in rows]
 
 
 def test_date_fields(run):

@@ -41,7 +41,7 @@ def test_fields_are_typed_at_the_thresholds(spark):
 
 
 def test_any_key_becomes_features(spark, tmp_path):
-    loans = [{"customer_ID": "a", "p.a. `rate`": f"{number}.25", "loan_id": "x", "Loan_ID": "y"} for number in range(40)]
+    loans = [{"customer_ID": "a", "p.a. `rate`": f"{rate}.25", "loan_id": "x", "Loan_ID": "y"} for rate in range(40)]
     documents = table(spark, document(loans, [{"customer_ID": "b", "annual_income": "7.5"}, {"loan_id": "z"}]))
     matrix, _ = write_open_features(documents, str(tmp_path / "out"), [], ["mean", "mode"])
     assert {tuple(cell) for cell in rows_of(to_long(matrix, ["customer_ID"])) if cell[2:] != (None, None)} == {

@@ -146,7 +146,8 @@ def test_each_document_is_parsed_once(spark, tmp_path, step):
 
 def test_every_file_is_a_document_even_an_empty_one(spark, tmp_path):
     folder = tmp_path / "a 5% + folder"
-    files = {"a one.json": document([loan("ø")]), "b 100%.json": "", "c+é%20.json": "{", "d/e.json": "", "d/f.json": "1"}
+    files = {"a one.json": document([loan("ø")]), "b 100%.json": "", "c+é%20.json": "{"}
+    files |= {"d/e.json": "", "d/f.json": "1"}
     for name, text in (files | {"_SUCCESS": "", ".draft": "", "_hidden/g.json": ""}).items():
         (folder / name).parent.mkdir(exist_ok=True)
         (folder / name).write_text(text)
