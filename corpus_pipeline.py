@@ -21,7 +21,7 @@ from loanloom.workspace import materialize
 
 
 def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject, null and empty ones among them, and the others' failing lines."""
+    """Drop the documents that the quality rules reject, null and empty ones too, and the others' failing lines."""
     return clean_documents(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
@@ -56,7 +56,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table. Each result is written as Parquet to the shared folder and reread."""
+    """Apply all stages to the ``documents`` table. Each result is stored as Parquet in the shared folder."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))

@@ -3,7 +3,7 @@
 Each benchmark item is cut into windows of words, and a window is a set of shingles that know their place in it. A
 stretch of a document that holds ``needed`` of a window's ``m`` shingles holds one of any ``m - needed + 1`` of them. So
 only that prefix is joined, and it is made of the shingles that are rarest in the corpus. Candidates must pass a length
-and a positional bound and are then verified on the words themselves, so a hash collision costs time but changes nothing.
+and a positional bound and are then verified on the words themselves, so a hash collision only costs time.
 
 The corpus is read twice, to count shingles and to probe, and its text is never shuffled.
 """
@@ -36,7 +36,7 @@ def find_contamination(
     """One row per row of ``docs``, saying which of its words come from ``benchmark`` (``item_id``, ``text``).
 
     A window is ``window_words`` consecutive words of an item, or the whole of a shorter item. It occurs wherever an
-    equally long stretch of a document has ``min_containment`` of its shingles in the same places; 1 means word for word.
+    equally long stretch of a document has ``min_containment`` of its shingles in the same places; 1 means verbatim.
 
     The columns are ``document``, ``doc_id``, ``n_words``, ``n_hit`` (words inside any occurrence), ``spans`` (those
     words as ranges ``start .. stop``, counted from 0) and ``item_ids`` (sorted strings). A null or empty text has no

@@ -7,7 +7,7 @@ def within_edits(first: str, second: str, max_edits: int) -> bool:
     """Whether the Levenshtein distance, in code points, is at most ``max_edits``.
 
     This is Myers' bit-vector algorithm on Hyyrö's diagonal band: one bit per diagonal within ``max_edits`` of the main
-    one. Only the diagonal that ends in the last cell is totalled. It never falls, so the scan stops once it is too high.
+    one. Only the diagonal that ends in the last cell is totalled. It never falls, so the scan can stop early.
     """
     if abs(len(first) - len(second)) > max_edits:
         return False

@@ -118,7 +118,8 @@ class Page:
         named = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
         classes, role = _name_words(named.get("class", "")), named.get("role")
         words = FURNITURE_WORDS.intersection(classes + _name_words(named.get("id", "")))
-        is_hidden = "hidden" in named or named.get("aria-hidden") == "true" or _HIDING_STYLE.search(named.get("style", ""))
+        is_hidden = "hidden" in named or named.get("aria-hidden") == "true"
+        is_hidden = is_hidden or _HIDING_STYLE.search(named.get("style", ""))
 
         is_inline = tag in INLINE_TAGS or self._open_tags["svg"] or self._open_tags["math"] or self._open_tags["select"]
         if not is_inline:

@@ -149,7 +149,7 @@ def _smoothed(page: Page, scores: dict[int, float], weights: dict[Element, float
 
 
 def _whole_texts(page: Page, chosen: list[Element]) -> set[Element]:
-    """Widen each chosen element to the text that it is a section of: its article, or the parent of its like siblings."""
+    """Widen each chosen element to the text that it is part of: its article, or the parent of its like siblings."""
     article_of, siblings = {}, defaultdict(int)
     for element in page.elements:
         inherited = None if element.is_furniture else article_of.get(element.parent)

@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.llm.batches import Batches, chunks, offsets_of, raw_bytes, releasing_memory
+from loanloom.llm.batches import Batches, chunks, raw_bytes, releasing_memory
 from loanloom.llm.documents import TEXT
 from loanloom.llm.log_bilinear import LogBilinear
 from loanloom.workspace import materialize
@@ -41,7 +41,7 @@ _PART_BOUNDS = (0, 1, 8, 64)
 
 @dataclass(frozen=True)
 class ModelOptions:
-    """``symbol_words`` have their own vectors. Tasks get at most ``listed_words``; beyond that it only affects speed."""
+    """``symbol_words`` have their own vectors. Tasks get at most ``listed_words``, which only affects speed."""
 
     symbol_words: int = 772
     context: int = 2
@@ -71,8 +71,8 @@ def train_language_model(docs: DataFrame, options: ModelOptions = ModelOptions()
     """Count and learn from every token of ``docs``.
 
     A null text is empty and has only its end token. Repeated rows each count, ties between words go to the smaller
-    word, and other columns are ignored. Without any rows all symbols are about equally likely. The counts are exact; the
-    network is the same for the same seed and partitioning.
+    word, and other columns are ignored. Without any rows all symbols are about equally likely. The counts are exact;
+    the network is the same for the same seed and partitioning.
     """
     if (_FIRST_WORD + options.symbol_words) ** options.context >= 2**63 or options.listed_words < options.symbol_words:
         raise ValueError("A context must fit 63 bits, and every symbol word must be listed.")
@@ -194,7 +194,8 @@ def _improve(
             yield pa.record_batch(columns, ["index", "value", "tokens"])
 
     learned = texts.mapInArrow(learn, "index bigint, value float, tokens bigint")
-    averages = learned.groupBy("index").agg(F.expr("float(sum(double(value) * tokens) / sum(tokens)) as value")).toArrow()
+    average = F.expr("float(sum(double(value) * tokens) / sum(tokens)) as value")
+    averages = learned.groupBy("index").agg(average).toArrow()
     return averages.sort_by("index")["value"].to_numpy() if len(averages) else start
 
 
@@ -215,7 +216,7 @@ def _ranks(words: pa.Array, listed_words: pa.Array) -> np.ndarray:
 
 
 def _suffix_classes(words: pa.Array) -> np.ndarray:
-    """Classes by the last two bytes, which tell much about a word's language, its grammar and the punctuation after it."""
+    """Classes by the last two bytes, which tell much about a word's language, grammar and punctuation."""
     data, offsets = raw_bytes(words)
     last, before_last = data[offsets[1:] - 1], data[np.maximum(offsets[1:] - 2, offsets[:-1])]
     return (before_last.astype(np.int32) * 31 + last) % SUFFIX_CLASSES

@@ -51,7 +51,7 @@ class LogBilinear:
                 part += rate * gradient / np.sqrt(squares)
 
     def gradients(self, contexts: np.ndarray, targets: np.ndarray, noise: np.ndarray) -> list[np.ndarray]:
-        """The gradient of the contrastive log-likelihood. Each row of ``noise`` serves an equal share of the targets."""
+        """The gradient of the contrastive log-likelihood. Each row of ``noise`` serves as many targets."""
         groups, samples = noise.shape
         seen = self._inputs.take(contexts, axis=0).reshape(len(targets), -1)
         predicted = seen @ self._mixer

@@ -84,7 +84,7 @@ def rotating_schedules(docs: DataFrame, schedules: Sequence[Sequence[float]]) ->
 
 
 def _integrated(schedules: DataFrame) -> DataFrame:
-    """Per source: its weights as ``knots``, the ``areas`` under the schedule up to each, and the whole as ``weight``."""
+    """Per source: its weights as ``knots``, the ``areas`` under the schedule up to each, and all as ``weight``."""
     is_sound = "count(*) = 1 and bool_and(size(weights) > 0 and forall(weights, w -> w >= 0 and w < double('inf')))"
     problem = "raise_error('A source needs one schedule of finite weights that are not negative.')"
     checked = schedules.groupBy(F.expr(_SOURCE)).agg(

@@ -162,7 +162,8 @@ def _repeated_words() -> str:
         own, before, after = (value.format(item) for item in ("item", "get(sorted, i - 1)", "get(sorted, i + 1)"))
         return after_sorting(array, f"filter(sorted, (item, i) -> {own} = {before} or {own} = {after})")
 
-    numbered = f"transform(sequence(0, size(words) - {_REPEAT_WINDOW}), i -> shiftleft(xxhash64({window('i')}), 32) | i)"
+    positions = f"sequence(0, size(words) - {_REPEAT_WINDOW})"
+    numbered = f"transform({positions}, i -> shiftleft(xxhash64({window('i')}), 32) | i)"
     suspects = f"transform({with_equal_neighbour(numbered, 'shiftright({}, 32)')}, item -> int(item & {2**31 - 1}))"
     spelled = f"transform({suspects}, i -> struct(concat_ws(' ', {window('i')}) as phrase, i as start))"
     starts = f"{with_equal_neighbour(spelled, '{}.phrase')}.start"

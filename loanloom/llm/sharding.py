@@ -86,7 +86,8 @@ def write_shards(assigned: DataFrame, path: str) -> None:
 def _median_cuts(placed: DataFrame, leaves: Sequence[int], dimensions: int) -> list[_Cut]:
     """The cut of each node of a level. ``leaves[node]`` is the number of shards that the node must yield."""
     aims = [None] * len(leaves)
-    for node in placed.groupBy("node").agg(*map(F.expr, ["sum(size) as bytes", *_extents("keys", dimensions)])).collect():
+    measures = map(F.expr, ["sum(size) as bytes", *_extents("keys", dimensions)])
+    for node in placed.groupBy("node").agg(*measures).collect():
         if (count := leaves[node.node]) > 1:
             widths = [(high >> 32) - (low >> 32) for low, high in zip(node.lows, node.highs)]
             aims[node.node] = {"widest": widths.index(max(widths)), "goal": node.bytes * (count - count // 2) // count}

@@ -45,7 +45,7 @@ class Encoder:
         self._token_bytes = _token_bytes(json.loads(definition))
 
     def encode(self, batches: Sequence[pa.Array]) -> Iterator[Encoded]:
-        """Encode each array of valid UTF-8 texts without nulls. The more are given at once, the more work they share."""
+        """Encode each array of valid UTF-8 texts without nulls. Arrays that are given together share the work."""
         if self._token_bytes is None:
             yield from (self._encode_whole(texts.to_pylist()) for texts in batches)
             return
@@ -58,7 +58,7 @@ class Encoder:
             yield ids.values.to_numpy(), ids.offsets.to_numpy()[firsts]
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.LargeListArray:
-        """Pieces that cannot merge are encoded as one text, and the ids are divided again by the bytes they stand for."""
+        """Pieces that cannot merge are encoded as one text, and the ids are divided again by their bytes."""
         data, offsets = raw_bytes(pieces)
         starts = offsets[:-1]
         joins = _is_border(data, starts)
@@ -80,7 +80,8 @@ def _cut(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     is_start[candidates] = _is_border(data, candidates)
     is_start[text_offsets] = True
     offsets = np.flatnonzero(is_start)
-    pieces = pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    pieces = pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, buffers)
     return pieces.dictionary_encode(), np.searchsorted(offsets, text_offsets)
 
 

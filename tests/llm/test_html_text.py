@@ -30,12 +30,14 @@ LAYOUTS = {
     '<div class="ad-slot">{note}</div><div id=comments><p>{essay}</div></div><div class="sidebar">{essay}</div></div>',
     "nameless boxes": "<div>{links}</div><div><div>{story}</div><div><p>{note}</p>{links}</div><div>{talk}</div></div>",
     "tables": "<table><tr><td>{links}<td>{0}<br>{1}<br><br>{2}<br>{3}<br>{4}<td>{note}<tr><td>{note}</table>",
-    "sections": "<div>{note}</div><div><h1>{0}</h1><section><p>{1}<p>{2}</section><section><p>{3}<p>{4}</section></div>",
+    "sections": "<div>{note}</div><div><h1>{0}</h1><section><p>{1}<p>{2}</section>"
+    "<section><p>{3}<p>{4}</section></div>",
     "divs for paragraphs": "<div><div>{0}</div><div>{1}</div><div>{2}</div><div>{3}</div><div>{4}</div></div>{links}",
     "headline apart": "<article><header><h1><a href=/>{0}</a></h1></header><div><p>{1}<ul><li>{2}</ul>"
     "<blockquote>{3}</blockquote><p>{4}</div>{links}<form><p>{note}<button>Send</button></form></article>",
     "headline above the body": "<div>{links}</div><div><h1>{0}</h1><div><p>{1}<p>{2}<p>{3}<p>{4}</div></div><p>{note}",
-    "wrapped in a form": "<form><div>{links}</div><div>{story}<p hidden>{note}<p style='display: none'>{note}</div></form>",
+    "wrapped in a form": "<form><div>{links}</div><div>{story}<p hidden>{note}"
+    "<p style='display: none'>{note}</div></form>",
 }
 
 
@@ -51,7 +53,9 @@ def test_markup_references_and_white_space():
     assert main_text(page) == "Fish & chips: 1 < 2 <p> é😀&amp;\nleft open\nlast"
 
 
-@pytest.mark.parametrize("piece", ["<div>", "<b>", "</p>", "<a href='", "<", "<!--", "<b><div></b>", "<li><a href=x>", "&#9"])
+@pytest.mark.parametrize(
+    "piece", ["<div>", "<b>", "</p>", "<a href='", "<", "<!--", "<b><div></b>", "<li><a href=x>", "&#9"]
+)
 def test_endless_nesting_and_broken_tags_take_linear_time(piece):
     assert main_text(f"<article><p>Text.</p></article>{piece * 30_000}{'9' * 5_000}") is not None
 
@@ -65,7 +69,8 @@ def test_any_soup_gives_trimmed_blocks(pieces):
 
 def test_odd_rows(spark):
     long = prose("long", 300_000)
-    cases = [(None, ""), ("", ""), ("<nav>Only a menu.</nav>", ""), ("bare", "bare"), ("bare", "bare"), (f"<p>{long}", long)]
+    cases = [(None, ""), ("", ""), ("<nav>Only a menu.</nav>", ""), ("bare", "bare"), ("bare", "bare")]
+    cases.append((f"<p>{long}", long))
     pages = frame(spark, [(None, None, page) for page, _ in cases], "page_id bigint, url string, html string")
     extracted = extract_main_text(with_clashing_columns(pages).withColumn("TEXT", F.lit(1)))
     assert "Exchange" not in plan_of(extracted)

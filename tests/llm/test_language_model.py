@@ -41,7 +41,7 @@ def test_symbol_probabilities_sum_to_one():
 
 def test_gradients_match_finite_differences():
     chance = np.random.default_rng(0)
-    contexts, targets, noise = chance.integers(4, size=(6, 2)), chance.integers(4, size=6), chance.integers(4, size=(2, 5))
+    contexts, targets, noise = (chance.integers(4, size=shape) for shape in [(6, 2), 6, (2, 5)])
 
     def likelihood(flat):
         inputs, mixer, outputs, bias = np.split(flat, [12, 30, 42])
@@ -63,7 +63,8 @@ def test_word_order_is_learned(spark):
     assert model.symbol_mass.sum() == model.n_tokens + model.n_types + SUFFIX_CLASSES
 
     probes = [texts[0][:45], chance.sample(texts[0][:45], 45)]
-    ordered, shuffled = score_documents(documents(spark, numbered(map(" ".join, probes))), model).sort("doc_id").collect()
+    scored = score_documents(documents(spark, numbered(map(" ".join, probes))), model)
+    ordered, shuffled = scored.sort("doc_id").collect()
     assert ordered.base_score == pytest.approx(shuffled.base_score)
     assert ordered.perplexity < 2 and shuffled.perplexity > 20
 

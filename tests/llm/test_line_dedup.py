@@ -51,7 +51,8 @@ def test_removals_equal_brute_force(spark, configure, max_edits, block_rows):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 37)
     chance = random.Random(max_edits)
     bases = ["".join(chance.choices("abc ", k=size)) for size in (5, 11, 12, 13, 14, 40, 40, 41, 90, 300) * 3]
-    lines = [edited(chance.choice([bases[5], *chance.sample(bases, 2)]), chance, chance.randint(0, 6)) for _ in range(600)]
+    picks = (chance.choice([bases[5], *chance.sample(bases, 2)]) for _ in range(600))
+    lines = [edited(pick, chance, chance.randint(0, 6)) for pick in picks]
     texts = [lines[start : start + 6] + ["", " "] for start in range(0, len(lines), 6)]
 
     long = sorted({line for line in lines if len(line) >= 12})

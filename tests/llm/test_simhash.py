@@ -11,7 +11,17 @@ import xxhash
 from loanloom.llm.components import connected_components
 from loanloom.llm.queries import simhash_groups
 from loanloom.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_groups
-from tests.llm.corpora import CLASHING, ascii_lower, classes_of, documents, id_order, numbered, odd_rows, prose, words_of
+from tests.llm.corpora import (
+    CLASHING,
+    ascii_lower,
+    classes_of,
+    documents,
+    id_order,
+    numbered,
+    odd_rows,
+    prose,
+    words_of,
+)
 from tests.support import assert_same_rows, connect, data_dir, frame, rows_of
 
 

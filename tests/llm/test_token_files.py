@@ -37,7 +37,8 @@ def plain_ids(texts, name=TOKENIZER_NAME):
 @given(st.integers(1, 700), st.integers(0, 32), st.floats(0, 0.6), st.floats(0.1, 100))
 def test_blocks_round_trip(count, bits, outliers, percentile):
     chance = np.random.default_rng(count)
-    values = np.where(chance.random(count) < outliers, chance.integers(0, 2**32, count), chance.integers(0, 2**bits, count))
+    is_outlier = chance.random(count) < outliers
+    values = np.where(is_outlier, chance.integers(0, 2**32, count), chance.integers(0, 2**bits, count))
     data, sizes = pack(values.astype(np.uint32), percentile)
     assert unpack(data, offsets_of(sizes)[:-1])[:count].tolist() == values.tolist()
 

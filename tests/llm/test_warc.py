@@ -73,7 +73,8 @@ def test_odd_pages_round_trip_and_damage_is_quarantined(spark, tmp_path):
     rows += [(1, "u", prose("long", 400_000)), (2, "u", "\r\n\r\nWARC/1.1\r\n"), (None, "u", "x"), (3, "u", "x")] * 2
     odd, restored = [(4, None, None), (4, "a b\r\nc: d", "")], [(4, "about:blank", ""), (4, "a%20b%0D%0Ac:%20d", "")]
     folder = tmp_path / "my archives"
-    write_warc(with_clashing_columns(frame(spark, rows + odd, PAGES)), str(folder), min_revisit_bytes=2, max_file_bytes=900)
+    pages = with_clashing_columns(frame(spark, rows + odd, PAGES))
+    write_warc(pages, str(folder), min_revisit_bytes=2, max_file_bytes=900)
     victim = min(folder.glob("*.warc.gz"))
     victim.write_bytes(b"junk" + victim.read_bytes())
 
