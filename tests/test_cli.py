@@ -131,7 +131,10 @@ def test_normalized_tables_fit_together(spark, tmp_path):
         ("loan-history", ["loans"], [], "prior_count"),
         ("backfill", ["loans"], ["--dates", "2023-01-31"], "loan_count"),
         ("merge", ["loans", "loan_feed"], [], "merge_action"),
-        ("refresh", ["loans", "loan_feed"], [], "refreshed"),
+        ("refresh", ["loans", "loan_feed"], [], "mean_amount"),
+        ("features-at-cutoffs", ["loans", "cutoff_times"], ["--transforms", "--aggregations", "sum"], "SUM(loans.fee)"),
+        ("backtest", ["loans"], ["--since", "2023-01-01"], "auc"),
+        ("correlations", ["loans"], ["--transforms", "--aggregations", "max"], "correlation"),
         ("score", ["loans"], ["--since", "2023-01-01"], "default_probability"),
         ("stream", ["loan_feed"], ["--keep", "days", "--max-files", "1"], "late_count"),
     ],
@@ -142,6 +145,12 @@ def test_table_commands_write_their_results(spark, tmp_path, command, tables, op
     assert any(file.num_rows and column in file.schema.names for file in files)
 
 
+def test_the_batch_job_takes_a_date_pattern(spark, tmp_path):
+    (tmp_path / "loans.csv").write_text("header\n7,2020-03-02,5,5,0,long,5\n")
+    run("customer-features", tmp_path / "loans.csv", tmp_path / "out", "--date-pattern", "yyyy-MM-dd")
+    assert_same_rows(spark.read.parquet(str(tmp_path / "out")).select("min_date"), [(date(2020, 3, 2),)])
+
+
 def test_a_stream_catches_up_and_stops(spark, documents, tmp_path):
     run("stream", documents, tmp_path / "out", "--keep", "documents")
     assert_same_rows(read_stored(spark, str(tmp_path / "out/loans")).select("customer_id"), [("1090",), ("296",)])

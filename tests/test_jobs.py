@@ -70,6 +70,7 @@ def test_refreshed_describes_only_the_last_refresh(spark, book, tmp_path):
         stored = refresh_features(book, feed, str(tmp_path))
     expected = [("a", 5, False), ("b", 5, True), ("c", 300, False)]
     assert_same_rows(stored.select("customer_id", "max_amount", "refreshed"), expected)
+    assert_same_rows(read_stored(spark, str(tmp_path)), stored)
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
