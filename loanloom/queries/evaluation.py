@@ -38,11 +38,11 @@ FEATURE_CORRELATIONS_SQL = f"""
 with {_BOOK},
 cells as (
     select customer_id, unnest({list(_NUMERIC.values())}) as name, unnest([{", ".join(_NUMERIC)}]) as value
-    from {default_features_sql()}),
+    from (select * from {default_features_sql()} union all by name select null as customer_id)),
 pairs as (
     select a.name as feature_a, b.name as feature_b, if(b.value is null, null, a.value) as x,
         if(a.value is null, null, b.value) as y
-    from cells a join cells b on a.customer_id = b.customer_id and a.name < b.name)
+    from cells a join cells b on a.customer_id is not distinct from b.customer_id and a.name < b.name)
 select feature_a, feature_b, count(x) as customer_count,
     if(count(distinct x) > 1 and count(distinct y) > 1, corr(x, y), null) as correlation
 from pairs group by all"""
