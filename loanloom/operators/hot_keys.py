@@ -17,8 +17,8 @@ from loanloom.workspace import materialize, shuffle_width
 SAMPLE_FRACTION = 0.01
 # Fewer sampled rows than this say nothing reliable about a key's share.
 MIN_SAMPLED_ROWS = 4
-# The values of a group of up to about this many rows may be gathered in memory.
-MAX_GATHERED_ROWS = 500_000
+# Up to about this many rows, the values of a group may be gathered in memory, even for a hundred columns at once.
+MAX_GATHERED_ROWS = 100_000
 
 GroupSize = Literal["small", "large", "hot"]
 
