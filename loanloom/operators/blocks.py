@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from loanloom.functions.sql import quoted
 
 ROWS_PER_BLOCK = 2_000_000
+BYTES_PER_BLOCK = 128 * 2**20
 MAX_BLOCKS = 65_536
 SAMPLES_PER_BLOCK = 200
 MAX_SAMPLES = 2_000_000
@@ -44,6 +45,16 @@ class Measure(NamedTuple):
     value: Column
 
 
+class Outline(NamedTuple):
+    """A narrow copy of wide or costly rows, with their keys, their order and whatever is totalled.
+
+    Cut points and totals are taken from it, so the full rows are read only once. ``full_bytes`` is their size in all.
+    """
+
+    rows: DataFrame
+    full_bytes: int = 0
+
+
 def block_window(keys: Sequence[str]) -> WindowSpec:
     """The part of a sequence that lies in one block."""
     return Window.partitionBy(*quoted(keys), OUTSIDE, BLOCK)
@@ -62,22 +73,31 @@ class Blocks:
     key or a null in the first order column are marked ``OUTSIDE``; they sort last and are spread like all others.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], overlap: int = 0):
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        overlap: int = 0,
+        outline: Outline | None = None,
+    ):
+        outline = outline or Outline(rows)
         self._rows = mark_outside(rows, keys, order)
+        self._outline = self._rows if outline.rows is rows else mark_outside(outline.rows, keys, order)
         self._columns = quoted([OUTSIDE, *keys, *order])
         self._sequence_width = 1 + len(keys)
         self._overlap = overlap
 
-        positions = self._rows.selectExpr(f"{self._position} as position")
+        positions = self._outline.selectExpr(f"{self._position} as position")
         self._position_type = positions.schema.toNullable()[0].dataType
-        self._cuts = self._choose_cuts(positions)
+        self._cuts = self._choose_cuts(positions, outline.full_bytes)
 
     def distribute(self, only_cut_sequences: bool = False) -> DataFrame:
         """Shuffle the rows so that partition ``n`` holds block ``n`` and the rows it borrows.
 
         Adds the columns ``OUTSIDE``, ``BLOCK`` and ``BORROWED``.
         """
-        rows = self._label(self._at_cuts(self._sequence_width) if only_cut_sequences else self._rows)
+        rows = self._label(self._at_cuts(self._rows, self._sequence_width) if only_cut_sequences else self._rows)
         if self._overlap:
             is_lent = self._reaches([cut.lent_from for cut in self._cuts])
             copies = F.when(is_lent, F.expr("array(false, true)")).otherwise(F.expr("array(false)"))
@@ -96,7 +116,7 @@ class Blocks:
         group = [f"_group{index}" for index in range(width)]
         grouping = [F.expr(f"{column} as {name}") for column, name in zip(self._columns, group)]
         per_block = (
-            self._label(self._at_cuts(width))
+            self._label(self._at_cuts(self._outline, width))
             .groupBy(*grouping, F.expr(f"{BLOCK} as _number"))
             .agg(*(measure.combine(measure.value).alias(name) for name, measure in measures.items()))
         )
@@ -118,14 +138,14 @@ class Blocks:
     def _position(self) -> str:
         return "struct(" + ", ".join(f"{column} as p{index}" for index, column in enumerate(self._columns)) + ")"
 
-    def _choose_cuts(self, positions: DataFrame) -> list[T.Row]:
+    def _choose_cuts(self, positions: DataFrame, full_bytes: int) -> list[T.Row]:
         """Every n-th position of a sorted sample, as JSON.
 
         ``lent_from`` lies ``overlap`` sampled rows before its cut, so at least that many real rows are lent.
         """
         size = positions.count()
         cores = positions.sparkSession.sparkContext.defaultParallelism
-        blocks = min(max(cores, math.ceil(size / ROWS_PER_BLOCK)), MAX_BLOCKS)
+        blocks = min(math.ceil(max(cores, size / ROWS_PER_BLOCK, full_bytes / BYTES_PER_BLOCK)), MAX_BLOCKS)
         samples = min(blocks * max(SAMPLES_PER_BLOCK, 20 * self._overlap), MAX_SAMPLES)
 
         sample = positions.sample(min(1.0, samples / max(size, 1)), seed=0)
@@ -144,10 +164,10 @@ class Blocks:
             F.expr(f"array({', '.join(prefix_hashes)}) as prefix_hashes"),
         ).collect()
 
-    def _at_cuts(self, width: int) -> DataFrame:
+    def _at_cuts(self, rows: DataFrame, width: int) -> DataFrame:
         """The rows that share their first ``width`` columns with a cut point."""
         hashes = ", ".join(sorted({f"{cut.prefix_hashes[width - 1]}L" for cut in self._cuts}))
-        return self._rows.where(f"xxhash64({', '.join(self._columns[:width])}) in ({hashes})" if hashes else "false")
+        return rows.where(f"xxhash64({', '.join(self._columns[:width])}) in ({hashes})" if hashes else "false")
 
     def _label(self, rows: DataFrame) -> DataFrame:
         """Find each row's block by binary search, one bit of the block number per step.

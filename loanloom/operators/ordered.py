@@ -20,18 +20,26 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loanloom.functions.sql import quote, quoted
-from loanloom.operators.blocks import BLOCK, BORROWED, OUTSIDE, Blocks, Measure, block_window, mark_outside
+from loanloom.operators.blocks import BLOCK, BORROWED, OUTSIDE, Blocks, Measure, Outline, block_window, mark_outside
 
 
 class OrderedRows:
     """One sequence per value of ``keys``, or one for the whole table, sorted by the unique ``order``.
 
     A row with a null key, or a null in the first order column, is in no sequence and gets nulls. A caller who knows
-    that all sequences are ``short`` spares the division into blocks.
+    that all sequences are ``short`` spares the division into blocks, and an ``outline`` spares passes over wide rows.
     """
 
-    def __init__(self, rows: DataFrame, order: Sequence[str], keys: Sequence[str] = (), short: bool = False):
+    def __init__(
+        self,
+        rows: DataFrame,
+        order: Sequence[str],
+        keys: Sequence[str] = (),
+        short: bool = False,
+        outline: Outline | None = None,
+    ):
         self._rows = rows
+        self._outline = outline
         self._short = short
         self._order = list(order)
         self._keys = list(keys)
@@ -125,7 +133,7 @@ class OrderedRows:
         return rows.selectExpr(*quoted(dict.fromkeys([*self._rows.columns, *columns])))
 
     def _in_blocks(self) -> DataFrame:
-        blocks = Blocks(self._rows, self._keys, self._order, self._overlap or 0)
+        blocks = Blocks(self._rows, self._keys, self._order, self._overlap or 0, self._outline)
         rows = self._measured(blocks.distribute())
         return blocks.with_neighbours(rows, self._measures) if self._measures else rows
 

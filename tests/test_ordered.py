@@ -94,3 +94,20 @@ def test_percentiles_are_average_ranks(spark, monkeypatch, keys, columns, lookup
 def test_sequences_do_not_look_ahead(spark):
     with pytest.raises(ValueError, match="ahead"):
         OrderedRows(spark.range(1), ["id"]).lag("id", -1)
+
+
+def test_an_outline_spares_passes_and_sizes_the_blocks(spark):
+    loans = frame(spark, uneven_loans(900), "loans")
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    outline = blocks.Outline(loans.select("customer_id", *ORDER), full_bytes=20 * blocks.BYTES_PER_BLOCK)
+    sequence = OrderedRows(loans.mapInArrow(counted, loans.schema), ORDER, ["customer_id"], outline=outline)
+    numbered = sequence.with_columns({"place": sequence.position() - 1})
+    found = rows_of(numbered.withColumn("task", F.spark_partition_id()))
+    assert rows_read.value == 900 and len({row[-1] for row in found}) == 20
+    assert_same_rows([row[:-1] for row in found], with_row_number(loans, "place", ORDER, ["customer_id"]))
