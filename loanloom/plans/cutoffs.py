@@ -12,7 +12,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.functions.sql import assign, quote, select
+from loanloom.functions.sql import assign, literal, quote, quoted, select
 from loanloom.operators.casts import missing_as_null
 from loanloom.operators.hot_keys import GroupsBySize
 from loanloom.operators.joins import lookup_join
@@ -29,6 +29,7 @@ from loanloom.workspace import materialize
 # Days are numbered from 1970, and a null cutoff lies before all of them.
 _DAY = "_day_number"
 _BEFORE_ALL_DAYS = -(2**31)
+_POSITION = "_position_in_time"
 _MOMENT = [ANCESTOR, _DAY]
 _UP_TO_THE_DAY = f"order by {_DAY} rows unbounded preceding"
 
@@ -48,8 +49,8 @@ def compute_at_cutoffs(
     ``cutoffs`` has the target's key and a date in ``cutoff_column``. An unknown or null key and a null date see no
     rows. The target's own attributes have no history and are the same at every cutoff.
 
-    An aggregation needs a ``running`` form and a direct child with a time index. A feature that would depend on later
-    rows or on the present time is refused.
+    An aggregation needs a ``running`` form and a direct child with a time index, and to pick a row also with a key.
+    Recency is measured from each cutoff. A feature that would depend on later rows or on the present time is refused.
     """
     rollup, key = Rollup(entities, scope, None, calendar), entities[target].key
     transformed = [feature for feature in features if feature.is_transform]
@@ -84,15 +85,19 @@ def _can_be_read_off(entities: EntitySet, feature: Feature) -> bool:
     if not feature.path:
         return not feature.primitive or (is_timeless(feature) and not feature.primitive.multi_pass)
     steps = [each for each in (*feature.inputs, *inputs_of(feature.inputs)) if each.primitive]
-    is_dated = len(feature.path) == 1 and entities[feature.path[0].child].time_index is not None
-    return is_dated and feature.primitive.running is not None and all(map(is_timeless, steps))
+    child = entities[feature.path[0].child]
+    is_ordered = child.time_index is not None and (child.key is not None or not feature.primitive.needs_key)
+    return len(feature.path) == 1 and is_ordered and bool(feature.primitive.running) and all(map(is_timeless, steps))
 
 
 def _read_off(rollup: Rollup, features: Sequence[Feature], moments: DataFrame) -> DataFrame:
     """Aggregations along one path, at each of the ``moments`` by which the ancestor has a row."""
     path, calls = features[0].path, rollup.calls(features)
-    day = f"unix_date(date({quote(rollup.entities[path[0].child].time_index)}))"
-    rows = select(rollup.descendants(path, inputs_of(features)), [ANCESTOR, *input_columns(calls)], {_DAY: day})
+    child = rollup.entities[path[0].child]
+    marks = {_DAY: f"unix_date(date({quote(child.time_index)}))"}
+    if any(call.primitive.needs_key for call in calls.values()):
+        marks[_POSITION] = f"struct({', '.join(quoted([child.time_index, child.key]))})"
+    rows = select(rollup.descendants(path, inputs_of(features)), [ANCESTOR, *input_columns(calls)], marks)
     timeline = rows.where(f"{_DAY} is not null").unionByName(
         moments.withColumn("_is_cutoff", F.lit(True)), allowMissingColumns=True
     )
@@ -104,7 +109,7 @@ def _running_values(timeline: DataFrame, calls: Calls) -> DataFrame:
     of_rows = {"_rows": Total("sum", "1")}
     for name, call in calls.items():
         if name not in counting:
-            of_rows |= _totals(name, call, *map(quote, call.columns))
+            of_rows |= _totals(name, call, *map(quote, call.columns), _POSITION)
     totals = {name: total._replace(value=f"if(_is_cutoff, null, {total.value})") for name, total in of_rows.items()}
     daily = _per_day(timeline, totals | {"_is_cutoff": Total("max", "_is_cutoff")})
 
@@ -121,10 +126,16 @@ def _running_values(timeline: DataFrame, calls: Calls) -> DataFrame:
 
     window = f"over (partition by {ANCESTOR} {_UP_TO_THE_DAY})"
     running = assign(daily, {name: f"{total.combine}({name}) {window}" for name, total in totals.items()})
-    finished = {name: call.primitive.running.finish.format(*_total_names(name, call)) for name, call in calls.items()}
+    finished = {name: _finish(name, call) for name, call in calls.items()}
     return missing_as_null(select(running.where("_is_cutoff and _rows > 0"), _MOMENT, finished), calls)
 
 
+def _finish(name: str, call: Call) -> str:
+    own_cutoff = call.primitive.parameters.get("cutoff")
+    cutoff = f"date_from_unix_date({_DAY})" if own_cutoff is None else literal(own_cutoff)
+    return call.primitive.running.finish.format(*_total_names(name, call), cutoff=cutoff)
+
+
 def _total_names(name: str, call: Call) -> list[str]:
     return [f"{name}_{at}" for at in range(len(call.primitive.running.totals))]
 

@@ -35,7 +35,7 @@ _Marked = tuple[DataFrame, list[Column]]
 class Running(NamedTuple):
     """An aggregation in terms of ``totals`` that grow from day to day, and the SQL that finishes ``{0}``, ``{1}``...
 
-    The totals take the same arguments as the aggregation's expression.
+    The totals take the same arguments as the aggregation's expression. ``finish`` may also use the ``{cutoff}``.
     """
 
     totals: tuple[Total, ...]

@@ -24,6 +24,8 @@ _SKEW = """case when count({0}) < 3 then null when max({0}) = 0 then 0D
 
 # The smallest of these is the most frequent value, and on a tie the smallest value.
 _BY_FREQUENCY = "if({0} is null, null, struct(-{1} as rarity, {0} as value))"
+# What a day adds to the sum of n ln n over the values' counts, if it raises one of them by {2} to {1}.
+_GAIN_IN_N_LOG_N = "{1} * ln({1}) - if({1} = {2}, 0, ({1} - {2}) * ln({1} - {2}))"
 _IS_VALUE = indicator("{0}", "{value}")
 
 _ASCENDING = "transform(array(sort_array(collect_list({{0}}))), sorted -> {})[0]"
@@ -56,6 +58,16 @@ def _mean(value: str) -> Running:
     return Running((Total("sum", value), Total("sum", f"int({value} is not null)")), "try_divide({0}, {1})")
 
 
+def _at_end(extreme: str) -> Running:
+    return Running((Total(extreme, "struct({1} as position, {0} as value)"),), "({0}).value")
+
+
+def _time_since(name: str, extreme: str) -> Aggregation:
+    running = Running((Total(extreme, "{0}"),), seconds_between("{0}", CUTOFF))
+    expression = seconds_between(f"{extreme}({{0}})", CUTOFF)
+    return Aggregation(name, (TIME_INDEX,), NUMERIC, expression, _AT_CUTOFF, running=running)
+
+
 def _tally(condition: str, finish: str = "{0}") -> Running:
     return Running((Total("sum", f"if({condition}, 1, 0)"),), finish)
 
@@ -114,7 +126,14 @@ CATEGORIES = (
     ),
     # In nats, with null as a category of its own.
     FrequencyAggregation(
-        "entropy", (ANY_CATEGORY,), NUMERIC, "if(count({1}) = 1, 0D, ln(sum({1})) - sum({1} * ln({1})) / sum({1}))"
+        "entropy",
+        (ANY_CATEGORY,),
+        NUMERIC,
+        "if(count({1}) = 1, 0D, ln(sum({1})) - sum({1} * ln({1})) / sum({1}))",
+        running=Running(
+            (Total("sum", "{2}"), Total("sum", _GAIN_IN_N_LOG_N), Total("sum", "int({1} = {2})")),
+            "if({2} = 1, 0D, ln({0}) - {1} / {0})",
+        ),
     ),
     CommonValuesAggregation("n_most_common", (ANY_CATEGORY,), None, "max({0})", {"n": 3}),
     # The share of all rows, nulls included, that have the value.
@@ -123,17 +142,21 @@ CATEGORIES = (
 
 OVER_TIME = (
     # The value on the earliest or latest row, even if it is null.
-    PositionAggregation("first", (ANY_VALUE,), None, "min_by({0}, {1})"),
-    PositionAggregation("last", (ANY_VALUE,), None, "max_by({0}, {1})"),
+    PositionAggregation("first", (ANY_VALUE,), None, "min_by({0}, {1})", running=_at_end("min")),
+    PositionAggregation("last", (ANY_VALUE,), None, "max_by({0}, {1})", running=_at_end("max")),
     Aggregation("min_date", (ANY_TIME,), DATETIME, "min({0})", running=_total("min")),
     Aggregation("max_date", (ANY_TIME,), DATETIME, "max({0})", running=_total("max")),
-    Aggregation("time_since_first", (TIME_INDEX,), NUMERIC, seconds_between("min({0})", CUTOFF), _AT_CUTOFF),
-    Aggregation("time_since_last", (TIME_INDEX,), NUMERIC, seconds_between("max({0})", CUTOFF), _AT_CUTOFF),
+    _time_since("time_since_first", "min"),
+    _time_since("time_since_last", "max"),
     Aggregation(
         "avg_time_between",
         (TIME_INDEX,),
         NUMERIC,
         f"try_divide({seconds_between('min({0})', 'max({0})')}, count({{0}}) - 1)",
+        running=Running(
+            (Total("min", "{0}"), Total("max", "{0}"), Total("sum", "int({0} is not null)")),
+            f"try_divide({seconds_between('{0}', '{1}')}, {{2}} - 1)",
+        ),
     ),
     Aggregation("trend", (NUMERIC, TIME_INDEX), NUMERIC, _TREND),
 )
