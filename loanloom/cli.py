@@ -89,7 +89,9 @@ def build_parser() -> argparse.ArgumentParser:
         "--declare", nargs="+", type=_declared_field, default=[], metavar="NAME=TYPE", help="override inferred types"
     )
     at_cutoffs = add("features-at-cutoffs", _features_at_cutoffs, "loans", "cutoffs")
-    for command in (features, inferred, at_cutoffs, add("correlations", _correlations, "loans")):
+    drift = add("drift", _drift, "loans")
+    drift.add_argument("--days", nargs=2, type=date.fromisoformat, required=True, metavar=("EARLIER", "LATER"))
+    for command in (features, inferred, at_cutoffs, drift, add("correlations", _correlations, "loans")):
         command.add_argument("--transforms", nargs="*", metavar="NAME", help="omit for the defaults; empty for none")
         command.add_argument("--aggregations", nargs="*", metavar="NAME", help="as for --transforms")
     for command in (features, inferred, at_cutoffs):
@@ -217,6 +219,12 @@ def _backtest(spark: SparkSession, args: argparse.Namespace) -> None:
     write_parquet(evaluation.backtest_summary(spark.read.parquet(args.loans), args.since), args.output)
 
 
+def _drift(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Measure how far each numeric synthesised feature's distribution has moved between two days."""
+    loans = spark.read.parquet(args.loans)
+    write_parquet(evaluation.measure_drift(loans, *args.days, args.transforms, args.aggregations), args.output)
+
+
 def _correlations(spark: SparkSession, args: argparse.Namespace) -> None:
     """Correlate every two numeric synthesised features across customers."""
     loans = spark.read.parquet(args.loans)

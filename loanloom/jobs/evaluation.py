@@ -1,4 +1,4 @@
-"""Judge features before they go into a model: which ones predict default, and which ones repeat each other."""
+"""Judge features before they go into a model: which ones predict default, repeat each other, or drift."""
 
 from __future__ import annotations
 
@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.sql import literal
-from loanloom.jobs.features import loan_entities
+from loanloom.jobs.features import loan_entities, resolve_primitives
 from loanloom.jobs.summary import SUMMARY_FEATURES, summarize
 from loanloom.logical_types import NUMERIC
-from loanloom.operators.association import areas_under_curve, correlations
+from loanloom.operators.association import areas_under_curve, correlations, distribution_distances
 from loanloom.plans.features import define_features
 from loanloom.plans.synthesis import compute_features
 from loanloom.primitives import Aggregation, Transform
@@ -44,8 +44,39 @@ def correlate_features(
     aggregations: Iterable[str | Aggregation] | None = None,
 ) -> DataFrame:
     """The correlation across customers of every two numeric features that the primitives form."""
+    matrix = _numeric_features(loans, transforms, aggregations)
+    return correlations(matrix, matrix.columns).toDF("feature_a", "feature_b", "customer_count", "correlation")
+
+
+def measure_drift(
+    loans: DataFrame,
+    earlier: date,
+    later: date,
+    transforms: Iterable[str | Transform] | None = None,
+    aggregations: Iterable[str | Aggregation] | None = None,
+) -> DataFrame:
+    """How far each numeric feature's distribution across customers has moved between two days.
+
+    Each day sees the loans made by then, and the customers who have one. The counts are of customers with a value.
+    The ``distance`` is 0 for equal distributions, 1 for ones that do not overlap, and null if a day has no values.
+    """
+    primitives = resolve_primitives(transforms, aggregations)
+    before, after = (
+        _numeric_features(loans.where(f"loan_date <= {literal(day)}"), *primitives, cutoff=day)
+        for day in (earlier, later)
+    )
+    both = before.selectExpr("*", "false as is_later").unionByName(after.selectExpr("*", "true as is_later"))
+    distances = distribution_distances(both, before.columns, "is_later")
+    return distances.toDF("feature_name", "earlier_count", "later_count", "distance")
+
+
+def _numeric_features(
+    loans: DataFrame,
+    transforms: Iterable[str | Transform] | None,
+    aggregations: Iterable[str | Aggregation] | None,
+    cutoff: date | None = None,
+) -> DataFrame:
     entities = loan_entities(loans)
     features = define_features(entities, "customers", transforms, aggregations)
     numeric = [feature for feature in features if feature.logical_type is NUMERIC]
-    pairs = correlations(compute_features(entities, "customers", numeric), [feature.name for feature in numeric])
-    return pairs.toDF("feature_a", "feature_b", "customer_count", "correlation")
+    return compute_features(entities, "customers", numeric, cutoff=cutoff).drop("customer_id")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from loanloom.functions.numeric import finite
 from loanloom.functions.parsing import INTEGER_TYPES
 from loanloom.functions.sql import literal, quote, with_null_row
+from loanloom.operators.joins import lookup_join
 from loanloom.operators.ordered import OrderedRows
 from loanloom.workspace import materialize
 
@@ -50,6 +51,32 @@ def areas_under_curve(rows: DataFrame, columns: Sequence[str], outcome: str) ->
     Ties count half. ``row_count`` and ``true_count`` cover the rows that have both a value and an outcome, and the
     ``auc`` is null unless both outcomes occur. Distinct values are ranked, so no pairs are formed.
     """
+    levels = _levels(rows, columns, outcome)
+    ascending = OrderedRows(levels, order=["value", "whole"], keys=["column_name"])
+    ranked = ascending.with_columns({"beaten": ascending.running_sum("falses") - F.col("falses") / 2})
+    return ranked.groupBy("column_name").agg(
+        F.expr("sum(trues + falses) as row_count"),
+        F.expr("sum(trues) as true_count"),
+        F.expr("try_divide(sum(trues * beaten), double(sum(trues)) * sum(falses)) as auc"),
+    )
+
+
+def distribution_distances(rows: DataFrame, columns: Sequence[str], outcome: str) -> DataFrame:
+    """Per ``column_name``: the Kolmogorov-Smirnov ``distance`` between its values with a false and a true ``outcome``.
+
+    That is the largest difference in the share of values up to any limit, from 0 to 1, so it needs no bins.
+    ``false_count`` and ``true_count`` cover the rows with a value, and the distance is null unless both are positive.
+    """
+    levels = _levels(rows, columns, outcome)
+    totals = levels.groupBy("column_name").agg(F.sum("falses").alias("false_count"), F.sum("trues").alias("true_count"))
+    ascending = OrderedRows(levels, order=["value", "whole"], keys=["column_name"])
+    running = ascending.with_columns({f"{name}_so_far": ascending.running_sum(name) for name in ("falses", "trues")})
+    gap = F.expr("abs(try_divide(falses_so_far, false_count) - try_divide(trues_so_far, true_count))")
+    return lookup_join(running, totals, ["column_name"]).groupBy(*totals.columns).agg(F.max(gap).alias("distance"))
+
+
+def _levels(rows: DataFrame, columns: Sequence[str], outcome: str) -> DataFrame:
+    """Each distinct value of each column, with its number of ``trues`` and ``falses``."""
     types = dict(rows.dtypes)
     # Integers beyond 53 bits can be equal as doubles, so they also bring themselves along.
     cells = ", ".join(
@@ -57,7 +84,7 @@ def areas_under_curve(rows: DataFrame, columns: Sequence[str], outcome: str) ->
         f"bigint({quote(name) if types[name] in INTEGER_TYPES else 0}) as whole)"
         for name in columns
     )
-    levels = materialize(
+    return materialize(
         with_null_row(rows)
         .selectExpr(f"{quote(outcome)} as outcome", f"inline(array({cells}))")
         .groupBy("column_name", "value", "whole")
@@ -66,10 +93,3 @@ def areas_under_curve(rows: DataFrame, columns: Sequence[str], outcome: str) ->
             F.expr("count_if(not outcome and value is not null) as falses"),
         )
     )
-    ascending = OrderedRows(levels, order=["value", "whole"], keys=["column_name"])
-    ranked = ascending.with_columns({"beaten": ascending.running_sum("falses") - F.col("falses") / 2})
-    return ranked.groupBy("column_name").agg(
-        F.expr("sum(trues + falses) as row_count"),
-        F.expr("sum(trues) as true_count"),
-        F.expr("try_divide(sum(trues * beaten), double(sum(trues)) * sum(falses)) as auc"),
-    )

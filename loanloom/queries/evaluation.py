@@ -1,4 +1,4 @@
-"""Jobs that judge features: whether they are defined, whether they repeat each other, and whether they predict."""
+"""Jobs that judge features: whether they are defined, repeat each other, predict, and stay stable over time."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.jobs.evaluation import BACKTESTED, backtest_summary, correlate_features
+from loanloom.jobs.evaluation import BACKTESTED, backtest_summary, correlate_features, measure_drift
 from loanloom.jobs.features import customer_matrix
 from loanloom.operators.profile import screen_columns
 from loanloom.primitives import AGGREGATIONS
@@ -15,6 +15,7 @@ from loanloom.queries.synthesis import DEFAULT_COLUMNS, as_of_end, default_featu
 from loanloom.sources.tables import read_table
 
 FIRST_TESTED_DAY = date(2023, 1, 1)
+COMPARED_DAYS = (date(2021, 12, 31), date(2023, 12, 31))
 
 _BOOK = "book as (select * from loans where customer_id is not null)"
 
@@ -71,3 +72,28 @@ areas as (
 select feature_name, count(value) as case_count, count(value) filter (outcome = 1) as default_count, auc
 from (select unnest({list(BACKTESTED)}) as feature_name)
 left join cases using (feature_name) left join areas using (feature_name) group by all"""
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a model needs retraining: how far each numeric default feature's distribution moved in two years."""
+    return measure_drift(read_table(spark, data_dir, "loans"), *COMPARED_DAYS)
+
+
+_AT_BOTH_DAYS = " union all by name ".join(
+    f"""(with book as (select * from loans where customer_id is not null and loan_date <= '{day}')
+    select {side} as side, * from {default_features_sql()})"""
+    for side, day in enumerate(COMPARED_DAYS)
+)
+FEATURE_DRIFT_SQL = f"""
+with cells as (
+    select side, unnest({list(_NUMERIC.values())}) as feature_name, unnest([{", ".join(_NUMERIC)}]) as value
+    from ({_AT_BOTH_DAYS})),
+gaps as (
+    select feature_name, side,
+        sum(side) over so_far / nullif(sum(side) over whole, 0)
+            - sum(1 - side) over so_far / nullif(sum(1 - side) over whole, 0) as gap
+    from cells where value is not null
+    window whole as (partition by feature_name), so_far as (partition by feature_name order by value))
+select feature_name, count(*) filter (side = 0) as earlier_count, count(*) filter (side = 1) as later_count,
+    max(abs(gap)) as distance
+from (select unnest({list(_NUMERIC.values())}) as feature_name) left join gaps using (feature_name) group by all"""

@@ -134,6 +134,7 @@ def test_normalized_tables_fit_together(spark, tmp_path):
         ("refresh", ["loans", "loan_feed"], [], "mean_amount"),
         ("features-at-cutoffs", ["loans", "cutoff_times"], ["--transforms", "--aggregations", "sum"], "SUM(loans.fee)"),
         ("backtest", ["loans"], ["--since", "2023-01-01"], "auc"),
+        ("drift", ["loans"], ["--days", "2021-12-31", "2023-12-31", "--transforms"], "distance"),
         ("correlations", ["loans"], ["--transforms", "--aggregations", "max"], "correlation"),
         ("score", ["loans"], ["--since", "2023-01-01"], "default_probability"),
         ("stream", ["loan_feed"], ["--keep", "days", "--max-files", "1"], "late_count"),
