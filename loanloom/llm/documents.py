@@ -13,11 +13,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.sql import quote, quoted
 from loanloom.operators.joins import lookup_join
+from loanloom.workspace import materialize
 
 TEXT = "coalesce(text, '')"
 # A character that belongs to a word: anything but ASCII white space.
@@ -52,6 +54,35 @@ def unpacked(rows: DataFrame, results: Sequence[str] = ()) -> DataFrame:
     return rows.select(*kept, *(name for name in results if name not in kept))
 
 
+def set_aside(rows: DataFrame) -> list[Column]:
+    """All input columns under numbered names, in place of ``whole_row`` where they pass through several generators.
+
+    Spark can lose track of a struct's fields there, if only some of them are selected later.
+    """
+    return [F.col(quote(name)).alias(f"input{at}") for at, name in enumerate(rows.columns)]
+
+
+def restored(rows: DataFrame, names: Sequence[str], results: Sequence[str]) -> DataFrame:
+    """Like ``unpacked``, for the columns ``names`` that were ``set_aside``."""
+    row = F.struct(*(F.col(f"input{at}").alias(name) for at, name in enumerate(names)))
+    return unpacked(rows.withColumn("row", row), results)
+
+
+def stored_order(docs: DataFrame) -> list[Column]:
+    """Columns that sort the rows of a Parquet table as Spark wrote them; none if ``docs`` is not read from one.
+
+    A scan deals files to its tasks by size, so the order of a sorted table survives only in the files' numbers.
+    """
+    try:
+        origin = docs.metadataColumn("_metadata")
+        numbers = (F.regexp_extract(origin["file_name"], pattern, 1) for pattern in (r"^part-(\d+)", r"[-.]c(\d+)\."))
+        order = [*(number.try_cast("bigint") for number in numbers), origin["row_index"]]
+        docs.select(*order)
+    except AnalysisException:
+        return []
+    return order
+
+
 def keyed(docs: DataFrame, *more: str) -> DataFrame:
     """The columns ``document`` and ``row``."""
     return docs.select(document_key(*more), whole_row(docs))
@@ -60,12 +91,15 @@ def keyed(docs: DataFrame, *more: str) -> DataFrame:
 def without_repeats(keyed_docs: DataFrame, outline: DataFrame) -> DataFrame:
     """One row per document: of repeats, the one whose columns sort first as JSON.
 
-    ``outline`` is a narrow table with the ``document`` of every row. It spares the shuffle when nothing repeats.
+    ``outline`` is a narrow table with the ``document`` of every row. Only the documents that repeat are shuffled,
+    and each task reduces its own repeats first, so one document may fill any share of the table.
     """
-    if outline.groupBy("document").count().where("count > 1").isEmpty():
+    repeated = outline.groupBy("document").count().where("count > 1").select("document")
+    if repeated.isEmpty():
         return keyed_docs
-    repeat = F.row_number().over(Window.partitionBy("document").orderBy(F.to_json("row")))
-    return keyed_docs.withColumn("repeat", repeat).where("repeat = 1").drop("repeat")
+    repeated = materialize(repeated)
+    singles, repeats = (lookup_join(keyed_docs, repeated, ["document"], how) for how in ("left_anti", "left_semi"))
+    return singles.unionByName(repeats.groupBy("document").agg(F.min_by("row", F.to_json("row")).alias("row")))
 
 
 def without_documents(keyed_docs: DataFrame, unwanted: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from tests.support import frame
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 # Names that the operators use while they work, and names that need quoting.
-CLASHING = ("row", "document", "node", "key", "words", "lines", "count", "bucket", "draw", "before", "a.b", "c `d`")
+CLASHING = (*"row document node key words lines count bucket draw before turn input0 _block".split(), "a.b", "c `d`")
 
 _SYLLABLES = ("ka", "lo", "mi", "ren", "tu", "sa", "vé", "or", "ßu", "ni")
 

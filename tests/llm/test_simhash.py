@@ -22,7 +22,7 @@ from tests.llm.corpora import (
     prose,
     words_of,
 )
-from tests.support import assert_same_rows, connect, data_dir, frame, rows_of
+from tests.support import assert_same_rows, connect, data_dir, frame, plan_of, rows_of
 
 
 def simhash(text):
@@ -90,3 +90,10 @@ def test_one_row_of_each_group_stays(spark):
     kept = rows_of(drop_near_duplicates(documents(spark, rows)))
     assert sorted((row[0] for row in kept), key=id_order) == [None, None, 0, 903, 904, 905, 906, 907, 908, 908]
     assert set(kept) <= {row + CLASHING for row in rows}
+
+
+def test_a_row_that_fills_the_table_is_reduced_before_the_shuffle(spark):
+    rows = [(1, prose("repeated"), lang, "web", 0) for lang in ("fr", "de", "en") * 300] + numbered([prose("single")])
+    kept = drop_near_duplicates(documents(spark, rows))
+    assert "partial_min_by" in plan_of(kept) and "Window" not in plan_of(kept)
+    assert_same_rows(kept.select("doc_id", "lang"), [(0, "en"), (1, "de")])
