@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.sql import computed_once, literal
-from loanloom.llm.documents import IN_WORD, TEXT, split_at_spaces, unpacked, whole_row
+from loanloom.llm.documents import IN_WORD, TEXT, restored, set_aside, split_at_spaces
 
 # What links and buttons say.
 NAVIGATION_PHRASES = (
@@ -87,7 +87,7 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     A null text is empty: all its measures are 0 and it has too few words. Blank lines never fail. Each row is judged
     alone, so ids, ties and repeats do not matter. Other columns pass through unless they have one of these names.
     """
-    rows = docs.select(whole_row(docs), F.expr(f"{TEXT} as text"))
+    rows = docs.select(*set_aside(docs), F.expr(f"{TEXT} as text"))
     rows = computed_once(rows, pieces=split_at_spaces("text"), lines="split(text, '\\n')", chars="length(text)")
     rows = computed_once(
         rows,
@@ -117,13 +117,13 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
         f"{base_failed} as base_failed",
         f"not {base_failed} and 100 * lost_chars <= {rules.max_lost_percent} * line_chars as kept",
     )
-    return unpacked(judged, [*measures, "clean_text", "base_failed", "kept"])
+    return restored(judged, docs.columns, [*measures, "clean_text", "base_failed", "kept"])
 
 
 def clean_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows that ``assess_quality`` keeps, with the failing lines removed from ``text`` and no other change."""
-    assessed = assess_quality(docs.select(whole_row(docs), "text"), rules)
-    return unpacked(assessed.where("kept").selectExpr("row", "clean_text as text"), ["text"])
+    assessed = assess_quality(docs.select(*set_aside(docs), "text"), rules)
+    return restored(assessed.where("kept").withColumn("text", F.col("clean_text")), docs.columns, ["text"])
 
 
 def _line_fault(rules: QualityRules) -> str:

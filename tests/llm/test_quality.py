@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
+from loanloom.functions.sql import quoted
 from loanloom.llm.quality import LINE_RULES, QualityRules, assess_quality, clean_documents
 from loanloom.llm.queries import quality_report
 from loanloom.sources.tables import read_table
@@ -71,3 +73,12 @@ def test_verdicts_agree_with_the_labels(spark):
     labelled = quality_report(spark, data_dir("sf0.01")).join(read_table(spark, data_dir("sf0.01"), "labels"), "doc_id")
     kept = dict(rows_of(labelled.where("n_words >= 50").groupBy("quality").agg(F.expr("avg(int(kept))"))))
     assert kept[1] > 0.98 and kept[0] < 0.05
+
+
+@pytest.mark.parametrize("operator", [assess_quality, clean_documents])
+def test_any_of_the_columns_can_be_selected_afterwards(spark, tmp_path, operator):
+    documents(spark, numbered([prose(0), None])).write.parquet(str(tmp_path / "docs"))
+    result = operator(spark.read.parquet(str(tmp_path / "docs")))
+    whole, names = rows_of(result), quoted(result.columns)
+    for part in (slice(1), slice(3), slice(1, None), slice(0, None, 2), slice(None, None, -3)):
+        assert_same_rows(result.select(names[part]), [row[part] for row in whole])
