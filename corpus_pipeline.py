@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.llm.decontamination import drop_contaminated
+from loanloom.llm.documents import stored_order
 from loanloom.llm.mixing import mix_sources, rotating_schedules
 from loanloom.llm.quality import clean_documents
 from loanloom.llm.queries import MIX_BUDGET, MIX_MAX_EPOCHS, MIX_SCHEDULES, SHARD_DIMENSIONS, SHARDS
@@ -42,8 +43,11 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's ``size``, ``shard`` and ``slot``. A document that was taken twice gets two slots."""
-    return assign_shards(docs, SHARD_DIMENSIONS, shards=SHARDS)
+    """Add each row's ``size``, ``shard`` and ``slot``. A document that was taken twice gets two slots.
+
+    Slots keep the order in which ``docs`` was stored, so every shard runs through the curriculum from start to end.
+    """
+    return assign_shards(docs, SHARD_DIMENSIONS, shards=SHARDS, order=stored_order(docs))
 
 
 STAGES = [

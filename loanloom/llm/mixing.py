@@ -51,7 +51,7 @@ def plan_curriculum(
 
     queued = lookup_join(outline, _with_targets(sources, budget, max_epochs), ["origin"])
     queued = queued.withColumn("draw", F.xxhash64(F.lit(seed), "document"))
-    queued = with_total_before(queued, queued, "origin", f"source_rows / {max(outline.count(), 1)}", "size")
+    queued = with_total_before(queued, "origin", f"source_rows / {max(outline.count(), 1)}", "size")
 
     middles = f"transform(sequence(0, {math.ceil(max_epochs) - 1}), epoch -> epoch * source_size + before + size / 2)"
     demands = f"transform(filter({middles}, middle -> middle < target), middle -> middle / target * weight)"

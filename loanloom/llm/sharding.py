@@ -14,13 +14,13 @@ from collections.abc import Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanloom.functions.sql import computed_once, literal, quote
-from loanloom.llm.documents import TEXT, unpacked, whole_row
-from loanloom.llm.shuffled_order import with_total_before
+from loanloom.llm.documents import TEXT, restored, set_aside
+from loanloom.operators.blocks import Outline
 from loanloom.operators.ordered import OrderedRows
 from loanloom.workspace import materialize
 
@@ -37,13 +37,20 @@ class _Cut(NamedTuple):
 
 
 def assign_shards(
-    docs: DataFrame, dimensions: Sequence[str], target_bytes: int | None = None, shards: int | None = None
+    docs: DataFrame,
+    dimensions: Sequence[str],
+    target_bytes: int | None = None,
+    shards: int | None = None,
+    order: Sequence[str | Column] = (),
 ) -> DataFrame:
     """``docs`` with ``size`` (UTF-8 bytes of the text plus 1), ``shard`` and ``slot``, the last two gapless from 0.
 
     Give either ``target_bytes``, or the number of ``shards`` to have the target follow from it. A node that must yield
     an odd number of leaves is split in their proportion. A shard misses the target by about one document at most, and
-    can be empty if there are very few. Slots follow a hash, so a shard is read in shuffled order.
+    can be empty if there are very few.
+
+    Slots follow ``order``, such as the position in a curriculum, with nulls first. Ties follow a hash, so without an
+    order a shard is read shuffled. The partitions of the result, taken in turn, are ranges of shard and slot.
 
     Numbers and dates among the ``dimensions`` are scaled to their range in the corpus, and other values are placed by
     hash. Null, NaN and infinite values come first. A null text has size 1. Documents that tie in every dimension are
@@ -52,15 +59,17 @@ def assign_shards(
     if (target_bytes is None) == (shards is None) or (target_bytes or shards or 0) < 1 or not dimensions:
         raise ValueError("Give at least one dimension, and either a positive target_bytes or shards.")
     types = [field.dataType for field in docs.select(*map(quote, dimensions)).schema]
+    turns = {f"turn{at}": F.col(quote(each)) if isinstance(each, str) else each for at, each in enumerate(order)}
     described = docs.select(
-        whole_row(docs),
+        *set_aside(docs),
         F.expr(f"octet_length({TEXT}) + 1L as size"),
         F.expr(f"xxhash64(doc_id, {TEXT}) as draw"),
         F.expr(f"array({', '.join(map(_as_number, dimensions, types))}) as point"),
-        F.expr("1L as copies"),
+        *(turn.alias(name) for name, turn in turns.items()),
     )
-    totals = (F.sum(name).alias(name) for name in ("size", "copies"))
-    outline = materialize(described.groupBy("draw", "point").agg(*totals))
+    described = described.withColumn("turn", F.struct(*turns, "draw")).drop(*turns)
+    listed = materialize(described.drop("row"))
+    outline = materialize(listed.groupBy("draw", "point").agg(F.sum("size").alias("size")))
     corpus = outline.selectExpr("coalesce(sum(size), 0) as bytes", *_extents("point", len(dimensions))).first()
     shards = shards or max(math.ceil(corpus.bytes / target_bytes), 1)
 
@@ -72,15 +81,14 @@ def assign_shards(
         leaves = [half for count in leaves for half in (count - count // 2, count // 2)]
 
     shard = F.expr(f"{_constant(list(accumulate(leaves, initial=0)), 'int')}[{_node_of(keys, levels)}]")
-    described, outline = described.withColumn("shard", shard), outline.withColumn("shard", shard)
-    slotted = with_total_before(described, outline, "shard", share=f"1 / {shards}", amount="copies")
-    return unpacked(slotted.withColumnRenamed("before", "slot"), ["size", "shard", "slot"])
+    described, listed = (rows.withColumn("shard", shard).drop("draw", "point") for rows in (described, listed))
+    queue = OrderedRows(described, order=["turn"], keys=["shard"], outline=Outline(listed, corpus.bytes))
+    return restored(queue.with_columns({"slot": queue.position() - 1}), docs.columns, ["size", "shard", "slot"])
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:
-    """Write the result of ``assign_shards`` as one Parquet folder per shard, whose files are in slot order."""
-    in_order = assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-    in_order.write.partitionBy("shard").parquet(path)
+    """Write what ``assign_shards`` returned as one Parquet folder per shard, whose files are in slot order."""
+    assigned.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
 def _median_cuts(placed: DataFrame, leaves: Sequence[int], dimensions: int) -> list[_Cut]:

@@ -12,17 +12,16 @@ from loanloom.workspace import materialize, shuffle_width
 _BUCKETS_PER_TASK = 4
 
 
-def with_total_before(rows: DataFrame, outline: DataFrame, group: str, share: str, amount: str) -> DataFrame:
+def with_total_before(rows: DataFrame, group: str, share: str, amount: str) -> DataFrame:
     """Add ``before``: the sum of ``amount`` over the rows of the same ``group`` that have a smaller 64-bit ``draw``.
 
     Draws are hashes, so equal ranges of them are equal buckets. A group gets buckets in proportion to its ``share`` of
-    the table, which does not affect the result. Bucket totals come from ``outline``, a cheap table with the same rows
-    and at least the columns named here. ``group`` must not be null, and rows with equal draws count in any order.
+    the table, which does not affect the result. ``group`` must not be null, and equal draws count in any order.
     """
     buckets = f"ceil({_BUCKETS_PER_TASK * shuffle_width(rows.sparkSession)} * ({share}))"
     bucket = F.expr(f"shiftright((shiftright(draw, 32) + {2**31}) * bigint({buckets}), 32)")
 
-    totals = materialize(outline.groupBy(group, bucket.alias("bucket")).agg(F.expr(f"sum({amount}) as total")))
+    totals = materialize(rows.groupBy(group, bucket.alias("bucket")).agg(F.expr(f"sum({amount}) as total")))
     in_order = OrderedRows(totals, order=["bucket"], keys=[group])
     offsets = in_order.with_columns({"carried": in_order.running_sum("total") - F.col("total")})
     offsets = materialize(offsets.drop("total"))

@@ -37,6 +37,16 @@ def test_stages_on_planted_cases(spark, tmp_path):
     assert len({row[-2:] for row in outputs[4]}) == mixed.total()
 
 
+def test_every_shard_keeps_the_order_of_the_curriculum(spark, tmp_path):
+    docs = documents(spark, [(index, prose(index, 9), "en", f"source {index % 3}", index) for index in range(600)])
+    mixed = corpus_pipeline.mix(spark, docs, str(tmp_path))
+    training_order = [row[0] for row in rows_of(mixed)]
+    sharded = corpus_pipeline.shard(spark, materialize(mixed), str(tmp_path))
+    slots = sorted(rows_of(sharded.select("shard", "slot", "doc_id")))
+    shard_of = {doc_id: shard for shard, _, doc_id in slots}
+    assert [doc_id for _, _, doc_id in slots] == sorted(training_order, key=shard_of.get)
+
+
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     write_benchmark(spark, tmp_path)
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))

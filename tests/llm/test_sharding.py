@@ -7,9 +7,11 @@ import zlib
 from collections import defaultdict
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from loanloom.llm.documents import stored_order
 from loanloom.llm.queries import shard_assignment
 from loanloom.llm.sharding import assign_shards, write_shards
 from tests.llm.corpora import CLASHING, documents, numbered, odd_rows
@@ -57,6 +59,31 @@ def test_copies_that_tie_everywhere_are_divided_among_an_odd_number_of_shards(sp
     assert_balanced(by_shard(spark.read.parquet(str(tmp_path / "shards"))), 7)
 
 
+def test_slots_and_files_follow_an_order_with_nulls_and_a_large_tie(spark, tmp_path):
+    chance = random.Random(0)
+    rows = [(index, "x", index % 5, chance.choice([None, 0.5, chance.random()])) for index in range(3_000)]
+    docs = frame(spark, rows, "doc_id bigint, text string, x int, turn double")
+    assigned = assign_shards(docs, ["x"], shards=2, order=["turn"])
+    assert max(count for _, count in rows_of(assigned.groupBy(F.spark_partition_id()).count())) < len(rows) / 4
+
+    write_shards(assigned, str(tmp_path / "shards"))
+    for folder in (tmp_path / "shards" / f"shard={shard}" for shard in range(2)):
+        stored = [row for path in sorted(folder.glob("part-*")) for row in pq.ParquetFile(path).read().to_pylist()]
+        assert [row["slot"] for row in stored] == list(range(1_500))
+        turns = [row["turn"] or -1 for row in stored]
+        assert turns == sorted(turns)
+
+
+def test_the_stored_order_is_that_of_the_writer(spark, tmp_path):
+    rows = spark.range(0, 500, 1, 12).selectExpr("id", "repeat(sha1(string(id)), id) as text", "'own' as _metadata")
+    rows.write.option("maxRecordsPerFile", 15).parquet(str(tmp_path / "parquet"))
+    stored = spark.read.parquet(str(tmp_path / "parquet"))
+    assert [row[-1] for row in sorted(rows_of(stored.select(*stored_order(stored), "id")))] == list(range(500))
+
+    rows.write.json(str(tmp_path / "json"))
+    assert stored_order(rows) == stored_order(spark.read.json(str(tmp_path / "json"))) == []
+
+
 def test_odd_rows_all_get_a_slot(spark):
     weird = F.expr("array(double('nan'), double('inf'), 1.7e308, -1.7e308, null)[int(doc_id % 5)]")
     docs = documents(spark, odd_rows()).withColumns({"weird": weird, "Shard": F.lit("replaced")})
