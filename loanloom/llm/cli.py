@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from loanloom.llm.decontamination import drop_contaminated
 from loanloom.llm.html_text import extract_main_text
-from loanloom.llm.language_model import score_documents, train_language_model
+from loanloom.llm.language_model import load_language_model, save_language_model, score_documents, train_language_model
 from loanloom.llm.line_dedup import deduplicate_lines
 from loanloom.llm.mixing import mix_sources
 from loanloom.llm.quality import QualityRules, clean_documents
@@ -22,7 +22,7 @@ from loanloom.workspace import materialize
 
 _PATH_HELP = {
     "documents": "Parquet table with doc_id and text",
-    "training": "Parquet table of the documents to learn from",
+    "model": "folder that the train command wrote",
     "benchmark": "Parquet table with item_id and text",
     "schedules": "Parquet table with each source and its weights over the course of training",
     "pages": "Parquet table with page_id, url and html",
@@ -63,7 +63,8 @@ def build_parser() -> argparse.ArgumentParser:
     add("dedup", _dedup, "documents").add_argument("--max-distance", type=int, default=3, help="in bits")
     add("dedup-lines", _dedup_lines, "documents").add_argument("--max-edits", type=int, default=2)
     add("decontaminate", _decontaminate, "documents", "benchmark").add_argument("--window-words", type=int, default=10)
-    add("score", _score, "documents", "training")
+    add("train", _train, "documents")
+    add("score", _score, "documents", "model")
     add("tokenize", _tokenize, "documents", "tokenizer").add_argument("--end-id", type=int, required=True)
 
     mix = add("mix", _mix, "documents", "schedules")
@@ -73,6 +74,7 @@ def build_parser() -> argparse.ArgumentParser:
     shard = add("shard", _shard, "documents")
     shard.add_argument("--dimensions", nargs="+", required=True, metavar="COLUMN", help="the metadata to cut along")
     shard.add_argument("--target-bytes", type=int, default=2**30)
+    shard.add_argument("--order", nargs="+", default=(), metavar="COLUMN", help="what slots follow, such as position")
     return parser
 
 
@@ -114,9 +116,14 @@ def _decontaminate(spark: SparkSession, args: argparse.Namespace) -> None:
     write_parquet(drop_contaminated(*tables, window_words=args.window_words), args.output)
 
 
+def _train(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Train a language model on documents, and store it for scoring."""
+    save_language_model(train_language_model(spark.read.parquet(args.documents)), args.output)
+
+
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Train a language model on one table, and give the perplexity of each document of another."""
-    model = train_language_model(spark.read.parquet(args.training))
+    """Give the perplexity of each document under a stored language model."""
+    model = load_language_model(spark, args.model)
     write_parquet(score_documents(spark.read.parquet(args.documents), model), args.output)
 
 
@@ -133,4 +140,5 @@ def _mix(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _shard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write documents as shards of equal bytes and similar metadata."""
-    write_shards(assign_shards(spark.read.parquet(args.documents), args.dimensions, args.target_bytes), args.output)
+    docs = spark.read.parquet(args.documents)
+    write_shards(assign_shards(docs, args.dimensions, args.target_bytes, order=args.order), args.output)

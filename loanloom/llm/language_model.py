@@ -11,21 +11,24 @@ join. For training, each task improves the model on its own documents and Spark
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.llm.batches import Batches, chunks, raw_bytes, releasing_memory
 from loanloom.llm.documents import TEXT
 from loanloom.llm.log_bilinear import LogBilinear
+from loanloom.operators.hot_keys import HotKeys
+from loanloom.sources.sinks import require_new
 from loanloom.workspace import materialize
 
 SUFFIX_CLASSES = 251
@@ -133,9 +136,12 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     texts = docs.selectExpr("bigint(doc_id) as doc_id", f"{TEXT} as text")
     schema = "doc_id bigint, n_tokens bigint, symbol_log double, count_log double, rare array<binary>"
     partial = materialize(texts.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()))
+    # A word that is unlisted because it is long, or new to the model, can still be in every document.
+    unlisted = partial.selectExpr("row", "explode(rare) as word")
+    hot = HotKeys(unlisted, ["word"])
     rare_counts = (
-        partial.selectExpr("row", "explode(rare) as word")
-        .join(model.vocabulary.hint("merge"), "word")
+        hot.salt(unlisted, "salt", "row")
+        .join(hot.replicate(model.vocabulary, "salt").hint("merge"), ["word", "salt"])
         .groupBy("row")
         .agg(F.count("*").alias("rare_known"), F.sum(F.log1p("uses")).alias("rare_log"))
     )
@@ -151,6 +157,25 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ).withColumn("perplexity", F.expr("power(10, -score / n_tokens)"))
 
 
+def save_language_model(model: LanguageModel, path: str) -> None:
+    """Write a model to the new folder ``path``, as the Parquet tables ``vocabulary`` and, last of all, ``network``."""
+    spark = model.vocabulary.sparkSession
+    require_new(spark, path)
+    model.vocabulary.write.parquet(f"{path}/vocabulary")
+    network = {name: [getattr(model, name)] for name in ("n_tokens", "n_types", "symbol_mass", "parameters")}
+    network["options"] = [json.dumps(asdict(model.options))]
+    spark.createDataFrame(pa.table(network)).write.parquet(f"{path}/network")
+
+
+def load_language_model(spark: SparkSession, path: str) -> LanguageModel:
+    """The model that ``save_language_model`` wrote. It gives the same scores as the original."""
+    network, vocabulary = spark.read.parquet(f"{path}/network").first(), spark.read.parquet(f"{path}/vocabulary")
+    options = ModelOptions(**json.loads(network.options))
+    listed = _commonest(vocabulary, options.symbol_words, options.listed_words)
+    arrays = map(np.array, (network.symbol_mass, network.parameters))
+    return LanguageModel(options, vocabulary, network.n_tokens, network.n_types, listed, *arrays)
+
+
 def _count_words(batches: Batches) -> Iterator[pa.RecordBatch]:
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
         tallies = [_split_words(chunk["text"])[0].value_counts() for chunk in chunks([batch], "text", 2 * 2**20)]

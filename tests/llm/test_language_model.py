@@ -10,11 +10,19 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from loanloom.llm.language_model import SUFFIX_CLASSES, ModelOptions, score_documents, train_language_model
+from loanloom.llm.language_model import (
+    MAX_LISTED_BYTES,
+    SUFFIX_CLASSES,
+    ModelOptions,
+    load_language_model,
+    save_language_model,
+    score_documents,
+    train_language_model,
+)
 from loanloom.llm.log_bilinear import LogBilinear
 from loanloom.llm.queries import language_model_scores
 from tests.llm.corpora import ascii_lower, documents, numbered, odd_rows, words_of
-from tests.support import assert_same_rows, connect, data_dir, rows_of
+from tests.support import assert_same_rows, connect, data_dir, plan_of, rows_of
 
 PRIOR = np.array([0.5, 0.2, 0.2, 0.1])
 
@@ -80,6 +88,23 @@ def test_counts_are_exact_beyond_the_listed_words(spark, training):
     assert rows_of(score_documents(documents(spark, []), model)) == []
 
 
+def test_an_unlisted_word_in_every_document_is_salted_and_counted(spark):
+    rows = numbered(f"{'x' * (MAX_LISTED_BYTES + 1)} w{index}" for index in range(3_000))
+    scored = score_documents(documents(spark, rows), train_language_model(documents(spark, rows[:2_000])))
+    assert "CASE WHEN" in plan_of(scored)
+    assert_same_rows(scored.select("doc_id", "n_tokens", "n_known", "base_score"), base_scores(rows[:2_000], rows))
+
+
+@pytest.mark.parametrize("training", [odd_rows(), []], ids=["odd rows", "nothing"])
+def test_a_stored_model_scores_like_the_original(spark, tmp_path, training):
+    model = train_language_model(documents(spark, training), ModelOptions(symbol_words=20, listed_words=50, context=3))
+    path, docs = str(tmp_path / "model"), documents(spark, odd_rows())
+    save_language_model(model, path)
+    assert_same_rows(score_documents(docs, load_language_model(spark, path)), score_documents(docs, model))
+    with pytest.raises(FileExistsError):
+        save_language_model(model, path)
+
+
 def test_held_out_documents_beat_the_counts(spark):
     rows = connect(data_dir("sf0.01")).execute("select doc_id, text from documents").fetchall()
     training = [row for row in rows if zlib.crc32(str(row[0]).encode()) % 7 != 2]
