@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.sources.filesystem import Folder
 
+_COMPLETE = "_SUCCESS"
+
 
 def new_folder(spark: SparkSession, path: str) -> str:
     """Create an output folder and return its full URI. An existing path is refused, never cleared."""
@@ -39,7 +41,13 @@ def task_file(folder_uri: str, suffix: str) -> Iterator[pa.NativeFile]:
 def run_writers(tasks: DataFrame, folder_uri: str) -> None:
     """Run tasks for the files that they write, and then mark the folder as complete."""
     tasks.write.format("noop").mode("append").save()
-    Folder(tasks.sparkSession, folder_uri).touch("_SUCCESS")
+    Folder(tasks.sparkSession, folder_uri).touch(_COMPLETE)
+
+
+def require_complete(spark: SparkSession, path: str) -> None:
+    """Refuse a folder whose writers have not all finished."""
+    if not Folder(spark, path).exists(_COMPLETE):
+        raise FileNotFoundError(f"{path} has no {_COMPLETE} marker, so some of its files may be missing.")
 
 
 def list_files(spark: SparkSession, path: str, pattern: str) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from loanloom.llm.batches import Batches, chunks, offsets_of, spans_of_weight
 from loanloom.llm.documents import TEXT
 from loanloom.llm.patched_blocks import BLOCK_VALUES, pack, unpack
-from loanloom.llm.storage import list_files, new_folder, open_file, run_writers, task_file
+from loanloom.llm.storage import list_files, new_folder, open_file, require_complete, run_writers, task_file
 from loanloom.llm.tokenization import Encoder
 from loanloom.operators.ordered import OrderedRows
 from loanloom.workspace import default_settings, materialize, shuffle_width
@@ -94,8 +94,10 @@ def write_tokens(
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """One row per document of a folder: ``doc_id``, ``start`` (the ids of all documents before it) and ``ids``.
 
-    ``ids`` holds little-endian unsigned 32-bit integers, as ``numpy.frombuffer(ids, "<u4")`` reads them.
+    ``ids`` holds little-endian unsigned 32-bit integers, as ``numpy.frombuffer(ids, "<u4")`` reads them. A folder whose
+    job was stopped is refused, because a missing file would shift every later ``start``.
     """
+    require_complete(spark, path)
 
     def measure(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -24,6 +24,8 @@ _ENTRY_POINT_BYTES = len(b"WARC/0.18\r\n")
 _MANDATORY_FIELDS = {"warc-record-id", "warc-type", "warc-date", "content-length"}
 _DIGESTS = ("md5", "sha1", "sha256", "sha512")
 _MAX_HEADER_BYTES = 2**24
+# The end of a longer record is looked at before it is loaded, so that a damaged length cannot fill the memory.
+_TRUSTED_BYTES = 2**24
 _READ_BYTES = 2**20
 _FIRST_LOOK_BYTES = 2**12
 
@@ -151,6 +153,8 @@ def _record(data: _Window, position: int) -> tuple[list[Record], int]:
     length = block_start + int(fields["content-length"]) + len(RECORD_END)
     if position + length > data.size:
         raise _Damage("truncated record")
+    if length > _TRUSTED_BYTES and data.read(position + length - len(RECORD_END), len(RECORD_END)) != RECORD_END:
+        raise _Damage("wrong content length")
     if not (record := data.read(position, length)).endswith(RECORD_END):
         raise _Damage("wrong content length")
     block = record[block_start : -len(RECORD_END)]

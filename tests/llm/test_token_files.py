@@ -97,3 +97,8 @@ def test_report_on_the_test_tables(spark):
     starts = offsets_of(list(map(len, streams))).tolist()
     expected = [(row[0], start, len(ids), zlib.crc32(ids)) for row, start, ids in zip(rows, starts, streams)]
     assert_same_rows(token_round_trip(spark, data_dir("sf0.01")), expected)
+
+
+def test_a_folder_whose_job_was_stopped_is_refused(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="may be missing"):
+        read_tokens(spark, str(tmp_path))

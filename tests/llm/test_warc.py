@@ -6,6 +6,7 @@ import base64
 import gzip
 import hashlib
 import random
+import tracemalloc
 
 import pyarrow as pa
 import pytest
@@ -68,6 +69,21 @@ def test_a_large_member_with_several_records_and_a_record_inside_a_payload():
     assert found_in(member) == [*blocks, Gap(0, len(member), "wrong content length"), b"last"]
 
 
+def test_a_damaged_length_is_not_loaded_but_a_long_record_is():
+    liar = MIDDLE.replace(b"Length: ", b"Length: 60000")
+    file = pa.BufferReader(liar + record(bytes(2**20)) * 64)
+    tracemalloc.start()
+    found = [item if isinstance(item, Gap) else len(item.block) for item in salvage(file)]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found == [Gap(0, len(liar), "wrong content length"), *[2**20] * 64]
+    assert peak < 16 * 2**20
+
+    blocks = [b"first", bytes(20 * 2**20), b"last"]
+    plain = b"".join(map(record, blocks))
+    assert found_in(plain) == found_in(gzip.compress(plain, 1)) == blocks
+
+
 def test_odd_pages_round_trip_and_damage_is_quarantined(spark, tmp_path):
     rows = [(index, f"http://example.org/{index}", "<p>copy é</p>") for index in range(5, 40)]
     rows += [(1, "u", prose("long", 400_000)), (2, "u", "\r\n\r\nWARC/1.1\r\n"), (None, "u", "x"), (3, "u", "x")] * 2
