@@ -36,3 +36,15 @@ def test_each_command_reads_what_the_one_before_wrote(spark, tmp_path):
     assert sorted(rows_of(read_tokens(spark, f"{tmp_path}/tokenize").select("doc_id"))) == [(0,), (4,)]
     with pytest.raises(SystemExit):
         run("clean", "extract")
+
+
+def test_a_stored_model_scores_and_shards_follow_the_scores(spark, tmp_path):
+    docs, model, scores, ranked, shards = (f"{tmp_path}/{name}" for name in "docs model scores ranked shards".split())
+    frame(spark, [(index, prose(index)) for index in range(9)], "doc_id bigint, text string").write.parquet(docs)
+    main(["train", docs, model])
+    main(["score", docs, model, scores])
+    spark.read.parquet(docs).join(spark.read.parquet(scores), "doc_id").write.parquet(ranked)
+    main(["shard", ranked, shards, "--dimensions", "n_tokens", "--order", "perplexity"])
+
+    slots = rows_of(spark.read.parquet(shards).orderBy("perplexity").select("slot"))
+    assert slots == [(slot,) for slot in range(9)]
