@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.sql import assign, literal, quote, quoted, select
+from loanloom.functions.times import days_since_epoch
 from loanloom.operators.casts import missing_as_null
 from loanloom.operators.hot_keys import GroupsBySize
 from loanloom.operators.joins import lookup_join
-from loanloom.operators.totals import Total
+from loanloom.operators.totals import Total, with_totals
 from loanloom.operators.value_counts import ValueCounts
 from loanloom.plans.entities import EntitySet
 from loanloom.plans.features import Feature, inputs_of
@@ -30,6 +31,7 @@ from loanloom.workspace import materialize
 _DAY = "_day_number"
 _BEFORE_ALL_DAYS = -(2**31)
 _POSITION = "_position_in_time"
+_TIME = "_time_in_days"
 _MOMENT = [ANCESTOR, _DAY]
 _UP_TO_THE_DAY = f"order by {_DAY} rows unbounded preceding"
 
@@ -94,16 +96,37 @@ def _read_off(rollup: Rollup, features: Sequence[Feature], moments: DataFrame) -
     """Aggregations along one path, at each of the ``moments`` by which the ancestor has a row."""
     path, calls = features[0].path, rollup.calls(features)
     child = rollup.entities[path[0].child]
-    marks = {_DAY: f"unix_date(date({quote(child.time_index)}))"}
+    marks = {_DAY: f"unix_date(date({quote(child.time_index)}))", _TIME: days_since_epoch(quote(child.time_index))}
     if any(call.primitive.needs_key for call in calls.values()):
         marks[_POSITION] = f"struct({', '.join(quoted([child.time_index, child.key]))})"
     rows = select(rollup.descendants(path, inputs_of(features)), [ANCESTOR, *input_columns(calls)], marks)
-    timeline = rows.where(f"{_DAY} is not null").unionByName(
-        moments.withColumn("_is_cutoff", F.lit(True)), allowMissingColumns=True
-    )
+    rows, calls = _centred(rows.where(f"{_DAY} is not null"), calls)
+    timeline = rows.drop(_TIME).unionByName(moments.withColumn("_is_cutoff", F.lit(True)), allowMissingColumns=True)
     return GroupsBySize(timeline, [ANCESTOR]).apply(lambda part, _: _running_values(part, calls))
 
 
+def _centred(rows: DataFrame, calls: Calls) -> tuple[DataFrame, Calls]:
+    """Point the calls with centred totals at new columns, which measure from each ancestor's earliest value.
+
+    Sums of powers cancel unless they are taken around a point among the values. The earliest value is one at every
+    cutoff, and unlike the mean it lets no later row touch a result, not even in its rounding.
+    """
+    centred = {name: call for name, call in calls.items() if call.primitive.running.centred}
+    if not centred:
+        return rows, calls
+    firsts, distances, arguments = {}, {}, {}
+    for at, column in enumerate(dict.fromkeys(call.columns[0] for call in centred.values())):
+        value, first, offset, elapsed = quote(column), f"_first{at}", f"_offset{at}", f"_elapsed{at}"
+        firsts[first] = Total("min", f"nvl2({value}, struct({_TIME} as days, {value} as value), null)")
+        distances[offset] = f"coalesce(double(try_subtract({value}, {first}.value)), double({value}) - {first}.value)"
+        distances[elapsed] = f"nvl2({value}, double({_TIME} - {first}.days), null)"
+        arguments[column] = (offset, elapsed)
+    rows = assign(with_totals(rows, [ANCESTOR], firsts), distances).drop(*firsts)
+    return rows, calls | {
+        name: call._replace(columns=arguments[call.columns[0]][: len(call.columns)]) for name, call in centred.items()
+    }
+
+
 def _running_values(timeline: DataFrame, calls: Calls) -> DataFrame:
     counting = {name: call for name, call in calls.items() if isinstance(call.primitive, FrequencyAggregation)}
     of_rows = {"_rows": Total("sum", "1")}

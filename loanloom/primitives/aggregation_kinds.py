@@ -36,10 +36,12 @@ class Running(NamedTuple):
     """An aggregation in terms of ``totals`` that grow from day to day, and the SQL that finishes ``{0}``, ``{1}``...
 
     The totals take the same arguments as the aggregation's expression. ``finish`` may also use the ``{cutoff}``.
+    ``centred`` totals instead get a number less the group's earliest one, and a time as the days since that number's.
     """
 
     totals: tuple[Total, ...]
     finish: str = "{0}"
+    centred: bool = False
 
 
 @dataclass(frozen=True, eq=False)

@@ -44,6 +44,18 @@ _TIMES, _VALUES = "if({0} is null, null, {1})", "if({1} is null, null, {0})"
 _TREND = f"""case when count({_TIMES}) < 3 or min({_TIMES}) = max({_TIMES}) then null
     when min({_VALUES}) = max({_VALUES}) then 0D else regr_slope({{0}}, {days_since_epoch("{1}")}) end"""
 
+# From the count {0} and the sums of powers {1}, {2} and {3}: the sums of squared and of cubed deviations from the mean.
+_SQUARES = "({2} - try_divide({1} * {1}, {0}))"
+_CUBES = "({3} - 3 * {1} / {0} * {2} + 2 * pow({1} / {0}, 2) * {1})"
+_RUNNING_VAR_POP = f"try_divide({_SQUARES}, {{0}})"
+_RUNNING_STD = f"sqrt(try_divide({_SQUARES}, {{0}} - 1))"
+_RUNNING_SKEW = f"""case when {{0}} < 3 then null when {{2}} = 0 then 0D
+    else try_divide({{0}} * sqrt({{0}} - 1) / ({{0}} - 2) * {_CUBES}, pow({_SQUARES}, 1.5)) end"""
+# Here {1} and {2} are powers of the time, {3} is the sum of the values and {4} that of their products with the time.
+_RUNNING_TREND = f"if({{0}} < 3, null, try_divide({{4}} - {{1}} / {{0}} * {{3}}, {_SQUARES}))"
+_POWERS = ("{0}", "{0} * {0}", "{0} * {0} * {0}")
+_TREND_TERMS = ("{1}", "{1} * {1}", "{0}", "{0} * {1}")
+
 _THRESHOLD = {"threshold": 10}
 _RANGE = {"lower": 0, "upper": 1}
 _DEVIATIONS = {"deviations": 1}
@@ -58,6 +70,10 @@ def _mean(value: str) -> Running:
     return Running((Total("sum", value), Total("sum", f"int({value} is not null)")), "try_divide({0}, {1})")
 
 
+def _centred(terms: tuple[str, ...], finish: str) -> Running:
+    return Running(tuple(Total("sum", term) for term in ("int({0} is not null)", *terms)), finish, centred=True)
+
+
 def _at_end(extreme: str) -> Running:
     return Running((Total(extreme, "struct({1} as position, {0} as value)"),), "({0}).value")
 
@@ -85,9 +101,9 @@ SUMMARIES = (
     Aggregation("mean", (NUMERIC,), NUMERIC, "avg(double({0}))", running=_mean("double({0})")),
     # 0 without values, and null if the sum does not fit its type.
     Aggregation("sum", (NUMERIC,), NUMERIC, "try_sum(nvl({0}, 0))", empty=0, running=_total("sum", "nvl({0}, 0)")),
-    ShiftedAggregation("var_pop", (NUMERIC,), NUMERIC, "var_pop({0})"),
-    ShiftedAggregation("std", (NUMERIC,), NUMERIC, "stddev_samp({0})"),
-    ShiftedAggregation("skew", (NUMERIC,), NUMERIC, _SKEW),
+    ShiftedAggregation("var_pop", (NUMERIC,), NUMERIC, "var_pop({0})", running=_centred(_POWERS[:2], _RUNNING_VAR_POP)),
+    ShiftedAggregation("std", (NUMERIC,), NUMERIC, "stddev_samp({0})", running=_centred(_POWERS[:2], _RUNNING_STD)),
+    ShiftedAggregation("skew", (NUMERIC,), NUMERIC, _SKEW, running=_centred(_POWERS, _RUNNING_SKEW)),
     RankedAggregation(
         "median",
         (NUMERIC,),
@@ -158,7 +174,7 @@ OVER_TIME = (
             f"try_divide({seconds_between('{0}', '{1}')}, {{2}} - 1)",
         ),
     ),
-    Aggregation("trend", (NUMERIC, TIME_INDEX), NUMERIC, _TREND),
+    Aggregation("trend", (NUMERIC, TIME_INDEX), NUMERIC, _TREND, running=_centred(_TREND_TERMS, _RUNNING_TREND)),
 )
 
 COUNTS = (

@@ -14,6 +14,7 @@ from loanloom.jobs.features import customer_matrix, loan_entities, matrix_at_cut
 from loanloom.jobs.lending_primitives import GINI, LONGEST_DEFAULT_STREAK
 from loanloom.operators import hot_keys
 from loanloom.plans import synthesis, wide
+from loanloom.plans.cutoffs import compute_at_cutoffs
 from loanloom.primitives import AGGREGATIONS, TRANSFORMS, UnknownPrimitiveError, aggregation, transform
 from loanloom.queries.common import JSON_LOANS_SQL
 from loanloom.queries.evaluation import feature_screening
@@ -125,6 +126,30 @@ def test_many_cutoffs_equal_one_run_per_cutoff(spark, loans):
     assert_same_rows(matrix, [(*pair, *features.get(pair, nobody)) for pair in asked + odd])
 
 
+@pytest.mark.parametrize("level", [0, 9_000_000_000, 2**63 - 10])
+def test_moments_at_a_cutoff_depend_neither_on_the_level_nor_on_later_rows(spark, level):
+    amounts = [None, level + 1, level + 1, level + 1, level + 5, -(2**63)]
+    payments = [(1, date(2021, 1, day), amount) for day, amount in enumerate(amounts, 1)]
+    entities = EntitySet(
+        [
+            Entity("payers", frame(spark, [(1,)], "payer int"), "payer"),
+            Entity("payments", frame(spark, payments, "payer int, paid date, amount bigint"), time_index="paid"),
+        ],
+        [Relationship("payers", "payments", "payer")],
+    )
+    features = define_features(entities, "payers", [], ["skew", "std", "trend", "var_pop"])
+    cutoffs = frame(spark, [payment[:2] for payment in payments[:5]], "payer int, cutoff date")
+    matrix = compute_at_cutoffs(entities, "payers", features, cutoffs, "cutoff")
+    expected = [
+        (None, None, None, None),
+        (None, None, None, 0.0),
+        (None, 0.0, None, 0.0),
+        (0.0, 0.0, 0.0, 0.0),
+        (2.0, 2.0, 1.2, 3.0),
+    ]
+    assert_same_rows(matrix, [(*payment[:2], *values) for payment, values in zip(payments, expected)])
+
+
 @pytest.mark.parametrize("primitives", [([], ["median"]), (["percentile"], ["max"]), (["time_since"], ["max"])])
 def test_features_that_cannot_be_read_off_at_a_cutoff_are_refused(spark, loans, primitives):
     with pytest.raises(ValueError, match="per cutoff"):
