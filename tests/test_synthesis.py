@@ -112,6 +112,16 @@ def test_small_large_and_hot_customers_get_the_same_features(loans, monkeypatch)
     assert_same_rows(divided, small)
 
 
+def test_moments_at_cutoffs_are_the_same_for_hot_keys(spark, loans, monkeypatch):
+    asked = [(customer, day) for customer in ("pool", "1") for day in (date(2020, 3, 1), date(2021, 3, 14))]
+    cutoffs, results = frame(spark, asked, "customer_id string, cutoff_date date"), []
+    for fraction in (0.0, 1.0):
+        monkeypatch.setattr(hot_keys, "SAMPLE_FRACTION", fraction)
+        assert bool(hot_keys.dominant_keys(loans, ["customer_id"])) == bool(fraction)
+        results.append(rows_of(matrix_at_cutoffs(loans, cutoffs, [], ["skew", "std", "trend", "var_pop"]).matrix))
+    assert_same_rows(*results)
+
+
 def test_many_cutoffs_equal_one_run_per_cutoff(spark, loans):
     running = [name for name, primitive in AGGREGATIONS.items() if primitive.running]
     request = (["negate", transform("is_weekend").on("loans"), "time_since_previous"], running)
