@@ -61,7 +61,9 @@ def build_parser() -> argparse.ArgumentParser:
     add("extract", _extract, "pages")
     add("clean", _clean, "documents").add_argument("--min-words", type=int, default=QualityRules.min_words)
     add("dedup", _dedup, "documents").add_argument("--max-distance", type=int, default=3, help="in bits")
-    add("dedup-lines", _dedup_lines, "documents").add_argument("--max-edits", type=int, default=2)
+    dedup_lines = add("dedup-lines", _dedup_lines, "documents")
+    dedup_lines.add_argument("--max-edits", type=int, default=2, help="allowed at any length")
+    dedup_lines.add_argument("--edit-percent", type=int, default=5, help="of the shorter line, if that allows more")
     add("decontaminate", _decontaminate, "documents", "benchmark").add_argument("--window-words", type=int, default=10)
     add("train", _train, "documents")
     add("score", _score, "documents", "model")
@@ -107,7 +109,8 @@ def _dedup(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _dedup_lines(spark: SparkSession, args: argparse.Namespace) -> None:
     """Remove the lines that came earlier in the corpus, exactly or within a few edits."""
-    write_parquet(deduplicate_lines(spark.read.parquet(args.documents), args.max_edits), args.output)
+    docs = spark.read.parquet(args.documents)
+    write_parquet(deduplicate_lines(docs, args.max_edits, edit_percent=args.edit_percent), args.output)
 
 
 def _decontaminate(spark: SparkSession, args: argparse.Namespace) -> None:

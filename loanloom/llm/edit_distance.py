@@ -2,39 +2,92 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+
+import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
+
+_BITS_AT_ONCE = 2**13
+_POINTS_AT_ONCE = 2**20
+_COLUMNS_AT_ONCE = 64
+# Neither is a code point.
+_ABOVE, _PADDING = 2**31, 2**31 + 1
+
 
 def within_edits(first: str, second: str, max_edits: int) -> bool:
-    """Whether the Levenshtein distance, in code points, is at most ``max_edits``.
+    """Whether the Levenshtein distance, in code points, is at most ``max_edits``."""
+    return bool(pairs_within_edits([(first, second)], [max_edits])[0])
+
+
+def pairs_within_edits(pairs: Iterable[tuple[str, str]], limits: Sequence[int]) -> np.ndarray:
+    """``within_edits`` for each pair and its limit. Pairs of like size are scanned side by side."""
+    within, by_lane = np.zeros(len(limits), bool), defaultdict(list)
+    for number, ((first, second), limit) in enumerate(zip(pairs, limits)):
+        if abs(len(first) - len(second)) > limit:
+            continue
+        for _ in ("common beginning", "common end"):
+            same = _common_prefix(first, second)
+            first, second = first[same:][::-1], second[same:][::-1]
+        short, long = sorted((first, second), key=len)
+        if len(long) <= limit:
+            within[number] = True
+        else:
+            by_lane[max(32, (limit + 9) // 8 * 8)].append((number, short, long, limit))
+    for lane, waiting in by_lane.items():
+        waiting.sort(key=lambda pair: len(pair[1]))
+        at_once = max(1, min(_BITS_AT_ONCE // lane, _POINTS_AT_ONCE // len(waiting[-1][1])))
+        for start in range(0, len(waiting), at_once):
+            numbers, shorts, longs, some_limits = zip(*waiting[start : start + at_once])
+            within[list(numbers)] = _scan(shorts, longs, np.array(some_limits), lane)
+    return within
+
 
-    This is Myers' bit-vector algorithm on Hyyrö's diagonal band: one bit per diagonal within ``max_edits`` of the main
-    one. Only the diagonal that ends in the last cell is totalled. It never falls, so the scan can stop early.
+def _scan(shorts: Sequence[str], longs: Sequence[str], limits: np.ndarray, lane: int) -> np.ndarray:
+    """Myers' bit-vector algorithm on Hyyrö's diagonal band, with ``lane`` bits of one long integer for each pair.
+
+    A path within the limit keeps to ``limit + 1`` diagonals, and a lane's top bit stops carries. Only the diagonal that
+    ends in the last cell is totalled. It never falls, so the scan can stop early. Strings are padded alike at their
+    ends, which leaves their distance as it is.
     """
-    if abs(len(first) - len(second)) > max_edits:
-        return False
-    for _ in ("common beginning", "common end"):
-        same = _common_prefix(first, second)
-        first, second = first[same:][::-1], second[same:][::-1]
-    short, long = sorted((first, second), key=len)
-
-    distance = len(long) - len(short)
-    band = (1 << 2 * max_edits + 1) - 1
-    watched = 1 << max_edits + distance
-    # Bit b of a column stands for row (column + b - max_edits). Rows above the table fall towards it, the others rise.
-    falls = (1 << max_edits) - 1
-    rises = band ^ falls
-    rows = [None] * max_edits + list(long)
-    for column, character in enumerate(short):
-        equal = 0
-        for bit, other in enumerate(rows[column : column + 2 * max_edits + 1]):
-            equal |= (other == character) << bit
-        free = ((((equal & rises) + rises) ^ rises) | equal | falls) & band
-        if not free & watched:
-            distance += 1
-            if distance > max_edits:
-                return False
-        gains, losses = falls | ~(free | rises), free & rises
-        rises, falls = (losses | ~(free >> 1 | gains)) & band, free >> 1 & gains
-    return True
+    short_lengths, long_lengths = (np.array(list(map(len, strings))) for strings in (shorts, longs))
+    excess, n_columns = long_lengths - short_lengths, short_lengths.max()
+    above = (limits - excess) // 2
+    columns = _padded(shorts, np.zeros_like(above), short_lengths, n_columns).T[:, :, None]
+    rows = sliding_window_view(_padded(longs, above, long_lengths, n_columns + lane - 1), lane, axis=1).swapaxes(0, 1)
+
+    # Bit b of a column stands for row (column + b - above). Rows above the table fall towards it, the others rise.
+    bits = np.broadcast_to(np.arange(lane), (len(limits), lane))
+    masks = [bits < lane - 1, bits == lane - 1, bits < above[:, None], bits == (above + excess)[:, None]]
+    band, tops, falls, watched = _as_integers(np.stack(masks))
+    rises, free_steps = band ^ falls, 0
+    for start in range(0, n_columns, _COLUMNS_AT_ONCE):
+        stop = min(start + _COLUMNS_AT_ONCE, n_columns)
+        for equal in _as_integers(np.equal(rows[start:stop], columns[start:stop], order="C")):
+            free = ((((equal & rises) + rises) ^ rises) | equal | falls) & band
+            free_steps += ((free & watched) + band) & tops
+            gains, losses, shifted = falls | (band ^ (free | rises)), free & rises, free >> 1 & band
+            rises, falls = losses | (band ^ (shifted | gains)), shifted & gains
+        totals = (free_steps >> lane - 1).to_bytes(bits.size // 8, "little")
+        within = excess + stop - np.ndarray(len(limits), "<u4", totals, strides=lane // 8) <= limits
+        if not within.any():
+            break
+    return within
+
+
+def _padded(strings: Sequence[str], starts: np.ndarray, lengths: np.ndarray, width: int) -> np.ndarray:
+    """A row of ``width`` for each string, with its code points from its start on."""
+    begun = np.arange(width) >= starts[:, None]
+    table = np.where(begun, np.uint32(_PADDING), np.uint32(_ABOVE))
+    points = np.frombuffer("".join(strings).encode("utf-32-le", "surrogatepass"), "<u4")
+    table[begun & (np.arange(width) < (starts + lengths)[:, None])] = points
+    return table
+
+
+def _as_integers(bits: np.ndarray) -> list[int]:
+    """One integer for each entry of the first axis, lowest bit first."""
+    packed = np.packbits(bits, bitorder="little").reshape(len(bits), -1)
+    return [int.from_bytes(row.tobytes(), "little") for row in packed]
 
 
 def _common_prefix(first: str, second: str) -> int:

@@ -1,8 +1,7 @@
 """Remove lines that repeat across a corpus, exactly or within a few edits, by a segment-partition edit join.
 
-A line is cut into ``max_edits + 1`` segments, so a line within ``max_edits`` of it contains one of them untouched, and
-close to its place. Each line *indexes* its segments under its length, and *probes* with the few substrings that could
-be a segment of a line as long or a little shorter (Pass-Join: Li, Deng, Wang and Feng, 2011).
+Similar lines share a key: a segment of one is a probe of the other (see ``segments``). A filter of all segments stops
+most probes where they are made.
 
 Only hashes are shuffled to find the keys that different lines share. Text is fetched for those lines alone, and their
 pairs are verified by banded bit-parallel edit distance.
@@ -11,6 +10,7 @@ pairs are verified by banded bit-parallel edit distance.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,41 +18,52 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.llm.batches import Batches, chunks, offsets_of, runs, scramble
-from loanloom.llm.components import connected_components
+from loanloom.llm.batches import Batches, chunks, runs
+from loanloom.llm.components import connected_components, merge_labels
 from loanloom.llm.documents import IN_WORD, TEXT, document_key, keyed, unpacked
-from loanloom.llm.edit_distance import within_edits
+from loanloom.llm.edit_distance import pairs_within_edits
+from loanloom.llm.key_filter import FILTER_CAPACITY, build_filter, may_contain
 from loanloom.llm.posting_lists import BLOCK_ROWS, link_matches, long_lists
+from loanloom.llm.segments import EditLimit, Segmenter, code_points
 from loanloom.operators.joins import lookup_join
-from loanloom.workspace import materialize
+from loanloom.workspace import default_settings, materialize
 
-_BASE = 0x9E3779B97F4A7C15
+_BIGRAM_CLASS_BITS = 10
+# The keys of a large corpus meet in parts. Each part reads the text again, but has a smaller filter and shuffle.
+_MAX_PARTS = 4
+# Every step is stored, so its shuffle files are not needed once it ends.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 # Two differently seeded hashes name a line. With 128 bits, a collision is not to be expected in any corpus.
 _LINE_HASHES = ("xxhash64(line) as line_hash", "xxhash64(1, line) as check_hash")
 
 
 def deduplicate_lines(
-    docs: DataFrame, max_edits: int = 2, min_chars: int = 30, block_rows: int = BLOCK_ROWS
+    docs: DataFrame, max_edits: int = 2, min_chars: int = 30, block_rows: int = BLOCK_ROWS, edit_percent: int = 5
 ) -> DataFrame:
     """``docs`` with each class of similar lines reduced to its first line, by ``doc_id`` and then line number.
 
     Lines end at ``\\n``. Two lines are linked if they are equal, or if both have ``min_chars`` code points and lie
-    within ``max_edits``; on shorter lines an edit changes the meaning. A class is whatever links connect.
+    within the edit limit; on shorter lines an edit changes the meaning. The limit is ``edit_percent`` of the shorter
+    line's length, rounded down, and at least ``max_edits``. A class is whatever links connect.
 
     ``text`` is replaced, and ``removed_lines`` lists each removed ``line_no`` (from 0) with the ``kept_doc_id`` and
     ``kept_line_no`` of its class. Blank lines always stay, a null text stays null, and a document that loses every
     line stays as an empty text. Repeated rows are one document and get the same result. Other columns pass through.
     """
-    if not 0 <= max_edits < min_chars:
-        raise ValueError("min_chars must exceed max_edits, or a segment would be empty.")
+    limit = EditLimit(max_edits, edit_percent, min_chars)
     lines = (
         docs.select(document_key(), "text")
         .selectExpr("document", f"posexplode(split({TEXT}, '\\n')) as (line_no, line)")
         .where(F.col("line").rlike(IN_WORD))
         .selectExpr("*", *_LINE_HASHES)
     )
-    similar = _similar_lines(lines.selectExpr("line_hash", "binary(line) as line"), max_edits, min_chars, block_rows)
-    places = lookup_join(materialize(lines.drop("line")), similar, ["line_hash", "check_hash"], "left").selectExpr(
+    hashed = materialize(lines.withColumn("bytes", F.octet_length("line")).drop("line"))
+    segments = f"greatest({max_edits}, bigint(bytes) * {edit_percent} div 100) + 1"
+    n_segments = hashed.selectExpr(f"coalesce(sum({segments}), 0)").first()[0]
+    long = lines.where(f"octet_length(line) >= {min_chars}").selectExpr("line_hash", "binary(line) as line")
+    with default_settings(docs.sparkSession, _FREE_SHUFFLES):
+        similar = _similar_lines(long, limit, n_segments, block_rows)
+    places = lookup_join(hashed.drop("bytes"), similar, ["line_hash", "check_hash"], "left").selectExpr(
         "struct(document, line_no) as place",
         "struct(nvl(component, line_hash) as name, nvl2(component, null, check_hash) as check) as line_class",
     )
@@ -73,15 +84,29 @@ def deduplicate_lines(
     return unpacked(cleaned, ["text", "removed_lines"])
 
 
-def _similar_lines(lines: DataFrame, max_edits: int, min_chars: int, block_rows: int) -> DataFrame:
-    """The two hashes and the ``component`` of each line that lies within ``max_edits`` of a different line."""
-    lines = lines.where(f"length(line) >= {min_chars}")
+def _similar_lines(lines: DataFrame, limit: EditLimit, n_segments: int, block_rows: int) -> DataFrame:
+    """The two hashes and the ``component`` of each line that lies within the ``limit`` of a different line."""
+    parts = min(n_segments // FILTER_CAPACITY + 1, _MAX_PARTS)
+    keys = (_shared_keys(lines, Segmenter(limit, part, parts), n_segments // parts) for part in range(parts))
+    shared = _merged_lists(reduce(DataFrame.union, keys))
+    texts = lookup_join(lines, shared.select("line_hash"), ["line_hash"], "left_semi").distinct()
+    suspects = materialize(texts.join(shared, "line_hash").withColumn("node", F.monotonically_increasing_id()))
+    postings = suspects.selectExpr("explode(keys) as key", "node", "line")
+    links = link_matches(postings, long_lists(postings, block_rows), lambda rows: _Verifier(rows, limit))
+    return materialize(suspects.join(connected_components(links), "node").selectExpr(*_LINE_HASHES, "component"))
+
+
+def _shared_keys(lines: DataFrame, segmenter: Segmenter, n_segments: int) -> DataFrame:
+    """Each ``key`` that lines may share, once per ``line_hash``, and whether that line has ``indexed`` it."""
+
+    def index(batches: Batches) -> Iterator[np.ndarray]:
+        return (segmenter.segment_keys(texts) for _, texts in _distinct_lines(batches, segmenter.min_chars))
+
+    segments = lines.sparkSession.sparkContext.broadcast(build_filter(lines, index, n_segments))
 
     def post(batches: Batches) -> Iterator[pa.RecordBatch]:
-        segmenter = _Segmenter(max_edits, min_chars)
-        for chunk in chunks(batches, "line"):
-            hashes, distinct = np.unique(chunk["line_hash"].to_numpy(), return_index=True)
-            owners, entries = segmenter.entries(_decoded(chunk["line"].take(distinct)))
+        for hashes, texts in _distinct_lines(batches, segmenter.min_chars):
+            owners, entries = segmenter.entries(texts, partial(may_contain, segments.value))
             yield _settle_locally(entries, hashes[owners])
 
     shared = materialize(
@@ -89,57 +114,35 @@ def _similar_lines(lines: DataFrame, max_edits: int, min_chars: int, block_rows:
         .repartition(F.expr("if(settled, line_hash, shiftright(entry, 1))"))
         .sortWithinPartitions("entry")
         .mapInArrow(_shared_entries, "entry bigint, line_hash bigint")
-        .groupBy("line_hash")
-        .agg(F.collect_set("entry").alias("entries"))
+        .groupBy(F.expr("shiftright(entry, 1) as key"), "line_hash")
+        .agg(F.expr("bool_or(entry & 1 = 0) as indexed"))
     )
-    texts = lookup_join(lines, shared.select("line_hash"), ["line_hash"], "left_semi").distinct()
-    suspects = materialize(texts.join(shared, "line_hash").withColumn("node", F.monotonically_increasing_id()))
-    postings = suspects.selectExpr("node", "line", "explode(entries) as entry").selectExpr(
-        "shiftright(entry, 1) as key", "node", "line", "entry & 1 = 0 as indexed"
+    segments.destroy()
+    return shared
+
+
+def _merged_lists(shared: DataFrame) -> DataFrame:
+    """The ``keys`` of each ``line_hash``, after naming every key for the lowest line that has it.
+
+    Lines that shared a key still do. But near copies share dozens, and now meet under a few instead of under each.
+    """
+    leaders = materialize(
+        shared.groupBy("key")
+        .agg(F.min("line_hash").alias("leader"), F.expr("bool_or(indexed) and count(*) > 1 as has_pairs"))
+        .where("has_pairs")
+        .drop("has_pairs")
     )
-    links = link_matches(postings, long_lists(postings, block_rows), lambda rows: _Verifier(rows, max_edits))
-    return materialize(suspects.join(connected_components(links), "node").selectExpr(*_LINE_HASHES, "component"))
+    led = lookup_join(shared, leaders, ["key"])
+    return materialize(led.groupBy("line_hash").agg(F.collect_set("leader").alias("keys")))
 
 
-class _Segmenter:
-    """Makes the index entries of lines: a hashed key, whose lowest bit is 0 for a segment and 1 for a probe."""
-
-    def __init__(self, max_edits: int, min_chars: int):
-        self._segments = max_edits + 1
-        self._min_chars = min_chars
-        self._powers = self._inverse_powers = np.empty(0, np.uint64)
-        # If any segment is untouched, so is one with at most as many edits on each side as it has segments there.
-        self._probes = np.array(
-            [
-                (shorter, segment, shift)
-                for shorter in range(max_edits + 1)
-                for segment in range(max_edits + 1)
-                for shift in range(-segment, segment + 1)
-                if abs(shorter - shift) <= max_edits - segment
-            ]
-        ).T
-
-    def entries(self, lines: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The number of each entry's line, and the entries."""
-        points, offsets = _code_points(lines)
-        owners, probes = np.nonzero(np.diff(offsets)[:, None] - self._probes[0] >= self._min_chars)
-        shorter, segment, shift = self._probes[:, probes]
-        length = np.diff(offsets)[owners] - shorter
-        starts, stops = (offsets[owners] + shift + cut * length // self._segments for cut in (segment, segment + 1))
-        index_name = scramble((length * self._segments + segment).astype(np.uint64))
-        keys = scramble(self._substring_hashes(points, starts, stops) + index_name)
-        return owners, keys.view(np.int64) << 1 | ((shorter != 0) | (shift != 0))
-
-    def _substring_hashes(self, points: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-        """Polynomial hashes modulo 2**64, from one prefix sum."""
-        if len(self._powers) < len(points):
-            self._powers, self._inverse_powers = (
-                np.cumprod(np.full(2 * len(points), base, np.uint64)) for base in (_BASE, pow(_BASE, -1, 2**64))
-            )
-        sums = np.zeros(len(points) + 1, np.uint64)
-        np.multiply(points, self._powers[: len(points)], out=sums[1:])
-        np.cumsum(sums, out=sums)
-        return (sums[stops] - sums[starts]) * self._inverse_powers[starts]
+def _distinct_lines(batches: Batches, min_chars: int) -> Iterator[tuple[np.ndarray, list[str]]]:
+    """Chunk by chunk, the hashes and texts of the different lines that have ``min_chars`` code points."""
+    for chunk in chunks(batches, "line"):
+        hashes, distinct = np.unique(chunk["line_hash"].to_numpy(), return_index=True)
+        texts = _decoded(chunk["line"].take(distinct))
+        if long := [number for number, text in enumerate(texts) if len(text) >= min_chars]:
+            yield hashes[long], [texts[number] for number in long]
 
 
 def _settle_locally(entries: np.ndarray, line_hashes: np.ndarray) -> pa.RecordBatch:
@@ -171,40 +174,54 @@ def _shared_entries(batches: Batches) -> Iterator[pa.RecordBatch]:
 
 
 class _Verifier:
-    """Tests pairs of postings: a segment must meet a probe or segment, and the lines must lie within ``max_edits``."""
+    """Tests whether pairs of postings lie within the edit limit, except those that its earlier matches connect."""
 
-    def __init__(self, rows: pa.RecordBatch, max_edits: int):
-        self._max_edits = max_edits
-        self._indexed = rows["indexed"].to_numpy(zero_copy_only=False)
+    def __init__(self, rows: pa.RecordBatch, limit: EditLimit):
+        _, distinct, self._line_of = np.unique(rows["node"].to_numpy(), return_index=True, return_inverse=True)
         self._lines, signatures = [], []
-        for chunk in chunks([rows], "line"):
+        for chunk in chunks([rows.take(distinct)], "line"):
             lines = _decoded(chunk["line"])
             self._lines += lines
             signatures.append(_bigram_parities(lines))
         self._signatures = np.concatenate(signatures)
+        self._lengths = np.array(list(map(len, self._lines)))
+        self._limits = limit.at(self._lengths)
+        self._labels = np.arange(len(distinct))
 
     def __call__(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        left, right = self._line_of[left], self._line_of[right]
+        limits = np.minimum(self._limits[left], self._limits[right])
+        pending = np.flatnonzero(np.abs(self._lengths[left] - self._lengths[right]) <= limits)
         # An edit removes at most two bigrams and adds at most two, which rules out most pairs without a scan.
-        flipped = np.bitwise_count(self._signatures[left] ^ self._signatures[right])
-        matches = (self._indexed[left] | self._indexed[right]) & (flipped <= 4 * self._max_edits)
-        pairs = zip(left[matches].tolist(), right[matches].tolist())
-        matches[matches] = [within_edits(self._lines[one], self._lines[other], self._max_edits) for one, other in pairs]
+        differing = self._signatures.take(left[pending], 0) ^ self._signatures.take(right[pending], 0)
+        flipped = np.bitwise_count(differing).sum(axis=1, dtype=np.int16)
+        close = flipped <= 4 * limits[pending]
+        pending = pending[close][np.argsort(flipped[close], kind="stable")]
+
+        # The likeliest pairs of each class go first, because their matches make most other scans needless.
+        matches, per_class = np.zeros(len(left), bool), 1
+        while len(pending := pending[self._labels[left[pending]] != self._labels[right[pending]]]):
+            classes = self._labels[right[pending]]
+            order = np.argsort(classes, kind="stable")
+            taken = order[np.arange(len(order)) - np.repeat(*runs(classes[order])) < per_class]
+            now, pending, per_class = pending[taken], np.delete(pending, taken), 4 * per_class
+            texts = ([self._lines[line] for line in side[now].tolist()] for side in (left, right))
+            linked = now[pairs_within_edits(zip(*texts), limits[now].tolist())]
+            matches[linked] = True
+            self._labels = merge_labels(self._labels, left[linked], right[linked])
         return matches
 
 
 def _bigram_parities(lines: Sequence[str]) -> np.ndarray:
-    """Per line, 64 bits that tell which of 64 classes of character pairs it has an odd number of."""
-    points, offsets = _code_points(lines)
+    """Per line, a row of 64-bit words whose bits tell which classes of character pairs it has an odd number of."""
+    points, offsets = code_points(lines)
     previous = np.roll(points, 1)
     previous[offsets[:-1]] = 0
-    classes = ((previous * np.uint32(0x9E3779B1)) ^ points) * np.uint32(0x85EBCA6B) >> 26
-    return np.bitwise_xor.reduceat(np.uint64(1) << classes, offsets[:-1])
+    classes = ((previous * np.uint32(0x9E3779B1)) ^ points) * np.uint32(0x85EBCA6B) >> 32 - _BIGRAM_CLASS_BITS
+    counts = np.zeros(len(lines) << _BIGRAM_CLASS_BITS, np.uint8)
+    np.add.at(counts, np.repeat(np.arange(len(lines)) << _BIGRAM_CLASS_BITS, np.diff(offsets)) + classes, np.uint8(1))
+    return np.packbits(counts & 1).view(np.uint64).reshape(len(lines), -1)
 
 
 def _decoded(lines: pa.Array) -> list[str]:
     return [line.decode(errors="surrogateescape") for line in lines.to_pylist()]
-
-
-def _code_points(lines: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    points = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), "<u4")
-    return points, offsets_of(list(map(len, lines)))

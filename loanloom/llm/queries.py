@@ -46,7 +46,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its text without the lines that came earlier in the corpus, exactly or within two edits."""
+    """Per document: its text without the lines that came earlier in the corpus, exactly or within 5% of edits."""
     cleaned = deduplicate_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     return cleaned.selectExpr("doc_id", "text", "bigint(size(removed_lines)) as n_removed", "removed_lines")
 

@@ -6,12 +6,14 @@ import random
 from itertools import combinations, product
 
 import duckdb
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from loanloom.llm.edit_distance import within_edits
+from loanloom.llm.edit_distance import pairs_within_edits, within_edits
 from loanloom.llm.line_dedup import deduplicate_lines
+from loanloom.llm.segments import EditLimit, Segmenter
 from tests.llm.corpora import CLASHING, classes_of, documents, numbered, odd_rows, prose
 from tests.support import assert_same_rows, rows_of
 
@@ -46,8 +48,58 @@ def test_band_agrees_with_the_full_table_on_edited_strings(line, chance, edits,
     assert within_edits(line, other, limit) == (levenshtein(line, other) <= limit)
 
 
+def test_pairs_scanned_side_by_side_are_exact_at_their_limits():
+    chance, cases = random.Random(0), []
+    for _ in range(400):
+        line = "".join(chance.choices("ab c", k=chance.randint(1, 900)))
+        start = chance.choice([0, 0, chance.randint(0, 40)])
+        other = edited(line[start:] + "x" * chance.randint(0, start), chance, chance.randint(0, 150))
+        distance = duckdb.execute("select levenshtein($1, $2)", [line, other]).fetchone()[0]
+        cases += [((line, other), limit, distance <= limit) for limit in range(max(distance - 1, 0), distance + 2)]
+    pairs, limits, expected = zip(*cases)
+    assert tuple(pairs_within_edits(pairs, limits)) == expected
+
+
+@pytest.mark.parametrize("limit", [EditLimit(2, 5, 30), EditLimit(3, 0, 12), EditLimit(0, 20, 5)])
+def test_lines_at_the_limit_share_a_key(limit):
+    chance, segmenter = random.Random(0), Segmenter(limit)
+    for length in [*range(limit.min_chars, 500), *range(500, 4_000, 37)]:
+        line = "".join(chr(chance.randrange(0x4E00, 0x9FFF)) for _ in range(length))
+        edits, segments = int(limit.at(np.array(length))), segmenter.segment_keys([line])
+        # Evenly spread edits spoil the most segments, and deletions before insertions shift the others the furthest.
+        deleted = chance.randint(0, edits // 2)
+        inserted = chance.randint(deleted, edits - deleted)
+        changes = ["-"] * deleted + ["="] * (edits - deleted - inserted) + ["+"] * inserted
+        other = list(line)
+        for part, change in zip(sorted(chance.sample(range(edits + 1), edits)), changes[:: chance.choice([1, -1])]):
+            at = (2 * part + 1) * (length // (edits + 1)) // 2
+            other[at] = {"-": "", "=": "x", "+": "x" + line[at]}[change]
+        owners, entries = segmenter.entries([line, "".join(other)], lambda keys: np.ones(len(keys), bool))
+        assert set(entries[(owners == 0) & (entries & 1 == 0)]) == set(segments.view(np.int64) << 1)
+        assert set(entries[owners == 1] & ~1) & set(segments.view(np.int64) << 1)
+
+
+def test_a_long_line_with_a_few_replaced_words_is_removed(spark):
+    def replaced(step):
+        return " ".join("other" if index % step == 3 else word for index, word in enumerate(prose(0, 120).split()))
+
+    result = deduplicate_lines(documents(spark, numbered([prose(0, 120), replaced(40), replaced(4)])))
+    expected = [(0, prose(0, 120), []), (1, "", [(0, 0, 0)]), (2, replaced(4), [])]
+    assert_same_rows(result.select("doc_id", "text", "removed_lines").collect(), expected)
+
+
+def test_no_length_is_lost_to_parts_or_full_filters(spark, monkeypatch):
+    monkeypatch.setattr("loanloom.llm.line_dedup.FILTER_CAPACITY", 100)
+    monkeypatch.setattr("loanloom.llm.key_filter.FILTER_CAPACITY", 100)
+    chance, lines = random.Random(0), [prose(words, words) for words in range(10, 300)]
+    texts = ["\n".join(lines), "\n".join(edited(line, chance, len(line) // 20) for line in lines), prose("alone")]
+    result = deduplicate_lines(documents(spark, numbered(texts)))
+    assert_same_rows(result.select("doc_id", "text"), [(0, texts[0]), (1, ""), (2, texts[2])])
+
+
+@pytest.mark.parametrize("edit_percent", [0, 5])
 @pytest.mark.parametrize(("max_edits", "block_rows"), [(2, 1024), (3, 8)])
-def test_removals_equal_brute_force(spark, configure, max_edits, block_rows):
+def test_removals_equal_brute_force(spark, configure, max_edits, block_rows, edit_percent):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 37)
     chance = random.Random(max_edits)
     bases = ["".join(chance.choices("abc ", k=size)) for size in (5, 11, 12, 13, 14, 40, 40, 41, 90, 300) * 3]
@@ -56,8 +108,9 @@ def test_removals_equal_brute_force(spark, configure, max_edits, block_rows):
     texts = [lines[start : start + 6] + ["", " "] for start in range(0, len(lines), 6)]
 
     long = sorted({line for line in lines if len(line) >= 12})
-    sql = "select a, b from unnest($1) x(a), unnest($1) y(b) where a < b and levenshtein(a, b) <= $2"
-    classes = classes_of(lines, duckdb.execute(sql, [long, max_edits]).fetchall())
+    limit = "greatest($2, least(length(a), length(b)) * $3 // 100)"
+    sql = f"select a, b from unnest($1) x(a), unnest($1) y(b) where a < b and levenshtein(a, b) <= {limit}"
+    classes = classes_of(lines, duckdb.execute(sql, [long, max_edits, edit_percent]).fetchall())
     assert max(map(len, classes.values())) > 20
 
     firsts, expected = {}, []
@@ -65,17 +118,20 @@ def test_removals_equal_brute_force(spark, configure, max_edits, block_rows):
         kept = [firsts.setdefault(classes.get(line, (doc_id, n)), (doc_id, n)) for n, line in enumerate(text)]
         remaining = "\n".join(line for n, line in enumerate(text) if kept[n] == (doc_id, n))
         expected.append((doc_id, remaining, [(n, *first) for n, first in enumerate(kept) if first != (doc_id, n)]))
-    result = deduplicate_lines(documents(spark, numbered(map("\n".join, texts))), max_edits, 12, block_rows)
+    docs = documents(spark, numbered(map("\n".join, texts)))
+    result = deduplicate_lines(docs, max_edits, 12, block_rows, edit_percent)
     assert_same_rows(result.select("doc_id", "text", "removed_lines").collect(), expected)
 
 
-def test_odd_rows_pass_and_edits_count_code_points(spark):
+@pytest.mark.parametrize(("edit_percent", "also_changed"), [(0, {}), (5, {2: ""})])
+def test_odd_rows_pass_and_edits_count_code_points(spark, edit_percent, also_changed):
     line = prose("a very long line", 20_000)
     texts = [line, f"😀{line[1:]}é\nown", f"xyz{line}xyz", "short one\nshort two\nshort one"]
     assert not any(within_edits(*pair, 1) for pair in combinations(texts, 2))
-    result = deduplicate_lines(documents(spark, numbered(texts) + odd_rows())).drop("removed_lines")
+    docs = documents(spark, numbered(texts) + odd_rows())
+    result = deduplicate_lines(docs, edit_percent=edit_percent).drop("removed_lines")
 
-    changed = {1: "own", 3: "short one\nshort two"}
+    changed = {1: "own", 3: "short one\nshort two"} | also_changed
     expected = [(row[0], changed.get(row[0], row[1]), *row[2:], *CLASHING) for row in numbered(texts) + odd_rows()]
     assert_same_rows(result, expected)
 
