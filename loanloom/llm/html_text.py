@@ -7,6 +7,7 @@ The paragraphs of an article share a root-to-leaf tag path, and are long and pun
 3. *Smooth* the scores along the tree, so that an element is worth what lies just below it.
 4. *Threshold*: the elements that come near the best one are content, and so are all paths through them except
    furniture and lists of links. That keeps headlines, short paragraphs and table cells, whose own ratios are poor.
+   A path that passes does so on the whole page, so a text that is split over several containers stays whole.
 
 Each page is handled alone, in one pass without a shuffle.
 """
@@ -44,6 +45,7 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.8, max_link_share:
 
     Character references are decoded, and white space inside a block becomes one space. An element is content at
     ``threshold`` times the best smoothed score, and a path with over ``max_link_share`` of its text in links is not.
+    Paragraphs elsewhere on the paths of the content are kept too, unless they lie in furniture or a box of links.
 
     A null or empty page, or one of nothing but furniture, gives an empty text. Elements that tie are all content.
     Each row is handled alone, so ids and repeats do not matter. Other columns pass through, except one named ``text``.
@@ -64,16 +66,18 @@ def main_text(html: str, threshold: float = 0.8, max_link_share: float = 0.5) ->
     """The main text of one page."""
     page = Page(html)
     paths: dict[int, _PathTotals] = defaultdict(_PathTotals)
+    weights = _markup_weights(page)
     for block in page.blocks:
-        paths[block.element.path].add(block.text, block.link_chars)
+        if weights[block.element]:
+            paths[block.element.path].add(block.text, block.link_chars)
 
-    weights = _markup_weights(page)
     worth = _smoothed(page, {path: totals.fused() for path, totals in paths.items()}, weights)
     least = threshold * max(worth.values(), default=0)
     content = _whole_texts(page, [element for element, value in worth.items() if value >= least and value > 0])
     for element in page.elements:
         if element.parent in content and not element.is_furniture:
             content.add(element)
+    content |= _on_passing_paths(page, content, weights, threshold, max_link_share)
 
     def is_prose(element: Element) -> bool:
         return element.tag in HEADING_TAGS or paths[element.path].link_share <= max_link_share
@@ -131,7 +135,7 @@ def _smoothed(page: Page, scores: dict[int, float], weights: dict[Element, float
     """
     own: dict[Element, list[float]] = defaultdict(list)
     for block in page.blocks:
-        own[block.element].append(scores[block.element.path] * weights[block.element])
+        own[block.element].append(scores.get(block.element.path, 0) * weights[block.element])
     parents = {element.parent for element in page.elements}
     headlined = {element.parent for element in page.elements if element.tag == "h1"}
 
@@ -148,6 +152,41 @@ def _smoothed(page: Page, scores: dict[int, float], weights: dict[Element, float
     return worth
 
 
+def _on_passing_paths(
+    page: Page, content: set[Element], weights: dict[Element, float], threshold: float, max_link_share: float
+) -> set[Element]:
+    """The text of other containers that have blocks on a path of the ``content``, however few.
+
+    Furniture and boxes of links stay out. Text that lies bare in a cell or box shares its path with the page's layout,
+    so it passes only if its own ratios reach ``threshold`` times those of the content on that path.
+    """
+    holder_of: dict[Element, Element] = {}
+    for element in page.elements:
+        holder_of[element] = holder_of[element.parent] if element.tag in TEXT_PART_TAGS else element
+    kept: dict[int, _PathTotals] = defaultdict(_PathTotals)
+    held: dict[Element, _PathTotals] = defaultdict(_PathTotals)
+    path_weights: dict[int, float] = defaultdict(float)
+    for block in page.blocks:
+        element = block.element
+        if element in content:
+            kept[element.path].add(block.text, block.link_chars)
+            path_weights[element.path] = max(path_weights[element.path], weights[element])
+        elif weights[element]:
+            held[holder_of[element]].add(block.text, block.link_chars)
+
+    others = [block for block in page.blocks if block.element not in content and weights[block.element]]
+    passing = set()
+    for block in others:
+        element, holder = block.element, holder_of[block.element]
+        if element.path in kept and element.tag not in HEADING_TAGS and weights[element] >= path_weights[element.path]:
+            alone = _PathTotals()
+            alone.add(block.text, block.link_chars)
+            is_alike = element is not holder or alone.fused() >= threshold * kept[element.path].fused()
+            if is_alike and max(alone.link_share, held[holder].link_share) <= max_link_share:
+                passing.add(holder)
+    return {block.element for block in others if holder_of[block.element] in passing}
+
+
 def _whole_texts(page: Page, chosen: list[Element]) -> set[Element]:
     """Widen each chosen element to the text that it is part of: its article, or the parent of its like siblings."""
     article_of, siblings = {}, defaultdict(int)

@@ -46,6 +46,23 @@ def test_layouts(layout):
     assert main_text(f"<html><body>{LAYOUTS[layout].format(*BLOCKS, **PARTS)}").split("\n") == BLOCKS
 
 
+@pytest.mark.parametrize("sizes", [(6, 3), (1, 8), (2, 6, 1)])
+@pytest.mark.parametrize("box", ["<div>{}</div>", "<div><div>{}</div></div>"])
+def test_a_story_split_over_nameless_boxes_stays_whole(sizes, box):
+    parts = [[prose(f"{part} {index}", 50) for index in range(size)] for part, size in enumerate(sizes)]
+    story = "".join(box.format("".join(f"<p>{text}</p>" for text in part)) for part in parts)
+    around = "<div id=comments><p>{essay}</p></div><div><p>{note}</p>{links}</div>".format(**PARTS)
+    assert main_text(f"<body>{story}{around}").split("\n") == [text for part in parts for text in part]
+
+
+@pytest.mark.parametrize("rest", ["<h2>{0}</h2><p>{1}<p>{2}", "{0}<br>{1}<br>{2}"])
+def test_the_smaller_part_of_a_story_keeps_its_short_blocks(rest):
+    first = [prose(index, 50) for index in range(10, 16)]
+    separator = "<p>" if "<p>" in rest else "<br>"
+    page = f"<body><div>{separator}{separator.join(first)}</div><div>{rest.format(*BLOCKS)}</div>"
+    assert main_text(page).split("\n") == first + BLOCKS[:3]
+
+
 def test_markup_references_and_white_space():
     page = """<!DOCTYPE html><title>No</title><STYLE>p{}</STYLE><article><script>t = "</p>no"</script>
         <P title="a > b">Fish&nbsp;&amp;\n\t<b>ch<!-- <p>no -->ips</b>: 1 < 2 &lt;p&gt; &#233;&#x1F600;&amp;amp;
