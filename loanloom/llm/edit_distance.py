@@ -33,7 +33,9 @@ def pairs_within_edits(pairs: Iterable[tuple[str, str]], limits: Sequence[int])
         if len(long) <= limit:
             within[number] = True
         else:
-            by_lane[max(32, (limit + 9) // 8 * 8)].append((number, short, long, limit))
+            # Two widths for each power of two waste some bits, but let far more pairs share a scan.
+            step = max(16, 2 ** (limit + 1).bit_length() // 4)
+            by_lane[max(32, (limit + 1 + step) // step * step)].append((number, short, long, limit))
     for lane, waiting in by_lane.items():
         waiting.sort(key=lambda pair: len(pair[1]))
         at_once = max(1, min(_BITS_AT_ONCE // lane, _POINTS_AT_ONCE // len(waiting[-1][1])))

@@ -1,62 +1,94 @@
-"""A Bloom filter for the keys of a whole corpus. It is built in slices, and a key's bits lie in one 64-bit word."""
+"""A Bloom filter for the keys of a whole corpus. A key's top bits name its *region*, and its bits lie in one word.
+
+The filter grows with the corpus, so no machine holds all of it. Tasks build it in slices, as files in a scratch folder,
+and read back only the regions that they ask about.
+"""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 
-from loanloom.llm.batches import Batches, runs
-
-# This many keys take 32 MB. A fuller filter lets more absent keys pass, but never rejects one that is present.
-FILTER_CAPACITY = 2**24
-
-_BYTES_PER_KEY = 2
-_SLICES = 128
-
-
-def build_filter(rows: DataFrame, keys_of: Callable[[Batches], Iterable[np.ndarray]], n_keys: int) -> np.ndarray:
-    """The filter of the evenly spread unsigned 64-bit keys, about ``n_keys``, that ``keys_of`` makes of ``rows``."""
-    slice_words = max(1, min(n_keys, FILTER_CAPACITY) * _BYTES_PER_KEY // 8 // _SLICES)
-
-    def deal(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for keys in filter(len, keys_of(batches)):
-            slices = (_word_of(keys, slice_words * _SLICES) // slice_words).astype(np.int16)
-            order = np.argsort(slices, kind="stable")
-            starts, _ = runs(slices[order])
-            parts = [part.tobytes() for part in np.split(keys[order], starts[1:])]
-            yield pa.record_batch([slices[order[starts]], parts], ["slice", "keys"])
-
-    def fill(batches: Batches) -> Iterator[pa.RecordBatch]:
-        filled = {}
-        for batch in batches:
-            for number, part in zip(batch["slice"].to_pylist(), batch["keys"]):
-                if number not in filled:
-                    filled[number] = np.zeros(slice_words, np.uint64)
-                keys = np.frombuffer(part.as_py(), np.uint64)
-                np.bitwise_or.at(filled[number], _word_of(keys, slice_words * _SLICES) % slice_words, _bits_of(keys))
-        for number, part in filled.items():
-            yield pa.record_batch([[number], [part.tobytes()]], ["slice", "words"])
-
-    dealt = rows.mapInArrow(deal, "slice smallint, keys binary").repartition("slice")
-    words = np.zeros((_SLICES, slice_words), np.uint64)
-    for row in dealt.mapInArrow(fill, "slice bigint, words binary").collect():
-        words[row.slice] = np.frombuffer(row.words, np.uint64)
-    return words.ravel()
-
-
-def may_contain(words: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """True for every key that the filter was built of, and for a few others."""
-    bits = _bits_of(keys)
-    return words.take(_word_of(keys, len(words))) & bits == bits
-
-
-def _word_of(keys: np.ndarray, n_words: int) -> np.ndarray:
-    return ((keys >> 32) * np.uint64(n_words) >> 32).view(np.int64)
+from loanloom.llm.batches import Batches, offsets_of, scramble
+from loanloom.llm.parcels import PARCELS, deliver, opened, parcels
+from loanloom.sources.filesystem import Folder
+from loanloom.workspace import scratch_folder
+
+# In one region, this many keys take 128 MB. A fuller one lets more absent keys pass, but never rejects a present one.
+FILTER_CAPACITY = 2**26
+REGION_SHIFT = 55
+
+_KEYS_PER_WORD = 4
+_SLICE_WORDS = 2**16
+_PATTERN_BITS = 12
+_PATTERNS = np.bitwise_or.reduce(
+    np.uint64(1) << (scramble(np.arange(4 << _PATTERN_BITS, dtype=np.uint64)) & 63).reshape(4, -1)
+)
+
+
+class KeyFilter:
+    """The filter of the unsigned 64-bit keys that ``keys_of`` makes of ``rows``, about ``n_keys`` in each region."""
+
+    def __init__(self, rows: DataFrame, keys_of: Callable[[Batches], Iterable[np.ndarray]], n_keys: np.ndarray):
+        spark = rows.sparkSession
+        self._uri = Folder(spark, scratch_folder(spark, "filter")).arrow_uri
+        self._n_words = np.minimum(n_keys, FILTER_CAPACITY) // _KEYS_PER_WORD + 1
+        self._first_slices = offsets_of(-(-self._n_words // _SLICE_WORDS))
+
+        def deal(batches: Batches) -> Iterator[pa.RecordBatch]:
+            for keys in keys_of(batches):
+                regions = (keys >> REGION_SHIFT).view(np.int64)
+                slices = self._first_slices[regions] + _word_of(keys, self._n_words[regions]) // _SLICE_WORDS
+                yield parcels(slices, keys)
+
+        dealt = deliver(rows.mapInArrow(deal, PARCELS), int(n_keys.sum()))
+        self._filled = {row.slice for row in dealt.mapInArrow(self._fill, "slice bigint").collect()}
+
+    def reader(self) -> Callable[[np.ndarray], np.ndarray]:
+        """A test for keys of one region at a time: true for all that the filter was built of, and for a few others."""
+        words_of = lru_cache(2)(self._read)
+
+        def may_contain(keys: np.ndarray) -> np.ndarray:
+            if not len(keys):
+                return np.zeros(0, bool)
+            words, bits = words_of(int(keys[0] >> REGION_SHIFT)), _bits_of(keys)
+            return words.take(_word_of(keys, len(words))) & bits == bits
+
+        return may_contain
+
+    def _fill(self, batches: Batches) -> Iterator[pa.RecordBatch]:
+        files, root = FileSystem.from_uri(self._uri)
+        for number, keys in opened(batches, np.uint64):
+            n_words = self._n_words[keys[0] >> REGION_SHIFT]
+            words = np.zeros(min(n_words, _SLICE_WORDS), np.uint64)
+            np.bitwise_or.at(words, _word_of(keys, n_words) % _SLICE_WORDS, _bits_of(keys))
+            # A second attempt at the task must never show a reader half a slice.
+            draft = f"{root}/.{uuid.uuid4().hex}"
+            with files.open_output_stream(draft) as file:
+                file.write(words.tobytes())
+            files.move(draft, f"{root}/{number}")
+            yield pa.record_batch([[number]], ["slice"])
+
+    def _read(self, region: int) -> np.ndarray:
+        files, root = FileSystem.from_uri(self._uri)
+        words = np.zeros(self._n_words[region], np.uint64)
+        for number, start in enumerate(range(0, len(words), _SLICE_WORDS), self._first_slices[region]):
+            if number in self._filled:
+                part = words[start : start + _SLICE_WORDS]
+                with files.open_input_stream(f"{root}/{number}") as file:
+                    part[:] = np.frombuffer(file.read(), np.uint64, len(part))
+        return words
+
+
+def _word_of(keys: np.ndarray, n_words: np.ndarray | int) -> np.ndarray:
+    return (keys.view(np.int64) >> REGION_SHIFT - 32 & 2**32 - 1) * n_words >> 32
 
 
 def _bits_of(keys: np.ndarray) -> np.ndarray:
-    one = np.uint64(1)
-    return one << (keys & 63) | one << (keys >> 6 & 63) | one << (keys >> 12 & 63) | one << (keys >> 18 & 63)
+    return _PATTERNS.take(keys.view(np.int64) & 2**_PATTERN_BITS - 1)

@@ -10,15 +10,16 @@ in long lines a *group* of neighbouring segments shares a name. No pair is lost,
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
 from loanloom.llm.batches import offsets_of, ranges, scramble, spans_of_weight
+from loanloom.llm.key_filter import REGION_SHIFT
 
 _BASE = 0x9E3779B97F4A7C15
-_PROBES_AT_ONCE = 2**14
+_PROBES_AT_ONCE = 2**15
 
 
 @dataclass(frozen=True)
@@ -43,10 +44,10 @@ class EditLimit:
 class Segmenter:
     """Makes the hashed keys of lines that have at least ``min_chars`` code points.
 
-    Bands share no keys, so they can be dealt into ``parts`` that are joined one after another.
+    A key's top bits are the number of its band, so each band has a region of its own in a ``KeyFilter``.
     """
 
-    def __init__(self, limit: EditLimit, part: int = 0, parts: int = 1):
+    def __init__(self, limit: EditLimit):
         self.min_chars = limit.min_chars
         bounds = [limit.min_chars]
         while bounds[-1] < 2**31:
@@ -55,30 +56,57 @@ class Segmenter:
         self._edits = limit.at(self._longest)
         self._width = self._shortest // (self._edits + 1)
         self._group_size = np.maximum(1, self._edits // self._width)
-        self._in_part = np.arange(len(self._edits)) % parts == part
         self._powers = self._inverse_powers = np.empty(0, np.uint64)
 
+    def segments_by_band(self, lengths: np.ndarray, n_lines: np.ndarray) -> np.ndarray:
+        """How many keys each band gets from ``n_lines`` of each of the ``lengths``."""
+        in_band = np.bincount(np.searchsorted(self._longest, lengths), n_lines, len(self._edits))
+        return in_band.astype(np.int64) * (self._edits + 1)
+
+    def lengths_in(self, bands: range) -> tuple[int, int]:
+        """The least and the greatest length of a line that has entries in these bands."""
+        return int(self._shortest[bands[0]]), int(self._longest[bands[-1]] + self._edits[bands[-1]])
+
     def segment_keys(self, lines: Sequence[str]) -> np.ndarray:
         """The keys that the lines index."""
         points, offsets = code_points(lines)
-        bands = np.searchsorted(self._longest, np.diff(offsets))
-        owner, segment = _spread(np.zeros_like(bands), np.where(self._in_part, self._edits, -1)[bands])
+        sums, bands = self._prefix_sums(points), np.searchsorted(self._longest, np.diff(offsets))
+        owner, segment = _spread(np.zeros_like(bands), self._edits[bands])
         band = bands[owner]
-        starts, names = offsets[owner] + segment * self._width[band], _names(band, segment // self._group_size[band])
-        return self._keys(self._prefix_sums(points), starts, self._width[band], names)
+        starts = offsets[owner] + segment * self._width[band]
+        hashes = (sums.take(starts + self._width[band]) - sums.take(starts)) * self._inverse_powers.take(starts)
+        return _keys(hashes + _names(band, segment // self._group_size[band]), band.astype(np.uint64))
 
     def entries(
-        self, lines: Sequence[str], may_be_indexed: Callable[[np.ndarray], np.ndarray]
+        self, lines: Sequence[str], may_be_indexed: Callable[[np.ndarray], np.ndarray], only: range | None = None
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The number of each entry's line, and the entries: a key, then a bit of 0 for a segment and 1 for a probe."""
+        """The number of each entry's line, and the entries: a key, then a bit of 0 for a segment and 1 for a probe.
+
+        ``may_be_indexed`` is asked about one band after another: all of them, or ``only`` some.
+        """
         points, offsets = code_points(lines)
         sums, lengths = self._prefix_sums(points), np.diff(offsets)
-        owner, band = _spread(*(np.searchsorted(top, lengths) for top in (self._longest + self._edits, self._longest)))
-        pair, group = _spread(np.zeros_like(band), np.where(self._in_part, self._edits // self._group_size, -1)[band])
-        owner, band = owner[pair], band[pair]
-        length, edits, width, names = lengths[owner], self._edits[band], self._width[band], _names(band, group)
-        first = group * self._group_size[band]
-        last = np.minimum(first + self._group_size[band] - 1, edits)
+        reach = (np.searchsorted(top, lengths) for top in (self._longest + self._edits, self._longest))
+        owners, bands = _spread(*reach)
+        found, width = [(np.empty(0, np.int64), np.empty(0, np.int64))], None
+        for band in np.intersect1d(bands, only or bands):
+            if width != self._width[band]:
+                width = self._width[band]
+                hashes = sums[width:] - sums[:-width]
+                hashes *= self._inverse_powers[: len(hashes)]
+            found += self._probe(band, owners[bands == band], offsets, hashes, may_be_indexed)
+        return tuple(map(np.concatenate, zip(*found)))
+
+    def _probe(
+        self, band: int, lines: np.ndarray, offsets: np.ndarray, hashes: np.ndarray, may_be_indexed: Callable
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The entries of some ``lines`` in one band, given the hash of the substring at each position."""
+        edits, width, group_size = self._edits[band], self._width[band], self._group_size[band]
+        groups = np.arange(edits // group_size + 1)
+        owner, first = np.repeat(lines, len(groups)), np.tile(groups * group_size, len(lines))
+        last, names = np.minimum(first + group_size - 1, edits), np.tile(_names(band, groups), len(lines))
+        origin = offsets[owner]
+        length = offsets[owner + 1] - origin
 
         # If any segment is untouched, so is one with at most as many edits on each side as it has segments there.
         least_excess, most_excess = np.maximum(length - self._longest[band], 0), length - self._shortest[band]
@@ -86,17 +114,15 @@ class Segmenter:
         highest = np.minimum(last * width + np.minimum(last, most_excess + (edits - last)), length - width)
         counts = np.maximum(highest - lowest + 1, 0)
 
-        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64))]
         for start, stop in spans_of_weight(counts, _PROBES_AT_ONCE):
             some, repeats = slice(start, stop), counts[start:stop]
-            starts = ranges(offsets[owner[some]] + lowest[some], repeats)
-            keys = self._keys(sums, starts, np.repeat(width[some], repeats), np.repeat(names[some], repeats))
+            starts = ranges(origin[some] + lowest[some], repeats)
+            keys = _keys(hashes.take(starts) + np.repeat(names[some], repeats), np.uint64(band))
             hits = np.flatnonzero(may_be_indexed(keys))
-            found.append((start + np.searchsorted(np.cumsum(repeats), hits, "right"), starts[hits], keys[hits]))
-        row, starts, keys = map(np.concatenate, zip(*found))
-        segment, shift = np.divmod(starts - offsets[owner[row]], width[row])
-        is_probe = (least_excess[row] > 0) | (shift != 0) | (segment < first[row]) | (segment > last[row])
-        return owner[row], keys.view(np.int64) << 1 | is_probe
+            row = start + np.searchsorted(np.cumsum(repeats), hits, "right")
+            segment, shift = np.divmod(starts[hits] - origin[row], width)
+            is_probe = (least_excess[row] > 0) | (shift != 0) | (segment < first[row]) | (segment > last[row])
+            yield owner[row], keys[hits].view(np.int64) << 1 | is_probe
 
     def _prefix_sums(self, points: np.ndarray) -> np.ndarray:
         if len(self._powers) < len(points):
@@ -107,10 +133,6 @@ class Segmenter:
         np.multiply(points, self._powers[: len(points)], out=sums[1:])
         return np.cumsum(sums, out=sums)
 
-    def _keys(self, sums: np.ndarray, starts: np.ndarray, widths: np.ndarray, names: np.ndarray) -> np.ndarray:
-        """Polynomial hashes of substrings modulo 2**64, each mixed with the name of its group."""
-        return scramble((sums.take(starts + widths) - sums.take(starts)) * self._inverse_powers.take(starts) + names)
-
 
 def code_points(lines: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """The code points of all lines, and the offsets of the lines in them."""
@@ -126,3 +148,12 @@ def _spread(firsts: np.ndarray, lasts: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 def _names(bands: np.ndarray, groups: np.ndarray) -> np.ndarray:
     return scramble((bands << 32 | groups).astype(np.uint64))
+
+
+def _keys(named: np.ndarray, bands: np.ndarray) -> np.ndarray:
+    """Turn sums of a polynomial hash modulo 2**64 and the name of a group into keys, in place."""
+    named ^= named >> 32
+    named *= np.uint64(_BASE)
+    named >>= 64 - REGION_SHIFT
+    named |= bands << np.uint64(REGION_SHIFT)
+    return named

@@ -11,7 +11,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from loanloom.llm.batches import scramble
 from loanloom.llm.edit_distance import pairs_within_edits, within_edits
+from loanloom.llm.key_filter import REGION_SHIFT, KeyFilter
 from loanloom.llm.line_dedup import deduplicate_lines
 from loanloom.llm.segments import EditLimit, Segmenter
 from tests.llm.corpora import CLASHING, classes_of, documents, numbered, odd_rows, prose
@@ -97,6 +99,22 @@ def test_no_length_is_lost_to_parts_or_full_filters(spark, monkeypatch):
     assert_same_rows(result.select("doc_id", "text"), [(0, texts[0]), (1, ""), (2, texts[2])])
 
 
+def test_the_filter_stays_selective_with_many_times_its_capacity(spark, monkeypatch):
+    monkeypatch.setattr("loanloom.llm.key_filter.FILTER_CAPACITY", 300_000)
+
+    def keys(numbers, regions):
+        return scramble(numbers.astype(np.uint64)) >> 64 - REGION_SHIFT | np.uint64(regions) << REGION_SHIFT
+
+    def keys_of(batches):
+        return (np.sort(keys(ids, ids // 300_000)) for ids in (batch["id"].to_numpy() for batch in batches))
+
+    may_contain = KeyFilter(spark.range(1_800_000), keys_of, np.array([300_000] * 6 + [0])).reader()
+    for region, present in enumerate(np.arange(1_800_000).reshape(6, -1)):
+        assert may_contain(keys(present, region)).all()
+        assert may_contain(keys(~present, region)).mean() < 0.01
+    assert not may_contain(keys(np.arange(1_000), 6)).any()
+
+
 @pytest.mark.parametrize("edit_percent", [0, 5])
 @pytest.mark.parametrize(("max_edits", "block_rows"), [(2, 1024), (3, 8)])
 def test_removals_equal_brute_force(spark, configure, max_edits, block_rows, edit_percent):
