@@ -19,6 +19,8 @@ SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 4
 # Up to about this many rows, the values of a group may be gathered in memory, even for a hundred columns at once.
 MAX_GATHERED_ROWS = 100_000
+# Where groups are brought together, a task gets about this many rows at most, and a larger group is hot.
+ROWS_PER_TASK = 500_000
 
 GroupSize = Literal["small", "large", "hot"]
 
@@ -26,19 +28,24 @@ GroupSize = Literal["small", "large", "hot"]
 class HotKeys:
     """The keys of ``rows`` that would fill more than ``min_fill`` of a shuffle partition, found from a sample.
 
-    Each gets a number of salts in proportion to its size, and every other key gets one. The number of partitions
-    bounds the list, so it does not grow with the data. A missed or needless entry affects speed, not results.
+    Each gets a number of salts in proportion to its size, and every other key gets one. The number of ``partitions``
+    bounds the list. It is the session's, or more if they would exceed ``partition_rows``. A missed or needless entry
+    affects speed, not results.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], min_fill: float = 0.5):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], min_fill: float = 0.5, partition_rows: float = math.inf):
         # Hashes depend on the type, so a table that is joined to ``rows`` must hash its keys as the same types.
         types = dict(rows.dtypes)
         self._hash = "xxhash64(" + ", ".join(f"try_cast({quote(key)} as {types[key]})" for key in keys) + ")"
 
-        slots = math.ceil(shuffle_width(rows.sparkSession) / min_fill)
         sample = rows.selectExpr(f"{self._hash} as key_hash").sample(SAMPLE_FRACTION, seed=0)
-        largest = sample.rollup("key_hash").count().orderBy(F.desc("count")).limit(slots + 1)
-        sizes = dict(largest.collect())
+        largest = sample.rollup("key_hash").count().orderBy(F.desc("count"), "key_hash")
+        width = shuffle_width(rows.sparkSession)
+        sizes = dict(largest.limit(math.ceil(width / min_fill) + 1).collect())
+        self.partitions = max(width, math.ceil(sizes[None] / SAMPLE_FRACTION / partition_rows)) if sizes else width
+        slots = math.ceil(self.partitions / min_fill)
+        if self.partitions > width and min(sizes.values()) * slots > sizes[None]:
+            sizes = dict(largest.limit(slots + 1).collect())
         total = sizes.pop(None, 0)
 
         self._hashes_by_salts: dict[int, list[int]] = defaultdict(list)
@@ -79,9 +86,9 @@ class HotKeys:
         return rows.selectExpr("*", f"explode(sequence(0, {self.salts} - 1)) as {name}")
 
 
-def dominant_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+def dominant_keys(rows: DataFrame, keys: Sequence[str], rows_per_task: int | None = None) -> HotKeys:
     """The keys that are worth a plan of their own. That costs another pass, so they must at least double a task."""
-    return HotKeys(rows, keys, min_fill=1.0)
+    return HotKeys(rows, keys, min_fill=1.0, partition_rows=rows_per_task or ROWS_PER_TASK)
 
 
 class GroupsBySize:
@@ -96,7 +103,7 @@ class GroupsBySize:
         hot_keys = dominant_keys(rows, keys) if hot_keys is None else hot_keys
         ordinary, hot = hot_keys.split(rows)
         size = "small" if hot_keys.most_ordinary_rows <= MAX_GATHERED_ROWS else "large"
-        self._parts = {size: ordinary.repartition(shuffle_width(rows.sparkSession), *quoted(keys))}
+        self._parts = {size: ordinary.repartition(hot_keys.partitions, *quoted(keys))}
         if hot_keys:
             self._parts["hot"] = materialize(hot)
 

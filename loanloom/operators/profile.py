@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +14,8 @@ from loanloom.logical_types import CATEGORICAL, METADATA_KEY
 from loanloom.operators.ordered import with_row_number
 from loanloom.workspace import materialize
 
+_FLAT_TYPES = ("boolean", "tinyint", "smallint", "int", "bigint", "float", "double", "date", "string")
+
 
 def profile_columns(rows: DataFrame) -> DataFrame:
     """One row per column with its position, type and non-null count, and the table's row count. One scan."""
@@ -26,12 +29,28 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 
 def screen_columns(rows: DataFrame) -> DataFrame:
     """Per column: the share of nulls, and whether all its values are equal. Either can make a feature useless."""
+    values = rows.toDF(*(f"value{at}" for at in range(len(rows.columns))))
+    counts = [f"bigint({name} is null) as {name}_nulls" for name in values.columns]
+    counted = values.selectExpr("*", *counts, "1L as n_rows")
+    if all(kind in _FLAT_TYPES for _, kind in rows.dtypes):
+        # An aggregate over hundreds of columns is slow for each row, so it gets only a few rows of each batch.
+        counted = values.mapInArrow(_witnesses, ", ".join(map(" ".join, counted.dtypes)))
     described = ", ".join(
-        f"struct({literal(name)} as column_name, avg(int({column} is null)) as null_share, "
+        f"struct({literal(name)} as column_name, sum({column}_nulls) / sum(n_rows) as null_share, "
         f"min({column}) <=> max({column}) as is_constant)"
-        for name, column in zip(rows.columns, quoted(rows.columns))
+        for name, column in zip(rows.columns, values.columns)
     )
-    return rows.selectExpr(f"array({described}) as columns").selectExpr("inline(columns)")
+    return counted.selectExpr(f"array({described}) as columns").selectExpr("inline(columns)")
+
+
+def _witnesses(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per batch: three distinct values of each column, since two may be 0.0 and -0.0, then its nulls and its rows."""
+    for batch in batches:
+        distinct = (column.unique().drop_null() for column in batch.columns)
+        values = [pa.concat_arrays([some[:3], pa.nulls(3, some.type)])[:3] for some in distinct]
+        counts = [[count, 0, 0] for count in (*(column.null_count for column in batch.columns), len(batch))]
+        names = batch.schema.names
+        yield pa.record_batch([*values, *counts], [*names, *(f"{name}_nulls" for name in names), "n_rows"])
 
 
 def infer_logical_types(rows: DataFrame, keys: Sequence[str] = (), **options: object) -> DataFrame:

@@ -20,6 +20,7 @@ from loanloom.plans.entities import Entity, EntitySet, Path
 from loanloom.plans.features import STRUCTURAL, Feature, inputs_of
 from loanloom.primitives import Aggregation, Call, Layout, OrderedTransform, aggregate_rows, transform_rows
 from loanloom.primitives.aggregation_kinds import reads_once
+from loanloom.primitives.array_forms import AT_LEAST_KEY
 from loanloom.primitives.base import RUN_PARAMETERS
 from loanloom.workspace import materialize
 
@@ -27,8 +28,10 @@ Scope = Literal["table", "entity"]
 
 # On the rows that an aggregation reduces: the key of the row that they are aggregated onto.
 ANCESTOR = "_ancestor"
+# From this many aggregations along one path, their array forms repay the trip to Python.
+MIN_ARRAY_CALLS = 96
 
-_ON_FIRST_ROW = Aggregation("on_first_row", (ANY_VALUE, KEY), None, "min_by({0}, {1})")
+_ON_FIRST_ROW = Aggregation("on_first_row", (ANY_VALUE, KEY), None, "min_by({0}, {1})", array_form=AT_LEAST_KEY)
 
 
 @dataclass(frozen=True)
@@ -137,7 +140,8 @@ class Rollup:
         hot_keys = None if reads_once(transforms | calls) else dominant_keys(self.descendants(path, []), [ANCESTOR])
         if hot_keys and (len(path) > 1 or any(map(self._shuffles, sources))):
             rows = materialize(rows)
-        return aggregate_rows(rows, self.layout(path[-1].child, ANCESTOR), calls, transforms, hot_keys)
+        layout = self.layout(path[-1].child, ANCESTOR)
+        return aggregate_rows(rows, layout, calls, transforms, hot_keys, in_arrays=len(calls) >= MIN_ARRAY_CALLS)
 
     def _stays_in_group(self, feature: Feature, path: Path) -> bool:
         """Whether a feature is a transform that can wait until each ancestor's rows have been brought together."""

@@ -25,6 +25,7 @@ from loanloom.operators.hot_keys import GroupsBySize, GroupSize, HotKeys
 from loanloom.operators.ordered import OrderedRows
 from loanloom.operators.totals import Total
 from loanloom.operators.value_counts import ValueCounts
+from loanloom.primitives.array_forms import ArrayForm, has_array_forms, reduce_arrays
 from loanloom.primitives.base import Call, Calls, Layout, Primitive, by_kind, ensure_key, input_columns
 from loanloom.primitives.transform_kinds import transform_rows
 
@@ -52,12 +53,14 @@ class Aggregation(Primitive):
     group: it takes an ``OrderedRows`` and the inputs, and its result becomes the only input of the expression. With a
     ``running`` form, the aggregation can also be read off at many cutoffs at once. ``gathered`` is a quicker, plain
     aggregate of the inputs that holds a group in memory; it replaces the expression where all groups are small.
+    An ``array_form`` replaces it for the ordinary groups of a request with many features.
     """
 
     empty: object = None
     prepare: Callable[..., Column] | None = None
     running: Running | None = None
     gathered: str | None = None
+    array_form: ArrayForm | None = None
 
     @staticmethod
     def mark(rows: DataFrame, layout: Layout, calls: Calls) -> _Marked:
@@ -228,12 +231,18 @@ class RankedAggregation(_SortingAggregation):
 
 
 def aggregate_rows(
-    rows: DataFrame, layout: Layout, calls: Calls, transforms: Calls | None = None, hot_keys: HotKeys | None = None
+    rows: DataFrame,
+    layout: Layout,
+    calls: Calls,
+    transforms: Calls | None = None,
+    hot_keys: HotKeys | None = None,
+    in_arrays: bool = False,
 ) -> DataFrame:
     """One row per non-null group, with a column per call; NaN and infinite results become null.
 
     ``transforms`` add further input columns. They see only the row's own group, and share the aggregation's shuffle.
-    ``hot_keys`` spares a pass if the caller already knows those of the groups.
+    ``hot_keys`` spares a pass if the caller already knows those of the groups. ``in_arrays`` prefers the calls' array
+    forms, which are quicker for many calls but need inputs without NaN.
     """
     transforms = transforms or {}
     steps = {**transforms, **calls}
@@ -243,13 +252,16 @@ def aggregate_rows(
 
     def aggregate(part: DataFrame, size: GroupSize | None) -> DataFrame:
         sized = replace(layout, group_size=size)
-        return _aggregate(transform_rows(part, sized, transforms), sized, calls)
+        part = transform_rows(part, sized, transforms)
+        if in_arrays and has_array_forms(part, sized, calls.values()):
+            return reduce_arrays(part, sized, calls)
+        return missing_as_null(_aggregate(part, sized, calls), calls)
 
     if layout.group_size or reads_once(steps):
-        return missing_as_null(aggregate(rows, layout.group_size), calls)
+        return aggregate(rows, layout.group_size)
     needed = {*layout.group, *layout.order, *input_columns(steps)}
     narrow = rows.select(*quoted(name for name in rows.columns if name in needed))
-    return missing_as_null(GroupsBySize(narrow, layout.group, hot_keys).apply(aggregate), calls)
+    return GroupsBySize(narrow, layout.group, hot_keys).apply(aggregate)
 
 
 def reads_once(calls: Calls) -> bool:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from loanloom.functions.numeric import indicator
 from loanloom.functions.times import days_since_epoch, seconds_between
 from loanloom.logical_types import ANY_CATEGORY, ANY_TIME, ANY_VALUE, BOOLEAN, DATETIME, NUMERIC, TIME_INDEX
@@ -16,6 +18,7 @@ from loanloom.primitives.aggregation_kinds import (
     Running,
     ShiftedAggregation,
 )
+from loanloom.primitives.array_forms import ARRAY_FORMS
 from loanloom.primitives.dates import CUTOFF
 
 # Spark's skewness is the population form; the factor corrects its bias.
@@ -188,4 +191,7 @@ COUNTS = (
     DeviationAggregation("count_outside_nth_std", (NUMERIC,), NUMERIC, "count_if(not {1})", _DEVIATIONS, empty=0),
 )
 
-ALL = (*SUMMARIES, *FLAGS, *CATEGORIES, *OVER_TIME, *COUNTS)
+ALL = tuple(
+    replace(primitive, array_form=ARRAY_FORMS[primitive.name])
+    for primitive in (*SUMMARIES, *FLAGS, *CATEGORIES, *OVER_TIME, *COUNTS)
+)
