@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable, Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +13,10 @@ from pyspark.sql import functions as F
 from loanloom.functions.sql import literal, select
 from loanloom.functions.times import SECONDS_PER_DAY
 from loanloom.jobs.summary import SUMMARY_FEATURES, SUMMARY_TOTALS, summary_totals
+from loanloom.operators.hot_keys import GroupsBySize, GroupSize
 from loanloom.operators.totals import DayRange, Total, with_totals
 from loanloom.sources.filesystem import Folder
+from loanloom.workspace import concurrently, materialize
 
 # Only dated loans have a place in time, so the summary's count of dates is the number of loans.
 _FEATURES = {"loan_count" if name == "count" else name: sql for name, sql in SUMMARY_FEATURES.items()}
@@ -64,7 +67,12 @@ def summary_at_cutoffs(loans: DataFrame, cutoffs: DataFrame) -> DataFrame:
 
 
 def snapshots(loans: DataFrame, dates: Iterable[date]) -> DataFrame:
-    """Per ``snapshot_date`` and customer with a loan by then: the summary of all those loans.
+    """Per ``snapshot_date`` and customer with a loan by then: the summary of all those loans."""
+    return _summary_spans(loans, dates).selectExpr("explode(holds_for) as snapshot_date", "customer_id", *_FEATURES)
+
+
+def _summary_spans(loans: DataFrame, dates: Iterable[date]) -> DataFrame:
+    """Each different summary that a customer has on the ``dates``, with the dates that it ``holds_for``.
 
     Loans are first reduced to totals per customer and period between snapshots, so the window that accumulates them
     sees at most one row per snapshot.
@@ -74,13 +82,17 @@ def snapshots(loans: DataFrame, dates: Iterable[date]) -> DataFrame:
         raise ValueError("At least one snapshot date is needed.")
     period = " ".join(f"when loan_date <= {literal(day)} then {index}" for index, day in enumerate(dates))
     visible = loans.where(f"customer_id is not null and loan_date <= {literal(dates[-1])}")
-    periods = summary_totals(visible.selectExpr("*", f"case {period} end as period"), ["customer_id", "period"])
+    summarized = ("customer_id", "loan_date", "loan_status", "term", "fee", "amount")
+    customers = GroupsBySize(visible.selectExpr(*summarized, f"case {period} end as period"), ["customer_id"])
 
     window = "over (partition by customer_id order by period)"
     running = {name: f"{total.combine}({name}) {window}" for name, total in SUMMARY_TOTALS.items()}
     running["holds_for"] = f"slice({literal(dates)}, period + 1, lead(period, 1, {len(dates)}) {window} - period)"
-    repeated = select(periods, ["customer_id"], running).withColumn("snapshot_date", F.explode("holds_for"))
-    return select(repeated, ["snapshot_date", "customer_id"], _FEATURES)
+
+    def accumulate(rows: DataFrame, _: GroupSize) -> DataFrame:
+        return select(summary_totals(rows, ["customer_id", "period"]), ["customer_id"], running)
+
+    return select(customers.apply(accumulate), ["holds_for", "customer_id"], _FEATURES)
 
 
 def backfill_snapshots(loans: DataFrame, dates: Iterable[date], output: str) -> DataFrame:
@@ -95,14 +107,24 @@ def backfill_snapshots(loans: DataFrame, dates: Iterable[date], output: str) ->
     present = table.names()
     missing = [day for day, name in partitions.items() if name not in present]
 
-    rows = snapshots(loans, missing or partitions)
+    spans = _summary_spans(loans if missing else loans.limit(0), missing or partitions)
     if missing:
-        staging = f"_staging-{uuid.uuid4().hex}"
-        rows.write.partitionBy("snapshot_date").parquet(f"{table.make_temporary(staging)}/rows")
-        for name in sorted(set(table.names(f"{staging}/rows")) & set(partitions.values())):
-            table.rename(f"{staging}/rows/{name}", name)
-    stored = spark.read.schema(rows.schema).parquet(output)
-    return stored.where(F.col("snapshot_date").isin(list(partitions))).select(*rows.columns)
+        # A partitioned write would sort a row per customer and date. A scan of the spans for each date holds nothing.
+        spans, staging = materialize(spans), f"_staging-{uuid.uuid4().hex}"
+        folder = table.make_temporary(staging)
+        earliest = spans.selectExpr("min(holds_for[0])").first()[0]
+        filled = sorted(day for day in missing if earliest and day >= earliest)
+
+        def write(day: date) -> None:
+            rows = spans.where(f"array_contains(holds_for, {literal(day)})").drop("holds_for")
+            rows.write.parquet(f"{folder}/{partitions[day]}")
+
+        concurrently(spark, [partial(write, day) for day in filled])
+        for day in filled:
+            table.rename(f"{staging}/{partitions[day]}", partitions[day])
+    schema = spans.selectExpr("date(null) as snapshot_date", "customer_id", *_FEATURES).schema
+    stored = spark.read.schema(schema).parquet(output)
+    return stored.where(F.col("snapshot_date").isin(list(partitions))).select(*schema.names)
 
 
 def _seconds_since_last(day: str) -> str:

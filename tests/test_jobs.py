@@ -6,6 +6,7 @@ from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from loanloom.jobs.exports import write_in_time_order
 from loanloom.jobs.features import customer_matrix
@@ -13,13 +14,13 @@ from loanloom.jobs.history import backfill_snapshots, snapshots
 from loanloom.jobs.records import load_loans
 from loanloom.jobs.requests import answer_feature_requests, answer_raw_requests
 from loanloom.jobs.updates import merge_feed, refresh_features
-from loanloom.operators import joins
+from loanloom.operators import hot_keys, joins
 from loanloom.operators.joins import keep_keys
 from loanloom.operators.profile import infer_logical_types, profile_columns
 from loanloom.plans.synthesis import to_long
 from loanloom.sources.filesystem import Folder
 from loanloom.sources.stored_table import read_stored
-from tests.support import assert_same_rows, document, frame, loan, rows_of, uneven_loans
+from tests.support import assert_same_rows, document, frame, loan, plan_of, rows_of, uneven_loans
 
 
 def state(customer, amount):
@@ -107,6 +108,17 @@ def test_a_stopped_backfill_is_completed_without_touching_other_snapshots(spark,
     assert finished < set(tmp_path.glob("snapshot_date=*/*.parquet"))
 
 
+def test_a_backfill_takes_more_tasks_for_more_loans_and_never_sorts_its_output(spark, tmp_path, monkeypatch):
+    loans, dates = frame(spark, uneven_loans(400), "loans"), [date(2020, 6, 30), date(2030, 1, 1)]
+    expected = rows_of(snapshots(loans, dates))
+    monkeypatch.setattr(hot_keys, "SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(hot_keys, "ROWS_PER_TASK", 20)
+    monkeypatch.delattr(DataFrameWriter, "partitionBy")
+    tasks = -(-loans.where("customer_id is not null and loan_date is not null").count() // 20)
+    assert f", {tasks}), REPARTITION_BY_NUM" in plan_of(snapshots(loans, dates))
+    assert_same_rows(backfill_snapshots(loans, dates, str(tmp_path)), expected)
+
+
 def test_exported_files_follow_time_order(spark, tmp_path):
     loans = uneven_loans(200)
     write_in_time_order(frame(spark, loans, "loans"), str(tmp_path / "out"))
