@@ -14,6 +14,9 @@ from loanloom.sources.loan_json import accepted_loans, load_strictly, rejected_d
 from loanloom.sources.stored_table import StoredTable
 from loanloom.streaming.runner import cached, files_of_batch, start, start_upserts
 
+# Spark fetches the status of all files of a batch at once, so a backlog is taken in batches of this many.
+MAX_BATCH_DOCUMENTS = 200_000
+
 
 def start_customer_summary(
     spark: SparkSession, source: str, output: str, interval: str | None = None, **source_options: object
@@ -32,7 +35,7 @@ def start_document_ingest(
     """Load arriving JSON documents into three append-only stored tables under ``output``.
 
     ``loans`` gets the valid loans, ``quarantine`` the invalid ones with their violations, and ``rejected`` the refused
-    documents with their reasons.
+    documents with their reasons. ``source_options`` go to Spark's file source, and may set another size of batches.
     """
 
     def ingest(batch: DataFrame, label: str) -> None:
@@ -50,5 +53,7 @@ def start_document_ingest(
             quarantine.commit(invalid, label)
             rejected.commit(rejected_documents(loaded).unionByName(empty, allowMissingColumns=True), label)
 
+    if {"maxfilespertrigger", "maxbytespertrigger"}.isdisjoint(map(str.lower, source_options)):
+        source_options["maxFilesPerTrigger"] = MAX_BATCH_DOCUMENTS
     documents = stream_documents(spark, source, **source_options)
     return start(load_strictly(documents), output, ingest, interval=interval)

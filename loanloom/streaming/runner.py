@@ -99,5 +99,9 @@ def _stream_defaults(spark: SparkSession) -> AbstractContextManager[None]:
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
         # Spark would otherwise start one task per file just to look up the files of a batch.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+        # Spark counts each file as 4 MB more than it is, which would start a task for every 32 small documents.
+        "spark.sql.files.openCostInBytes": "64k",
+        # A task reads many files from many machines, so fetching the place of every block gains nothing.
+        "spark.sql.sources.ignoreDataLocality": True,
     }
     return default_settings(spark, defaults)

@@ -17,7 +17,7 @@ from loanloom.sources.stored_table import read_stored
 from loanloom.streaming.feed import start_borrowing_pace, start_daily_summary, start_loan_upsert, stream_feed
 from loanloom.streaming.files import start_customer_summary, start_document_ingest
 from loanloom.streaming.gaps import start_message_gaps
-from loanloom.streaming.runner import files_of_batch
+from loanloom.streaming.runner import files_of_batch, run
 from tests.support import assert_matches_sql, assert_same_rows, connect, data_dir, document, loan, rows_of
 
 
@@ -91,6 +91,18 @@ def test_customer_summaries_follow_arriving_csv_files(spark, source, output, cra
     assert_same_rows(read_stored(spark, output), customer_summary(read_loan_csv(spark, str(source))))
 
 
+def test_a_backlog_of_small_documents_takes_bounded_batches_of_few_tasks(spark, source, output, monkeypatch):
+    monkeypatch.setattr("loanloom.streaming.files.MAX_BATCH_DOCUMENTS", 640)
+    for number in range(641):
+        (source / f"{number}.json").write_text(document([loan(str(number))]))
+    run(spark, lambda: start_document_ingest(spark, str(source), output))
+
+    loans = read_stored(spark, f"{output}/loans")
+    assert_same_rows(loans.select("customer_id"), [(str(number),) for number in range(641)])
+    assert [files_of_batch(spark, output, f"batch-{batch}").count() for batch in (0, 1)] == [640, 1]
+    assert len(loans.inputFiles()) <= 10
+
+
 def test_each_arriving_document_is_accounted_for_once(spark, source, output, crash):
     def start():
         return start_document_ingest(spark, str(source), output)
