@@ -239,6 +239,17 @@ def test_slicing_does_not_change_a_matrix(loans, monkeypatch):
     assert [row[0] for row in sliced] == [row[0] for row in whole]
 
 
+def test_stacked_columns_of_ordinary_groups_are_not_turned_into_rows(loans, monkeypatch):
+    request, plans, store = (["negate", "absolute"], ["std", "median", "count_above_mean"]), [], wide.materialize
+    expected = rows_of(customer_matrix(loans, *request).matrix)
+    monkeypatch.setattr(hot_keys, "SAMPLE_FRACTION", 0.0)
+    monkeypatch.setattr(synthesis, "SLICE_WIDTH", 8)
+    monkeypatch.setattr(wide, "MIN_STACKED_COLUMNS", 2)
+    monkeypatch.setattr(wide, "materialize", lambda rows: plans.append(plan_of(rows)) or store(rows))
+    assert_same_rows(customer_matrix(loans, *request).matrix, expected)
+    assert plans and not any("posexplode" in plan for plan in plans)
+
+
 def test_an_open_request_on_the_documents(spark):
     matrix = feature_request_any_primitives(spark, data_dir("sf0.001"))
     columns = ["sum_loans_amount", "sum_loans_diff_fee", "num_true_loans_is_weekend_loan_date"]
