@@ -44,8 +44,10 @@ class KeyFilter:
         def deal(batches: Batches) -> Iterator[pa.RecordBatch]:
             for keys in keys_of(batches):
                 regions = (keys >> REGION_SHIFT).view(np.int64)
-                slices = self._first_slices[regions] + _word_of(keys, self._n_words[regions]) // _SLICE_WORDS
-                yield parcels(slices, keys)
+                slices, words = np.divmod(_word_of(keys, self._n_words[regions]), _SLICE_WORDS)
+                # A slice needs only a key's word and the number of its pattern, which take half the bytes.
+                marks = words << _PATTERN_BITS | keys.view(np.int64) & 2**_PATTERN_BITS - 1
+                yield parcels(self._first_slices[regions] + slices, marks.astype(np.uint32))
 
         dealt = deliver(rows.mapInArrow(deal, PARCELS), int(n_keys.sum()))
         self._filled = {row.slice for row in dealt.mapInArrow(self._fill, "slice bigint").collect()}
@@ -64,10 +66,10 @@ class KeyFilter:
 
     def _fill(self, batches: Batches) -> Iterator[pa.RecordBatch]:
         files, root = FileSystem.from_uri(self._uri)
-        for number, keys in opened(batches, np.uint64):
-            n_words = self._n_words[keys[0] >> REGION_SHIFT]
-            words = np.zeros(min(n_words, _SLICE_WORDS), np.uint64)
-            np.bitwise_or.at(words, _word_of(keys, n_words) % _SLICE_WORDS, _bits_of(keys))
+        for number, marks in opened(batches, np.uint32):
+            n_words = self._n_words[np.searchsorted(self._first_slices, number, "right") - 1]
+            words, marks = np.zeros(min(n_words, _SLICE_WORDS), np.uint64), marks.astype(np.int64)
+            np.bitwise_or.at(words, marks >> _PATTERN_BITS, _bits_of(marks))
             # A second attempt at the task must never show a reader half a slice.
             draft = f"{root}/.{uuid.uuid4().hex}"
             with files.open_output_stream(draft) as file:

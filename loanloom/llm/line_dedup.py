@@ -17,9 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.llm.batches import Batches, chunks, runs
+from loanloom.llm.batches import Batches, chunks, offsets_of, ranges, raw_bytes, releasing_memory, runs, scramble
 from loanloom.llm.components import connected_components, merge_labels
 from loanloom.llm.documents import IN_WORD, TEXT, document_key, keyed, unpacked
+from loanloom.llm.edit_bounds import least_edits
 from loanloom.llm.edit_distance import pairs_within_edits
 from loanloom.llm.key_filter import FILTER_CAPACITY, KeyFilter
 from loanloom.llm.parcels import PARCELS, deliver, opened, parcels, pooled
@@ -39,6 +40,10 @@ _MIN_BUCKETS, _BUCKET_SEGMENTS = 128, 2**18
 # On the way, entries and line hashes (*tags*) keep their low bytes. Unrelated ones that collide only add a candidate.
 _ENTRY_BYTES, _TAG_BYTES = 5, 6
 _RECORD = np.dtype((np.uint8, _ENTRY_BYTES + _TAG_BYTES))
+# A chunk sends this many entries of a key to its bucket. The others go around it, so no key fills a bucket.
+_CROWD = 64
+# A row is a parcel of (tag, leader), or has a crowded key with the tags of some of its lines and the lowest of those.
+_SHARED = f"{PARCELS}, key bigint, lowest bigint, indexed boolean"
 # More than there are classes of lengths. Spark joins the small partitions and divides the large ones.
 _LENGTH_PARTITIONS = 256
 # Every step is stored, so its shuffle files are not needed once it ends.
@@ -64,29 +69,16 @@ def deduplicate_lines(
     lines = (
         docs.select(document_key(), "text")
         .selectExpr("document", f"posexplode(split({TEXT}, '\\n')) as (line_no, line)")
-        .where(F.col("line").rlike(IN_WORD))
+        .where(F.expr("ascii(line) > 32") | F.col("line").rlike(IN_WORD))
         .selectExpr("*", *_LINE_HASHES)
     )
     hashed = materialize(lines.withColumn("chars", F.length("line")).drop("line"))
     lengths = hashed.where(f"chars >= {min_chars}").groupBy("chars").count().toArrow()
     n_segments = Segmenter(limit).segments_by_band(*(column.to_numpy() for column in lengths.columns))
-    long = lines.where(f"octet_length(line) >= {min_chars}").selectExpr(
-        f"line_hash & {256**_TAG_BYTES - 1} as tag", "binary(line) as line", "length(line) as chars"
-    )
+    tag = f"line_hash & {256**_TAG_BYTES - 1} as tag"
+    long = lines.where(f"octet_length(line) >= {min_chars}").selectExpr(tag, "line")
     with default_settings(docs.sparkSession, _FREE_SHUFFLES):
-        similar = _similar_lines(long, limit, n_segments, block_rows)
-    places = lookup_join(hashed.drop("chars"), similar, ["line_hash", "check_hash"], "left").selectExpr(
-        "struct(document, line_no) as place",
-        "struct(nvl(component, line_hash) as name, nvl2(component, null, check_hash) as check) as line_class",
-    )
-    classes = places.groupBy("line_class").agg(F.min("place").alias("kept"), F.count("*").alias("lines"))
-    removal = "struct(place.line_no, kept.document.doc_id as kept_doc_id, kept.line_no as kept_line_no)"
-    removals = materialize(
-        lookup_join(places, materialize(classes.where("lines > 1").drop("lines")), ["line_class"])
-        .where("place != kept")
-        .groupBy(F.col("place.document").alias("document"))
-        .agg(F.expr(f"sort_array(collect_set({removal})) as removed"))
-    )
+        removals = _removals(hashed.drop("chars"), _similar_lines(long, limit, n_segments, block_rows))
 
     remaining = "transform(array_except(sequence(0, size(lines) - 1), removed.line_no), i -> lines[i])"
     shortened = f"transform(array(split(row.text, '\\n')), lines -> array_join({remaining}, '\\n'))[0]"
@@ -96,36 +88,65 @@ def deduplicate_lines(
     return unpacked(cleaned, ["text", "removed_lines"])
 
 
+def _removals(hashed: DataFrame, similar: DataFrame) -> DataFrame:
+    """The lines ``removed`` from each ``document``: all but the first of each class."""
+    places = lookup_join(hashed, similar, ["line_hash", "check_hash"], "left").selectExpr(
+        "document", "line_no", "nvl(component, line_hash) as name", "nvl2(component, 0, check_hash) as check"
+    )
+    # Finding a first place takes a sort. Most lines are alone in their class, which a count shows at far less cost.
+    repeated = materialize(places.groupBy("name").count().where("count > 1").select("name"))
+    places = lookup_join(places, repeated, ["name"], "left_semi")
+    places = materialize(places.selectExpr("struct(document, line_no) as place", "name", "check"))
+    firsts = materialize(places.groupBy("name", "check").agg(F.min("place").alias("kept")))
+    removal = "struct(place.line_no, kept.document.doc_id as kept_doc_id, kept.line_no as kept_line_no)"
+    return materialize(
+        lookup_join(places, firsts, ["name", "check"])
+        .where("place != kept")
+        .groupBy(F.col("place.document").alias("document"))
+        .agg(F.expr(f"sort_array(collect_set({removal})) as removed"))
+    )
+
+
 def _similar_lines(lines: DataFrame, limit: EditLimit, n_segments: np.ndarray, block_rows: int) -> DataFrame:
     """The two hashes and the ``component`` of each line that lies within the ``limit`` of a different line."""
-    shared = _merged_lists(_shared_keys(lines, Segmenter(limit), n_segments))
-    texts = lookup_join(lines.drop("chars"), shared.select("tag"), ["tag"], "left_semi").distinct()
-    suspects = materialize(texts.join(shared, "tag").withColumn("node", F.monotonically_increasing_id()))
+    shared = _merged_lists(_shared_keys(lines, Segmenter(limit), n_segments), int(n_segments.sum()))
+    # Gathered by tag alone, the different texts already lie where the join with their keys needs them.
+    texts = lookup_join(lines, shared.select("tag"), ["tag"], "left_semi")
+    texts = texts.groupBy("tag").agg(F.collect_set("line").alias("lines")).join(shared, "tag")
+    suspects = materialize(
+        texts.selectExpr("keys", "explode(lines) as line").selectExpr(
+            "*", *_LINE_HASHES, "monotonically_increasing_id() as node"
+        )
+    )
     postings = suspects.selectExpr("explode(keys) as key", "array_min(keys) as home", "node", "line")
     postings = postings.withColumn("at_home", F.expr("key = home"))
     links = link_matches(postings, long_lists(postings, block_rows), lambda rows: _Verifier(rows, limit))
-    return materialize(suspects.join(connected_components(links), "node").selectExpr(*_LINE_HASHES, "component"))
+    linked = suspects.join(connected_components(links), "node")
+    return materialize(linked.select("line_hash", "check_hash", "component"))
 
 
 def _shared_keys(lines: DataFrame, segmenter: Segmenter, n_segments: np.ndarray) -> DataFrame:
-    """Each ``key`` that lines may share, with the ``tag`` of each of them and whether that line has ``indexed`` it."""
+    """The lines that may share a key, as ``_SHARED`` rows."""
 
     def index(batches: Batches) -> Iterator[np.ndarray]:
         for keys in pooled(segmenter.segment_keys(texts) for _, texts in _distinct_lines(batches, segmenter.min_chars)):
             keys.sort()
             yield keys[runs(keys)[0]]
 
-    segments = KeyFilter(lines.drop("chars"), index, n_segments)
+    segments = KeyFilter(lines, index, n_segments)
     total = int(n_segments.sum())
     n_parts = min(_MAX_PARTS * total // FILTER_CAPACITY + 1, _MAX_PARTS)
     parts = (range(first, first + size) for first, size in zip(*runs(n_segments.cumsum() * n_parts // (total + 1))))
-    shared = (_shared_in(bands, lines, segmenter, segments, int(n_segments[bands].sum())) for bands in parts)
+    shared = (_shared_in(bands, lines, segmenter, segments, n_segments) for bands in parts)
     return reduce(DataFrame.union, shared)
 
 
-def _shared_in(bands: range, lines: DataFrame, segmenter: Segmenter, segments: KeyFilter, total: int) -> DataFrame:
-    """The shared keys of some consecutive ``bands``, which have ``total`` segments."""
-    n_buckets = max(_MIN_BUCKETS, total // _BUCKET_SEGMENTS)
+def _shared_in(
+    bands: range, lines: DataFrame, segmenter: Segmenter, segments: KeyFilter, n_segments: np.ndarray
+) -> DataFrame:
+    """The shared keys of some consecutive ``bands``."""
+    total = int(n_segments[bands].sum())
+    n_buckets, n_tag_buckets = _buckets_for(total), _buckets_for(int(n_segments.sum()))
 
     def probe(batches: Batches) -> Iterator[np.ndarray]:
         may_be_indexed = segments.reader()
@@ -137,31 +158,57 @@ def _shared_in(bands: range, lines: DataFrame, segmenter: Segmenter, segments: K
         for posted in pooled(probe(batches)):
             yield from _settle_locally(posted)
 
-    # Spark and Python count the characters of damaged text differently, so such lines join every part.
+    # As the output of a generator, the length is counted once, and not again for each comparison.
     by_length = (
-        lines.where(F.col("chars").between(*segmenter.lengths_in(bands)) | F.expr("not is_valid_utf8(string(line))"))
+        lines.selectExpr("*", "explode(array(length(line))) as chars")
+        .where(F.col("chars").between(*segmenter.lengths_in(bands)))
         .withColumn("length_class", F.expr("int(8 * ln(chars))"))
         .hint("rebalance", _LENGTH_PARTITIONS, "length_class")
         .sortWithinPartitions(F.expr("shiftleft(bigint(chars), 32) | shiftright(tag, 16)"))
     )
     posted = by_length.select("tag", "line").mapInArrow(post, PARCELS)
     delivered = deliver(posted, total, "if(bucket < 0, xxhash64(records), bucket)")
-    return materialize(delivered.mapInArrow(_shared_entries, "key bigint, tag bigint, indexed boolean"))
+    return materialize(delivered.mapInArrow(lambda batches: _shared_entries(batches, n_tag_buckets), _SHARED))
 
 
-def _merged_lists(shared: DataFrame) -> DataFrame:
-    """The ``keys`` of each ``tag``, after naming every key for the lowest line that has it.
+def _merged_lists(shared: DataFrame, total: int) -> DataFrame:
+    """The ``keys`` of each ``tag``, after naming every key for the lowest line that has it, its *leader*.
 
     Lines that shared a key still do. But near copies share dozens, and now meet under a few instead of under each.
+    Only the crowded keys have yet to learn their leaders. The corpus has ``total`` segments.
     """
+    crowds = shared.where("key is not null")
     leaders = materialize(
-        shared.groupBy("key")
-        .agg(F.min("tag").alias("leader"), F.expr("bool_or(indexed) and count(*) > 1 as has_pairs"))
+        crowds.groupBy("key")
+        .agg(F.min("lowest").alias("leader"), F.bool_or("indexed").alias("has_pairs"))
         .where("has_pairs")
         .drop("has_pairs")
     )
-    led = lookup_join(shared, leaders, ["key"]).select("tag", "leader").distinct()
-    return materialize(led.groupBy("tag").agg(F.collect_list("leader").alias("keys")))
+
+    def members(batches: Batches) -> Iterator[np.ndarray]:
+        for chunk in chunks(batches, "records"):
+            tags, offsets = raw_bytes(chunk["records"])
+            yield np.column_stack([tags.view(np.int64), np.repeat(chunk["leader"].to_numpy(), np.diff(offsets) // 8)])
+
+    def post(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for led in pooled(members(batches)):
+            yield _by_tag(led, _buckets_for(total))
+
+    def gather(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for _, led in opened(batches, np.dtype((np.int64, 2))):
+            led = _different(led)[1]
+            tags, keys = led.take(np.argsort(led[:, 0]), 0).T
+            starts, sizes = runs(tags)
+            lists = pa.ListArray.from_arrays(offsets_of(sizes).astype(np.int32), keys)
+            yield pa.record_batch([tags[starts], lists], ["tag", "keys"])
+
+    named = lookup_join(crowds, leaders, ["key"]).select("leader", "records")
+    posted = shared.where("key is null").select("bucket", "records").union(named.mapInArrow(post, PARCELS))
+    return materialize(deliver(posted, total).mapInArrow(gather, "tag bigint, keys array<bigint>"))
+
+
+def _buckets_for(n_segments: int) -> int:
+    return max(_MIN_BUCKETS, n_segments // _BUCKET_SEGMENTS)
 
 
 def _distinct_lines(batches: Batches, min_chars: int) -> Iterator[tuple[np.ndarray, list[str]]]:
@@ -173,34 +220,73 @@ def _distinct_lines(batches: Batches, min_chars: int) -> Iterator[tuple[np.ndarr
 
 
 def _settle_locally(posted: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Of rows (entry, tag), send one per key to meet those of other chunks, a segment if there is one.
+    """Of rows (entry, tag), send up to a crowd per key to meet those of other chunks, segments first.
 
-    Entries whose key is already shared within the chunk are *settled*: they count as shared and may go anywhere. A key
-    that a third of all lines have therefore does not bring those lines to one task. Their bucket's bits are inverted.
+    The other entries of a crowded key are *settled*: they count as shared and may go anywhere. A key that a third of
+    all lines have therefore does not bring those lines to one task. Their bucket's bits are inverted.
     """
     posted = posted.take(np.argsort(posted[:, 0]), 0)
     posted = posted.take(runs(*posted.T)[0], 0)
-    starts, sizes, mixed = _lists(*posted.T)
-    for sent, inversion in ((posted.take(starts, 0), 0), (posted[np.repeat(mixed, sizes)], -1)):
+    keys, settled = posted[:, 0] >> 1, np.zeros(len(posted), bool)
+    settled[_CROWD:] = keys[_CROWD:] == keys[:-_CROWD]
+    for sent, inversion in ((posted.compress(~settled, 0), 0), (posted.compress(settled, 0), -1)):
         octets = sent.astype("<i8", copy=False).view(np.uint8)
         records = np.hstack([octets[:, :_ENTRY_BYTES], octets[:, 8 : 8 + _TAG_BYTES]])
         yield parcels(sent[:, 0] >> 8 * _ENTRY_BYTES ^ inversion, records)
 
 
-def _shared_entries(batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Of delivered entries, keep the settled ones and those of keys that have a segment and two different lines."""
-    for bucket, records in opened(batches, _RECORD):
-        octets = np.zeros((2, len(records), 8), np.uint8)
-        octets[0, :, :_ENTRY_BYTES], octets[1, :, :_TAG_BYTES] = np.hsplit(records, [_ENTRY_BYTES])
-        entries, tags = octets.view("<i8")[:, :, 0]
-        if bucket >= 0:
+def _shared_entries(batches: Batches, n_tag_buckets: int) -> Iterator[pa.RecordBatch]:
+    """Of delivered entries, keep the settled ones and those of keys that have a segment and two different lines.
+
+    A key without a crowd has all its lines here, so its leader is known at once. The dozens of keys that tie a line to
+    its near copy then all give the same row (tag, leader).
+    """
+    crowds = []
+
+    def led_lines() -> Iterator[np.ndarray]:
+        for bucket, records in opened(releasing_memory(batches), _RECORD):
+            octets = np.zeros((2, len(records), 8), np.uint8)
+            octets[0, :, :_ENTRY_BYTES], octets[1, :, :_TAG_BYTES] = np.hsplit(records, [_ENTRY_BYTES])
+            entries, tags = octets.view("<i8")[:, :, 0]
             order = np.argsort(entries)
-            starts, sizes, mixed = _lists(entries[order], tags[order])
-            kept = order[np.repeat(mixed & (entries[order[starts]] & 1 == 0), sizes)]
-            entries, tags = entries[kept], tags[kept]
-        if len(entries):
-            keys = (max(bucket, ~bucket) << 8 * _ENTRY_BYTES | entries) >> 1
-            yield pa.record_batch([keys, tags, entries & 1 == 0], ["key", "tag", "indexed"])
+            entries, tags = entries.take(order) | max(bucket, ~bucket) << 8 * _ENTRY_BYTES, tags.take(order)
+            starts, sizes, mixed = _lists(entries, tags)
+            if bucket >= 0:
+                shared = mixed & (entries.take(starts) & 1 == 0)
+                starts, sizes = starts[shared], sizes[shared]
+            entries, tags = entries.take(starts), tags.take(ranges(starts, sizes))
+            lowest, crowded = np.minimum.reduceat(tags, offsets_of(sizes)[:-1]), (sizes >= _CROWD) | (bucket < 0)
+            in_crowd = np.repeat(crowded, sizes)
+            if crowded.any():
+                keys, members = parcels(np.repeat(entries >> 1, sizes)[in_crowd], tags[in_crowd]).columns
+                indexed = entries[crowded] & 1 == 0
+                crowds.append([pa.nulls(len(keys), pa.int64()), members, keys, lowest[crowded], indexed])
+            yield np.column_stack([tags, np.repeat(lowest, sizes)]).compress(~in_crowd, 0)
+
+    names = ["bucket", "records", "key", "lowest", "indexed"]
+    for led in pooled(led_lines()):
+        posted = _by_tag(led, n_tag_buckets)
+        blanks = (pa.nulls(len(posted), kind) for kind in (pa.int64(), pa.int64(), pa.bool_()))
+        yield pa.record_batch([*posted.columns, *blanks], names)
+    yield from (pa.record_batch(columns, names) for columns in crowds)
+
+
+def _by_tag(led: np.ndarray, n_buckets: int) -> pa.RecordBatch:
+    """Parcels of the different rows (tag, leader), in which a tag always has the same bucket."""
+    hashes, led = _different(led)
+    return parcels((hashes >> 32).view(np.int64) * n_buckets >> 32, led)
+
+
+def _different(led: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ascending hashes, whose upper half follows the tag, and the rows (tag, leader) in that order, without repeats.
+
+    Where hashes collide a repeat may stay, which does no harm.
+    """
+    tags, leaders = led.view(np.uint64).T
+    hashes = scramble(tags) ^ scramble(leaders) >> 32
+    order = np.argsort(hashes)
+    order = order.take(runs(tags.take(order), leaders.take(order))[0])
+    return hashes.take(order), led.take(order, 0)
 
 
 def _lists(entries: np.ndarray, tags: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -236,13 +322,15 @@ class _Verifier:
 
     def _within_limit(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         limits = np.minimum(self._limits[left], self._limits[right])
-        pending = np.flatnonzero(np.abs(self._lengths[left] - self._lengths[right]) <= limits)
+        excess = np.abs(self._lengths[left] - self._lengths[right])
+        pending = np.flatnonzero(excess <= limits)
         # An edit removes at most q grams of length q and adds at most q, which rules out most pairs without a scan.
+        # One that changes the length touches one gram fewer.
         for length, signatures in self._signatures.items():
             differing = signatures.take(left[pending], 0)
             differing ^= signatures.take(right[pending], 0)
             flipped = np.bitwise_count(differing).sum(axis=1, dtype=np.int16)
-            close = flipped <= 2 * length * limits[pending]
+            close = flipped <= 2 * length * limits[pending] - excess[pending]
             pending = pending[close]
         pending = pending[np.argsort(flipped[close], kind="stable")]
 
@@ -253,12 +341,15 @@ class _Verifier:
             order = np.argsort(classes, kind="stable")
             taken = order[np.arange(len(order)) - np.repeat(*runs(classes[order])) < per_class]
             now, pending, per_class = pending[taken], np.delete(pending, taken), 4 * per_class
-            texts = ([self._lines[line] for line in side[now].tolist()] for side in (left, right))
-            linked = now[pairs_within_edits(zip(*texts), limits[now].tolist())]
+            now = now[least_edits(self._texts(left[now]), self._texts(right[now]), limits[now]) <= limits[now]]
+            linked = now[pairs_within_edits(zip(self._texts(left[now]), self._texts(right[now])), limits[now].tolist())]
             matches[linked] = True
             self._labels = merge_labels(self._labels, left[linked], right[linked])
         return matches
 
+    def _texts(self, lines: np.ndarray) -> list[str]:
+        return [self._lines[line] for line in lines.tolist()]
+
 
 def _gram_parities(lines: Sequence[str]) -> Iterator[np.ndarray]:
     """Per gram length and line, 64-bit words whose bits tell which classes of grams it has an odd number of."""
@@ -275,4 +366,5 @@ def _gram_parities(lines: Sequence[str]) -> Iterator[np.ndarray]:
 
 
 def _decoded(lines: pa.Array) -> list[str]:
-    return [line.decode(errors="surrogateescape") for line in lines.to_pylist()]
+    """The texts of lines. They are valid UTF-8, because splitting a text replaces its damaged bytes."""
+    return lines.to_numpy(zero_copy_only=False).tolist()

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.llm.batches import Batches, runs
-from loanloom.workspace import shuffle_width
 
 PARCELS = "bucket bigint, records binary"
 
@@ -41,7 +40,7 @@ def parcels(buckets: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
 
 def deliver(rows: DataFrame, n_records: int, address: str = "bucket") -> DataFrame:
     """Parcels in order of buckets, dealt by the SQL ``address`` to as many tasks as about ``n_records`` call for."""
-    tasks = max(shuffle_width(rows.sparkSession), n_records // _RECORDS_PER_TASK)
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, n_records // _RECORDS_PER_TASK)
     return rows.repartition(tasks, F.expr(address)).sortWithinPartitions("bucket")
 
 

@@ -12,10 +12,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from loanloom.llm.batches import scramble
+from loanloom.llm.edit_bounds import least_edits
 from loanloom.llm.edit_distance import pairs_within_edits, within_edits
 from loanloom.llm.key_filter import REGION_SHIFT, KeyFilter
 from loanloom.llm.line_dedup import deduplicate_lines
 from loanloom.llm.segments import EditLimit, Segmenter
+from loanloom.workspace import materialize
 from tests.llm.corpora import CLASHING, classes_of, documents, numbered, odd_rows, prose
 from tests.support import assert_same_rows, rows_of
 
@@ -62,6 +64,21 @@ def test_pairs_scanned_side_by_side_are_exact_at_their_limits():
     assert tuple(pairs_within_edits(pairs, limits)) == expected
 
 
+def test_the_bound_by_pieces_is_close_but_never_too_high():
+    chance, pairs = random.Random(0), []
+    for length in [*range(1, 140), *range(140, 400, 7)]:
+        line = "".join(chance.choices(chance.choice(["ab c", "abcdefghij é😀\0"]), k=length))
+        start = chance.choice([0, 0, chance.randint(0, 20)])
+        other = edited(line[start:] + "x" * chance.randint(0, start), chance, chance.randint(0, length // 6))
+        distance = levenshtein(line, other)
+        pairs += [(line, other, distance), (other, line, distance)]
+    firsts, seconds, distances = zip(*pairs)
+    for spare in (0, 1, 30):
+        bounds = least_edits(firsts, seconds, np.array(distances) + spare)
+        assert (bounds <= distances).all() and bounds.sum() > 0.7 * sum(distances)
+    assert all(least_edits([one], [other], np.array([edits]))[0] <= edits for one, other, edits in pairs)
+
+
 @pytest.mark.parametrize("limit", [EditLimit(2, 5, 30), EditLimit(3, 0, 12), EditLimit(0, 20, 5)])
 def test_lines_at_the_limit_share_a_key(limit):
     chance, segmenter = random.Random(0), Segmenter(limit)
@@ -90,6 +107,34 @@ def test_a_long_line_with_a_few_replaced_words_is_removed(spark):
     assert_same_rows(result.select("doc_id", "text", "removed_lines").collect(), expected)
 
 
+@pytest.mark.parametrize(("n_originals", "n_copies"), [(100, 3), (2, 150)])
+def test_near_copies_are_not_stored_once_for_each_segment_they_share(spark, monkeypatch, n_originals, n_copies):
+    stored = []
+
+    def store(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr("loanloom.llm.line_dedup.materialize", store)
+    texts = [f"{copy:03} {prose(line, 200)}" for copy in range(n_copies) for line in range(n_originals)]
+    result = deduplicate_lines(documents(spark, numbered(texts)))
+    expected = [(doc_id, text if doc_id < n_originals else "") for doc_id, text in enumerate(texts)]
+    assert_same_rows(result.select("doc_id", "text"), expected)
+    assert max(step.count() for step in stored) < 10 * len(texts)
+
+
+def test_crowded_keys_and_damaged_bytes_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr("loanloom.llm.line_dedup._CROWD", 3)
+    monkeypatch.setattr("loanloom.llm.line_dedup.FILTER_CAPACITY", 100)
+    # The damaged bytes are made up for the test.
+    lines = [prose(words, words).encode() + b"\xf0 \xe2\x82 \xff" for words in range(10, 80)]
+    copies = [(n, copy) for n in range(len(lines)) for copy in range(1 + n % 7)]
+    rows = [(10 * n + copy, b"%d" % copy + lines[n]) for n, copy in copies]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text binary").selectExpr("doc_id", "string(text) as text")
+    expected = [(10 * n + copy, [(0, 10 * n, 0)] if copy else []) for n, copy in copies]
+    assert_same_rows(deduplicate_lines(docs).select("doc_id", "removed_lines").collect(), expected)
+
+
 def test_no_length_is_lost_to_parts_or_full_filters(spark, monkeypatch):
     monkeypatch.setattr("loanloom.llm.line_dedup.FILTER_CAPACITY", 100)
     monkeypatch.setattr("loanloom.llm.key_filter.FILTER_CAPACITY", 100)
