@@ -1,4 +1,6 @@
-"""A close lower bound of edit distances, which spares most lines that are alike but beyond their limit a scan.
+"""Lower bounds of edit distances, which spare most pairs of lines that lie beyond their limit a scan.
+
+Counts of bigrams rule out the lines that have little in common. Those that are alike take a closer bound.
 
 One line of a pair is cut into *pieces* of 64 code points. Whatever edits turn it into the other line turn each piece
 into a substring near its place, so the distances of the pieces to their best such substrings add up to no more. The
@@ -10,11 +12,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from loanloom.llm.batches import ranges, runs, spans_of_weight
-from loanloom.llm.segments import code_points
+from loanloom.llm.batches import chunks, ranges, runs, spans_of_weight
+from loanloom.llm.segments import code_points, symbols_of
 
+_CLASS_BITS = 10
+_COUNTED_BYTES, _COUNTS_AT_ONCE = 2**16, 2**8
 _PIECE = 64
 _PIECES_AT_ONCE = 2**12
 # Code points are told apart by their low bits only. Two that are taken for equal can only lower the bound.
@@ -23,6 +28,44 @@ _SYMBOLS = 32
 _WIDEST_SEARCH = 447
 
 
+class BigramCounts:
+    """How often each class of bigrams occurs in each of some lines, modulo 256.
+
+    An edit removes at most two bigrams and adds at most two. One that changes the length touches one bigram fewer.
+    """
+
+    def __init__(self, lines: pa.Array):
+        self.lengths = np.zeros(len(lines), np.int64)
+        self._counts, done = np.zeros((len(lines), 2**_CLASS_BITS), np.uint8), 0
+        for chunk in chunks([pa.record_batch([lines], ["line"])], "line", _COUNTED_BYTES):
+            symbols, offsets = symbols_of(chunk["line"])
+            numbers, done = np.arange(done, done + len(chunk)), done + len(chunk)
+            self.lengths[numbers] = np.diff(offsets)
+            before = np.pad(symbols, (1, 0)).astype(np.uint16)
+            before[offsets] = 0
+            classes = (before[:-1] << 8 | symbols) * np.uint16(0x9E37) >> 16 - _CLASS_BITS
+            cells = np.repeat(numbers << _CLASS_BITS, np.diff(offsets)) | classes
+            np.add.at(self._counts.ravel(), cells, np.uint8(1))
+        self._parities = np.packbits(self._counts & 1, axis=1).view(np.uint64)
+
+    def close_pairs(self, left: np.ndarray, right: np.ndarray, limits: np.ndarray) -> np.ndarray:
+        """The numbers of the pairs of lines that may lie within their limits, the likeliest first."""
+        excess = np.abs(self.lengths[left] - self.lengths[right])
+        pairs, allowed = np.flatnonzero(excess <= limits), 4 * limits - excess
+        differing = self._parities.take(left[pairs], 0)
+        differing ^= self._parities.take(right[pairs], 0)
+        pairs = pairs[np.bitwise_count(differing).sum(axis=1, dtype=np.int16) <= allowed[pairs]]
+
+        # Parities are quick to compare, but say little about lines that are long or repeat a few words.
+        changed = np.zeros(len(pairs), np.int64)
+        for start in range(0, len(pairs), _COUNTS_AT_ONCE):
+            some = slice(start, start + _COUNTS_AT_ONCE)
+            gaps = self._counts.take(left[pairs[some]], 0) - self._counts.take(right[pairs[some]], 0)
+            changed[some] = np.minimum(gaps, -gaps).sum(axis=1, dtype=np.uint32)
+        close = changed <= allowed[pairs]
+        return pairs[close][np.argsort(changed[close], kind="stable")]
+
+
 def least_edits(firsts: Sequence[str], seconds: Sequence[str], limits: np.ndarray) -> np.ndarray:
     """For each pair a number that, if the pair lies within its limit, is no more than its Levenshtein distance."""
     bounds, n_pieces = np.zeros(len(limits), np.int64), -(-np.array(list(map(len, firsts)), np.int64) // _PIECE)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 
-from loanloom.llm.batches import Batches, offsets_of, scramble
+from loanloom.llm.batches import Batches, offsets_of, runs, scramble
 from loanloom.llm.parcels import PARCELS, deliver, opened, parcels
 from loanloom.sources.filesystem import Folder
 from loanloom.workspace import scratch_folder
@@ -60,7 +60,7 @@ class KeyFilter:
             if not len(keys):
                 return np.zeros(0, bool)
             words, bits = words_of(int(keys[0] >> REGION_SHIFT)), _bits_of(keys)
-            return words.take(_word_of(keys, len(words))) & bits == bits
+            return words.take(_word_of(keys, len(words)), mode="wrap") & bits == bits
 
         return may_contain
 
@@ -68,8 +68,9 @@ class KeyFilter:
         files, root = FileSystem.from_uri(self._uri)
         for number, marks in opened(batches, np.uint32):
             n_words = self._n_words[np.searchsorted(self._first_slices, number, "right") - 1]
-            words, marks = np.zeros(min(n_words, _SLICE_WORDS), np.uint64), marks.astype(np.int64)
-            np.bitwise_or.at(words, marks >> _PATTERN_BITS, _bits_of(marks))
+            words, marks = np.zeros(min(n_words, _SLICE_WORDS), np.uint64), np.sort(marks).astype(np.int64)
+            starts, _ = runs(marks >> _PATTERN_BITS)
+            words[marks[starts] >> _PATTERN_BITS] = np.bitwise_or.reduceat(_bits_of(marks), starts)
             # A second attempt at the task must never show a reader half a slice.
             draft = f"{root}/.{uuid.uuid4().hex}"
             with files.open_output_stream(draft) as file:
@@ -89,7 +90,11 @@ class KeyFilter:
 
 
 def _word_of(keys: np.ndarray, n_words: np.ndarray | int) -> np.ndarray:
-    return (keys.view(np.int64) >> REGION_SHIFT - 32 & 2**32 - 1) * n_words >> 32
+    words = keys.view(np.int64) >> REGION_SHIFT - 32
+    words &= 2**32 - 1
+    words *= n_words
+    words >>= 32
+    return words
 
 
 def _bits_of(keys: np.ndarray) -> np.ndarray:

@@ -12,14 +12,20 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
-from loanloom.llm.batches import offsets_of, ranges, scramble, spans_of_weight
+from loanloom.llm.batches import offsets_of, ranges, raw_bytes, scramble
 from loanloom.llm.key_filter import REGION_SHIFT
 
-_BASE = 0x9E3779B97F4A7C15
-_PROBES_AT_ONCE = 2**15
+# A substring is hashed by machine words, each of which holds this many symbols.
+_WORD = 8
+_PROBES_AT_ONCE = 2**14
+
+Lines = pa.Array | Sequence[str]
 
 
 @dataclass(frozen=True)
@@ -56,7 +62,6 @@ class Segmenter:
         self._edits = limit.at(self._longest)
         self._width = self._shortest // (self._edits + 1)
         self._group_size = np.maximum(1, self._edits // self._width)
-        self._powers = self._inverse_powers = np.empty(0, np.uint64)
 
     def segments_by_band(self, lengths: np.ndarray, n_lines: np.ndarray) -> np.ndarray:
         """How many keys each band gets from ``n_lines`` of each of the ``lengths``."""
@@ -67,71 +72,74 @@ class Segmenter:
         """The least and the greatest length of a line that has entries in these bands."""
         return int(self._shortest[bands[0]]), int(self._longest[bands[-1]] + self._edits[bands[-1]])
 
-    def segment_keys(self, lines: Sequence[str]) -> np.ndarray:
+    def segment_keys(self, lines: Lines) -> np.ndarray:
         """The keys that the lines index."""
-        points, offsets = code_points(lines)
-        sums, bands = self._prefix_sums(points), np.searchsorted(self._longest, np.diff(offsets))
-        owner, segment = _spread(np.zeros_like(bands), self._edits[bands])
-        band = bands[owner]
-        starts = offsets[owner] + segment * self._width[band]
-        hashes = (sums.take(starts + self._width[band]) - sums.take(starts)) * self._inverse_powers.take(starts)
-        return _keys(hashes + _names(band, segment // self._group_size[band]), band.astype(np.uint64))
+        symbols, offsets = symbols_of(lines)
+        words, long = _words(np.pad(symbols, (0, _WORD))), np.diff(offsets) >= self.min_chars
+        origins, bands = offsets[:-1][long], np.searchsorted(self._longest, np.diff(offsets)[long])
+        found = [np.empty(0, np.uint64)]
+        for band in np.unique(bands):
+            segments, width = np.arange(self._edits[band] + 1), self._width[band]
+            starts = segments[:, None] * width + origins[bands == band]
+            found.append(_keys(words, starts, width, _names(band, segments // self._group_size[band])))
+        return np.concatenate(found)
 
     def entries(
-        self, lines: Sequence[str], may_be_indexed: Callable[[np.ndarray], np.ndarray], only: range | None = None
+        self, lines: Lines, may_be_indexed: Callable[[np.ndarray], np.ndarray], only: range | None = None
     ) -> tuple[np.ndarray, np.ndarray]:
         """The number of each entry's line, and the entries: a key, then a bit of 0 for a segment and 1 for a probe.
 
         ``may_be_indexed`` is asked about one band after another: all of them, or ``only`` some.
         """
-        points, offsets = code_points(lines)
-        sums, lengths = self._prefix_sums(points), np.diff(offsets)
-        reach = (np.searchsorted(top, lengths) for top in (self._longest + self._edits, self._longest))
+        symbols, offsets = symbols_of(lines)
+        lengths = np.diff(offsets)
+        symbols = np.pad(symbols, (0, lengths.max(initial=0) + _WORD))
+        long = np.flatnonzero(lengths >= self.min_chars)
+        reach = (np.searchsorted(top, lengths[long]) for top in (self._longest + self._edits, self._longest))
         owners, bands = _spread(*reach)
-        found, width = [(np.empty(0, np.int64), np.empty(0, np.int64))], None
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64))]
         for band in np.intersect1d(bands, only or bands):
-            if width != self._width[band]:
-                width = self._width[band]
-                hashes = sums[width:] - sums[:-width]
-                hashes *= self._inverse_powers[: len(hashes)]
-            found += self._probe(band, owners[bands == band], offsets, hashes, may_be_indexed)
+            some = long[owners[bands == band]]
+            table = sliding_window_view(symbols, lengths[some].max() + _WORD)[offsets[some]]
+            probed = self._probe(band, _words(table), lengths[some], may_be_indexed)
+            found += ((some.take(line), entries) for line, entries in probed)
         return tuple(map(np.concatenate, zip(*found)))
 
     def _probe(
-        self, band: int, lines: np.ndarray, offsets: np.ndarray, hashes: np.ndarray, may_be_indexed: Callable
+        self, band: int, words: np.ndarray, lengths: np.ndarray, may_be_indexed: Callable
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The entries of some ``lines`` in one band, given the hash of the substring at each position."""
+        """The entries in one band of lines that have a column of ``words`` each. They probe a place side by side."""
         edits, width, group_size = self._edits[band], self._width[band], self._group_size[band]
-        groups = np.arange(edits // group_size + 1)
-        owner, first = np.repeat(lines, len(groups)), np.tile(groups * group_size, len(lines))
-        last, names = np.minimum(first + group_size - 1, edits), np.tile(_names(band, groups), len(lines))
-        origin = offsets[owner]
-        length = offsets[owner + 1] - origin
+        shortest, longest = self._shortest[band], self._longest[band]
+        first = np.arange(0, edits + 1, group_size)
+        last, names = np.minimum(first + group_size - 1, edits), _names(band, np.arange(len(first)))
 
         # If any segment is untouched, so is one with at most as many edits on each side as it has segments there.
-        least_excess, most_excess = np.maximum(length - self._longest[band], 0), length - self._shortest[band]
+        least_excess, most_excess = max(lengths.min() - longest, 0), lengths.max() - shortest
         lowest = first * width + np.maximum(-first, least_excess - (edits - first))
-        highest = np.minimum(last * width + np.minimum(last, most_excess + (edits - last)), length - width)
-        counts = np.maximum(highest - lowest + 1, 0)
+        highest = np.minimum(last * width + np.minimum(last, most_excess + (edits - last)), lengths.max() - width)
+        groups, starts = _spread(lowest, np.maximum(highest, lowest - 1))
+        names, shifted = names.take(groups), (starts % width != 0) | (starts // (width * group_size) != groups)
 
-        for start, stop in spans_of_weight(counts, _PROBES_AT_ONCE):
-            some, repeats = slice(start, stop), counts[start:stop]
-            starts = ranges(origin[some] + lowest[some], repeats)
-            keys = _keys(hashes.take(starts) + np.repeat(names[some], repeats), np.uint64(band))
+        at_once = max(1, _PROBES_AT_ONCE // len(lengths))
+        for done in range(0, len(starts), at_once):
+            keys = _keys(words, starts[done : done + at_once], width, names[done : done + at_once])
             hits = np.flatnonzero(may_be_indexed(keys))
-            row = start + np.searchsorted(np.cumsum(repeats), hits, "right")
-            segment, shift = np.divmod(starts[hits] - origin[row], width)
-            is_probe = (least_excess[row] > 0) | (shift != 0) | (segment < first[row]) | (segment > last[row])
-            yield owner[row], keys[hits].view(np.int64) << 1 | is_probe
+            place, line = np.divmod(hits + done * len(lengths), len(lengths))
+            length = lengths.take(line)
+            entries = keys.take(hits).view(np.int64) << 1 | (shifted.take(place) | (length > longest))
+            inside = starts.take(place) + width <= length
+            yield line[inside], entries[inside]
+
 
-    def _prefix_sums(self, points: np.ndarray) -> np.ndarray:
-        if len(self._powers) < len(points):
-            self._powers, self._inverse_powers = (
-                np.cumprod(np.full(2 * len(points), base, np.uint64)) for base in (_BASE, pow(_BASE, -1, 2**64))
-            )
-        sums = np.zeros(len(points) + 1, np.uint64)
-        np.multiply(points, self._powers[: len(points)], out=sums[1:])
-        return np.cumsum(sums, out=sums)
+def symbols_of(lines: Lines) -> tuple[np.ndarray, np.ndarray]:
+    """One byte for each code point of all lines, the last of its UTF-8 form, and the offsets of the lines in them.
+
+    Code points beyond ASCII share symbols, so lines can look closer than they are, but never further apart.
+    """
+    octets, offsets = raw_bytes(pa.array(lines, pa.large_string()))
+    continuations = np.flatnonzero(octets & 0xC0 == 0x80)
+    return np.delete(octets, continuations - 1), offsets - np.searchsorted(continuations, offsets)
 
 
 def code_points(lines: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -146,14 +154,32 @@ def _spread(firsts: np.ndarray, lasts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return np.repeat(np.arange(len(counts)), counts), ranges(firsts, counts)
 
 
-def _names(bands: np.ndarray, groups: np.ndarray) -> np.ndarray:
-    return scramble((bands << 32 | groups).astype(np.uint64))
+def _words(symbols: np.ndarray) -> np.ndarray:
+    """A view of the word that starts at each position. The rows of a table become its columns."""
+    shape = (symbols.shape[-1] - _WORD + 1, *symbols.shape[:-1])
+    return np.ndarray(shape, "<u8", symbols, strides=symbols.strides[::-1])
+
+
+def _names(band: int, groups: np.ndarray) -> np.ndarray:
+    return scramble((band << 32 | groups).astype(np.uint64)) >> 64 - REGION_SHIFT | np.uint64(band) << REGION_SHIFT
+
+
+def _keys(words: np.ndarray, starts: np.ndarray, width: int, names: np.ndarray) -> np.ndarray:
+    """The keys of the substrings of one ``width``. Each row of ``starts`` has the name of its group in ``names``."""
+    places, factors = _terms(int(width))
+    terms = words[np.add.outer(places, starts)]
+    terms *= factors[:, None, None]
+    keys = terms.sum(axis=0)
+    keys ^= keys >> 32
+    keys >>= 64 - REGION_SHIFT
+    keys ^= names[:, None]
+    return keys.ravel()
 
 
-def _keys(named: np.ndarray, bands: np.ndarray) -> np.ndarray:
-    """Turn sums of a polynomial hash modulo 2**64 and the name of a group into keys, in place."""
-    named ^= named >> 32
-    named *= np.uint64(_BASE)
-    named >>= 64 - REGION_SHIFT
-    named |= bands << np.uint64(REGION_SHIFT)
-    return named
+@lru_cache(8)
+def _terms(width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places of a substring's words and their factors. The last factor shifts out what follows the substring."""
+    places = np.arange(0, width, _WORD)
+    factors = scramble(places.astype(np.uint64) + 1) | 1
+    factors[-1:] <<= 8 * (-width % _WORD)
+    return places, factors
