@@ -70,7 +70,7 @@ def least_edits(firsts: Sequence[str], seconds: Sequence[str], limits: np.ndarra
     """For each pair a number that, if the pair lies within its limit, is no more than its Levenshtein distance."""
     bounds, n_pieces = np.zeros(len(limits), np.int64), -(-np.array(list(map(len, firsts)), np.int64) // _PIECE)
     # Pieces are searched as far as the largest limit among them allows, so like limits go together.
-    order = np.argsort(limits)[: np.count_nonzero(limits <= _WIDEST_SEARCH)]
+    order = np.argsort(limits, kind="stable")[: np.count_nonzero(limits <= _WIDEST_SEARCH)]
     for alike in np.split(order, runs(np.frexp(_PIECE + limits[order])[1])[0][1:]):
         for start, stop in spans_of_weight(n_pieces[alike], _PIECES_AT_ONCE):
             some = alike[start:stop]
@@ -97,12 +97,13 @@ def _sum_of_pieces(firsts: list[str], seconds: list[str], limits: np.ndarray, n_
     starts = (second_offsets[:-1] - back)[owners] + places
     rises, falls, distances = ones, ~ones, np.full_like(ones, _PIECE)
     least = distances.copy()
-    for column in range(reach):
+    # Limits ascend, so the pieces whose own search has ended come first. What lies further would loosen their bound.
+    for column, ended in enumerate(np.searchsorted(_PIECE + limits[owners], np.arange(reach), "right").tolist()):
         equal = agreements.take(rows + second[column:].take(starts, mode="clip"))
         free = (((equal & rises) + rises) ^ rises) | equal | falls
         gains, losses = falls | ~(free | rises), free & rises
         distances += (gains >> _PIECE - 1) - (losses >> _PIECE - 1)
-        np.minimum(least, distances, out=least)
+        np.minimum(least[ended:], distances[ended:], out=least[ended:])
         gains += gains
         rises, falls = (losses + losses) | ~(free | gains), free & gains
     return np.bincount(owners, least, len(limits))

@@ -44,7 +44,8 @@ class KeyFilter:
         def deal(batches: Batches) -> Iterator[pa.RecordBatch]:
             for keys in keys_of(batches):
                 regions = (keys >> REGION_SHIFT).view(np.int64)
-                slices, words = np.divmod(_word_of(keys, self._n_words[regions]), _SLICE_WORDS)
+                words = _word_of(keys, self._n_words[regions])
+                slices, words = words // _SLICE_WORDS, words & _SLICE_WORDS - 1
                 # A slice needs only a key's word and the number of its pattern, which take half the bytes.
                 marks = words << _PATTERN_BITS | keys.view(np.int64) & 2**_PATTERN_BITS - 1
                 yield parcels(self._first_slices[regions] + slices, marks.astype(np.uint32))
@@ -98,4 +99,4 @@ def _word_of(keys: np.ndarray, n_words: np.ndarray | int) -> np.ndarray:
 
 
 def _bits_of(keys: np.ndarray) -> np.ndarray:
-    return _PATTERNS.take(keys.view(np.int64) & 2**_PATTERN_BITS - 1)
+    return _PATTERNS.take(keys.view(np.int64) & 2**_PATTERN_BITS - 1, mode="wrap")

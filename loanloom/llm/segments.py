@@ -16,6 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
 from loanloom.llm.batches import offsets_of, ranges, raw_bytes, scramble
@@ -23,7 +24,7 @@ from loanloom.llm.key_filter import REGION_SHIFT
 
 # A substring is hashed by machine words, each of which holds this many symbols.
 _WORD = 8
-_PROBES_AT_ONCE = 2**14
+_PROBES_AT_ONCE = 2**15
 
 Lines = pa.Array | Sequence[str]
 
@@ -50,7 +51,8 @@ class EditLimit:
 class Segmenter:
     """Makes the hashed keys of lines that have at least ``min_chars`` code points.
 
-    A key's top bits are the number of its band, so each band has a region of its own in a ``KeyFilter``.
+    A key's top bits are the number of its band, so each band has a region of its own in a ``KeyFilter``. Each group
+    has a stretch of that region, so the probes of one place ask about few enough words to stay in a core's cache.
     """
 
     def __init__(self, limit: EditLimit):
@@ -62,6 +64,7 @@ class Segmenter:
         self._edits = limit.at(self._longest)
         self._width = self._shortest // (self._edits + 1)
         self._group_size = np.maximum(1, self._edits // self._width)
+        self._n_groups = self._edits // self._group_size + 1
 
     def segments_by_band(self, lengths: np.ndarray, n_lines: np.ndarray) -> np.ndarray:
         """How many keys each band gets from ``n_lines`` of each of the ``lengths``."""
@@ -81,7 +84,7 @@ class Segmenter:
         for band in np.unique(bands):
             segments, width = np.arange(self._edits[band] + 1), self._width[band]
             starts = segments[:, None] * width + origins[bands == band]
-            found.append(_keys(words, starts, width, _names(band, segments // self._group_size[band])))
+            found.append(self._keys(band, words, starts, segments // self._group_size[band]))
         return np.concatenate(found)
 
     def entries(
@@ -112,34 +115,55 @@ class Segmenter:
         edits, width, group_size = self._edits[band], self._width[band], self._group_size[band]
         shortest, longest = self._shortest[band], self._longest[band]
         first = np.arange(0, edits + 1, group_size)
-        last, names = np.minimum(first + group_size - 1, edits), _names(band, np.arange(len(first)))
+        last = np.minimum(first + group_size - 1, edits)
 
         # If any segment is untouched, so is one with at most as many edits on each side as it has segments there.
         least_excess, most_excess = max(lengths.min() - longest, 0), lengths.max() - shortest
         lowest = first * width + np.maximum(-first, least_excess - (edits - first))
         highest = np.minimum(last * width + np.minimum(last, most_excess + (edits - last)), lengths.max() - width)
         groups, starts = _spread(lowest, np.maximum(highest, lowest - 1))
-        names, shifted = names.take(groups), (starts % width != 0) | (starts // (width * group_size) != groups)
+        shifted = (starts % width != 0) | (starts // (width * group_size) != groups) | (starts > edits * width)
 
         at_once = max(1, _PROBES_AT_ONCE // len(lengths))
         for done in range(0, len(starts), at_once):
-            keys = _keys(words, starts[done : done + at_once], width, names[done : done + at_once])
+            keys = self._keys(band, words, starts[done : done + at_once], groups[done : done + at_once])
             hits = np.flatnonzero(may_be_indexed(keys))
-            place, line = np.divmod(hits + done * len(lengths), len(lengths))
+            place, line = divided(hits + done * len(lengths), len(lengths))
             length = lengths.take(line)
             entries = keys.take(hits).view(np.int64) << 1 | (shifted.take(place) | (length > longest))
             inside = starts.take(place) + width <= length
             yield line[inside], entries[inside]
 
+    def _keys(self, band: int, words: np.ndarray, starts: np.ndarray, groups: np.ndarray) -> np.ndarray:
+        """The keys of the substrings that are as wide as the band's segments. Each row of ``starts`` has a group."""
+        places, factors = _terms(int(self._width[band]))
+        names, stretches = _groups(int(band), int(self._n_groups[band]))
+        terms = words[np.add.outer(places, starts)]
+        terms *= factors[:, None, None]
+        keys = terms.sum(axis=0)
+        keys ^= keys >> 32
+        keys ^= names.take(groups, 0)
+        keys //= len(names) << 64 - REGION_SHIFT
+        keys += stretches.take(groups, 0)
+        return keys.ravel()
+
+
+def divided(values: np.ndarray, divisor: int) -> tuple[np.ndarray, np.ndarray]:
+    """Quotients and remainders. NumPy has a quick way only to the former."""
+    quotients = values // divisor
+    return quotients, values - quotients * divisor
+
 
 def symbols_of(lines: Lines) -> tuple[np.ndarray, np.ndarray]:
     """One byte for each code point of all lines, the last of its UTF-8 form, and the offsets of the lines in them.
 
     Code points beyond ASCII share symbols, so lines can look closer than they are, but never further apart.
     """
-    octets, offsets = raw_bytes(pa.array(lines, pa.large_string()))
-    continuations = np.flatnonzero(octets & 0xC0 == 0x80)
-    return np.delete(octets, continuations - 1), offsets - np.searchsorted(continuations, offsets)
+    lines = pa.array(lines, pa.large_string())
+    octets, _ = raw_bytes(lines)
+    bits = np.packbits(np.roll(octets & 0xC0 != 0x80, -1), bitorder="little")
+    is_last = pa.Array.from_buffers(pa.bool_(), len(octets), [None, pa.py_buffer(bits)])
+    return pa.array(octets).filter(is_last).to_numpy(), offsets_of(pc.utf8_length(lines).to_numpy())
 
 
 def code_points(lines: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -160,20 +184,11 @@ def _words(symbols: np.ndarray) -> np.ndarray:
     return np.ndarray(shape, "<u8", symbols, strides=symbols.strides[::-1])
 
 
-def _names(band: int, groups: np.ndarray) -> np.ndarray:
-    return scramble((band << 32 | groups).astype(np.uint64)) >> 64 - REGION_SHIFT | np.uint64(band) << REGION_SHIFT
-
-
-def _keys(words: np.ndarray, starts: np.ndarray, width: int, names: np.ndarray) -> np.ndarray:
-    """The keys of the substrings of one ``width``. Each row of ``starts`` has the name of its group in ``names``."""
-    places, factors = _terms(int(width))
-    terms = words[np.add.outer(places, starts)]
-    terms *= factors[:, None, None]
-    keys = terms.sum(axis=0)
-    keys ^= keys >> 32
-    keys >>= 64 - REGION_SHIFT
-    keys ^= names[:, None]
-    return keys.ravel()
+@lru_cache(8)
+def _groups(band: int, n_groups: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two columns: the name of each group in a band, and the lowest key of its stretch."""
+    groups = np.arange(n_groups, dtype=np.uint64)[:, None]
+    return scramble(band << 32 | groups), band << REGION_SHIFT | groups * (2**REGION_SHIFT // n_groups)
 
 
 @lru_cache(8)

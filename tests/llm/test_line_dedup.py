@@ -7,16 +7,17 @@ from itertools import combinations, product
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from loanloom.llm.batches import scramble
-from loanloom.llm.edit_bounds import least_edits
+from loanloom.llm.edit_bounds import BigramCounts, least_edits
 from loanloom.llm.edit_distance import pairs_within_edits, within_edits
 from loanloom.llm.key_filter import REGION_SHIFT, KeyFilter
 from loanloom.llm.line_dedup import deduplicate_lines
-from loanloom.llm.segments import EditLimit, Segmenter
+from loanloom.llm.segments import EditLimit, Segmenter, symbols_of
 from loanloom.workspace import materialize
 from tests.llm.corpora import CLASHING, classes_of, documents, numbered, odd_rows, prose
 from tests.support import assert_same_rows, rows_of
@@ -79,6 +80,40 @@ def test_the_bound_by_pieces_is_close_but_never_too_high():
     assert all(least_edits([one], [other], np.array([edits]))[0] <= edits for one, other, edits in pairs)
 
 
+def test_bigram_counts_keep_every_pair_at_its_limit_and_drop_unrelated_lines():
+    chance, lines, distances = random.Random(0), [], []
+    for length in [*range(30, 200), 600, 700]:
+        line = "".join(chance.choices(["a", "ab c", "abcdefghij éĩ😀\0"][length % 3], k=length))
+        lines += [line, edited(line, chance, chance.randint(0, 6))]
+        distances.append(levenshtein(*lines[-2:]))
+    left = np.arange(0, len(lines), 2)
+    assert len(BigramCounts(pa.array(lines)).close_pairs(left, left + 1, np.array(distances))) == len(left)
+    unrelated = BigramCounts(pa.array([prose(seed, 200)[:400] for seed in range(len(lines))]))
+    assert len(unrelated.close_pairs(left, left + 1, np.full(len(left), 20))) == 0
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.text("a\0é€😀", max_size=90), max_size=6), st.integers(0, 2))
+def test_each_code_point_gives_one_symbol(lines, start):
+    symbols, offsets = symbols_of(pa.array(lines, pa.string())[start:])
+    assert symbols.tolist() == [point.encode()[-1] for line in lines[start:] for point in line]
+    assert offsets.tolist() == np.cumsum([0, *map(len, lines[start:])]).tolist()
+
+
+def test_the_probes_of_one_place_ask_about_a_small_stretch_of_the_filter():
+    spreads = []
+
+    def may_be_indexed(keys):
+        spreads.append(np.ptp(keys) / 2**REGION_SHIFT)
+        return np.zeros(len(keys), bool)
+
+    segmenter, lines = Segmenter(EditLimit(2, 5, 30)), [prose(seed, 200)[:500] for seed in range(2_000)]
+    segmenter.entries(lines, may_be_indexed)
+    assert max(spreads) < 0.25
+    filled = np.bincount((segmenter.segment_keys(lines) >> REGION_SHIFT - 4 & 15).astype(np.int64), minlength=16)
+    assert filled.min() > 0.8 * filled.mean()
+
+
 @pytest.mark.parametrize("limit", [EditLimit(2, 5, 30), EditLimit(3, 0, 12), EditLimit(0, 20, 5)])
 def test_lines_at_the_limit_share_a_key(limit):
     chance, segmenter = random.Random(0), Segmenter(limit)
@@ -144,6 +179,22 @@ def test_no_length_is_lost_to_parts_or_full_filters(spark, monkeypatch):
     assert_same_rows(result.select("doc_id", "text"), [(0, texts[0]), (1, ""), (2, texts[2])])
 
 
+def test_documents_are_read_once_to_split_and_once_to_rewrite_however_many_parts(spark, monkeypatch):
+    monkeypatch.setattr("loanloom.llm.line_dedup.FILTER_CAPACITY", 100)
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    lines = [prose(words, words) for words in range(10, 100)]
+    docs = documents(spark, numbered(lines + [f"{line}!" for line in lines])).select("doc_id", "text")
+    result = deduplicate_lines(docs.mapInArrow(counted, docs.schema)).select("doc_id", "text").collect()
+    assert_same_rows(result, list(enumerate(lines + [""] * len(lines))))
+    assert n_read.value == 2 * len(result)
+
+
 def test_the_filter_stays_selective_with_many_times_its_capacity(spark, monkeypatch):
     monkeypatch.setattr("loanloom.llm.key_filter.FILTER_CAPACITY", 300_000)
 
