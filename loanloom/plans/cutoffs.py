@@ -1,7 +1,8 @@
 """Synthesised features as of many cutoff days at once, without pairing rows with cutoffs.
 
 Each parent's rows are reduced to totals per day, its cutoffs are sorted in among those days, and the features are read
-off the running totals. No window sees more than one row per calendar day, however many rows or cutoffs a parent has.
+off the running totals. An ordinary parent is finished in the task that its rows were shuffled to, and only a row per
+cutoff leaves it. A hot parent is reduced to days across the cluster before any window sees it.
 """
 
 from __future__ import annotations
@@ -14,8 +15,9 @@ from pyspark.sql import functions as F
 
 from loanloom.functions.sql import assign, literal, quote, quoted, select
 from loanloom.functions.times import days_since_epoch
+from loanloom.logical_types import TIME_INDEX
 from loanloom.operators.casts import missing_as_null
-from loanloom.operators.hot_keys import GroupsBySize
+from loanloom.operators.hot_keys import GroupsBySize, GroupSize
 from loanloom.operators.joins import lookup_join
 from loanloom.operators.totals import Total, with_totals
 from loanloom.operators.value_counts import ValueCounts
@@ -30,6 +32,9 @@ from loanloom.workspace import materialize
 # Days are numbered from 1970, and a null cutoff lies before all of them.
 _DAY = "_day_number"
 _BEFORE_ALL_DAYS = -(2**31)
+_CUTOFF_DAY = "_cutoff_day_number"
+# The day on which a row's values are counted: its own, or a later one with no cutoff in between.
+_COUNTED_ON = "_counted_on"
 _POSITION = "_position_in_time"
 _TIME = "_time_in_days"
 _MOMENT = [ANCESTOR, _DAY]
@@ -63,15 +68,16 @@ def compute_at_cutoffs(
 
     day = f"coalesce(unix_date({quote(cutoff_column)}), {_BEFORE_ALL_DAYS})"
     asking = assign(cutoffs, {ANCESTOR: quote(key), _DAY: day})
-    moments = asking.select(*_MOMENT).where(f"{ANCESTOR} is not null").distinct()
+    moments = asking.select(*_MOMENT).where(f"{ANCESTOR} is not null")
 
     stored = [feature for feature in needed if not feature.primitive]
     attributes = select(rollup.table(target, stored, key), [each.column for each in stored], {ANCESTOR: quote(key)})
-    answers, values = moments.join(attributes, ANCESTOR), {}
+    answers, values = moments.distinct().join(attributes, ANCESTOR), {}
     for number, aggregated in enumerate(by_path(needed).values()):
         has_rows = f"_has_rows{number}"
-        found = _read_off(rollup, aggregated, moments).withColumn(has_rows, F.lit(True))
-        answers = answers.join(found, _MOMENT, "left")
+        first, *others = _read_off(rollup, aggregated, moments)
+        for found in (first.withColumn(has_rows, F.lit(True)), *others):
+            answers = answers.join(found, _MOMENT, "left")
         values |= {each.column: or_empty(each, each.column, f"{has_rows} is null") for each in aggregated}
 
     rows = assign(lookup_join(asking, materialize(answers), _MOMENT, "left"), values)
@@ -92,17 +98,54 @@ def _can_be_read_off(entities: EntitySet, feature: Feature) -> bool:
     return len(feature.path) == 1 and is_ordered and bool(feature.primitive.running) and all(map(is_timeless, steps))
 
 
-def _read_off(rollup: Rollup, features: Sequence[Feature], moments: DataFrame) -> DataFrame:
-    """Aggregations along one path, at each of the ``moments`` by which the ancestor has a row."""
+def _read_off(rollup: Rollup, features: Sequence[Feature], moments: DataFrame) -> list[DataFrame]:
+    """Aggregations along one path, at each of the ``moments`` by which the ancestor has a row.
+
+    Those that total rows and those that count values get a table each. Joining their days instead would shuffle both
+    by day, and the result back by ancestor.
+    """
     path, calls = features[0].path, rollup.calls(features)
     child = rollup.entities[path[0].child]
-    marks = {_DAY: f"unix_date(date({quote(child.time_index)}))", _TIME: days_since_epoch(quote(child.time_index))}
+    day, marks = f"unix_date(date({quote(child.time_index)}))", {_TIME: days_since_epoch(quote(child.time_index))}
     if any(call.primitive.needs_key for call in calls.values()):
         marks[_POSITION] = f"struct({', '.join(quoted([child.time_index, child.key]))})"
-    rows = select(rollup.descendants(path, inputs_of(features)), [ANCESTOR, *input_columns(calls)], marks)
-    rows, calls = _centred(rows.where(f"{_DAY} is not null"), calls)
-    timeline = rows.drop(_TIME).unionByName(moments.withColumn("_is_cutoff", F.lit(True)), allowMissingColumns=True)
-    return GroupsBySize(timeline, [ANCESTOR]).apply(lambda part, _: _running_values(part, calls))
+    deferred = _deferred_inputs(features)
+    sources = [each for each in inputs_of(features) if each not in deferred]
+    carried = dict.fromkeys([ANCESTOR, child.time_index, *(each.column for each in sources)])
+    rows, calls = _centred(select(rollup.descendants(path, sources), carried, marks).where(f"{day} is not null"), calls)
+    timeline = rows.drop(_TIME).unionByName(moments.withColumnRenamed(_DAY, _CUTOFF_DAY), allowMissingColumns=True)
+    groups = GroupsBySize(timeline, [ANCESTOR])
+
+    def dated(part: DataFrame, size: GroupSize) -> DataFrame:
+        part = assign(part, {_DAY: f"coalesce({_CUTOFF_DAY}, {day})", "_is_cutoff": f"{_CUTOFF_DAY} is not null"})
+        part = assign(part, {_COUNTED_ON: _DAY}) if size == "hot" else _counted_at_next_cutoff(part)
+        return rollup.transform(part, child.name, deferred, ANCESTOR)
+
+    counting = {name: call for name, call in calls.items() if isinstance(call.primitive, FrequencyAggregation)}
+    totalling = {name: call for name, call in calls.items() if name not in counting}
+    tables = []
+    if totalling:
+        tables.append(groups.apply(lambda part, size: _from_rows(dated(part, size), totalling)))
+    if counting:
+        tables.append(groups.apply(lambda part, size: _from_value_counts(dated(part, size), counting)))
+    return tables
+
+
+def _deferred_inputs(features: Sequence[Feature]) -> list[Feature]:
+    """The inputs that are worked out after the shuffle: plain SQL on the row's time, unless it must be centred."""
+
+    def follows_from_time(each: Feature) -> bool:
+        is_plain = each.is_transform and not each.primitive.multi_pass and isinstance(each.primitive.expression, str)
+        return is_plain and [source.logical_type for source in each.inputs] == [TIME_INDEX]
+
+    centred = inputs_of(feature for feature in features if feature.primitive.running.centred)
+    return [each for each in inputs_of(features) if follows_from_time(each) and each not in centred]
+
+
+def _counted_at_next_cutoff(timeline: DataFrame) -> DataFrame:
+    """Count each row on the day of the first cutoff that sees it, and drop the rows that none sees."""
+    later = f"partition by {ANCESTOR} order by {_DAY} desc range unbounded preceding"
+    return assign(timeline, {_COUNTED_ON: f"min({_CUTOFF_DAY}) over ({later})"}).where(f"{_COUNTED_ON} is not null")
 
 
 def _centred(rows: DataFrame, calls: Calls) -> tuple[DataFrame, Calls]:
@@ -127,26 +170,31 @@ def _centred(rows: DataFrame, calls: Calls) -> tuple[DataFrame, Calls]:
     }
 
 
-def _running_values(timeline: DataFrame, calls: Calls) -> DataFrame:
-    counting = {name: call for name, call in calls.items() if isinstance(call.primitive, FrequencyAggregation)}
-    of_rows = {"_rows": Total("sum", "1")}
+def _from_rows(timeline: DataFrame, calls: Calls) -> DataFrame:
+    totals = {}
+    for name, call in calls.items():
+        totals |= _totals(name, call, *map(quote, call.columns), _POSITION)
+    return _running_values(timeline, totals, calls)
+
+
+def _from_value_counts(timeline: DataFrame, calls: Calls) -> DataFrame:
+    counts = ValueCounts(assign(timeline, {_DAY: _COUNTED_ON}), [*_MOMENT, "_is_cutoff"], input_columns(calls))
+    # A cutoff only marks its day, for which one row is enough.
+    counted = counts.rows.where("not _is_cutoff or _slot = 0")
+    same_value = f"partition by {', '.join([ANCESTOR, '_slot', *counts.value_columns, '_is_cutoff'])}"
+    sightings = assign(counted, {"_so_far": f"sum(_count) over ({same_value} {_UP_TO_THE_DAY})"})
+    totals = {}
     for name, call in calls.items():
-        if name not in counting:
-            of_rows |= _totals(name, call, *map(quote, call.columns), _POSITION)
+        arguments = (counts.only_for(*call.columns, count) for count in ("_so_far", "_count"))
+        totals |= _totals(name, call, counts.value_of(*call.columns), *arguments)
+    return _running_values(sightings, totals, calls)
+
+
+def _running_values(timeline: DataFrame, of_calls: dict[str, Total], calls: Calls) -> DataFrame:
+    of_rows = {"_rows": Total("sum", "1"), **of_calls}
     totals = {name: total._replace(value=f"if(_is_cutoff, null, {total.value})") for name, total in of_rows.items()}
     daily = _per_day(timeline, totals | {"_is_cutoff": Total("max", "_is_cutoff")})
 
-    if counting:
-        counts = ValueCounts(timeline.where("_is_cutoff is null"), _MOMENT, input_columns(counting))
-        same_value = f"partition by {', '.join([ANCESTOR, '_slot', *counts.value_columns])}"
-        sightings = assign(counts.rows, {"_so_far": f"sum(_count) over ({same_value} {_UP_TO_THE_DAY})"})
-        of_values = {}
-        for name, call in counting.items():
-            arguments = (counts.only_for(*call.columns, count) for count in ("_so_far", "_count"))
-            of_values |= _totals(name, call, counts.value_of(*call.columns), *arguments)
-        daily = daily.join(_per_day(sightings, of_values).hint("merge"), _MOMENT, "left")
-        totals |= of_values
-
     window = f"over (partition by {ANCESTOR} {_UP_TO_THE_DAY})"
     running = assign(daily, {name: f"{total.combine}({name}) {window}" for name, total in totals.items()})
     finished = {name: _finish(name, call) for name, call in calls.items()}

@@ -142,8 +142,8 @@ class _SortingAggregation(Aggregation):
 class FrequencyAggregation(_SortingAggregation):
     """The expression aggregates (value, count) over the group's distinct values, of which null is one.
 
-    Both arguments are null on rows that it must ignore. The totals of a running form see a value once for each day on
-    which it occurs, with its count so far and, as a third argument, its count on that day.
+    Both arguments are null on rows that it must ignore. The totals of a running form see a value once for each span of
+    days in which it occurs, with its count so far and, as a third argument, its count in that span.
     """
 
     @staticmethod
