feature_synthesis: stop repeating work on the parsed loans

Symptom: The feature job read 4,689,448 rows in 11,895 tasks to answer for 20,000 documents with 853,322 loans.
Evidence: The parsed loans lay in thousands of tiny files and were scanned in full five times, once just for 1,598 rejections and once for a 1% sample; the final sort ran the aggregation a second time.
Fix: Parsed loans are stored in fewer files, with rejections and the hot-key sample apart, and the sort takes its ranges from finished rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1452 -> 930 s, shuffle 0.56 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 4.74 -> 4.00 GB, longest task 14 -> 20 s, peak JVM execution memory of a task 134 -> 403 MB; at 6 GB of input CPU 6367 -> 3459 s, shuffle 3.37 -> 4.69 GB, spill 0.00 -> 0.00 GB, read 28.58 -> 24.09 GB, longest task 41 -> 48 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 2366 -> 711 s, shuffle 0.56 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 4.74 -> 4.00 GB, longest task 28 -> 10 s, peak JVM execution memory of a task 134 -> 403 MB.

@@ -81,7 +81,7 @@ def write_feature_records(
     spark = documents.sparkSession
     require_new(spark, output)
     primitives = resolve_primitives(transforms, aggregations)
-    loans, rejected = load_loans(documents, customers)
+    loans, rejected = load_loans(documents, customers, flag_sample=True)
     matrix, features = customer_matrix(loans, *primitives, sort=True, **options)
     tables = {
         "features": matrix.withColumnsRenamed(FILE_SPELLING),

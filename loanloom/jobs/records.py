@@ -4,28 +4,38 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from loanloom.operators.hot_keys import SAMPLE_FRACTION
+from loanloom.operators.hot_keys import IN_SAMPLE, SAMPLE_FRACTION, with_sample
 from loanloom.operators.joins import Ids, keep_keys
 from loanloom.operators.validation import split_by_validity, with_violations
 from loanloom.schema import FILE_SPELLING, LOAN_COLUMNS, LOAN_FIELDS
-from loanloom.sources.loan_json import PLACE, accepted_loans, flatten_loans, load_strictly, rejected_documents
+from loanloom.sources.loan_json import (
+    PLACE,
+    accepted_loans,
+    flatten_loans,
+    load_strictly,
+    rejected_documents,
+    store_parsed,
+)
 from loanloom.sources.sinks import require_new, write_all, write_json_records
 from loanloom.workspace import materialize
 
 
-def load_loans(documents: DataFrame, customers: Ids = None) -> tuple[DataFrame, DataFrame]:
+def load_loans(documents: DataFrame, customers: Ids = None, flag_sample: bool = False) -> tuple[DataFrame, DataFrame]:
     """The typed loans of the chosen customers from all sound documents, and the documents that were rejected.
 
     ``loan_id`` is a struct of the loan's place. It is unique and sorts in load order, without a pass to count loans.
+    ``flag_sample`` adds the flag of ``with_sample`` to all loans, for a caller who will look for hot customers.
     """
 
     def preview() -> DataFrame:
         return load_strictly(documents.sample(SAMPLE_FRACTION, seed=0))
 
     loaded = load_strictly(documents)
-    loaded = materialize(keep_keys(loaded, "customer_id", customers, also="loan_position is null", preview=preview))
-    loans = accepted_loans(loaded).selectExpr(f"struct({', '.join(PLACE)}) as loan_id", *LOAN_COLUMNS)
-    return loans, rejected_documents(loaded)
+    loaded = keep_keys(loaded, "customer_id", customers, also="loan_position is null", preview=preview)
+    sound, rejected = store_parsed(with_sample(loaded) if flag_sample else loaded, "rejection is not null")
+    columns = [*LOAN_COLUMNS, IN_SAMPLE] if flag_sample else LOAN_COLUMNS
+    loans = accepted_loans(sound).selectExpr(f"struct({', '.join(PLACE)}) as loan_id", *columns)
+    return loans, rejected_documents(rejected)
 
 
 def write_raw_records(documents: DataFrame, output: str, customers: Ids = None) -> DataFrame:

@@ -15,6 +15,8 @@ from loanloom.functions.sql import quote, quoted
 from loanloom.workspace import materialize, shuffle_width
 
 SAMPLE_FRACTION = 0.01
+# A table that has this flag brings its own sample; see ``with_sample``.
+IN_SAMPLE = "_in_sample"
 # Fewer sampled rows than this say nothing reliable about a key's share.
 MIN_SAMPLED_ROWS = 4
 # Up to about this many rows, the values of a group may be gathered in memory, even for a hundred columns at once.
@@ -38,7 +40,10 @@ class HotKeys:
         types = dict(rows.dtypes)
         self._hash = "xxhash64(" + ", ".join(f"try_cast({quote(key)} as {types[key]})" for key in keys) + ")"
 
-        sample = rows.selectExpr(f"{self._hash} as key_hash").sample(SAMPLE_FRACTION, seed=0)
+        if IN_SAMPLE in types:
+            sample = rows.where(IN_SAMPLE).selectExpr(f"{self._hash} as key_hash")
+        else:
+            sample = rows.selectExpr(f"{self._hash} as key_hash").sample(SAMPLE_FRACTION, seed=0)
         largest = sample.rollup("key_hash").count().orderBy(F.desc("count"), "key_hash")
         width = shuffle_width(rows.sparkSession)
         sizes = dict(largest.limit(math.ceil(width / min_fill) + 1).collect())
@@ -86,6 +91,11 @@ class HotKeys:
         return rows.selectExpr("*", f"explode(sequence(0, {self.salts} - 1)) as {name}")
 
 
+def with_sample(rows: DataFrame) -> DataFrame:
+    """Flag the rows in which to look for hot keys. Once they are stored apart, that takes no pass over the others."""
+    return rows.withColumn(IN_SAMPLE, F.rand(0) < SAMPLE_FRACTION)
+
+
 def dominant_keys(rows: DataFrame, keys: Sequence[str], rows_per_task: int | None = None) -> HotKeys:
     """The keys that are worth a plan of their own. That costs another pass, so they must at least double a task."""
     return HotKeys(rows, keys, min_fill=1.0, partition_rows=rows_per_task or ROWS_PER_TASK)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from loanloom.functions.sql import quote
 from loanloom.logical_types import FOREIGN_KEY, KEY, TIME_INDEX, UNKNOWN, LogicalType, logical_type_of
+from loanloom.operators.hot_keys import IN_SAMPLE
 
 
 @dataclass(frozen=True)
@@ -88,6 +89,7 @@ class EntitySet:
         """Each column's type: its role if it has one, then the caller's choice, then its mark or Spark type."""
         entity = self[name]
         roles = {
+            IN_SAMPLE: UNKNOWN,
             entity.position: KEY,
             entity.time_index: TIME_INDEX,
             **dict.fromkeys(self.foreign_keys(name), FOREIGN_KEY),

@@ -14,7 +14,7 @@ from loanloom.functions.numeric import finite
 from loanloom.functions.parsing import INTEGER_TYPES
 from loanloom.functions.sql import assign, literal, quote, select
 from loanloom.logical_types import ANY_VALUE, KEY, NUMERIC
-from loanloom.operators.hot_keys import dominant_keys
+from loanloom.operators.hot_keys import IN_SAMPLE, dominant_keys
 from loanloom.operators.joins import lookup_join
 from loanloom.plans.entities import Entity, EntitySet, Path
 from loanloom.plans.features import STRUCTURAL, Feature, inputs_of
@@ -117,7 +117,7 @@ class Rollup:
                 value = f"bigint({value})"
             values[feature.column] = value
         structure = [column for column, kind in self.entities.logical_types(name).items() if kind in STRUCTURAL]
-        return select(rows, structure, values)
+        return select(rows, [*structure, IN_SAMPLE] if IN_SAMPLE in types else structure, values)
 
     def _from_origin(self, entity: Entity, stored: Sequence[Feature]) -> list[Feature]:
         """The position and attributes of a normalised entity, restated as aggregations of its child."""

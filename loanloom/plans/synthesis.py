@@ -77,14 +77,17 @@ def compute_features(
     ``calendar`` serves the holiday primitives. ``sort`` returns the rows in the target's own order.
     """
     rollup = Rollup(entities, scope, cutoff, calendar)
-    owner = _owner(entities, target, features)
+    owner, order = _owner(entities, target, features), quoted(rollup.layout(target).order)
     if len(features) > SLICE_WIDTH:
         rows, arrays = compute_in_arrays(rollup, target, features, owner)
         values = _elements(arrays)
     else:
         rows, values = rollup.table(target, features, owner), {each.name: quote(each.column) for each in features}
+        if sort and any(feature.path for feature in features):
+            # To choose its ranges, a sort first runs everything since the last shuffle, and would aggregate twice.
+            rows = rows.repartition(*order)
     if sort:
-        rows = rows.orderBy(*quoted(rollup.layout(target).order))
+        rows = rows.orderBy(*order)
     return select(rows, [entities[target].key], {feature.name: values[feature.name] for feature in features})
 
 

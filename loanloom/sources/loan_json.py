@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from loanloom.functions.parsing import parse
 from loanloom.functions.sql import quote, quoted
+from loanloom.operators.hot_keys import IN_SAMPLE
 from loanloom.operators.ordered import OrderedRows
 from loanloom.schema import FILE_SPELLING, LOAN_COLUMNS, LOAN_TYPES
-from loanloom.workspace import materialize
+from loanloom.workspace import default_settings, materialize
 
 # Where a loan stands in the input. Sorting by these columns gives the load order.
 PLACE = ("document_id", "entry_position", "loan_position")
@@ -31,6 +32,15 @@ _STANDARD_JSON = {
 _PLACED_LOANS = """flatten(transform(data, (entry, e) -> coalesce(
     transform(entry.loans, (loan, l) -> struct(e as entry_position, l as loan_position, loan)), array())))"""
 
+_IS_REJECTED = "_is_rejected"
+_STORING_DEFAULTS = {
+    # Spark counts each file as 4 MB more than it is, which would leave later passes a tiny file per 32 documents.
+    "spark.sql.files.openCostInBytes": "256k",
+    # Each task keeps its few files open side by side, rather than sorting its rows by the flags that divide them.
+    "spark.sql.optimizer.plannedWrite.enabled": False,
+    "spark.sql.maxConcurrentOutputFileWriters": 8,
+}
+
 
 def parse_documents(documents: DataFrame, keys: Iterable[str] | None = None) -> DataFrame:
     """The documents as a nested table: ``json_text`` is replaced by ``data``, which is null for a malformed document.
@@ -118,6 +128,17 @@ def load_strictly(documents: DataFrame) -> DataFrame:
     return judged.selectExpr("document_id", "inline_outer(accepted)", "rejection")
 
 
+def store_parsed(rows: DataFrame, is_rejected: str) -> tuple[DataFrame, DataFrame]:
+    """Store the rows of parsed documents. Return the sound ones, and those that meet the SQL ``is_rejected``.
+
+    Rejected rows get files of their own, and so do any that ``with_sample`` has flagged.
+    """
+    flagged = rows.withColumn(_IS_REJECTED, F.expr(is_rejected))
+    with default_settings(rows.sparkSession, _STORING_DEFAULTS):
+        stored = materialize(flagged, apart=[name for name in (_IS_REJECTED, IN_SAMPLE) if name in flagged.columns])
+    return stored.where(f"not {_IS_REJECTED}").drop(_IS_REJECTED), stored.where(_IS_REJECTED).drop(_IS_REJECTED)
+
+
 def accepted_loans(loaded: DataFrame) -> DataFrame:
     """The typed loans of a strict load, with their places."""
     return loaded.where("loan_position is not null").drop("rejection")

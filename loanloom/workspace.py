@@ -40,14 +40,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return Folder(spark, shared_folder(spark)).make_temporary(f"loanloom-{purpose}-{uuid.uuid4().hex}")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, apart: Sequence[str] | None = None) -> DataFrame:
     """Compute ``rows`` once and return a scan of the result.
 
     Parquet is used rather than ``checkpoint()`` because later passes mostly need a few columns or only the row count.
+    The files are divided by the flags named in ``apart``, which come last, so a filter on one reads no other rows.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=apart)
     return spark.read.schema(rows.schema).parquet(path)
 
 
