synthesis_inferred_types: find hot customers without a full scan

Symptom: The open-schema feature job read 4,032,663 rows in 11,863 tasks for 20,000 documents that parse to 899,693 rows.
Evidence: The parsed rows lay in thousands of tiny files and were scanned in full four times, once just for a 1% sample; a fifth scan opened every file to list 400 malformed documents.
Fix: The parsed rows are stored in fewer files, with the malformed documents and the hot-key sample apart.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1949 -> 1254 s, shuffle 0.39 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 3.99 -> 3.55 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 7757 -> 5302 s, shuffle 2.37 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 24.07 -> 21.38 GB, longest task 56 -> 57 s, peak JVM execution memory of a task 990 -> 990 MB; with hot keys, at 1 GB of input CPU 2246 -> 1394 s, shuffle 0.39 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 3.99 -> 3.55 GB, longest task 25 -> 28 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 from loanloom.functions.parsing import parse
 from loanloom.jobs.features import resolve_primitives
 from loanloom.logical_types import CATEGORICAL, DATETIME, NUMERIC, UNKNOWN, LogicalType
+from loanloom.operators.hot_keys import IN_SAMPLE, with_sample
 from loanloom.operators.profile import classify_fields
 from loanloom.plans.entities import Entity, EntitySet, normalize
 from loanloom.plans.features import describe_features
 from loanloom.plans.synthesis import Synthesis, synthesize
 from loanloom.primitives import Aggregation, Transform
-from loanloom.sources.loan_json import LOAN_KEYS, PLACE, parse_documents, unnest_loans
+from loanloom.sources.loan_json import LOAN_KEYS, PLACE, parse_documents, store_parsed, unnest_loans
 from loanloom.sources.sinks import require_new, write_all, write_json_records
-from loanloom.workspace import materialize
 
 # The types that a field can have, and how its values are then stored. An unknown field yields no features.
 FIELD_TYPES = {NUMERIC: "double", DATETIME: "date", CATEGORICAL: "string", UNKNOWN: None}
@@ -52,7 +52,7 @@ def load_open_loans(
     if _CUSTOMER in declared or not FIELD_TYPES.keys() >= set(declared.values()):
         choices = ", ".join(kind.label for kind in FIELD_TYPES)
         raise ValueError(f"A field other than {_CUSTOMER} can be declared as one of: {choices}.")
-    rows = materialize(unnest_loans(parse_documents(documents)))
+    rows, malformed = store_parsed(with_sample(unnest_loans(parse_documents(documents))), "is_malformed")
     cells = rows.selectExpr("explode(loan) as (field_name, value)").where(F.col("field_name") != _CUSTOMER)
     # One row per field: this is the schema.
     inferred = classify_fields(cells, date_pattern=date_pattern).select("field_name", "logical_type").collect()
@@ -65,6 +65,7 @@ def load_open_loans(
         F.struct(*PLACE).alias("_loan_id"),
         texts[_CUSTOMER].alias(_CUSTOMER),
         *(parse(texts[field], FIELD_TYPES[types[field]], date_pattern).alias(name) for field, name in columns.items()),
+        IN_SAMPLE,
     )
     flat = Entity(
         "loans",
@@ -74,7 +75,7 @@ def load_open_loans(
         labels={name: field for field, name in columns.items()},
     )
     entities = normalize(flat, "customers", _CUSTOMER, [columns[_INCOME]] if _INCOME in columns else [])
-    return OpenLoans(entities, types, rows.where("is_malformed").select("document_id"))
+    return OpenLoans(entities, types, malformed.select("document_id"))
 
 
 def write_open_features(

@@ -7,10 +7,12 @@ import re
 import pytest
 
 from loanloom.jobs.features import customer_matrix, write_feature_records
+from loanloom.jobs.open_schema import load_open_loans, write_open_features
 from loanloom.jobs.records import load_loans
 from loanloom.operators import hot_keys
+from loanloom.plans import synthesis
 from loanloom.sources.documents import read_documents
-from tests.support import document, frame, loan, plan_of, read_json_lines, rows_of, uneven_loans
+from tests.support import assert_same_rows, document, frame, loan, plan_of, read_json_lines, rows_of, uneven_loans
 
 ODD_TEXTS = [
     document([loan("z", annual_income=None), loan(None), loan("z", amount=None, loan_date=None)], []),
@@ -36,8 +38,9 @@ def hot_key_searches(spark, monkeypatch):
     return plans
 
 
-def test_hot_customers_are_found_without_a_pass_over_all_loans(spark, tmp_path, hot_key_searches):
-    write_feature_records(table(spark, ODD_TEXTS), str(tmp_path / "out"), [], ["mode"])
+@pytest.mark.parametrize("job", [write_feature_records, write_open_features])
+def test_hot_customers_are_found_without_a_pass_over_all_loans(spark, tmp_path, hot_key_searches, job):
+    job(table(spark, ODD_TEXTS), str(tmp_path / "out"), [], ["mode"])
     [plan] = hot_key_searches
     assert re.search(r"PartitionFilters: [^]]*_in_sample", plan)
 
@@ -85,3 +88,34 @@ def test_no_sound_documents(spark, tmp_path, texts):
     matrix, features = write_feature_records(table(spark, texts), str(tmp_path / "out"))
     assert len(features) == 28 and rows_of(matrix) == []
     assert len(read_json_lines(tmp_path / "out" / "rejected")) == len(texts)
+
+
+@pytest.mark.parametrize("sample_fraction", [0.0, 0.5, 1.0])
+def test_odd_loans_give_the_same_open_features_whichever_are_sampled(spark, tmp_path, monkeypatch, sample_fraction):
+    monkeypatch.setattr(hot_keys, "SAMPLE_FRACTION", sample_fraction)
+    documents = table(spark, ODD_TEXTS)
+    twice = documents.union(documents.where("document_id in (1, 3)"))
+    matrix, _ = write_open_features(twice, str(tmp_path / "out"), [], ["count", "mode"])
+    expected = [
+        ("z", None, 2, "500", "25", "0", "short"),
+        ("pool", 40_000, 60, "500", "25", "0", "short"),
+        ("", 40_000, 1, "500", "25", "0", "short"),
+        ("late", 40_000, 1, "500", "much", "0", "short"),
+    ]
+    assert_same_rows(matrix, expected)
+    assert sorted(record["document_id"] for record in read_json_lines(tmp_path / "out" / "rejected")) == [1, 1, 6]
+
+
+def test_the_flags_of_stored_rows_are_not_taken_for_fields(spark):
+    loans = load_open_loans(table(spark, [document([{"customer_ID": "a", "_in_sample": "no"}])]))
+    assert list(loans.field_types) == ["_in_sample", "annual_income"]
+    assert rows_of(synthesis.synthesize(loans.entities, "customers").matrix) == [("a", None, 1, "no", 1)]
+
+
+@pytest.mark.parametrize("job", [write_feature_records, write_open_features])
+def test_a_wide_request_takes_the_stored_sample_too(spark, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(hot_keys, "SAMPLE_FRACTION", 0.5)
+    request = (["year"], ["count", "mode"])
+    narrow = job(table(spark, ODD_TEXTS), str(tmp_path / "narrow"), *request).matrix
+    monkeypatch.setattr(synthesis, "SLICE_WIDTH", 2)
+    assert_same_rows(job(table(spark, ODD_TEXTS), str(tmp_path / "wide"), *request).matrix, narrow)
